@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that serves ``path``, and ``path`` as a Hadoop ``Path``."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    path_class, configuration = _hadoop(spark.sparkContext)
+    located = path_class(path)
+    return located.getFileSystem(configuration), located
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -1,0 +1,30 @@
+"""Repeatable pseudo-random values. A draw is a hash of its row, so partitioning and retries cannot change it."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Draws:
+    """Draws for the rows identified by the column ``key``. Draws for different purposes are independent."""
+
+    key: str
+    seed: int
+
+    def between(self, purpose: str, low: int, high: Column | int) -> Column:
+        """A whole number from ``low`` through ``high``, each equally likely."""
+        return F.pmod(F.xxhash64(F.lit(self.seed), F.lit(purpose), self.key), F.lit(high) - low + 1) + low
+
+    def one_of(self, purpose: str, values: Sequence) -> Column:
+        return F.lit(list(values))[self.between(purpose, 0, len(values) - 1)]
+
+    def weighted(self, purpose: str, weights: Mapping[object, int]) -> Column:
+        """One of the keys of ``weights``, in proportion to its weight."""
+        ticket = self.between(purpose, 1, sum(weights.values()))
+        return F.coalesce(*(F.when(ticket <= bound, value) for value, bound in zip(weights, accumulate(weights.values()))))

@@ -17,6 +17,7 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
 _INDEX_BITS = 33
+_RUN_LENGTH = 100
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
@@ -60,6 +61,13 @@ def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list:
     return sorted(row.value for row in cuts.collect())
 
 
+def count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row with ``name`` running from 1 to ``last``, at least 1. A long run is shared among tasks."""
+    starts = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(_RUN_LENGTH))))
+    run = F.sequence("_start", F.least(F.col("_start") + (_RUN_LENGTH - 1), last))
+    return starts.repartition(*starts.columns).withColumn(name, F.explode(run)).drop("_start")
+
+
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """``rows`` with their ``_range`` and their ``_index`` in it.
 

@@ -1,0 +1,44 @@
+"""A complete delivery of extracts for trying the loads without a shop of one's own."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.days import run_date
+from tillhouse.plans.dimensions import flatten_outline
+from tillhouse.sources.export import export_csv
+from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.synthetic import synthetic_orders, synthetic_products, synthetic_users
+
+
+def write_demo_extracts(
+    spark: SparkSession,
+    folder: str,
+    day: str | None = None,
+    user_cnt: int = 10_000,
+    product_cnt: int = 5_000,
+    order_cnt: int = 100_000,
+    seed: int = 0,
+) -> Extracts:
+    """Write one day's four extracts for a shop with 18 cities and 6 departments of 4 categories each."""
+    day = run_date(day)
+    places = spark.range(18).selectExpr(
+        "format_string('City %d', id + 1) AS city", "format_string('Province %d', id div 3 + 1) AS province"
+    )
+    outline = spark.range(1, 7).selectExpr(
+        "id AS root_no",
+        "format_string('Department %d', id) AS root_name",
+        "transform(sequence(1, 4), n -> format_string('Category %d.%d', id, n)) AS children",
+    )
+    categories = flatten_outline(outline)
+    models = categories.where("parent_id > 0").select(
+        "category_id",
+        F.col("category_name").alias("product_name"),
+        F.expr("explode(transform(sequence(1, 5), n -> format_string('Brand %d', parent_id + n)))").alias("brand"),
+    )
+    users, products = synthetic_users(user_cnt, places, day, seed), synthetic_products(product_cnt, models, day, seed)
+    orders = synthetic_orders(order_cnt, users, products, day, seed)
+    for subject, rows in {"category": categories, "user": users, "product": products, "order": orders}.items():
+        export_csv(rows, f"{folder}/{subject}", day)
+    return Extracts(folder + "/{table}/dt={day}")

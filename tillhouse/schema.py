@@ -36,7 +36,7 @@ class Field(NamedTuple):
     comment: str
 
 
-DT = Field("dt", "string", "Day of the partition, yyyy-MM-dd")
+DT = Field("dt", "string", "Day that the row belongs to, yyyy-MM-dd")
 
 
 @dataclass(frozen=True)

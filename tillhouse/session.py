@@ -10,11 +10,14 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Joins against hot keys count on adaptive execution to split them; see ``operators.joins``.
 DEFAULT_SETTINGS = {
+    # Joins count on adaptive execution to split hot keys; see operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load builds many plans. These keep their generated code, and spare each expression a stack trace.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -1,0 +1,97 @@
+"""Source tables of any size for load tests and demonstrations, free of personal data.
+
+Places, product names and brands are drawn from tables that the caller supplies, usually the shop's
+own. The same arguments always give the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.days import run_date
+from tillhouse.functions.draws import Draws
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.numbering import number_rows
+from tillhouse.schema import (
+    AMOUNT,
+    AWAITING_PAYMENT,
+    CANCELLED,
+    COMPLETED,
+    ODS_ORDER,
+    ODS_PRODUCT,
+    ODS_USER,
+    PAID,
+    SHIPPED,
+)
+from tillhouse.sources.warehouse import conform
+
+# The shape of the generated shop. Weights are percentages, and a user is named "user" plus their id.
+USER_NAME = "用户%06d"
+GENDER_WEIGHTS = {0: 5, 1: 48, 2: 47}
+STATUS_WEIGHTS = {AWAITING_PAYMENT: 10, PAID: 15, SHIPPED: 20, COMPLETED: 50, CANCELLED: 5}
+EDITIONS = ("Pro", "Max", "Lite", "Plus", "SE", "")
+MODEL_LETTERS = "ABCDEF"
+PRICE_CENTS = (990, 999_900)
+REGISTRATION_DAYS = 1095
+ORDER_DAYS = 365
+UPDATE_HOURS = 48
+
+_HOUR, _DAY = 3600, 86_400
+
+
+def synthetic_users(count: int, places: DataFrame, day: str | None = None, seed: int = 0) -> DataFrame:
+    """A load of users 1 to ``count`` for ``day``, living in the ``(city, province)`` rows of ``places``."""
+    draws = Draws("user_id", seed)
+    users = _with_choice(_ids(places.sparkSession, "user_id", count, day), places.select("city", "province"), draws)
+    attributes = {
+        "user_name": F.format_string(USER_NAME, "user_id"),
+        "gender": draws.weighted("gender", GENDER_WEIGHTS),
+        "register_time": _before_end_of_day(draws.between("registered", 1, REGISTRATION_DAYS * _DAY)),
+    }
+    return conform(users.withColumns(attributes), ODS_USER)
+
+
+def synthetic_products(count: int, models: DataFrame, day: str | None = None, seed: int = 0) -> DataFrame:
+    """A load of products 1 to ``count``: editions of the ``(product_name, category_id, brand)`` rows of ``models``."""
+    draws = Draws("product_id", seed)
+    ids = _ids(models.sparkSession, "product_id", count, day)
+    products = _with_choice(ids, models.select("category_id", "brand", "product_name"), draws)
+    name = F.concat("product_name", F.lit("-"), draws.one_of("edition", EDITIONS), draws.one_of("model", MODEL_LETTERS))
+    return conform(products.withColumns({"product_name": name, "price": _price(draws)}), ODS_PRODUCT)
+
+
+def synthetic_orders(count: int, users: DataFrame, products: DataFrame, day: str | None = None, seed: int = 0) -> DataFrame:
+    """A load of orders 1 to ``count`` by the given users for the given products, placed in the year up to ``day``."""
+    draws = Draws("order_id", seed)
+    orders = _ids(users.sparkSession, "order_id", count, day)
+    for choices in (users.select("user_id"), products.select("product_id")):
+        orders = _with_choice(orders, choices, draws)
+    age = draws.between("placed", 1, ORDER_DAYS * _DAY)
+    attributes = {
+        "order_amount": _price(draws),
+        "order_status": draws.weighted("status", STATUS_WEIGHTS),
+        "create_time": _before_end_of_day(age),
+        "update_time": _before_end_of_day(age - draws.between("updated", 0, UPDATE_HOURS) * _HOUR),
+    }
+    return conform(orders.withColumns(attributes), ODS_ORDER)
+
+
+def _ids(spark: SparkSession, name: str, count: int, day: str | None) -> DataFrame:
+    tasks = max(spark.sparkContext.defaultParallelism, count // 5_000_000)
+    return spark.range(1, count + 1, numPartitions=tasks).toDF(name).withColumn("dt", F.lit(run_date(day)))
+
+
+def _with_choice(rows: DataFrame, choices: DataFrame, draws: Draws) -> DataFrame:
+    """Add to each row one of the distinct, complete rows of ``choices``. Without any, no rows can be made."""
+    numbered = number_rows(choices.dropna().distinct(), choices.columns, "_choice")
+    drawn = rows.withColumn("_choice", draws.between(choices.columns[0], 1, max(numbered.count(), 1)))
+    return lookup(drawn, numbered, "_choice").drop("_choice")
+
+
+def _price(draws: Draws) -> Column:
+    return draws.between("price", *PRICE_CENTS).cast(AMOUNT) / 100
+
+
+def _before_end_of_day(seconds: Column) -> Column:
+    return F.date_add("dt", 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND") * seconds

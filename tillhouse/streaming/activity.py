@@ -7,19 +7,17 @@ enough never to drop a row that the rule keeps, and only serves to free state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse import files
-from tillhouse.days import add_days, distinct_days
+from tillhouse.days import add_days, distinct_days, on_day
 from tillhouse.functions.clock import day_text, from_event_time, to_event_time
 from tillhouse.functions.measures import measures, summed
 from tillhouse.plans.facts import cleaned
 from tillhouse.schema import CREATE_TIME, ORDER_AMOUNT, ORDER_ID, ORDER_TOTALS, USER_ID, Field, Table
-from tillhouse.session import default_settings
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import STREAM_SETTINGS, append_to, checkpoint_of, for_each_batch, upserted
+from tillhouse.streaming.sinks import for_each_batch, upserted
 
 LATE_DAYS = 3
 WINDOW, SLIDE = "1 hour", "15 minutes"
@@ -36,14 +34,18 @@ SLIDING_SALES = Table(
     ),
 )
 
-_SESSION_FIELDS = (
-    USER_ID,
-    Field("session_start", "timestamp_ntz", "When the first order was placed"),
-    Field("session_end", "timestamp_ntz", "When the last order was placed"),
-    Field("order_cnt", "bigint", "Orders placed"),
+USER_PLACEMENTS = Table("dwd_user_placement", "When each user placed orders", (USER_ID, ORDER_ID, CREATE_TIME))
+SESSIONS = Table(
+    "dws_order_session",
+    "Shopping sessions. One that runs past midnight has a row per day, with its totals so far",
+    (
+        USER_ID,
+        Field("session_start", "timestamp_ntz", "When the first order was placed"),
+        Field("session_end", "timestamp_ntz", "When the last order was placed"),
+        Field("order_cnt", "bigint", "Orders placed"),
+        Field("continues", "boolean", "Whether the next day holds a later row of this session"),
+    ),
 )
-CLOSED_SESSIONS = Table("dws_order_session", "Sessions that no late order can change any more", _SESSION_FIELDS)
-OPEN_SESSIONS = Table("dws_order_session_open", "Sessions that may still grow or join", _SESSION_FIELDS, partitioned=False)
 
 
 def track_sliding_sales(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
@@ -68,23 +70,22 @@ def track_sliding_sales(warehouse: Warehouse, orders: DataFrame) -> DataStreamWr
 
 
 def track_sessions(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
-    """Append each user's sessions to ``CLOSED_SESSIONS`` once they are final. A longer pause than the gap ends one."""
-    placements = _timely(orders.where(F.col("user_id").isNotNull()), "user_id", "order_id").distinct()
-    windows = placements.groupBy("user_id", F.session_window("event_time", SESSION_GAP)).count()
-    return append_to(warehouse, CLOSED_SESSIONS, _sessions(windows).repartition("dt"))
+    """Keep ``SESSIONS`` current. A pause longer than the gap ends a session, and a delayed order may join two."""
+    keys = ["user_id", "order_id", "create_time"]
+    placements = _timely(orders.where(F.col("user_id").isNotNull()), *keys).distinct()
 
+    def store(changes: DataFrame) -> None:
+        days = distinct_days(changes)
+        if days:
+            warehouse.replace_days(USER_PLACEMENTS, upserted(warehouse.read(USER_PLACEMENTS), changes, keys, days))
+            _restate_sessions(warehouse, since=days[0])
 
-def publish_open_sessions(warehouse: Warehouse) -> None:
-    """Copy the sessions that ``track_sessions`` still holds in its state to ``OPEN_SESSIONS``."""
-    spark, checkpoint = warehouse.spark, checkpoint_of(warehouse, CLOSED_SESSIONS)
-    if files.exists(spark, f"{checkpoint}/commits/[0-9]*"):
-        with default_settings(spark, STREAM_SETTINGS):
-            warehouse.publish(OPEN_SESSIONS, _sessions(spark.read.format("statestore").load(checkpoint).select("value.*")))
+    return for_each_batch(warehouse, SESSIONS, placements.select(*keys, day_text("create_time").alias("dt")), store)
 
 
-def all_sessions(warehouse: Warehouse) -> DataFrame:
-    """Closed and open sessions together, complete as of the last ``publish_open_sessions``."""
-    return warehouse.read(CLOSED_SESSIONS).drop("dt").unionByName(warehouse.read(OPEN_SESSIONS))
+def whole_sessions(warehouse: Warehouse) -> DataFrame:
+    """One row per session, including those that may still grow."""
+    return warehouse.read(SESSIONS).where("NOT continues").drop("continues", "dt")
 
 
 def _timely(orders: DataFrame, *columns: str) -> DataFrame:
@@ -116,12 +117,34 @@ def _restate_windows(warehouse: Warehouse, changed_days: list[str]) -> None:
     warehouse.replace_days(SLIDING_SALES, windows.where(F.col("dt").isin(start_days)))
 
 
-def _sessions(windows: DataFrame) -> DataFrame:
-    """Session rows from counted session windows, which end one gap after their last order."""
-    last_order = from_event_time(F.col("session_window.end")) - F.expr(f"INTERVAL {SESSION_GAP}")
-    return windows.select(
-        "user_id",
-        from_event_time(F.col("session_window.start")).alias("session_start"),
-        last_order.alias("session_end"),
-        F.col("count").alias("order_cnt"),
-    ).withColumn("dt", day_text("session_start"))
+def _restate_sessions(warehouse: Warehouse, since: str) -> None:
+    """Rebuild the sessions from a day on. The stored rows of the day before stand in for all earlier orders.
+
+    Orders are first merged into slots as long as the gap, inside which no session can end. That
+    leaves even the busiest user only a few dozen rows a day for the window.
+    """
+    slots = (
+        warehouse.read(USER_PLACEMENTS)
+        .where(F.col("dt") >= since)
+        .groupBy("user_id", "dt", F.window("create_time", SESSION_GAP))
+        .agg(F.min("create_time").alias("session_start"), F.max("create_time").alias("session_end"), *measures("order_cnt"))
+    )
+    carried = on_day(warehouse.read(SESSIONS), add_days(since, -1))
+    in_turn = Window.partitionBy("user_id").orderBy("session_end")
+    after_pause = F.col("session_start") > F.lag("session_end").over(in_turn) + F.expr(f"INTERVAL {SESSION_GAP}")
+    so_far = Window.partitionBy("user_id", "session_no").orderBy("session_end")
+    pieces = (
+        slots.drop("window")
+        .unionByName(carried.drop("continues"))
+        .withColumn("after_pause", after_pause)
+        .withColumn("session_no", F.count_if("after_pause").over(in_turn))
+        .withColumns(
+            {
+                "session_start": F.min("session_start").over(so_far),
+                "order_cnt": F.sum("order_cnt").over(so_far),
+                "next_dt": F.lead("dt").over(so_far),
+            }
+        )
+    )
+    last_of_day = pieces.where("NOT next_dt <=> dt")
+    warehouse.replace_days(SESSIONS, last_of_day.withColumn("continues", F.col("next_dt").isNotNull()))

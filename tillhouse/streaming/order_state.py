@@ -6,8 +6,6 @@ which an order has been filed, so a batch rewrites only those days and never sea
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,21 +15,17 @@ from tillhouse.functions.measures import ADDITIVE, kpi_columns, measures
 from tillhouse.operators.latest import precedence
 from tillhouse.plans.orders import RECENCY, by_creation_day, filing_day, has_order_id, valid_rows, with_typed_times
 from tillhouse.plans.restatement import ORDER_STATE
-from tillhouse.schema import DAILY_KPI, Field
+from tillhouse.schema import DAILY_KPI, DT, Field, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import for_each_batch, upserted
 
 LIVE_ORDERS = ORDER_STATE.extended(
     "dwd_order_state_live", ORDER_STATE.comment, Field("delivery_cnt", "bigint", "Rows received for the order")
 )
-LIVE_KPI = replace(
-    DAILY_KPI,
-    name="ads_daily_kpi_live",
-    comment="Headline figures by the day orders were placed, small enough to publish whole",
-    fields=(
-        Field("order_day", "date", "Day the orders were placed"),
-        *(field for field in DAILY_KPI.fields if field.name != "new_user_cnt"),
-    ),
+LIVE_KPI = Table(
+    "ads_daily_kpi_live",
+    "Headline figures by the day orders were placed, small enough to publish whole",
+    (DT, *(field for field in DAILY_KPI.fields if field.name != "new_user_cnt")),
     partitioned=False,
 )
 
@@ -48,6 +42,11 @@ def maintain_orders(warehouse: Warehouse, orders: DataFrame, with_kpis: bool = F
     return for_each_batch(warehouse, LIVE_ORDERS, _order_states(orders), store)
 
 
+def live_kpis(warehouse: Warehouse) -> DataFrame:
+    """The dashboard's rows, one per ``order_day``."""
+    return warehouse.read(LIVE_KPI).withColumn("dt", F.col("dt").cast("date")).withColumnRenamed("dt", "order_day")
+
+
 def _order_states(orders: DataFrame) -> DataFrame:
     rows = with_typed_times(orders.where(has_order_id()))
     states = (
@@ -60,10 +59,6 @@ def _order_states(orders: DataFrame) -> DataFrame:
 
 def _restate_kpis(warehouse: Warehouse, days: list[str]) -> None:
     placed = valid_rows(warehouse.read(LIVE_ORDERS)).where(F.col("dt").isin(days) & F.col("create_time").isNotNull())
-    restated = (
-        placed.groupBy(F.col("create_time").cast("date").alias("order_day"))
-        .agg(F.count_distinct("user_id").alias("dau"), *measures(*ADDITIVE))
-        .select("order_day", "dau", *kpi_columns())
-    )
-    other_days = warehouse.read(LIVE_KPI).where(~F.col("order_day").cast("string").isin(days))
-    warehouse.publish(LIVE_KPI, other_days.unionByName(restated).hint("rebalance"))
+    totals = placed.groupBy("dt").agg(F.count_distinct("user_id").alias("dau"), *measures(*ADDITIVE))
+    other_days = warehouse.read(LIVE_KPI).where(~F.col("dt").isin(days))
+    warehouse.publish(LIVE_KPI, other_days.unionByName(totals.select("dt", "dau", *kpi_columns())).hint("rebalance"))

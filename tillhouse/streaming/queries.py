@@ -65,7 +65,7 @@ def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live dashboard's daily KPIs, restated as orders are placed, paid and cancelled."""
-    return _after_replay(spark, data_dir, partial(order_state.maintain_orders, with_kpis=True)).read(order_state.LIVE_KPI)
+    return order_state.live_kpis(_after_replay(spark, data_dir, partial(order_state.maintain_orders, with_kpis=True)))
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +80,7 @@ def stream_sliding_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's shopping sessions, closed and still open, with pauses of at most thirty minutes."""
-    warehouse = _after_replay(spark, data_dir, activity.track_sessions)
-    activity.publish_open_sessions(warehouse)
-    return activity.all_sessions(warehouse)
+    return activity.whole_sessions(_after_replay(spark, data_dir, activity.track_sessions))
 
 
 def _after_replay(

@@ -13,14 +13,14 @@ from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import default_settings
 from tillhouse.sources.warehouse import Warehouse, conform, file_format, file_options
 
-# State is kept on disk, since it can outgrow the heap. Sessions are merged before the shuffle, so
-# that a very busy user does not bring all their orders to one task.
 STREAM_SETTINGS = {
+    # State is kept on disk, since it can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # No output waits for a watermark, so expired state can wait for the next batch that has rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
