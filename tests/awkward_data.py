@@ -27,7 +27,7 @@ NEARLY_TIMES = ["2024-03-01 10:00:60", "2024-03-01T10:00:00", "2024-03-01 10:00:
 FAR_TIMES = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "1970-01-01 00:00:00", "2024-04-01 00:00:00"]
 CLOCK_TIMES = ["00:00:00", "01:45:00", "02:15:00", "02:16:00", "02:46:01", "03:10:00", "23:50:00"]
 AMOUNTS = [Decimal(text) for text in ("10.00", "10.00", "10.00", "0.01", "25.55", "99999999.99")]
-BAD_FIELDS = ["x", "1.5", "1e3", " 7", "+7", "300", "1.005", ".5", "99999999.995", "9" * 20, '"1,000"', '"3"', "\\N", '""']
+BAD_FIELDS = [" 7", "9" * 20, *'x 1.5 1e3 +7 300 1.005 .5 99999999.995 "1,000" "3" \\N ""'.split()]
 
 _TYPES = {"bigint": pa.int64(), "tinyint": pa.int8(), "string": pa.string(), "decimal(10,2)": pa.decimal128(10, 2)}
 
@@ -47,7 +47,12 @@ class _Dice(random.Random):
 def write_awkward_tables(folder: Path, seed: int = 0, size: int = 1) -> None:
     """Write all nine input tables. With ``size`` 0 they have no rows."""
     dice = _Dice(seed)
-    makers = {ODS_ORDER: (_order, 400), ODS_USER: (_user, 25), ODS_PRODUCT: (_product, 25), ODS_CATEGORY: (_category, 16)}
+    makers = {
+        ODS_ORDER: (_order, 400),
+        ODS_USER: (_user, 25),
+        ODS_PRODUCT: (_product, 25),
+        ODS_CATEGORY: (_category, 16),
+    }
     for table, (make, count) in makers.items():
         rows = [(*make(dice, day), day) for day in LOAD_DAYS for _ in range(count * size)]
         rows += dice.sample(rows, len(rows) // 10)
@@ -59,7 +64,8 @@ def write_awkward_tables(folder: Path, seed: int = 0, size: int = 1) -> None:
         (number, dice.choice(TEXTS), dice.choice([None, [], dice.choices(TEXTS, k=3)]))
         for number in dice.sample(range(-20, 80), 12 * size)
     ]
-    _write(folder, "category_tree", {"root_no": pa.int64(), "root_name": pa.string(), "children": pa.list_(pa.string())}, outline)
+    outline_types = {"root_no": pa.int64(), "root_name": pa.string(), "children": pa.list_(pa.string())}
+    _write(folder, "category_tree", outline_types, outline)
 
 
 def _order(dice: _Dice, day: str) -> tuple:
@@ -70,13 +76,15 @@ def _order(dice: _Dice, day: str) -> tuple:
 
 def _user(dice: _Dice, _day: str) -> tuple:
     name, city, province = (dice.mostly(usual, *TEXTS) for usual in ("name", "town", dice.choice("NNNS")))
-    return dice.key(20), name, dice.mostly(1, None, 0, 2, 9), city, province, dice.mostly("2024-02-04 02:30:00", *BAD_TIMES, *FAR_TIMES)
+    number, gender = dice.key(20), dice.mostly(1, None, 0, 2, 9)
+    return number, name, gender, city, province, dice.mostly("2024-02-04 02:30:00", *BAD_TIMES, *FAR_TIMES)
 
 
 def _product(dice: _Dice, _day: str) -> tuple:
     number = dice.key(26)
     category = dice.mostly((number or 0) % 12, None, 3, 77)
-    return number, dice.mostly("thing", *TEXTS), category, dice.mostly(AMOUNTS[0], None, Decimal(0), *AMOUNTS), dice.mostly("acme", *TEXTS)
+    name, price = dice.mostly("thing", *TEXTS), dice.mostly(AMOUNTS[0], None, Decimal(0), *AMOUNTS)
+    return number, name, category, price, dice.mostly("acme", *TEXTS)
 
 
 def _category(dice: _Dice, _day: str) -> tuple:

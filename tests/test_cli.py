@@ -8,9 +8,10 @@ from tillhouse.cli import main
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_from_generated_extracts_to_an_exported_kpi_row(tmp_path, capsys):
+def test_from_generated_extracts_to_an_exported_kpi_row(spark, tmp_path, capsys):
     stored = ["--warehouse", str(tmp_path / "warehouse"), "--prefix", "cli_"]
-    assert main(["generate", str(tmp_path / "drop"), "--date", D1, "--users", "20", "--products", "9", "--orders", "300"]) == 0
+    sizes = ["--users", "20", "--products", "9", "--orders", "300"]
+    assert main(["generate", str(tmp_path / "drop"), "--date", D1, *sizes]) == 0
     pattern = capsys.readouterr().out.strip()
 
     assert main(["load", *stored, "--extracts", pattern, "--date", D1]) == 0
@@ -26,6 +27,13 @@ def test_from_generated_extracts_to_an_exported_kpi_row(tmp_path, capsys):
     header, row = exported.read_text().splitlines()
     assert dict(zip(header.split(","), row.split(",")))["order_cnt"] == "300"
 
+    assert main(["star", *stored, "--date", D1]) == 0
+    assert "Department" in capsys.readouterr().out
+    assert main(["query", "sales_by_region", "--data", str(tmp_path / "warehouse")]) == 0
+    assert "Province" in capsys.readouterr().out
+    assert main(["stream", "facts", *stored, "--inbox", str(tmp_path / "drop" / "order")]) == 0
+    assert spark.table("cli_dwd.dwd_fact_order_live").count() == 300
+
 
 def test_queries_are_listed_and_run_by_name(awkward_dir, capsys):
     assert main(["list"]) == 0

@@ -17,8 +17,8 @@ def data_dir(request, data_root, awkward_dir):
 
 def test_active_users(spark, data_dir):
     sql = f"""-- uses: load_calendar
-        SELECT c.dt, count(DISTINCT user_id) FILTER (o.dt = c.dt), count(DISTINCT user_id) FILTER (o.dt::DATE > day - 7),
-            count(DISTINCT user_id)
+        SELECT c.dt, count(DISTINCT user_id) FILTER (o.dt = c.dt),
+            count(DISTINCT user_id) FILTER (o.dt::DATE > day - 7), count(DISTINCT user_id)
         FROM load_calendar c LEFT JOIN (FROM ods_order WHERE {VALID}) o ON o.dt::DATE BETWEEN day - 29 AND day
         GROUP BY c.dt ORDER BY c.dt"""
     exact = database(data_dir).sql(self_contained(sql)).fetchall()
@@ -38,7 +38,8 @@ def test_product_buyers(spark, data_dir):
 
 
 def test_amount_quantiles(spark, data_dir):
-    sql = "-- uses: counted_orders\nSELECT order_day, list(order_amount ORDER BY order_amount) FROM counted_orders GROUP BY ALL"
+    sql = """-- uses: counted_orders
+        SELECT order_day, list(order_amount ORDER BY order_amount) FROM counted_orders GROUP BY ALL"""
     amounts = dict(database(data_dir).sql(self_contained(sql)).fetchall())
     result = rows_of(queries.approx_amount_quantiles(spark, data_dir))
     assert [row[0] for row in result] == sorted(amounts)

@@ -63,6 +63,7 @@ def test_the_run_date_must_be_a_date(day):
 
 
 def test_a_span_includes_both_ends(spark):
-    assert rows_of(Span("2024-02-28", "2024-03-01").calendar(spark)) == [("2024-02-28",), ("2024-02-29",), ("2024-03-01",)]
+    leap_days = Span("2024-02-28", "2024-03-01")
+    assert rows_of(leap_days.calendar(spark)) == [("2024-02-28",), ("2024-02-29",), ("2024-03-01",)]
     assert Span.of(frame(spark, "dt string", [])) == NO_DAYS
     assert rows_of(NO_DAYS.calendar(spark)) == []

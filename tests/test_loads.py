@@ -52,7 +52,12 @@ def nights(spark, extracts, tmp_path_factory):
 @pytest.fixture
 def after(spark, nights, tmp_path_factory):
     """Open a fresh copy of the warehouse after a given night, knowing only its folder."""
-    return lambda day: Warehouse.private(spark, str(shutil.copytree(nights / day, tmp_path_factory.mktemp("copy") / day)))
+
+    def open_copy(day):
+        copy = shutil.copytree(nights / day, tmp_path_factory.mktemp("copy") / day)
+        return Warehouse.private(spark, str(copy))
+
+    return open_copy
 
 
 def kpis(warehouse):
@@ -122,6 +127,17 @@ def test_a_redelivery_without_rows_empties_the_day(spark, after):
     assert rows_of(warehouse.read(QUARANTINE)) == rows_of(on_day(warehouse.read(PRODUCT_SUMMARY), D1)) == []
 
 
+def test_folded_order_dates_stand_in_for_old_summaries_until_one_of_those_changes(spark, after):
+    warehouse = after(D2)
+    assert rows_of(summaries.order_dates_before(warehouse, D2, fold_every=1)) == [(10, D1, D1), (20, D1, D1)]
+    both_days = summaries.order_dates_before(warehouse, D3, fold_every=1)
+    assert rows_of(both_days) == [(5, D2, D2), (10, D1, D2), (20, D1, D1), (30, None, None)]
+    assert warehouse.as_of(summaries.ORDER_DATES) == D2
+
+    redeliver_orders(warehouse, frame(spark, ODS_ORDER.schema, []), D2)
+    assert rows_of(summaries.order_dates_before(warehouse, D3, fold_every=1)) == [(10, D1, D1), (20, D1, D1)]
+
+
 def test_a_load_that_stopped_halfway_is_finished_from_what_is_stored(spark, after, extracts, monkeypatch):
     warehouse = after(D1)
     with monkeypatch.context() as patch, pytest.raises(StageFailed) as failure:
@@ -174,7 +190,8 @@ def test_a_late_load_rewrites_only_the_days_it_touches(spark, warehouse):
     changed = rows_of(merge_order_load(warehouse, load))
     assert [(str(row[0]), *row[1:5]) for row in changed] == [(D1, 1, 0, 0, 0), (D2, 1, 2, 10, 20)]
     assert rows_of(merge_order_load(warehouse, load)) == []
-    assert rows_of(warehouse.read(ORDER_STATE), "order_id", "order_status", "dt") == [(1, 2, D2), (2, 4, D2), (3, 1, D3)]
+    states = rows_of(warehouse.read(ORDER_STATE), "order_id", "order_status", "dt")
+    assert states == [(1, 2, D2), (2, 4, D2), (3, 1, D3)]
     assert data_files(warehouse.root, f"**/dt={D3}/part-*") == untouched
 
 
@@ -182,4 +199,5 @@ def test_the_integrity_check_passes_loaded_dimensions_and_finds_a_doubled_versio
     warehouse = after(D2)
     products = warehouse.read(DIM_PRODUCT)
     assert rows_of(integrity_faults(warehouse.read(DIM_USER), DIM_USER)) == []
-    assert rows_of(integrity_faults(products.union(products.where("product_sk = 3")), DIM_PRODUCT)) == [(100, 3, 2, 2, 1)]
+    doubled = products.union(products.where("product_sk = 3"))
+    assert rows_of(integrity_faults(doubled, DIM_PRODUCT)) == [(100, 3, 2, 2, 1)]

@@ -49,7 +49,8 @@ def test_cancellation_is_ranked_better_than_by_amount(spark, shop, orders):
 def test_cancellation_scores_ignore_the_outcomes_of_the_scored_orders(spark, awkward_dir):
     raw, cutoff = RawTables.from_parquet(spark, awkward_dir), F.lit("2024-03-01").cast("date")
     real = counted_orders(raw.orders)
-    all_cancelled = real.withColumn("order_status", F.when(F.col("order_day") < cutoff, F.col("order_status")).otherwise(5))
+    status = F.when(F.col("order_day") < cutoff, F.col("order_status")).otherwise(5)
+    all_cancelled = real.withColumn("order_status", status)
     first, second = (
         dict(rows_of(cancel_probabilities(rows, raw.users, raw.products, cutoff), "order_id", "cancel_prob"))
         for rows in (real, all_cancelled)
@@ -95,7 +96,8 @@ def test_recommendations_get_more_hits_than_the_best_sellers(spark, shop, orders
 
 def test_recommendations_reach_past_everything_a_reseller_owns(spark):
     purchases = [*((1, product) for product in range(300)), (2, 5), (2, 300), (2, 301), (None, 302), (3, None)]
-    result = recommend(frame(spark, "user_id bigint, product_id bigint", purchases), frame(spark, ODS_PRODUCT.schema, []))
+    paid = frame(spark, "user_id bigint, product_id bigint", purchases)
+    result = recommend(paid, frame(spark, ODS_PRODUCT.schema, []))
     others = [(2, rank, product) for rank, product in enumerate([0, 1, 2, 3, 4, 6, 7, 8, 9, 10], 1)]
     assert rows_of(result) == [(1, 1, 300), (1, 2, 301), *others]
 
@@ -103,7 +105,8 @@ def test_recommendations_reach_past_everything_a_reseller_owns(spark):
 def test_forecast_beats_repeating_last_week(spark, shop, orders):
     result = queries.category_order_forecast(spark, shop).toPandas()
     counts = orders.groupby(["category_id", "age"]).size()
-    cells = [(category, (result.order_day.max() - day).days) for category, day in zip(result.category_id, result.order_day)]
+    ages = [(result.order_day.max() - day).days for day in result.order_day]
+    cells = list(zip(result.category_id, ages))
     assert len(set(cells)) == len(cells) == 7 * orders[orders.age >= 7].category_id.nunique()
     assert list(result.actual_cnt) == [counts.get(cell, 0) for cell in cells]
     last_week = [counts.get((category, age + 7), 0) for category, age in cells]
@@ -131,7 +134,12 @@ def test_category_guesses_read_whole_names_in_any_case_and_script(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.user_repurchase_model, queries.user_segments, queries.category_order_forecast, queries.product_category_model],
+    [
+        queries.user_repurchase_model,
+        queries.user_segments,
+        queries.category_order_forecast,
+        queries.product_category_model,
+    ],
 )
 def test_awkward_rows_all_get_a_prediction(spark, awkward_dir, query):
     predictions = [row[-1] for row in rows_of(query(spark, awkward_dir))]

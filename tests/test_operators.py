@@ -96,11 +96,13 @@ def test_hot_and_ordinary_keys_form_the_same_sequences(spark):
         expected += [(key, place, *starts[place - 1 : place + 2]) for place in range(1, len(starts) - 1)]
     for split in (is_hot, None):
         changes = Sequences.of(table, ["key"], order, split).where(F.expr("NOT status <=> previous.status")).rows()
-        assert rows_of(changes.selectExpr("key", "position", "previous.at AS before", "at", "following.at AS after")) == expected
+        times = changes.selectExpr("key", "position", "previous.at AS before", "at", "following.at AS after")
+        assert rows_of(times) == expected
 
 
 def test_chains_of_any_depth_with_orphans_and_cycles(spark):
-    parents = {node: node - 1 for node in range(1, 21)} | {30: 31, 31: 32, 32: 30, 33: 30, 34: 34, 40: None, 41: 40, 42: 99}
+    cycles, orphans = {30: 31, 31: 32, 32: 30, 33: 30, 34: 34}, {40: None, 41: 40, 42: 99}
+    parents = {node: node - 1 for node in range(1, 21)} | cycles | orphans
     nodes = frame(spark, "node bigint, parent bigint", parents.items())
 
     def path(node):
@@ -131,7 +133,8 @@ def test_components_of_long_chains_and_large_stars(spark):
 def test_pair_counts_are_exact_for_baskets_of_any_size(spark, min_shared, tile_items):
     dice = random.Random(min_shared)
     baskets = [sorted(dice.sample(range(30), size)) for size in [1, 2, 3, 4] * 10 + [5, 9, 9, 20, 30]]
-    table = frame(spark, "basket int, item bigint", [(number, item) for number, items in enumerate(baskets) for item in items])
+    contents = [(number, item) for number, items in enumerate(baskets) for item in items]
+    table = frame(spark, "basket int, item bigint", contents)
     counts = Counter(pair for items in baskets for pair in combinations(items, 2))
     assert rows_of(frequent_pairs(table, min_shared, tile_items)) == sorted(
         (*pair, count) for pair, count in counts.items() if count >= min_shared

@@ -76,7 +76,8 @@ def test_a_full_import_shares_clumped_ids_among_its_connections(spark, warehouse
 
 def test_an_incremental_import_takes_a_day_from_midnight_to_midnight(spark, warehouse, source):
     changed = ["1970-01-01 00:00:00", f"{D1} 23:59:59", f"{D2} 00:00:00", f"{D2} 23:59:59", f"{D3} 00:00:00", None]
-    orders = frame(spark, ODS_ORDER.schema, [(n, 1, 1, Decimal(1), 1, None, time, D1) for n, time in enumerate(changed)])
+    rows = [(number, 1, 1, Decimal(1), 1, None, time, D1) for number, time in enumerate(changed)]
+    orders = frame(spark, ODS_ORDER.schema, rows)
     orders.withColumn("update_time", F.to_timestamp_ntz("update_time")).drop("dt").write.jdbc(source.url, "biz_order")
 
     source.import_changes(warehouse, ODS_ORDER, D1, catch_up=True)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tests.small_shop import D1, D2, D3
 from tests.support import assert_matches_sql, data_files, frame, rows_of
 from tillhouse.plans.dimensions import publish_histories
-from tillhouse.schema import DIM_USER, ODS_CATEGORY, ODS_ORDER
+from tillhouse.schema import DIM_USER, ODS_ORDER
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.statements import statement
 from tillhouse.streaming import activity, loads, order_state, unpaid
-from tillhouse.streaming.sinks import catch_up
+from tillhouse.streaming.sinks import catch_up, start
 
 
 @pytest.fixture
@@ -85,7 +85,8 @@ def test_rows_in_any_order(spark, warehouse, raw, awkward_dir, deliver, job, res
 def test_sliding_sales_from_loads_split_across_batches(spark, warehouse, raw, awkward_dir, deliver):
     for part in in_three_parts(spark, raw.orders, key=lambda row: (row[-1], row[3] or 0)):
         deliver(activity.track_sliding_sales, part)
-    assert_matches_sql(warehouse.read(activity.SLIDING_SALES).drop("dt"), statement("stream_sliding_sales"), awkward_dir)
+    windows = warehouse.read(activity.SLIDING_SALES).drop("dt")
+    assert_matches_sql(windows, statement("stream_sliding_sales"), awkward_dir)
 
 
 def test_sessions_from_loads_split_across_batches(spark, warehouse, raw, awkward_dir, deliver):
@@ -98,7 +99,8 @@ def test_a_delayed_order_joins_two_sessions_into_one_that_lasts_for_days(spark,
     times = [datetime(2024, 3, 1, 20) + timedelta(minutes=30 * step) for step in range(150)]
     orders = [order(number, 1, str(time), None, str(time.date())) for number, time in enumerate(times)]
     deliver(activity.track_sessions, frame(spark, ODS_ORDER.schema, orders[:70] + orders[71:]))
-    assert rows_of(activity.whole_sessions(warehouse)) == [(10, times[0], times[69], 70), (10, times[71], times[-1], 79)]
+    apart = rows_of(activity.whole_sessions(warehouse))
+    assert apart == [(10, times[0], times[69], 70), (10, times[71], times[-1], 79)]
     deliver(activity.track_sessions, frame(spark, ODS_ORDER.schema, [(*orders[70][:-1], "2024-03-05")]))
     assert rows_of(activity.whole_sessions(warehouse)) == [(10, times[0], times[-1], 150)]
 
@@ -122,25 +124,46 @@ def test_an_alert_fires_on_the_clock_alone_and_a_late_payment_row_withdraws_it(s
     ]
 
 
-def test_each_arriving_file_lands_once(spark, warehouse, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    land = partial(loads.land_extracts, warehouse, ODS_CATEGORY, str(inbox))
-    catch_up(spark, land())
-    for number, day in enumerate([D2, D1, D2], 1):
-        (inbox / f"dt={day}").mkdir(exist_ok=True)
-        (inbox / f"dt={day}" / f"{number}.csv").write_text(f'category_id,category_name,parent_id\r\n{number},"a, b",x\r\n')
-        catch_up(spark, land())
+@pytest.fixture
+def land(spark, warehouse, tmp_path):
+    """Land whatever has arrived in the folder ``drop``."""
+    (tmp_path / "drop").mkdir()
+    arriving = partial(loads.arriving_extracts, spark, ODS_ORDER, str(tmp_path / "drop"))
+    return lambda: catch_up(spark, loads.land_orders(warehouse, arriving()))
+
+
+def test_each_arriving_file_lands_once(spark, warehouse, tmp_path, land):
+    land()
+    days = {1: D2, 2: D1, 3: D2}
+    for number, day in days.items():
+        folder = tmp_path / "drop" / f"dt={day}"
+        folder.mkdir(exist_ok=True)
+        (folder / f"{number}.csv").write_text(f'{",".join(ODS_ORDER.columns[:-1])}\r\n{number},10,100,5,x,"a, b"\r\n')
+        land()
         forget_last_commit(warehouse)
-        catch_up(spark, land())
+        land()
     reopened = Warehouse.private(spark, warehouse.root)
-    assert rows_of(reopened.read(ODS_CATEGORY)) == [(1, "a, b", None, D2), (2, "a, b", None, D1), (3, "a, b", None, D2)]
+    assert rows_of(reopened.read(ODS_ORDER)) == [order(number, None, "a, b", None, day) for number, day in days.items()]
     with pytest.raises(ValueError, match="fed by a stream"):
-        reopened.replace_day(ODS_CATEGORY, reopened.read(ODS_CATEGORY), D3)
+        reopened.replace_day(ODS_ORDER, reopened.read(ODS_ORDER), D3)
 
 
-def test_a_stream_does_not_append_to_a_table_written_in_batch(spark, warehouse, tmp_path):
-    warehouse.replace_days(ODS_CATEGORY, frame(spark, ODS_CATEGORY.schema, [(1, "Books", 0, D1)]))
-    (tmp_path / "inbox").mkdir()
+def test_a_stream_does_not_append_to_a_table_written_in_batch(spark, warehouse, land):
+    warehouse.replace_days(ODS_ORDER, frame(spark, ODS_ORDER.schema, [order(1, 1, None, None, D1)]))
     with pytest.raises(ValueError, match="written in batch"):
-        loads.land_extracts(warehouse, ODS_CATEGORY, str(tmp_path / "inbox"))
+        land()
+
+
+def test_a_running_stream_picks_up_the_first_day_to_appear_in_an_empty_inbox(spark, warehouse, tmp_path):
+    inbox, day_folder = tmp_path / "inbox", tmp_path / f"dt={D1}"
+    inbox.mkdir()
+    day_folder.mkdir()
+    (day_folder / "1.csv").write_text("header\n1,10,100,5,1,,,extra\n")
+    query = start(spark, loads.land_orders(warehouse, loads.arriving_extracts(spark, ODS_ORDER, str(inbox))))
+    try:
+        query.processAllAvailable()
+        day_folder.rename(inbox / day_folder.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(warehouse.read(ODS_ORDER)) == [order(1, 1, None, None, D1)]

@@ -16,7 +16,8 @@ DAYS = D1, D2, D3, D4 = "2024-03-01", "2024-03-02", "2024-03-03", "2024-03-04"
 def merge(spark):
     def apply(stored, states):
         since = min(state[-1] for state in states)
-        return rows_of(merge_versions(frame(spark, VERSIONS, stored), frame(spark, STATES, states), "id", "sk", since), *COLUMNS)
+        merged = merge_versions(frame(spark, VERSIONS, stored), frame(spark, STATES, states), "id", "sk", since)
+        return rows_of(merged, *COLUMNS)
 
     return apply
 
@@ -46,7 +47,8 @@ def test_repeated_ids_of_a_first_load_keep_their_keys_but_only_one_stays_open(me
 
 
 def test_lookups_use_half_open_periods_and_backdate_only_the_first_load(spark):
-    versions = frame(spark, VERSIONS, [(1, 10, "a", D2, D3, 0), (2, 10, "b", D3, OPEN_END_DATE, 1), (3, 20, "c", D3, OPEN_END_DATE, 1)])
+    stored = [(1, 10, "a", D2, D3, 0), (2, 10, "b", D3, OPEN_END_DATE, 1), (3, 20, "c", D3, OPEN_END_DATE, 1)]
+    versions = frame(spark, VERSIONS, stored)
     rows = frame(spark, "id bigint, dt string", [(10, D1), (10, D2), (10, D3), (20, D2), (None, D3)])
     assert rows_of(lookup_as_of(rows, versions, "id", "sk")) == [(10, D2, 1), (10, D3, 2)]
     assert rows_of(lookup_as_of(rows, backdate(versions, D2), "id", "sk")) == [(10, D1, 1), (10, D2, 1), (10, D3, 2)]

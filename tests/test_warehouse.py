@@ -37,7 +37,8 @@ def test_a_failed_write_leaves_the_old_rows(spark, warehouse):
         warehouse.publish(WHOLE, failing(warehouse.read(WHOLE)), as_of=D2)
 
     for reader in (warehouse, Warehouse.private(spark, warehouse.root)):
-        assert (rows_of(reader.read(DAILY)), rows_of(reader.read(WHOLE)), reader.as_of(WHOLE)) == ([(1, D1)], [(1,)], D1)
+        assert rows_of(reader.read(DAILY)) == [(1, D1)]
+        assert (rows_of(reader.read(WHOLE)), reader.as_of(WHOLE)) == ([(1,)], D1)
 
 
 def test_publishing_does_not_disturb_a_running_reader(spark, warehouse):
@@ -50,7 +51,8 @@ def test_publishing_does_not_disturb_a_running_reader(spark, warehouse):
 
 
 def test_raw_text_keeps_every_value(spark, warehouse):
-    users = [(number, text, None, text, None, text, D1) for number, text in enumerate([*TEXTS, "a\r\nb", '"', "n" * 50_000])]
+    texts = [*TEXTS, "a\r\nb", '"', "n" * 50_000]
+    users = [(number, text, None, text, None, text, D1) for number, text in enumerate(texts)]
     warehouse.replace_days(ODS_USER, frame(spark, ODS_USER.schema, users))
     assert rows_of(warehouse.read(ODS_USER)) == users
 

@@ -9,6 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +17,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.days import ALL_DAYS, on_day, run_date
 from tillhouse.plans.backfill import backfill, replay_loads
 from tillhouse.plans.demo import write_demo_extracts
+from tillhouse.plans.facts import star_join
 from tillhouse.plans.nightly import Source, daily_load, first_load
 from tillhouse.quality.dimensions import integrity_faults
 from tillhouse.quality.layers import reconcile_warehouse
-from tillhouse.schema import DIM_PRODUCT, DIM_USER, TABLES
+from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, FACT_ORDER, ODS_ORDER, ODS_USER, TABLES
 from tillhouse.session import create_session
 from tillhouse.sources.database import SourceDatabase
 from tillhouse.sources.export import export_csv
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import activity, loads, order_state, sinks, unpaid
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _QUERY_PACKAGES = ("sources", "plans", "quality", "reports", "streaming", "models")
 
+# Each continuous job, with the table whose extracts it reads.
+_STREAMS = {
+    "landing": (ODS_ORDER, loads.land_orders),
+    "users": (ODS_USER, loads.maintain_user_dimension),
+    "facts": (ODS_ORDER, loads.append_facts),
+    "kpis": (ODS_ORDER, partial(order_state.maintain_orders, with_kpis=True)),
+    "unpaid": (ODS_ORDER, unpaid.watch_payments),
+    "sliding-sales": (ODS_ORDER, activity.track_sliding_sales),
+    "sessions": (ODS_ORDER, activity.track_sessions),
+}
+
 
 def available_queries() -> dict[str, Query]:
     """The public functions of each package's ``queries`` module, by name."""
@@ -75,6 +89,17 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     rebuild(_warehouse(spark, options), raw, options.start, options.end)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a continuous job on the CSV extracts that arrive in an inbox."""
+    warehouse = _warehouse(spark, options)
+    table, build = _STREAMS[options.job]
+    job = build(warehouse, loads.arriving_extracts(spark, table, options.inbox))
+    if options.every:
+        sinks.start(spark, job.trigger(processingTime=options.every)).awaitTermination()
+    else:
+        sinks.catch_up(spark, job)
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """Show stale partitions and broken dimension histories, and exit with 1 if there are any."""
     warehouse = _warehouse(spark, options)
@@ -93,8 +118,14 @@ def _table(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(on_day(rows, options.date) if options.date and table.partitioned else rows, options)
 
 
+def _star(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show or export the stored facts, or one day of them, joined to their dimensions."""
+    wide = star_join(*map(_warehouse(spark, options).read, (FACT_ORDER, DIM_USER, DIM_PRODUCT, DIM_CATEGORY)))
+    _deliver(on_day(wide, options.date) if options.date else wide, options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show or export the result of a query over a folder of Parquet tables."""
+    """Show or export the result of a query."""
     _deliver(available_queries()[options.name](spark, options.data), options)
 
 
@@ -133,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--csv", metavar="FOLDER", help="export all rows there instead of showing the first")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__[1:], help=command.__doc__, description=command.__doc__, parents=parents)
+        name, summary = command.__name__.lstrip("_"), command.__doc__
+        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
         added.set_defaults(command=command)
         return added
 
@@ -152,12 +184,18 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--data", metavar="FOLDER", help="read the raw tables from Parquet files there")
     rebuild.add_argument("--by-load-date", action="store_true", help="count rows as the nightly load does")
 
+    stream = add(_stream, stored)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--inbox", required=True, metavar="FOLDER", help="holds one dt=yyyy-MM-dd folder per day")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else stop when done")
+
     add(_audit, stored)
+    add(_star, stored, dated, output)
     add(_table, stored, dated, output).add_argument("name", choices=[table.name for table in TABLES])
 
     query = add(_query, dated, output)
     query.add_argument("name", choices=available_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--data", required=True, metavar="FOLDER")
+    query.add_argument("--data", required=True, metavar="FOLDER", help="a warehouse, or Parquet copies of its inputs")
     commands.add_parser("list", help="List the queries.").set_defaults(command=None)
 
     generate = add(_generate, dated)

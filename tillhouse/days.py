@@ -35,7 +35,8 @@ class Span:
     @classmethod
     def of(cls, loads: DataFrame) -> Span:
         """From the oldest to the newest ``dt`` of ``loads``."""
-        return cls(*loads.agg(F.min("dt"), F.max("dt")).first())
+        days = distinct_days(loads)
+        return cls(min(days, default=None), max(days, default=None))
 
     @property
     def length(self) -> int:

@@ -27,4 +27,5 @@ class Draws:
     def weighted(self, purpose: str, weights: Mapping[object, int]) -> Column:
         """One of the keys of ``weights``, in proportion to its weight."""
         ticket = self.between(purpose, 1, sum(weights.values()))
-        return F.coalesce(*(F.when(ticket <= bound, value) for value, bound in zip(weights, accumulate(weights.values()))))
+        bounds = accumulate(weights.values())
+        return F.coalesce(*(F.when(ticket <= bound, value) for value, bound in zip(weights, bounds)))

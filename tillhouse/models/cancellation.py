@@ -28,14 +28,16 @@ def cancel_probabilities(orders: DataFrame, users: DataFrame, products: DataFram
     is_example = (F.col("order_day") < cutoff) & F.col("cancelled").isNotNull()
     orders = materialize(orders.withColumn("cancelled", cancelled).drop("order_status", "update_time"))
 
+    genders = newest_states(users, "user_id").select("user_id", "gender")
+    prices = newest_states(products, "product_id").select("product_id", "price")
     described = lookup(orders, _user_records(orders, is_example), ["user_id", "order_day"], "left")
-    described = lookup(described, newest_states(users, "user_id").select("user_id", "gender"), "user_id", "left")
-    described = lookup(described, newest_states(products, "product_id").select("product_id", "price"), "product_id", "left")
-    features = materialize(
-        described.selectExpr("order_id", "order_day", "cancelled", *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
-    )
+    described = lookup(lookup(described, genders, "user_id", "left"), prices, "product_id", "left")
+    columns = (f"{sql} AS {name}" for name, sql in _FEATURES.items())
+    features = materialize(described.selectExpr("order_id", "order_day", "cancelled", *columns))
+
     probability = fit_probability(features.where(is_example), list(_FEATURES), "cancelled")
-    return features.where(F.col("order_day") >= cutoff).select("order_id", "cancelled", probability.alias("cancel_prob"))
+    new_orders = features.where(F.col("order_day") >= cutoff)
+    return new_orders.select("order_id", "cancelled", probability.alias("cancel_prob"))
 
 
 def _user_records(orders: DataFrame, is_example: Column) -> DataFrame:

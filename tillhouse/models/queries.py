@@ -1,4 +1,4 @@
-"""The models as stand-alone queries over a folder of Parquet tables. The newest days are held out from learning."""
+"""The models as stand-alone queries over a folder of input tables. The newest days are held out from learning."""
 
 from __future__ import annotations
 
@@ -14,42 +14,43 @@ from tillhouse.models.repurchase import repurchase_probabilities
 from tillhouse.models.segments import segment_users
 from tillhouse.plans.orders import counted_orders, paid_orders
 from tillhouse.reports.customers import spending_profiles
+from tillhouse.sources.inputs import open_raw
 from tillhouse.sources.raw import RawTables
 
 
 def order_cancel_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of cancellation of each order of the last two weeks, beside its outcome so far."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return cancel_probabilities(counted_orders(raw.orders), raw.users, raw.products, _cutoff(raw, 2 * WEEK))
 
 
 def user_repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each earlier buyer orders in the last two weeks, beside whether they did."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return repurchase_probabilities(counted_orders(raw.orders), _cutoff(raw, 2 * WEEK), horizon=2 * WEEK)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paying users in five groups of similar recency, frequency and spending."""
-    loads = RawTables.from_parquet(spark, data_dir).orders
+    loads = open_raw(spark, data_dir).orders
     return segment_users(spending_profiles(paid_orders(loads), Span.of(loads).last))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each buyer, as they would have been recommended two weeks ago."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return recommend(paid_orders(raw.orders).where(F.col("order_day") < _cutoff(raw, 2 * WEEK)), raw.products)
 
 
 def category_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily orders in the last week, as forecast before it and as they turned out."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return category_forecast(counted_orders(raw.orders), raw.products, _cutoff(raw, WEEK))
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every product, above all for those that the dimension would label unknown."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return suggest_categories(raw.products, newest_load(raw.categories))
 
 

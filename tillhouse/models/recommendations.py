@@ -48,9 +48,10 @@ def recommend(
 def _popularity_lists(owned: DataFrame, products: DataFrame) -> DataFrame:
     """Each product that was bought, with its rank by buyers overall and within its category."""
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyer_cnt"))
-    catalogue = buyers.join(newest_states(products, "product_id").select("product_id", "category_id"), "product_id", "left")
+    categories = newest_states(products, "product_id").select("product_id", "category_id")
     most_bought = [F.desc("buyer_cnt"), "product_id"]
-    return number_within(number_rows(catalogue, most_bought, "overall_rank"), ["category_id"], most_bought, "category_rank")
+    ranked = number_rows(buyers.join(categories, "product_id", "left"), most_bought, "overall_rank")
+    return number_within(ranked, ["category_id"], most_bought, "category_rank")
 
 
 def _likely_favourites(owned: DataFrame, catalogue: DataFrame, loyalty: float, favourites: int) -> DataFrame:

@@ -61,8 +61,9 @@ def merge_versions(stored: DataFrame, states: DataFrame, key: str, surrogate: st
     in_order = Window.partitionBy(key).orderBy("start_date", F.asc_nulls_last(surrogate))
     is_issued = F.col(surrogate).isNotNull()
     is_corrected = F.lead(F.when(~is_issued, F.col("start_date"))).over(in_order) == F.col("start_date")
+    corrected = F.when(is_corrected, F.lead("_values").over(in_order)).otherwise(F.col("_values"))
     kept = (
-        timeline.withColumn("_values", F.when(is_corrected, F.lead("_values").over(in_order)).otherwise(F.col("_values")))
+        timeline.withColumn("_values", corrected)
         .withColumn("_unchanged", F.col("_values").eqNullSafe(F.lag("_values").over(in_order)))
         .where(is_issued | ~F.col("_unchanged"))
         .select(surrogate, key, "_values.*", "start_date")

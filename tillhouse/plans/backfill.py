@@ -18,7 +18,9 @@ from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
 
 
-def backfill(warehouse: Warehouse, raw: RawTables | None = None, start: str | None = None, end: str | None = None) -> None:
+def backfill(
+    warehouse: Warehouse, raw: RawTables | None = None, start: str | None = None, end: str | None = None
+) -> None:
     """Rebuild all history, or the days from ``start`` through ``end``, by the day orders were placed.
 
     Each order counts once, in its latest state. Orders older than the first load take that load's

@@ -1,4 +1,4 @@
-"""The warehouse jobs as stand-alone queries over a folder of Parquet tables.
+"""The warehouse jobs as stand-alone queries over a folder of input tables.
 
 A job that writes does so in a scratch warehouse of its own, and returns what it reads back from there.
 """
@@ -16,9 +16,19 @@ from tillhouse.operators.versions import lookup_as_of, open_versions, version_pe
 from tillhouse.plans import dimensions, facts, orders, restatement, summaries
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.nightly import daily_load, first_load
-from tillhouse.schema import DAILY_KPI, DIM_CATEGORY, DIM_PRODUCT, DIM_USER, FACT_ORDER, ODS_ORDER, Table, VersionedTable
+from tillhouse.schema import (
+    DAILY_KPI,
+    DIM_CATEGORY,
+    DIM_PRODUCT,
+    DIM_USER,
+    FACT_ORDER,
+    ODS_ORDER,
+    Table,
+    VersionedTable,
+)
 from tillhouse.session import in_parallel
 from tillhouse.sources.archive import archived_days, archived_lines, restore_extracts
+from tillhouse.sources.inputs import open_raw
 from tillhouse.sources.raw import RawTables, read_parquet
 from tillhouse.sources.warehouse import Warehouse
 
@@ -44,13 +54,13 @@ def warehouse_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every curated table with each order once, on the day it was placed, and return the KPI table."""
     warehouse = Warehouse.private(spark)
-    backfill(warehouse, RawTables.from_parquet(spark, data_dir))
+    backfill(warehouse, open_raw(spark, data_dir))
     return _stored(warehouse, DAILY_KPI, "dt")
 
 
 def late_order_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creation days whose figures change when the newest load is merged into the stored orders."""
-    warehouse, loads = Warehouse.private(spark), RawTables.from_parquet(spark, data_dir).orders
+    warehouse, loads = Warehouse.private(spark), open_raw(spark, data_dir).orders
     newest = Span.of(loads).last
     restatement.rebuild_order_states(warehouse, loads.where(F.col("dt") < F.lit(newest)))
     return restatement.merge_order_load(warehouse, on_day(loads, newest))
@@ -65,30 +75,30 @@ def category_tree_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_category_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category dimension, overwritten from the newest category list."""
     warehouse = Warehouse.private(spark)
-    snapshot = newest_load(RawTables.from_parquet(spark, data_dir).categories)
+    snapshot = newest_load(open_raw(spark, data_dir).categories)
     warehouse.publish(DIM_CATEGORY, dimensions.category_dimension(snapshot))
     return warehouse.read(DIM_CATEGORY)
 
 
 def dim_user_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first user dimension from the newest load: a key and an open version for every row."""
-    return _load_initial_users(Warehouse.private(spark), RawTables.from_parquet(spark, data_dir))
+    return _load_initial_users(Warehouse.private(spark), open_raw(spark, data_dir))
 
 
 def dim_product_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first product dimension from the newest load, with that day's category names."""
-    return _load_initial_products(Warehouse.private(spark), RawTables.from_parquet(spark, data_dir))
+    return _load_initial_products(Warehouse.private(spark), open_raw(spark, data_dir))
 
 
 def dim_user_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension of the first load, after all later changes are merged into it as one batch."""
-    users = RawTables.from_parquet(spark, data_dir).users
+    users = open_raw(spark, data_dir).users
     return _catch_up(Warehouse.private(spark), DIM_USER, users, lambda rows: newest_states(rows, "user_id"))
 
 
 def dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension of the first load, after all later changes are merged into it as one batch."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
 
     def settle(rows: DataFrame) -> DataFrame:
         return dimensions.with_category_name(newest_states(rows, "product_id"), raw.categories)
@@ -99,20 +109,20 @@ def dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every user, from all loads."""
     warehouse = Warehouse.private(spark)
-    dimensions.publish_history(warehouse, DIM_USER, RawTables.from_parquet(spark, data_dir))
+    dimensions.publish_history(warehouse, DIM_USER, open_raw(spark, data_dir))
     return warehouse.read(DIM_USER)
 
 
 def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every product's name, category, brand and price, from all loads."""
     warehouse = Warehouse.private(spark)
-    dimensions.publish_history(warehouse, DIM_PRODUCT, RawTables.from_parquet(spark, data_dir))
+    dimensions.publish_history(warehouse, DIM_PRODUCT, open_raw(spark, data_dir))
     return warehouse.read(DIM_PRODUCT)
 
 
 def fact_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of all loads, keyed to dimensions built from the newest users and products."""
-    warehouse, raw = Warehouse.private(spark), RawTables.from_parquet(spark, data_dir)
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
     users, products = in_parallel(
         spark, [lambda: _load_initial_users(warehouse, raw), lambda: _load_initial_products(warehouse, raw)]
     )
@@ -122,7 +132,7 @@ def fact_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of all loads, keyed to the user and product versions valid on each load date."""
-    warehouse, raw = Warehouse.private(spark), RawTables.from_parquet(spark, data_dir)
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
     dimensions.publish_histories(warehouse, raw)
     users, products = warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT)
     facts.write_facts(warehouse, facts.with_keys_as_of(facts.cleaned(raw.orders), users, products))
@@ -131,17 +141,17 @@ def fact_order_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest state, filed under the day it was placed."""
-    return orders.deduplicated(RawTables.from_parquet(spark, data_dir).orders)
+    return orders.deduplicated(open_raw(spark, data_dir).orders)
 
 
 def order_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless key for every order id, with the newest load's orders continuing after all earlier ones."""
-    return orders.order_keys(RawTables.from_parquet(spark, data_dir).orders)
+    return orders.order_keys(open_raw(spark, data_dir).orders)
 
 
 def order_star_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per fact for BI tools: the user and product as they were then, the category as it is now."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     users = version_periods(daily_states(raw.users, "user_id"), "user_id")
     products = version_periods(daily_states(raw.products, "product_id"), "product_id")
     return facts.star_join_as_of(raw.orders, users, products, newest_load(raw.categories))
@@ -149,7 +159,7 @@ def order_star_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's orders, payments and cancellations per load date, with their first and latest order so far."""
-    warehouse, raw = Warehouse.private(spark), RawTables.from_parquet(spark, data_dir)
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
     rows = facts.known_in(facts.cleaned(raw.orders), raw.products, "product_id")
     keyed = lookup_as_of(rows, dimensions.history(DIM_USER, raw), "user_id", "user_sk")
     summary = summaries.with_lifetime_dates(summaries.user_days(keyed, "user_id", "user_sk"))
@@ -159,7 +169,7 @@ def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's orders, payments, buyers and cancellations per load date."""
-    warehouse, raw = Warehouse.private(spark), RawTables.from_parquet(spark, data_dir)
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
     rows = facts.known_in(facts.cleaned(raw.orders), raw.users, "user_id")
     keyed = lookup_as_of(rows, dimensions.history(DIM_PRODUCT, raw), "product_id", "product_sk")
     summary = summaries.product_days(keyed, "product_id", "product_sk", buyer="user_id")
@@ -169,7 +179,7 @@ def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and new users, orders, gross value, payments and their rates for every date of the loads."""
-    warehouse, raw = Warehouse.private(spark), RawTables.from_parquet(spark, data_dir)
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
     user_summary = summaries.with_lifetime_dates(summaries.user_days(facts.unkeyed_facts(raw), "user_id"))
     warehouse.replace_days(DAILY_KPI, summaries.daily_kpis(user_summary, Span.of(raw.orders).calendar(spark)))
     return _stored(warehouse, DAILY_KPI, "dt")

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import Span
 from tillhouse.functions.measures import ADDITIVE, kpi_columns, measures, or_zero, summed
-from tillhouse.operators.joins import lookup
 from tillhouse.schema import (
     DAILY_KPI,
     DIM_USER,
     FACT_ORDER,
+    LIFETIME_DATES,
     PRODUCT_ID,
     PRODUCT_SUMMARY,
     USER_ID,
     USER_SUMMARY,
     Field,
+    Table,
 )
 from tillhouse.session import in_parallel
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, conform
 
 USER_DETAIL = USER_SUMMARY.extended(
     "dws_user_daily_detail",
@@ -34,6 +35,12 @@ USER_DETAIL = USER_SUMMARY.extended(
 PRODUCT_DETAIL = PRODUCT_SUMMARY.extended(
     "dws_product_daily_detail", "The product summary in a form that can be read without the dimension", PRODUCT_ID
 )
+ORDER_DATES = Table(
+    "dws_user_order_dates",
+    "The lifetime dates of all user summaries up to some day, so that a load need not read them all",
+    (USER_ID, *LIFETIME_DATES),
+    partitioned=False,
+)
 
 
 def user_days(facts: DataFrame, *keys: str) -> DataFrame:
@@ -53,9 +60,7 @@ def with_lifetime_dates(days: DataFrame, earlier: DataFrame | None = None) -> Da
     first, last = F.min("day_first_time").over(so_far).cast("date"), F.max("day_last_time").over(so_far).cast("date")
     columns = days.columns
     if earlier is not None:
-        bounds = earlier.groupBy("user_id").agg(
-            F.min("first_order_date").alias("first_before"), F.max("last_order_date").alias("last_before")
-        )
+        bounds = _widest_dates(earlier, "user_id").toDF("user_id", "first_before", "last_before")
         days = days.join(bounds, "user_id", "left")
         first, last = F.least(first, "first_before"), F.greatest(last, "last_before")
     return days.select(
@@ -83,22 +88,32 @@ def daily_kpis(user_summary: DataFrame, calendar: DataFrame | None = None) -> Da
     return totals.select("dt", *or_zero("dau", "new_user_cnt"), *kpi_columns())
 
 
-def order_dates_before(warehouse: Warehouse, day: str) -> DataFrame:
-    """What the stored summaries before ``day`` know of first and latest orders. No facts are read."""
-    per_version = (
-        warehouse.read(USER_SUMMARY)
-        .where(F.col("dt") < day)
-        .groupBy("user_sk")
-        .agg(
-            F.min(F.col("first_order_date").cast("date")).alias("first_order_date"),
-            F.max(F.col("last_order_date").cast("date")).alias("last_order_date"),
-        )
-    )
-    return _with_user_id(warehouse, per_version)
+def order_dates_before(warehouse: Warehouse, day: str, fold_every: int = 7) -> DataFrame:
+    """What the stored summaries before ``day`` know of first and latest orders.
+
+    Once ``fold_every`` days of summaries have gathered, they are folded into ``ORDER_DATES``. A night's
+    work thus grows with the number of users, not with the length of the history.
+    """
+    folded_through = warehouse.as_of(ORDER_DATES)
+    use_folded = folded_through is not None and folded_through < day
+    since = folded_through if use_folded else ""
+    unfolded = [stored for stored in warehouse.days(USER_SUMMARY) if since < stored < day]
+
+    recent = warehouse.read(USER_SUMMARY).where(F.col("dt").isin(unfolded))
+    dates = _with_user_id(warehouse, _widest_dates(recent, "user_sk")).drop("user_sk")
+    if use_folded:
+        dates = conform(dates, ORDER_DATES).unionByName(warehouse.read(ORDER_DATES))
+    if len(unfolded) < fold_every:
+        return dates
+    warehouse.publish(ORDER_DATES, _widest_dates(dates, "user_id"), as_of=unfolded[-1])
+    return warehouse.read(ORDER_DATES)
 
 
 def write_user_summary(warehouse: Warehouse, span: Span, earlier: DataFrame | None = None) -> None:
     """Replace the days of ``span`` from the stored facts. ``earlier`` is as for ``with_lifetime_dates``."""
+    outdates_folded = span.length and span.first <= (warehouse.as_of(ORDER_DATES) or "")
+    if outdates_folded:
+        warehouse.clear(ORDER_DATES)
     days = user_days(warehouse.read(FACT_ORDER).where(span.covers()), "user_sk")
     warehouse.replace_span(USER_SUMMARY, with_lifetime_dates(_with_user_id(warehouse, days), earlier), span)
 
@@ -122,5 +137,12 @@ def write_kpis(warehouse: Warehouse, span: Span, every_day: bool = True) -> None
     warehouse.replace_span(DAILY_KPI, daily_kpis(warehouse.read(USER_SUMMARY).where(span.covers()), calendar), span)
 
 
+def _widest_dates(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(
+        F.min(F.col("first_order_date").cast("date")).alias("first_order_date"),
+        F.max(F.col("last_order_date").cast("date")).alias("last_order_date"),
+    )
+
+
 def _with_user_id(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return rows.join(warehouse.read(DIM_USER).select("user_sk", "user_id"), "user_sk")

@@ -19,9 +19,8 @@ def key_conflicts(raw: RawTables) -> DataFrame:
 
     def groups(table: Table) -> DataFrame:
         variants = raw.read(table).groupBy(*table.columns).agg(F.count("*").alias("copies"))
-        return variants.groupBy(F.lit(table.name).alias("table_name"), "dt", F.col(table.columns[0]).alias("business_id")).agg(
-            F.sum("copies").alias("row_cnt"), F.count("*").alias("variant_cnt")
-        )
+        ids = variants.groupBy(F.lit(table.name).alias("table_name"), "dt", variants[0].alias("business_id"))
+        return ids.agg(F.sum("copies").alias("row_cnt"), F.count("*").alias("variant_cnt"))
 
     problem = (
         F.when(F.col("business_id").isNull(), "null_key")
@@ -39,7 +38,7 @@ def integrity_faults(versions: DataFrame, dimension: VersionedTable) -> DataFram
         F.count("*").alias("version_cnt"), F.count_if(F.col("is_current") == 1).alias("current_cnt")
     )
     repeated = versions.groupBy(surrogate).count().where(F.col("count") > 1).select(surrogate)
-    repeats = lookup(per_key, repeated, surrogate, "left_semi").select(key, F.col("version_cnt").alias("repeated_key_cnt"))
+    repeats = lookup(per_key, repeated, surrogate, "left_semi").selectExpr(key, "version_cnt AS repeated_key_cnt")
 
     counts = ("version_cnt", "current_cnt", "repeated_key_cnt", "overlap_cnt")
     findings = per_key.drop(surrogate)
@@ -54,7 +53,8 @@ def _overlaps(versions: DataFrame, key: str) -> DataFrame:
     periods = versions.where(F.col("start_date") < F.col("end_date"))
     edges = periods.unpivot(key, ["start_date", "end_date"], "edge", "day")
     per_day = edges.groupBy(key, "day").agg(
-        F.count_if(F.col("edge") == "start_date").alias("opening"), F.count_if(F.col("edge") == "end_date").alias("closing")
+        F.count_if(F.col("edge") == "start_date").alias("opening"),
+        F.count_if(F.col("edge") == "end_date").alias("closing"),
     )
     opening = F.col("opening")
     already_open = F.sum(opening - F.col("closing")).over(Window.partitionBy(key).orderBy("day")) - opening

@@ -65,7 +65,8 @@ def table_totals(warehouse: Warehouse, day: str) -> DataFrame:
 def reconcile(facts: DataFrame, summaries: Mapping[str, DataFrame]) -> DataFrame:
     """Compare each day's facts with the ``order_cnt`` and ``order_amount`` that each named summary holds for it."""
     labelled = (
-        rows.select("dt", F.lit(name).alias("table_name"), "order_cnt", "order_amount") for name, rows in summaries.items()
+        rows.select("dt", F.lit(name).alias("table_name"), "order_cnt", "order_amount")
+        for name, rows in summaries.items()
     )
     held = (
         reduce(DataFrame.unionByName, labelled)

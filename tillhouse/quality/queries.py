@@ -1,4 +1,4 @@
-"""The quality checks as stand-alone queries over a folder of Parquet tables."""
+"""The quality checks as stand-alone queries over a folder of input tables."""
 
 from __future__ import annotations
 
@@ -15,20 +15,21 @@ from tillhouse.schema import CREATE_TIME, ODS_ORDER, RAW_TABLES, UPDATE_TIME
 from tillhouse.session import in_parallel
 from tillhouse.sources.archive import RESTORED, archived_lines, records
 from tillhouse.sources.extracts import text_schema
+from tillhouse.sources.inputs import open_raw
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a scratch warehouse, then count the rows that each layer stores for each day."""
-    warehouse, raw = Warehouse.private(spark).create(), RawTables.from_parquet(spark, data_dir)
+    warehouse, raw = Warehouse.private(spark).create(), open_raw(spark, data_dir)
     in_parallel(spark, [lambda: warehouse.replace_days(ODS_ORDER, raw.orders), lambda: replay_loads(warehouse, raw)])
     return layers.layer_counts(warehouse, Span.of(raw.orders))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every quality rule on every day, as stored for alerting."""
-    warehouse, raw = Warehouse.private(spark), RawTables.from_parquet(spark, data_dir)
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
     span = Span.of(raw.orders)
     warehouse.replace_span(rules.QUALITY_REPORT, rules.violations(_orders_with_arrivals(raw), raw, span), span)
     return warehouse.read(rules.QUALITY_REPORT).select("dt", "rule_name", "violation_cnt", "passed")
@@ -36,36 +37,37 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order row that does not become a fact, as stored in quarantine with the reason."""
-    warehouse, raw = Warehouse.private(spark), RawTables.from_parquet(spark, data_dir)
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
     warehouse.replace_span(rules.QUARANTINE, rules.rejected_rows(_orders_with_arrivals(raw)), ALL_DAYS)
     return warehouse.read(rules.QUARANTINE).select(*ODS_ORDER.columns, "reason")
 
 
 def late_dimension_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected order rows that can be replayed because their user or product has arrived since."""
-    return rules.recoverable_rows(_orders_with_arrivals(RawTables.from_parquet(spark, data_dir)))
+    return rules.recoverable_rows(_orders_with_arrivals(open_raw(spark, data_dir)))
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, repeated and conflicting ids in the user, product and category loads."""
-    return dimensions.key_conflicts(RawTables.from_parquet(spark, data_dir))
+    return dimensions.key_conflicts(open_raw(spark, data_dir))
 
 
 def user_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users added, removed or changed between the oldest and the newest load."""
-    return _first_against_last(RawTables.from_parquet(spark, data_dir).users, "user_id")
+    return _first_against_last(open_raw(spark, data_dir).users, "user_id")
 
 
 def product_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products listed, delisted or changed between the oldest and the newest load."""
-    return _first_against_last(RawTables.from_parquet(spark, data_dir).products, "product_id")
+    return _first_against_last(open_raw(spark, data_dir).products, "product_id")
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and ranges of every column of the four raw tables."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     profiles = (
-        profile.column_profile(raw.read(table)).select(F.lit(table.name).alias("table_name"), "*") for table in RAW_TABLES
+        profile.column_profile(raw.read(table)).select(F.lit(table.name).alias("table_name"), "*")
+        for table in RAW_TABLES
     )
     return reduce(DataFrame.unionByName, profiles)
 
@@ -74,22 +76,24 @@ def extract_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and field of the order extracts, how many values are missing and how many are malformed."""
     fields = F.from_csv("line", text_schema(ODS_ORDER.fields), RESTORED.options).alias("fields")
     split = records(archived_lines(spark, data_dir, ODS_ORDER)).select("dt", fields).select("dt", "fields.*")
-    return profile.field_audit(split, {field.name: field.type for field in (*ODS_ORDER.fields, CREATE_TIME, UPDATE_TIME)})
+    # Times stay text in the raw table; they are audited as the type that the facts give them.
+    final_types = {field.name: field.type for field in (*ODS_ORDER.fields, CREATE_TIME, UPDATE_TIME)}
+    return profile.field_audit(split, final_types)
 
 
 def order_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's order changes reached the warehouse."""
-    return monitoring.delivery_lag(RawTables.from_parquet(spark, data_dir).orders)
+    return monitoring.delivery_lag(open_raw(spark, data_dir).orders)
 
 
 def duplicate_order_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that repeat another within a minute under a new id, and so inflate gross value."""
-    return monitoring.duplicate_submissions(RawTables.from_parquet(spark, data_dir).orders)
+    return monitoring.duplicate_submissions(open_raw(spark, data_dir).orders)
 
 
 def kpi_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose orders, gross value or active users are far from the median of the two weeks before."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return monitoring.anomaly_alerts(unkeyed_facts(raw), Span.of(raw.orders))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.days import Span, on_day
-from tillhouse.functions.measures import or_zero
 from tillhouse.functions.parsing import parse_time
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.facts import arrivals, has_arrived
@@ -81,7 +80,8 @@ def violations(orders: DataFrame, raw: RawTables, span: Span) -> DataFrame:
     broken = orders.groupBy("dt").agg(
         F.count("*").alias("row_cnt"), *(F.count_if(rule).alias(name) for name, rule in row_rules.items())
     )
-    repeated = raw.orders.groupBy("dt").agg((F.count("order_id") - F.count_distinct("order_id")).alias("repeated_order_id"))
+    surplus = F.count("order_id") - F.count_distinct("order_id")
+    repeated = raw.orders.groupBy("dt").agg(surplus.alias("repeated_order_id"))
     uncategorised = (
         lookup(raw.products, raw.categories.select("category_id", "dt").distinct(), ["category_id", "dt"], "left_anti")
         .groupBy("dt")
@@ -92,7 +92,7 @@ def violations(orders: DataFrame, raw: RawTables, span: Span) -> DataFrame:
     for counts in (broken, repeated, uncategorised):
         days = days.join(counts, "dt", "left")
     days = days.withColumn("empty_load", F.col("row_cnt").isNull().cast("bigint")).drop("row_cnt")
-    per_rule = days.unpivot("dt", None, "rule_name", "violation_cnt").select("dt", "rule_name", *or_zero("violation_cnt"))
+    per_rule = days.unpivot("dt", None, "rule_name", "violation_cnt").fillna(0)
     return per_rule.withColumn("passed", F.col("violation_cnt") == 0)
 
 

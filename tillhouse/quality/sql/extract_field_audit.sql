@@ -9,7 +9,8 @@ WITH cells AS (
     FROM (SELECT *, unnest(range(1, 8)) AS place FROM extract_fields WHERE subject = 'order')
 )
 SELECT dt,
-    ['order_id', 'user_id', 'product_id', 'order_amount', 'order_status', 'create_time', 'update_time'][place] AS field_name,
+    ['order_id', 'user_id', 'product_id', 'order_amount', 'order_status', 'create_time', 'update_time'][place]
+        AS field_name,
     count(*) AS line_cnt, count(*) - count(cell) AS missing_cnt, count(cell) FILTER (NOT is_valid) AS malformed_cnt
 FROM cells
 GROUP BY dt, place

@@ -9,5 +9,6 @@ WITH series AS (
     WINDOW earlier AS (PARTITION BY metric ORDER BY dt ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
 )
 SELECT dt, metric, metric_value, middle::DOUBLE AS baseline,
-    CASE WHEN metric_value > 1.5 * middle THEN 'high' WHEN metric_value < 0.5 * middle THEN 'low' ELSE 'none' END AS alert
+    CASE WHEN metric_value > 1.5 * middle THEN 'high' WHEN metric_value < 0.5 * middle THEN 'low'
+        ELSE 'none' END AS alert
 FROM compared

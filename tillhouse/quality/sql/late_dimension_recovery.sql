@@ -1,6 +1,7 @@
 SELECT order_id, user_id, product_id, order_amount, dt, greatest(user_dt, product_dt) AS release_dt,
     (release_dt::DATE - dt::DATE)::INTEGER AS wait_days,
-    CASE WHEN user_dt > dt AND product_dt > dt THEN 'both' WHEN user_dt > dt THEN 'user' ELSE 'product' END AS waited_for
+    CASE WHEN user_dt > dt AND product_dt > dt THEN 'both' WHEN user_dt > dt THEN 'user'
+        ELSE 'product' END AS waited_for
 FROM ods_order
 JOIN (SELECT user_id, min(dt) AS user_dt FROM ods_user GROUP BY user_id) USING (user_id)
 JOIN (SELECT product_id, min(dt) AS product_dt FROM ods_product GROUP BY product_id) USING (product_id)

@@ -5,9 +5,11 @@ WITH changes AS (
     WHERE order_id IS NOT NULL AND update_time IS NOT NULL
     GROUP BY order_id, update_time
 ), shares AS (
-    SELECT *, count(*) OVER (PARTITION BY update_day ORDER BY lag_days) AS arrived, count(*) OVER (PARTITION BY update_day) AS made
+    SELECT *, count(*) OVER (PARTITION BY update_day ORDER BY lag_days) AS arrived,
+        count(*) OVER (PARTITION BY update_day) AS made
     FROM changes
 )
-SELECT update_day, lag_days, count(*) AS change_cnt, ((20000 * arrived + made) // (2 * made) * 0.0001)::DECIMAL(8, 4) AS complete_share
+SELECT update_day, lag_days, count(*) AS change_cnt,
+    ((20000 * arrived + made) // (2 * made) * 0.0001)::DECIMAL(8, 4) AS complete_share
 FROM shares
 GROUP BY update_day, lag_days, arrived, made

@@ -26,7 +26,8 @@ def affinity_groups(paid: DataFrame, min_baskets: int = 3, min_percent: int = 2)
     one's own. The percentage stops a best seller from pulling the whole catalogue into one group.
     """
     is_strong = F.col("pair_cnt") * 100 >= F.greatest("a_cnt", "b_cnt") * min_percent
-    links = materialize(_counted_pairs(_basket_contents(paid), min_baskets).where(is_strong).select("product_a", "product_b"))
+    pairs = _counted_pairs(_basket_contents(paid), min_baskets)
+    links = materialize(pairs.where(is_strong).select("product_a", "product_b"))
     members = connected_components(links, "product_a", "product_b").toDF("product_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     ends = links.select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
@@ -44,4 +45,5 @@ def _counted_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     """Frequent pairs with the number of baskets that hold each of their two products."""
     pairs = frequent_pairs(contents, min_baskets).toDF("product_a", "product_b", "pair_cnt")
     counts = contents.groupBy("item").count()
-    return lookup(lookup(pairs, counts.toDF("product_a", "a_cnt"), "product_a"), counts.toDF("product_b", "b_cnt"), "product_b")
+    with_first = lookup(pairs, counts.toDF("product_a", "a_cnt"), "product_a")
+    return lookup(with_first, counts.toDF("product_b", "b_cnt"), "product_b")

@@ -58,7 +58,9 @@ def product_buyers(loads: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(orders: DataFrame, percents: tuple[int, ...] = (50, 90, 99), rank_error: float = 0.001) -> DataFrame:
+def amount_quantiles(
+    orders: DataFrame, percents: tuple[int, ...] = (50, 90, 99), rank_error: float = 0.001
+) -> DataFrame:
     """Each day's order amounts at the given percentiles, off by at most ``rank_error`` of the day's orders."""
     amounts = F.percentile_approx("order_amount", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     days = orders.groupBy("order_day").agg(*measures("order_cnt"), amounts.alias("amounts"))
@@ -73,10 +75,11 @@ def hot_products(loads: DataFrame, share: float = 0.01, tolerance: float = 0.002
     counters its counts are off by at most 3.5/m of the rows, which is kept to half the tolerance.
     """
     counters, candidates = math.ceil(7 / tolerance), math.ceil(1 / (share - tolerance))
+    top = F.expr(f"approx_top_k(product_id, {candidates}, {counters})")
     months = (
         loads.where(F.col("product_id").isNotNull())
         .groupBy(month_text("dt").alias("load_month"))
-        .agg(F.expr(f"approx_top_k(product_id, {candidates}, {counters})").alias("top"), F.count("*").alias("total_cnt"))
+        .agg(top.alias("top"), F.count("*").alias("total_cnt"))
     )
     return months.select("load_month", F.inline("top").alias("product_id", "row_cnt"), "total_cnt").where(
         F.col("row_cnt") >= F.col("total_cnt") * (share - tolerance / 2)

@@ -120,8 +120,9 @@ def backlog(loads: DataFrame, span: Span) -> DataFrame:
 def _known_states(loads: DataFrame, span: Span) -> DataFrame:
     """Each order's latest known state from each of its loads (``since``) up to its next (``until``)."""
     rows = with_typed_times(loads.where(has_order_id()))
+    state = precedence(rows, ["order_id"], RECENCY)
     deliveries = (
-        rows.select("order_id", F.col("dt").cast("date").alias("since"), precedence(rows, ["order_id"], RECENCY).alias("state"))
+        rows.select("order_id", F.col("dt").cast("date").alias("since"), state.alias("state"))
         .groupBy("order_id", "since")
         .agg(F.max("state").alias("state"))
     )

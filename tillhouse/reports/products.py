@@ -64,7 +64,8 @@ def unsold(paid: DataFrame, products: DataFrame, day: str | None, idle_days: int
         .agg(F.min(load_date).alias("first_dt"), F.max(load_date).alias("last_dt"))
         .where((F.col("last_dt") == Span.of(products).last_date) & (F.datediff(today, "first_dt") >= idle_days))
     )
-    last_sales = paid.where(F.col("order_day") <= today).groupBy("product_id").agg(F.max("order_day").alias("last_sale_day"))
+    sold = paid.where(F.col("order_day") <= today)
+    last_sales = sold.groupBy("product_id").agg(F.max("order_day").alias("last_sale_day"))
     return (
         listed.join(last_sales, "product_id", "left")
         .select("product_id", F.col("first_dt").cast("string"), "last_sale_day")
@@ -81,7 +82,8 @@ def price_changes(products: DataFrame) -> DataFrame:
         .agg(F.max("price").alias("new_price"))
     )
     old_price = F.lag("new_price").over(Window.partitionBy("product_id").orderBy("change_dt"))
-    return prices.select("product_id", "change_dt", old_price.alias("old_price"), "new_price").where("old_price <> new_price")
+    steps = prices.select("product_id", "change_dt", old_price.alias("old_price"), "new_price")
+    return steps.where("old_price <> new_price")
 
 
 def price_change_impact(orders: DataFrame, products: DataFrame, days: int = 7) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The reports as stand-alone queries over a folder of Parquet tables."""
+"""The reports as stand-alone queries over a folder of input tables."""
 
 from __future__ import annotations
 
@@ -7,42 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.days import Span, newest_load
 from tillhouse.plans.orders import counted_orders, paid_orders
 from tillhouse.reports import baskets, categories, customers, estimates, fulfilment, products, residence, sales, trends
-from tillhouse.sources.raw import RawTables
+from tillhouse.sources.inputs import open_raw
 from tillhouse.sources.warehouse import Warehouse
 
 
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by city and province, with subtotals, by where each buyer lived when ordering."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return sales.by_region(counted_orders(raw.orders), raw.users)
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per category, with its current name and its parent's."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return sales.by_category(counted_orders(raw.orders), raw.products, newest_load(raw.categories))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales for every combination of province, gender and brand, for dashboards to slice."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return sales.cube(counted_orders(raw.orders), raw.users, raw.products)
 
 
 def brand_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's monthly share and rank of paid sales within its category."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return sales.brand_shares(paid_orders(raw.orders), raw.products)
 
 
 def category_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category's root, depth and path in each load, exposing orphans and cycles."""
-    return categories.ancestry(RawTables.from_parquet(spark, data_dir).categories)
+    return categories.ancestry(open_raw(spark, data_dir).categories)
 
 
 def category_subtree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid sales rolled up the newest category tree, however deep it is."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return categories.subtree_sales(paid_orders(raw.orders), raw.products, newest_load(raw.categories))
 
 
@@ -58,13 +58,13 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed products without a paid order in the thirty days up to the newest load."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return products.unsold(paid_orders(raw.orders), raw.products, Span.of(raw.orders).last)
 
 
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's orders in the week before and the week after every change of its price."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return products.price_change_impact(counted_orders(raw.orders), raw.products)
 
 
@@ -128,18 +128,18 @@ def user_order_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registration_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's sign-ups place a first order the same day, within a week, or ever."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return customers.registration_conversion(counted_orders(raw.orders), raw.users)
 
 
 def users_as_of_date(spark: SparkSession, data_dir: str, day: str = "2024-02-15") -> DataFrame:
     """Every user as they were on ``day``, next to where they live now."""
-    return residence.then_and_now(RawTables.from_parquet(spark, data_dir).users, day)
+    return residence.then_and_now(open_raw(spark, data_dir).users, day)
 
 
 def user_migration_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' moves between provinces per month."""
-    return residence.migration_flows(RawTables.from_parquet(spark, data_dir).users)
+    return residence.migration_flows(open_raw(spark, data_dir).users)
 
 
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,4 +192,4 @@ def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RawTables.from_parquet(spark, data_dir).orders
+    return open_raw(spark, data_dir).orders

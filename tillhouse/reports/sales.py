@@ -24,7 +24,8 @@ def with_current(rows: DataFrame, loads: DataFrame, key: str, *columns: str) ->
 def by_region(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Sales per city, per province and in total, by where the buyer lived on the day of the order."""
     homes = backdate(version_periods(daily_states(users, "user_id"), "user_id"), Span.of(users).first)
-    located = lookup_as_of(orders.withColumn("dt", F.col("order_day").cast("string")), homes, "user_id", "province", "city")
+    dated = orders.withColumn("dt", F.col("order_day").cast("string"))
+    located = lookup_as_of(dated, homes, "user_id", "province", "city")
     buyers = located.groupBy("province", "city", "user_id").agg(*measures(*_TOTALS))
     grain = F.when(F.grouping("city") == 0, "city").when(F.grouping("province") == 0, "province").otherwise("total")
     return (
@@ -61,10 +62,10 @@ def cube(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("province", "gender", "brand", "all_brands")
         .agg(*summed(*_TOTALS), F.count("*").alias("buyer_cnt"))
     )
-    subsets = (["province", "gender"], ["province"], ["gender"], [])
+    subsets = [[*kept, "brand", "all_brands"] for kept in (["province", "gender"], ["province"], ["gender"], [])]
     rolled_up = 4 * F.grouping("province") + 2 * F.grouping("gender") + F.col("all_brands")
     return (
-        cells.groupingSets([[*kept, "brand", "all_brands"] for kept in subsets], "province", "gender", "brand", "all_brands")
+        cells.groupingSets(subsets, *subsets[0])
         .agg(rolled_up.alias("rolled_up"), *summed(*_TOTALS, "buyer_cnt"))
         .select("rolled_up", "province", "gender", "brand", *_TOTALS, "buyer_cnt")
     )

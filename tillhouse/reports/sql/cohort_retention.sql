@@ -1,6 +1,7 @@
 -- uses: counted_orders
 WITH members AS (
-    SELECT user_id, date_trunc('week', min(order_day))::DATE AS cohort_week, count(*) OVER (PARTITION BY cohort_week) AS cohort_size
+    SELECT user_id, date_trunc('week', min(order_day))::DATE AS cohort_week,
+        count(*) OVER (PARTITION BY cohort_week) AS cohort_size
     FROM counted_orders
     WHERE user_id IS NOT NULL
     GROUP BY user_id

@@ -1,6 +1,7 @@
 -- uses: counted_orders
 WITH orders AS (
-    SELECT *, unnest(['week', 'month']) AS grain, min(order_day) OVER (PARTITION BY user_id) AS first_day FROM counted_orders
+    SELECT *, unnest(['week', 'month']) AS grain, min(order_day) OVER (PARTITION BY user_id) AS first_day
+    FROM counted_orders
 )
 SELECT grain, date_trunc(grain, order_day)::DATE AS period_start, count(DISTINCT user_id) AS active_user_cnt,
     count(DISTINCT user_id) FILTER (order_day = first_day) AS new_user_cnt,

@@ -13,5 +13,6 @@ SELECT c.*,
     count(*) FILTER (order_day >= change_dt::DATE) AS order_cnt_after,
     sum(if(order_day >= change_dt::DATE, order_amount, 0))::DECIMAL(18, 2) AS order_amount_after
 FROM changes c
-LEFT JOIN counted_orders o ON o.product_id = c.product_id AND order_day BETWEEN change_dt::DATE - 7 AND change_dt::DATE + 6
+LEFT JOIN counted_orders o ON o.product_id = c.product_id AND order_day BETWEEN change_dt::DATE - 7
+    AND change_dt::DATE + 6
 GROUP BY ALL

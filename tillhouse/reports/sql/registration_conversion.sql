@@ -6,7 +6,8 @@ WITH signups AS (
     GROUP BY user_id
 ), waits AS (
     SELECT register_day,
-        (SELECT min(order_day) FROM counted_orders o WHERE o.user_id = s.user_id AND order_day >= register_day) - register_day AS days
+        (SELECT min(order_day) FROM counted_orders o
+            WHERE o.user_id = s.user_id AND order_day >= register_day) - register_day AS days
     FROM signups s
 )
 SELECT register_day, count(*) AS user_cnt, count(*) FILTER (days = 0) AS same_day_cnt,

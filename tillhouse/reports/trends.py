@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.days import Span
-from tillhouse.functions.measures import ADDITIVE, kpi_columns, measures, or_zero, ratio, summed
+from tillhouse.functions.measures import ADDITIVE, kpi_columns, or_zero, ratio, summed
 from tillhouse.reports.customers import buying_days
 from tillhouse.schema import TOTAL
 
@@ -52,13 +52,19 @@ def gross_value_trends(orders: DataFrame, span: Span) -> DataFrame:
 
 def kpis_by_period(orders: DataFrame, grains: tuple[str, ...] = ("week", "month")) -> DataFrame:
     """The KPIs per calendar period, recounted because users and rates cannot be summed from days."""
-    periods = (F.struct(F.lit(grain).alias("grain"), F.trunc("order_day", grain).alias("period_start")) for grain in grains)
+    periods = (
+        F.struct(F.lit(grain).alias("grain"), F.trunc("order_day", grain).alias("period_start")) for grain in grains
+    )
     is_new = F.col("user_id").isNotNull() & (F.col("order_day") == F.col("first_day"))
     return (
         buying_days(orders)
         .select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")
-        .agg(F.count_distinct("user_id").alias("active_user_cnt"), F.count_if(is_new).alias("new_user_cnt"), *summed(*ADDITIVE))
+        .agg(
+            F.count_distinct("user_id").alias("active_user_cnt"),
+            F.count_if(is_new).alias("new_user_cnt"),
+            *summed(*ADDITIVE),
+        )
         .select("grain", "period_start", "active_user_cnt", "new_user_cnt", *kpi_columns())
     )
 

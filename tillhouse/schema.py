@@ -119,6 +119,10 @@ PAYMENT_TOTALS = (
     Field("pay_cnt", "bigint", "Orders that are paid, shipped or completed"),
     Field("pay_amount", TOTAL, "Value of those orders"),
 )
+LIFETIME_DATES = (
+    Field("first_order_date", "string", "Date of the first order the user ever placed"),
+    Field("last_order_date", "string", "Date of the latest order so far"),
+)
 
 ODS_ORDER = Table(
     "ods_order",
@@ -190,14 +194,7 @@ FACT_ORDER = Table(
 USER_SUMMARY = Table(
     "dws_user_daily_summary",
     "Orders per user and day",
-    (
-        USER_SK,
-        *ORDER_TOTALS,
-        *PAYMENT_TOTALS,
-        CANCEL_CNT,
-        Field("first_order_date", "string", "Date of the first order the user ever placed"),
-        Field("last_order_date", "string", "Date of the latest order so far"),
-    ),
+    (USER_SK, *ORDER_TOTALS, *PAYMENT_TOTALS, CANCEL_CNT, *LIFETIME_DATES),
 )
 PRODUCT_SUMMARY = Table(
     "dws_product_daily_sales",

@@ -1,4 +1,4 @@
-"""Table creation, landing, export and test data as stand-alone queries over a folder of Parquet tables.
+"""Table creation, landing, export and test data as stand-alone queries over a folder of input tables.
 
 A job that writes does so in scratch space of its own, and returns what it reads back from there.
 """
@@ -14,7 +14,7 @@ from tillhouse.scratch import new_folder
 from tillhouse.sources.archive import RESTORED, archived_lines, restore_files
 from tillhouse.sources.export import export_csv, read_export
 from tillhouse.sources.extracts import read_daily_extracts
-from tillhouse.sources.raw import RawTables
+from tillhouse.sources.inputs import open_raw
 from tillhouse.sources.synthetic import synthetic_orders, synthetic_products, synthetic_users
 from tillhouse.sources.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ from tillhouse.sources.warehouse import Warehouse
 def warehouse_create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse and fill its raw layer, then reopen it from its folder alone and list its tables."""
     warehouse = Warehouse.private(spark).create()
-    warehouse.store_raw(RawTables.from_parquet(spark, data_dir))
+    warehouse.store_raw(open_raw(spark, data_dir))
     return Warehouse.private(spark, warehouse.root).create().inventory()
 
 
@@ -49,19 +49,19 @@ def ods_land_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_product_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """All product loads, exported as CSV files with headers and read back."""
     folder = new_folder(spark, "export")
-    export_csv(RawTables.from_parquet(spark, data_dir).products, folder)
+    export_csv(open_raw(spark, data_dir).products, folder)
     return read_export(spark, folder, ODS_PRODUCT.schema)
 
 
 def generate_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load-test table with as many users as there are raw user rows, living where real users do."""
-    users = RawTables.from_parquet(spark, data_dir).users
+    users = open_raw(spark, data_dir).users
     return synthetic_users(users.count(), users, Span.of(users).last)
 
 
 def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load-test table with as many products as there are raw product rows, modelled on the real catalogue."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     subcategories = newest_load(raw.categories).where("parent_id > 0").select("category_id").distinct()
     models = lookup(raw.products, subcategories, "category_id", "left_semi")
     return synthetic_products(raw.products.count(), models, Span.of(raw.products).last)
@@ -69,7 +69,7 @@ def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load-test table with as many orders as there are raw order rows, for the real user and product ids."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return synthetic_orders(raw.orders.count(), raw.users, raw.products, Span.of(raw.orders).last)
 
 

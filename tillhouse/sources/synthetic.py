@@ -61,7 +61,9 @@ def synthetic_products(count: int, models: DataFrame, day: str | None = None, se
     return conform(products.withColumns({"product_name": name, "price": _price(draws)}), ODS_PRODUCT)
 
 
-def synthetic_orders(count: int, users: DataFrame, products: DataFrame, day: str | None = None, seed: int = 0) -> DataFrame:
+def synthetic_orders(
+    count: int, users: DataFrame, products: DataFrame, day: str | None = None, seed: int = 0
+) -> DataFrame:
     """A load of orders 1 to ``count`` by the given users for the given products, placed in the year up to ``day``."""
     draws = Draws("order_id", seed)
     orders = _ids(users.sparkSession, "order_id", count, day)

@@ -100,11 +100,15 @@ class Warehouse:
         """Empty every curated table by starting a new generation of it. The raw layer is not touched."""
         for layer in {table.layer for table in CURATED_TABLES}:
             for name in files.names_in(self.spark, f"{self.root}/{layer}"):
-                folder = f"{self.root}/{layer}/{name}"
-                files.touch(self.spark, f"{folder}/published-{self._next_generation(folder)}-")
+                self._publish_empty(f"{self.root}/{layer}/{name}")
         for table in self._registered | set(TABLES):
             self._register(table)
 
+    def clear(self, table: Table) -> None:
+        """Empty one curated table."""
+        self._publish_empty(self._folder(table))
+        self._register(table)
+
     def name(self, table: Table) -> str:
         """The table's name in SQL. The table is created on first use."""
         if table not in self._registered:
@@ -249,6 +253,9 @@ class Warehouse:
         """A number not used before, not even by a write that failed halfway."""
         return 1 + max((int(match[1]) for match in self._matches(folder, r"(?:gen|published)-(\d+).*")), default=0)
 
+    def _publish_empty(self, folder: str) -> None:
+        files.touch(self.spark, f"{folder}/published-{self._next_generation(folder)}-")
+
     def _register(self, table: Table) -> None:
         """Point the catalog at the table's current files."""
         name, location = self._sql_name(table), self.location(table)

@@ -112,7 +112,8 @@ def _restate_windows(warehouse: Warehouse, changed_days: list[str]) -> None:
     windows = (
         slides.groupBy(F.window("slide", WINDOW, SLIDE))
         .agg(*summed("order_cnt", "order_amount"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end"), "dt": day_text("window.start")})
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .withColumn("dt", day_text("window_start"))
     )
     warehouse.replace_days(SLIDING_SALES, windows.where(F.col("dt").isin(start_days)))
 
@@ -127,7 +128,11 @@ def _restate_sessions(warehouse: Warehouse, since: str) -> None:
         warehouse.read(USER_PLACEMENTS)
         .where(F.col("dt") >= since)
         .groupBy("user_id", "dt", F.window("create_time", SESSION_GAP))
-        .agg(F.min("create_time").alias("session_start"), F.max("create_time").alias("session_end"), *measures("order_cnt"))
+        .agg(
+            F.min("create_time").alias("session_start"),
+            F.max("create_time").alias("session_end"),
+            *measures("order_cnt"),
+        )
     )
     carried = on_day(warehouse.read(SESSIONS), add_days(since, -1))
     in_turn = Window.partitionBy("user_id").orderBy("session_end")

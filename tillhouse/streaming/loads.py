@@ -9,7 +9,7 @@ from tillhouse.days import Span
 from tillhouse.operators.latest import daily_states
 from tillhouse.plans.dimensions import merge_dimension
 from tillhouse.plans.facts import cleaned, with_keys_as_of
-from tillhouse.schema import DIM_PRODUCT, DIM_USER, FACT_ORDER, Table
+from tillhouse.schema import DIM_PRODUCT, DIM_USER, FACT_ORDER, ODS_ORDER, Table
 from tillhouse.sources.extracts import Dialect, text_schema, typed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import append_to, for_each_batch
@@ -26,9 +26,9 @@ def arriving_extracts(spark: SparkSession, table: Table, inbox: str, dialect: Di
     return typed(spark.readStream.schema(text_schema(table.all_fields)).options(**dialect.options).csv(inbox), table)
 
 
-def land_extracts(warehouse: Warehouse, table: Table, inbox: str, dialect: Dialect = Dialect()) -> DataStreamWriter:
-    """Append each arriving extract file to its raw table, exactly once."""
-    return append_to(warehouse, table, arriving_extracts(warehouse.spark, table, inbox, dialect))
+def land_orders(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
+    """Append ``arriving_extracts`` to the raw order table, each file exactly once."""
+    return append_to(warehouse, ODS_ORDER, orders)
 
 
 def append_facts(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:

@@ -52,7 +52,11 @@ def _order_states(orders: DataFrame) -> DataFrame:
     states = (
         rows.select("order_id", precedence(rows, ["order_id"], RECENCY).alias("state"), filing_day().alias("day"))
         .groupBy("order_id")
-        .agg(F.max("state").alias("state"), F.count("*").alias("delivery_cnt"), F.collect_set("day").alias("filed_under"))
+        .agg(
+            F.max("state").alias("state"),
+            F.count("*").alias("delivery_cnt"),
+            F.collect_set("day").alias("filed_under"),
+        )
     )
     return by_creation_day(states.select("order_id", "state.*", "delivery_cnt", "filed_under"))
 

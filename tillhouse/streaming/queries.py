@@ -1,4 +1,4 @@
-"""The streaming jobs as stand-alone queries over a folder of Parquet tables.
+"""The streaming jobs as stand-alone queries over a folder of input tables.
 
 Each one replays its input into a scratch warehouse, with a stop and a restart on the way, and
 returns the stored result.
@@ -18,7 +18,7 @@ from tillhouse.plans.dimensions import publish_histories
 from tillhouse.schema import DIM_USER, ODS_ORDER
 from tillhouse.scratch import new_folder
 from tillhouse.sources.archive import RESTORED, archived_lines, restore_files
-from tillhouse.sources.raw import RawTables
+from tillhouse.sources.inputs import open_raw
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import activity, loads, order_state, unpaid
 from tillhouse.streaming.replay import deliveries, replay
@@ -30,7 +30,7 @@ def stream_order_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, inbox = Warehouse.private(spark), new_folder(spark, "inbox")
     for delivery in deliveries(archived_lines(spark, data_dir, ODS_ORDER)):
         restore_files(delivery, inbox)
-        catch_up(spark, loads.land_extracts(warehouse, ODS_ORDER, inbox, RESTORED))
+        catch_up(spark, loads.land_orders(warehouse, loads.arriving_extracts(spark, ODS_ORDER, inbox, RESTORED)))
     return (
         warehouse.read(ODS_ORDER)
         .groupBy("dt")
@@ -45,7 +45,7 @@ def stream_order_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts appended continuously, keyed to the user and product versions valid on their load date."""
-    warehouse, raw = Warehouse.private(spark), RawTables.from_parquet(spark, data_dir)
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
     publish_histories(warehouse, raw)
     replay(raw.orders, partial(loads.append_facts, warehouse))
     return warehouse.read(loads.LIVE_FACTS)
@@ -54,7 +54,7 @@ def stream_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned user dimension, maintained as user loads arrive."""
     warehouse = Warehouse.private(spark)
-    replay(RawTables.from_parquet(spark, data_dir).users, partial(loads.maintain_user_dimension, warehouse))
+    replay(open_raw(spark, data_dir).users, partial(loads.maintain_user_dimension, warehouse))
     return warehouse.read(DIM_USER)
 
 
@@ -88,5 +88,5 @@ def _after_replay(
 ) -> Warehouse:
     """A scratch warehouse on which ``job`` has processed all raw orders."""
     warehouse = Warehouse.private(spark)
-    replay(RawTables.from_parquet(spark, data_dir).orders, partial(job, warehouse))
+    replay(open_raw(spark, data_dir).orders, partial(job, warehouse))
     return warehouse

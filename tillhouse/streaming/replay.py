@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.days import Span, on_day
 from tillhouse.scratch import new_folder
+from tillhouse.session import default_settings
 from tillhouse.streaming.sinks import catch_up
 
 
@@ -24,6 +25,10 @@ def replay(loads: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -> No
     """Run ``job`` on a stream of ``loads``. It stops after each delivery, and resumes from its checkpoint."""
     spark = loads.sparkSession
     inbox = new_folder(spark, "inbox")
+    # State is split once and for all, so its partitions are sized for the input rather than left at 200.
+    tasks = max(spark.sparkContext.defaultParallelism, loads.rdd.getNumPartitions())
+    rows_per_file = loads.count() // tasks + 1
     for delivery in deliveries(loads):
-        delivery.repartitionByRange("dt", F.xxhash64(*loads.columns)).write.mode("append").parquet(inbox)
-        catch_up(spark, job(spark.readStream.schema(loads.schema).parquet(inbox)))
+        delivery.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
+        with default_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            catch_up(spark, job(spark.readStream.schema(loads.schema).parquet(inbox)))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schema import Table
 from tillhouse.scratch import materialize, scratch_scope
@@ -24,11 +24,14 @@ STREAM_SETTINGS = {
 }
 
 
+def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
+    with default_settings(spark, STREAM_SETTINGS):
+        return job.start()
+
+
 def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Run ``job`` until it has processed everything that has arrived, then stop it."""
-    with default_settings(spark, STREAM_SETTINGS):
-        query = job.trigger(availableNow=True).start()
-    query.awaitTermination()
+    start(spark, job.trigger(availableNow=True)).awaitTermination()
 
 
 def checkpoint_of(warehouse: Warehouse, table: Table) -> str:
@@ -42,7 +45,8 @@ def append_to(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataStream
     return (
         conform(rows, table)
         .writeStream.format(file_format(table))
-        .options(**file_options(table), path=warehouse.location(table), checkpointLocation=checkpoint_of(warehouse, table))
+        .options(**file_options(table))
+        .options(path=warehouse.location(table), checkpointLocation=checkpoint_of(warehouse, table))
         .partitionBy("dt")
     )
 

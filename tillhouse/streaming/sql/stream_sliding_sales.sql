@@ -1,6 +1,7 @@
 -- uses: timely_rows
 WITH placements AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, create_time) AS slide, first(order_amount ORDER BY dt, order_amount DESC) AS amount
+    SELECT time_bucket(INTERVAL 15 MINUTE, create_time) AS slide,
+        first(order_amount ORDER BY dt, order_amount DESC) AS amount
     FROM timely_rows
     GROUP BY order_id, create_time
 )

@@ -67,7 +67,8 @@ def raised_alerts(warehouse: Warehouse) -> DataFrame:
 def _payment_states(orders: DataFrame, hours: int) -> DataFrame:
     """What is known of each order's payment. Unusable rows share a null id: they only move the clock."""
     status = F.col("order_status")
-    is_usable = has_order_id() & has_valid_status() & F.col("create_time").isNotNull() & F.col("update_time").isNotNull()
+    has_times = F.col("create_time").isNotNull() & F.col("update_time").isNotNull()
+    is_usable = has_order_id() & has_valid_status() & has_times
     events = with_typed_times(orders).select(
         F.when(is_usable, F.col("order_id")).alias("order_id"),
         F.when(is_usable, F.col("create_time") + F.make_dt_interval(hours=F.lit(hours))).alias("deadline"),
