@@ -1,5 +1,7 @@
 """Every query that SQL can define returns what DuckDB makes of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -10,12 +12,20 @@ QUERIES = available_queries()
 DEFINED = [name for name in QUERIES if has_statement(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir):
+    """The selected cases, run a few at a time because each one alone leaves most cores idle."""
+    folders = {"sample shop": f"{data_root}/sf0.001", "awkward rows": awkward_dir}
+
+    def compare(name, data):
+        assert_matches_sql(QUERIES[name](spark, folders[data]), statement(name), folders[data])
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
 
 
+@pytest.mark.parametrize("data", ["sample shop", "awkward rows"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_shop(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.001"
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+def test_the_result_matches_its_definition(comparisons, name, data):
+    comparisons[name, data].result()

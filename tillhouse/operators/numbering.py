@@ -87,6 +87,8 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def _before_each_range(ranges: DataFrame, aggregate: Column) -> Column:
     """For each row, ``aggregate`` added up over all earlier ranges."""
+    if len(ranges.inputFiles()) == 1:
+        return F.lit(0)
     per_range = ranges.groupBy("_range").agg(aggregate.alias("value"))
     values = dict(per_range.collect())
     offsets = [0]

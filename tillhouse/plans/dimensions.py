@@ -16,8 +16,9 @@ from tillhouse.operators.versions import merge_versions, open_versions, version_
 from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, NO_PARENT, UNKNOWN_CATEGORY, VersionedTable
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import in_parallel
+from tillhouse.sources.layout import conform
 from tillhouse.sources.raw import RawTables
-from tillhouse.sources.warehouse import Warehouse, conform
+from tillhouse.sources.warehouse import Warehouse
 
 _PRODUCT_STATE = ("product_id", "product_name", "category_id", "category_name", "brand", "price", "dt")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.days import NO_DAYS, Span
 from tillhouse.functions.clock import first_day
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.numbering import number_within
+from tillhouse.operators.numbering import number_rows, number_within
 from tillhouse.operators.versions import current_versions, lookup_as_of
 from tillhouse.plans.dimensions import with_category_labels
 from tillhouse.plans.orders import valid_rows, with_typed_times
@@ -24,6 +24,9 @@ from tillhouse.sources.warehouse import Warehouse
 USER_ATTRIBUTES = ("gender", "city", "province")
 PRODUCT_ATTRIBUTES = ("brand", "price", "category_id")
 
+# Facts are numbered in the order of all their values, so that equal input always gets equal numbers.
+_FACT_VALUES = [field.name for field in FACT_ORDER.fields if field.name != "order_sk"]
+
 
 def cleaned(orders: DataFrame) -> DataFrame:
     """The valid raw rows, with typed times."""
@@ -43,12 +46,18 @@ def with_keys_as_of(orders: DataFrame, users: DataFrame, products: DataFrame) ->
 
 def write_facts(warehouse: Warehouse, keyed: DataFrame, span: Span = NO_DAYS) -> None:
     """Number each day's facts from 1 and replace their partitions. Days of ``span`` without facts are emptied."""
-    columns = [field.name for field in FACT_ORDER.fields if field.name != "order_sk"]
     with scratch_scope(warehouse.spark):
-        facts = number_within(keyed.select(*columns, "dt"), ["dt"], columns, "order_sk")
+        facts = number_within(keyed.select(*_FACT_VALUES, "dt"), ["dt"], _FACT_VALUES, "order_sk")
         warehouse.replace_span(FACT_ORDER, facts, span, clustered=True)
 
 
+def write_day_of_facts(warehouse: Warehouse, keyed: DataFrame, day: str) -> None:
+    """``write_facts`` for a single day, which needs no offsets per day."""
+    with scratch_scope(warehouse.spark):
+        facts = number_rows(keyed.select(*_FACT_VALUES), _FACT_VALUES, "order_sk")
+        warehouse.replace_day(FACT_ORDER, facts, day, clustered=True)
+
+
 def arrivals(rows: DataFrame, key: str, day: str = "dt") -> DataFrame:
     """The day on which each id was first delivered, as ``user_id_since`` for the key ``user_id``."""
     return rows.groupBy(key).agg(first_day(day).alias(f"{key}_since"))

@@ -12,6 +12,7 @@ from datetime import date
 from functools import partial
 from typing import Protocol
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.days import Span, on_day, run_date
@@ -70,7 +71,7 @@ def first_load(warehouse: Warehouse, source: Source | None = None, day: str | da
         )
     with step("facts"):
         users, products = warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT)
-        facts.write_facts(warehouse, facts.with_current_keys(facts.cleaned(raw.orders), users, products), today)
+        facts.write_day_of_facts(warehouse, facts.with_current_keys(facts.cleaned(raw.orders), users, products), day)
     with step("summaries"):
         summaries.write_summaries(warehouse, today)
     with step("kpis"):
@@ -108,7 +109,7 @@ def _load_orders(warehouse: Warehouse, day: str) -> LoadReport:
     with step("facts"):
         users, products = (warehouse.read(table).where(is_valid_on(F.lit(day))) for table in (DIM_USER, DIM_PRODUCT))
         orders = facts.cleaned(on_day(warehouse.raw.orders, day))
-        facts.write_facts(warehouse, facts.with_keys_as_of(orders, users, products), today)
+        facts.write_day_of_facts(warehouse, facts.with_keys_as_of(orders, users, products), day)
     with step("summaries"):
         summaries.write_summaries(warehouse, today, summaries.order_dates_before(warehouse, day))
     with step("kpis"):

@@ -23,7 +23,8 @@ from tillhouse.schema import (
     Table,
 )
 from tillhouse.session import in_parallel
-from tillhouse.sources.warehouse import Warehouse, conform
+from tillhouse.sources.layout import conform
+from tillhouse.sources.warehouse import Warehouse
 
 USER_DETAIL = USER_SUMMARY.extended(
     "dws_user_daily_detail",
@@ -115,13 +116,14 @@ def write_user_summary(warehouse: Warehouse, span: Span, earlier: DataFrame | No
     if outdates_folded:
         warehouse.clear(ORDER_DATES)
     days = user_days(warehouse.read(FACT_ORDER).where(span.covers()), "user_sk")
-    warehouse.replace_span(USER_SUMMARY, with_lifetime_dates(_with_user_id(warehouse, days), earlier), span)
+    summary = with_lifetime_dates(_with_user_id(warehouse, days), earlier)
+    warehouse.replace_span(USER_SUMMARY, summary, span, clustered=span.length == 1)
 
 
 def write_product_summary(warehouse: Warehouse, span: Span) -> None:
     """Replace the days of ``span`` from the stored facts."""
     days = product_days(warehouse.read(FACT_ORDER).where(span.covers()), "product_sk", buyer="user_sk")
-    warehouse.replace_span(PRODUCT_SUMMARY, days, span)
+    warehouse.replace_span(PRODUCT_SUMMARY, days, span, clustered=span.length == 1)
 
 
 def write_summaries(warehouse: Warehouse, span: Span, earlier: DataFrame | None = None) -> None:
@@ -134,7 +136,8 @@ def write_summaries(warehouse: Warehouse, span: Span, earlier: DataFrame | None
 def write_kpis(warehouse: Warehouse, span: Span, every_day: bool = True) -> None:
     """Replace the days of ``span`` from the stored user summary, by default even those without orders."""
     calendar = span.calendar(warehouse.spark) if every_day else None
-    warehouse.replace_span(DAILY_KPI, daily_kpis(warehouse.read(USER_SUMMARY).where(span.covers()), calendar), span)
+    kpis = daily_kpis(warehouse.read(USER_SUMMARY).where(span.covers()), calendar)
+    warehouse.replace_span(DAILY_KPI, kpis, span, clustered=span.length == 1)
 
 
 def _widest_dates(rows: DataFrame, key: str) -> DataFrame:

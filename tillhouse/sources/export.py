@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.days import run_date
-from tillhouse.session import default_settings
-from tillhouse.sources.warehouse import DAILY_WRITE_SETTINGS
+from tillhouse.sources.layout import gathered_by_day
 
 _FORMAT = {
     "header": "true",
@@ -28,8 +27,8 @@ def export_csv(rows: DataFrame, folder: str, day: str | None = None) -> None:
     """
     if "dt" not in rows.columns:
         rows = rows.withColumn("dt", F.lit(run_date(day)))
-    writer = rows.hint("rebalance", "dt").write.options(**_FORMAT, emptyValue="", partitionOverwriteMode="dynamic")
-    with default_settings(rows.sparkSession, DAILY_WRITE_SETTINGS):
+    with gathered_by_day(rows) as arranged:
+        writer = arranged.write.options(**_FORMAT, emptyValue="", partitionOverwriteMode="dynamic")
         writer.partitionBy("dt").csv(folder, mode="overwrite")
 
 

@@ -69,6 +69,6 @@ class Extracts:
         """Replace the day's raw partition with its extract. If none was delivered, the partition stays."""
         path = self.pattern.replace("{table}", table.subject).replace("{day}", day)
         if files.exists(warehouse.spark, path):
-            warehouse.replace_day(table, read_extract(warehouse.spark, table, path, self.dialect), day)
+            warehouse.replace_day(table, read_extract(warehouse.spark, table, path, self.dialect), day, clustered=True)
         else:
             log.warning("no %s extract for %s at %s", table.subject, day, path)

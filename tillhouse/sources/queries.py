@@ -76,5 +76,5 @@ def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land_archive(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse, folder = Warehouse.private(spark), new_folder(spark, "extracts")
     restore_files(archived_lines(spark, data_dir, table), folder)
-    warehouse.replace_days(table, read_daily_extracts(spark, table, folder, RESTORED))
+    warehouse.replace_days(table, read_daily_extracts(spark, table, folder, RESTORED), clustered=True)
     return warehouse.read(table)

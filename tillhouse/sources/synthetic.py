@@ -24,7 +24,7 @@ from tillhouse.schema import (
     PAID,
     SHIPPED,
 )
-from tillhouse.sources.warehouse import conform
+from tillhouse.sources.layout import conform
 
 # The shape of the generated shop. Weights are percentages, and a user is named "user" plus their id.
 USER_NAME = "用户%06d"

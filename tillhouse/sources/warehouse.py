@@ -5,11 +5,9 @@
     ROOT/ods/ods_order/dt=2024-01-01/              raw text, which other tools may write too
     ROOT/dwd/dwd_fact_order/gen-0/dt=2024-01-01/   ORC with Snappy
     ROOT/dwd/dwd_dim_user/gen-7/
-    ROOT/dwd/dwd_dim_user/published-7-2024-01-07   empty marker: generation 7 is complete
 
-Days are replaced in place. A whole table is never rewritten in place: it gets a new generation,
-which counts only once its marker exists. The folder holds all the state, so a later session needs
-nothing else to reopen the warehouse, with or without a persistent metastore.
+Days are replaced in place, while a whole table is replaced by a new generation. The folder holds all
+the state, so a later session needs nothing else to reopen it, with or without a persistent metastore.
 """
 
 from __future__ import annotations
@@ -17,58 +15,21 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import nullcontext
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
 from tillhouse.days import Span, run_date
-from tillhouse.schema import CURATED_TABLES, NULL_TEXT, ODS_ORDER, RAW_TABLES, TABLES, Table
+from tillhouse.schema import CURATED_TABLES, RAW_TABLES, TABLES, Table
 from tillhouse.scratch import new_folder
-from tillhouse.session import default_settings, in_parallel
+from tillhouse.session import in_parallel
+from tillhouse.sources.generations import Generations
+from tillhouse.sources.layout import conform, create_statement, file_format, file_options, gathered_by_day, quoted
 from tillhouse.sources.raw import RawTables
 
-# Opening a file costs more than filling a small one, so small days are still written in parallel.
-DAILY_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-
-
-def file_format(table: Table) -> str:
-    return "csv" if table.is_raw else "orc"
-
-
-def file_options(table: Table) -> dict[str, str]:
-    """How a table's files are written and read. Raw text keeps spaces, and tells null from empty."""
-    if not table.is_raw:
-        return {"compression": "snappy"}
-    return {
-        "escape": '"',
-        "nullValue": NULL_TEXT,
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        # Names may hold line breaks. Orders stay one to a line, so their large files can be split.
-        "multiLine": str(table != ODS_ORDER).lower(),
-    }
-
-
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """``rows`` with exactly the table's columns, matched by name, in its order and types."""
-    if table == ODS_ORDER:
-        rows = rows.withColumns(
-            {
-                name: F.replace(F.col(name).cast("string"), F.lit("\n"), F.lit("\\n"))
-                for name in ("create_time", "update_time")
-            }
-        )
-    return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.all_fields))
-
-
-class _Generation(NamedTuple):
-    number: int
-    as_of: str
-
 
 class Warehouse:
     """Reads and writes the tables under ``root``. One job at a time may write a given table.
@@ -100,13 +61,13 @@ class Warehouse:
         """Empty every curated table by starting a new generation of it. The raw layer is not touched."""
         for layer in {table.layer for table in CURATED_TABLES}:
             for name in files.names_in(self.spark, f"{self.root}/{layer}"):
-                self._publish_empty(f"{self.root}/{layer}/{name}")
+                Generations(self.spark, f"{self.root}/{layer}/{name}").publish_empty()
         for table in self._registered | set(TABLES):
             self._register(table)
 
     def clear(self, table: Table) -> None:
         """Empty one curated table."""
-        self._publish_empty(self._folder(table))
+        self._generations(table).publish_empty()
         self._register(table)
 
     def name(self, table: Table) -> str:
@@ -117,8 +78,7 @@ class Warehouse:
 
     def location(self, table: Table) -> str:
         """The folder that holds the table's current files."""
-        folder = self._folder(table)
-        return folder if table.is_raw else f"{folder}/gen-{self._published(folder).number}"
+        return self._folder(table) if table.is_raw else self._generations(table).current()
 
     def read(self, table: Table) -> DataFrame:
         if self._has_file_log(table):
@@ -155,59 +115,55 @@ class Warehouse:
         """Replace the partitions that occur in ``rows``, and empty those of ``days`` that do not.
 
         Spark swaps the new files in only after all of them are written, so ``rows`` may come from the
-        table itself and a failed job leaves the old rows. Small days are gathered into one file and
-        large ones are split, unless the rows are already ``clustered`` by day.
+        table itself and a failed job leaves the old rows. Rows that are already ``clustered`` by day,
+        in partitions of a good size, are written without a shuffle.
         """
         name, location = self.name(table), self.location(table)
         if self._has_file_log(table):
             raise ValueError(f"{name} is fed by a stream, whose file log would hide rows written in batch")
-        old_files = {day: self._any_file(f"{location}/dt={day}") for day in set(days).intersection(self.days(table))}
+        old_files = {day: self._any_file(f"{location}/dt={day}") for day in days}
 
         rows = conform(rows, table)
-        with default_settings(self.spark, DAILY_WRITE_SETTINGS):
-            (rows if clustered else rows.hint("rebalance", "dt")).write.insertInto(name, overwrite=True)
+        with nullcontext(rows) if clustered else gathered_by_day(rows) as arranged:
+            arranged.write.insertInto(name, overwrite=True)
 
         # A day whose old file is still there received no rows.
         no_rows = "SELECT " + ", ".join(f"CAST(NULL AS {field.type})" for field in table.fields) + " WHERE false"
         for day, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
-                self.spark.sql(f"INSERT OVERWRITE {name} PARTITION (dt = {_quoted(day)}) {no_rows}")
+                self.spark.sql(f"INSERT OVERWRITE {name} PARTITION (dt = {quoted(day)}) {no_rows}")
         self.refresh(table)
 
     def replace_span(self, table: Table, rows: DataFrame, span: Span, clustered: bool = False) -> None:
         """Make ``rows`` the whole content of a range of days."""
         self.replace_days(table, rows, [day for day in self.days(table) if day in span], clustered)
 
-    def replace_day(self, table: Table, rows: DataFrame, day: str) -> None:
+    def replace_day(self, table: Table, rows: DataFrame, day: str, clustered: bool = False) -> None:
         """Make ``rows`` the whole content of one day, even if there are none."""
-        self.replace_days(table, rows.withColumn("dt", F.lit(day)), [day])
+        self.replace_days(table, rows.withColumn("dt", F.lit(day)), [day], clustered)
 
     def check_appendable(self, table: Table) -> None:
         """Refuse to let a stream append to a table that batch jobs have written."""
+        name = self.name(table)
         if not self._has_file_log(table) and files.exists(self.spark, f"{self.location(table)}/dt=*/*"):
-            raise ValueError(f"{self.name(table)} holds rows written in batch, which a stream's file log would hide")
+            raise ValueError(f"{name} holds rows written in batch, which a stream's file log would hide")
 
     def publish(self, table: Table, rows: DataFrame, as_of: str | None = None) -> None:
         """Replace an unpartitioned table in one step. ``as_of`` is the newest load that ``rows`` reflect.
 
         Readers see the old rows or the new ones, never a mix, and ``rows`` may come from the table itself.
         """
-        folder = self._folder(table)
-        number = self._next_generation(folder)
-        conform(rows, table).write.save(f"{folder}/gen-{number}", file_format(table), **file_options(table))
-        files.touch(self.spark, f"{folder}/published-{number}-{as_of or ''}")
+        writer = conform(rows, table).write.format(file_format(table)).options(**file_options(table))
+        self._generations(table).publish(writer.save, as_of)
         self._register(table)
 
     def as_of(self, table: Table) -> str | None:
         """The newest load that the published table reflects."""
-        return self._published(self._folder(table)).as_of or None
+        return self._generations(table).as_of()
 
     def superseded(self, table: Table) -> list[str]:
         """The table's earlier generations. They are kept for running readers until an operator removes them."""
-        folder = self._folder(table)
-        current = self._published(folder).number
-        numbers = sorted(int(match[1]) for match in self._matches(folder, r"gen-(\d+)"))
-        return [f"{folder}/gen-{number}" for number in numbers if number < current]
+        return self._generations(table).superseded()
 
     def inventory(self) -> DataFrame:
         """One row per table with its format, partitioning and size, as the catalog has them."""
@@ -231,6 +187,9 @@ class Warehouse:
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def _generations(self, table: Table) -> Generations:
+        return Generations(self.spark, self._folder(table))
+
     def _details(self, table: Table) -> dict[str, str]:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name(table)}").collect()
         return {row.col_name: row.data_type for row in described}
@@ -242,20 +201,6 @@ class Warehouse:
         names = files.names_in(self.spark, folder)
         return next((f"{folder}/{name}" for name in names if not name.startswith(("_", "."))), None)
 
-    def _matches(self, folder: str, pattern: str) -> list[re.Match]:
-        return [match for name in files.names_in(self.spark, folder) if (match := re.fullmatch(pattern, name))]
-
-    def _published(self, folder: str) -> _Generation:
-        markers = self._matches(folder, r"published-(\d+)-(.*)")
-        return max((_Generation(int(match[1]), match[2]) for match in markers), default=_Generation(0, ""))
-
-    def _next_generation(self, folder: str) -> int:
-        """A number not used before, not even by a write that failed halfway."""
-        return 1 + max((int(match[1]) for match in self._matches(folder, r"(?:gen|published)-(\d+).*")), default=0)
-
-    def _publish_empty(self, folder: str) -> None:
-        files.touch(self.spark, f"{folder}/published-{self._next_generation(folder)}-")
-
     def _register(self, table: Table) -> None:
         """Point the catalog at the table's current files."""
         name, location = self._sql_name(table), self.location(table)
@@ -271,35 +216,17 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
             self._declare(table, location)
         elif known != location:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
         if table.partitioned and files.exists(self.spark, f"{location}/dt=*"):
             self.spark.catalog.recoverPartitions(name)
         self._registered.add(table)
 
     def _declare(self, table: Table, location: str) -> None:
         name, layer_folder = self._sql_name(table), f"{self.root}/{table.layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{table.layer} LOCATION {_quoted(layer_folder)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{table.layer} LOCATION {quoted(layer_folder)}")
         if self._has_file_log(table):
             # Spark discards the declared columns of a table that is created on top of a stream's file log.
-            self.spark.sql(_create_statement(table, name, f"{location}/_empty"))
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+            self.spark.sql(create_statement(table, name, f"{location}/_empty"))
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
         else:
-            self.spark.sql(_create_statement(table, name, location))
-
-
-def _create_statement(table: Table, name: str, location: str) -> str:
-    columns = ", ".join(f"{field.name} {field.type} COMMENT {_quoted(field.comment)}" for field in table.all_fields)
-    # As a table option, the overwrite mode protects other days whatever the session's setting is.
-    options = {**file_options(table), "partitionOverwriteMode": "dynamic"}
-    return f"""
-        CREATE TABLE IF NOT EXISTS {name} ({columns})
-        USING {file_format(table)}
-        OPTIONS ({", ".join(f"{_quoted(option)} {_quoted(value)}" for option, value in options.items())})
-        {"PARTITIONED BY (dt)" if table.partitioned else ""}
-        COMMENT {_quoted(table.comment)}
-        LOCATION {_quoted(location)}
-    """
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            self.spark.sql(create_statement(table, name, location))

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse.schema import Table
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import default_settings
-from tillhouse.sources.warehouse import Warehouse, conform, file_format, file_options
+from tillhouse.sources.layout import conform, file_format, file_options
+from tillhouse.sources.warehouse import Warehouse
 
 STREAM_SETTINGS = {
     # State is kept on disk, since it can outgrow the heap.
