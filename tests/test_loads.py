@@ -27,6 +27,7 @@ from tillhouse.schema import (
     ODS_ORDER,
     OPEN_END_DATE,
     PRODUCT_SUMMARY,
+    RAW_TABLES,
 )
 from tillhouse.sources.warehouse import Warehouse
 
@@ -168,6 +169,15 @@ def test_replaying_the_raw_layer_after_a_reset_restores_every_table(after):
     assert contents(warehouse) == before
 
 
+def test_a_missed_night_is_made_up_by_replaying_from_that_day(after, extracts):
+    warehouse = after(D1)
+    daily_load(warehouse, extracts, D3)
+    for table in RAW_TABLES:
+        extracts.land(warehouse, table, D2)
+    replay_loads(warehouse, start=D2, end=D3)
+    assert contents(warehouse) == contents(after(D3))
+
+
 def test_a_backfill_counts_an_updated_order_once_on_the_day_it_was_placed(spark, after):
     warehouse = after(D3)
     warehouse.replace_days(ODS_ORDER, frame(spark, ODS_ORDER.schema, [order(1, 2, D1, D3, D3)]))

@@ -50,6 +50,12 @@ def test_publishing_does_not_disturb_a_running_reader(spark, warehouse):
     assert warehouse.superseded(WHOLE) == [old_location]
 
 
+def test_an_open_warehouse_follows_what_another_session_publishes(spark, warehouse):
+    assert rows_of(warehouse.read(WHOLE)) == []
+    Warehouse.private(spark, warehouse.root).publish(WHOLE, frame(spark, "n bigint", [(1,)]))
+    assert rows_of(warehouse.read(WHOLE)) == [(1,)]
+
+
 def test_raw_text_keeps_every_value(spark, warehouse):
     texts = [*TEXTS, "a\r\nb", '"', "n" * 50_000]
     users = [(number, text, None, text, None, text, D1) for number, text in enumerate(texts)]

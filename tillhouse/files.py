@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
+from types import SimpleNamespace
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 @lru_cache(maxsize=1)
-def _hadoop(context: SparkContext):
-    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+def _java(context: SparkContext) -> SimpleNamespace:
+    hadoop = context._jvm.org.apache.hadoop
+    return SimpleNamespace(
+        path=hadoop.fs.Path,
+        file_util=hadoop.fs.FileUtil,
+        as_sequence=context._jvm.scala.Predef.genericWrapArray,
+        configuration=context._jsc.hadoopConfiguration(),
+    )
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that serves ``path``, and ``path`` as a Hadoop ``Path``."""
-    path_class, configuration = _hadoop(spark.sparkContext)
-    located = path_class(path)
-    return located.getFileSystem(configuration), located
+    java = _java(spark.sparkContext)
+    located = java.path(path)
+    return located.getFileSystem(java.configuration), located
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -33,12 +39,15 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(located))
 
 
-def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, located = hadoop_path(spark, folder)
-    if file_system.exists(located):
-        for status in file_system.listStatus(located):
-            yield status.getPath().getName()
+    if not file_system.exists(located):
+        return []
+    java = _java(spark.sparkContext)
+    # Joined in the JVM, a listing comes over in one call rather than several per entry.
+    listing = java.as_sequence(java.file_util.stat2Paths(file_system.listStatus(located))).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def touch(spark: SparkSession, path: str) -> None:

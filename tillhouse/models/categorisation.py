@@ -1,27 +1,29 @@
-"""Suggesting a category for a product from its name, brand and price."""
+"""Suggesting a category for a product from its name, brand and price.
+
+Each of a product's terms votes for the categories in which it has been seen, with the square of the
+share that a category has of its uses. One telling word or brand therefore outweighs any number of
+terms like "small" that occur everywhere. The model is a table of votes, so it is joined rather than
+sent to every task, and it can be as large as the vocabulary.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.latest import newest_states
-from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.latest import greatest_row, newest_states
 from tillhouse.scratch import materialize
 
-# The model has a weight per category and hashed term, and is sent to every task. The hash space
-# shrinks as categories grow, so that the model never exceeds this many weights.
-_MAX_WEIGHTS = 1 << 24
+# A category with less of a term's uses than this has no claim on it.
+_MIN_SHARE = 0.05
 
 
 def suggest_categories(products: DataFrame, categories: DataFrame, hold_out_every: int = 5) -> DataFrame:
     """A predicted category for every product, beside its own if that is one of ``categories``.
 
-    Such labelled products teach a naive Bayes model, except those whose id is a multiple of
-    ``hold_out_every``, on which its accuracy can be read off.
+    Such labelled products teach the model, except those whose id is a multiple of ``hold_out_every``,
+    on which its accuracy can be read off. A product that gets no votes is given the largest category.
     """
     listed = categories.select("category_id", F.col("category_id").alias("known_category_id")).distinct()
     is_labelled = F.col("known_category_id").isNotNull()
@@ -33,27 +35,32 @@ def suggest_categories(products: DataFrame, categories: DataFrame, hold_out_ever
             _terms().alias("terms"),
         )
     )
-    predicted = _predict(catalogue, examples=catalogue.where(is_labelled & ~F.col("held_out")))
-    return predicted.select("product_id", "held_out", "known_category_id", "predicted_category_id")
+    examples = catalogue.where(is_labelled & ~F.col("held_out")).withColumnRenamed("known_category_id", "category_id")
+    largest = examples.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").first()
+
+    uses = catalogue.select("product_id", F.explode("terms").alias("term"))
+    ballots = lookup(uses, _votes(examples), "term")
+    tallies = ballots.groupBy("product_id", "category_id").agg(F.sum("vote").alias("votes"))
+    winners = greatest_row(tallies, ["product_id"], by=["votes"])
+    predicted = F.coalesce("category_id", F.lit(largest.category_id if largest else None))
+    return catalogue.join(winners, "product_id", "left").select(
+        "product_id", "held_out", "known_category_id", predicted.alias("predicted_category_id")
+    )
 
 
 def _terms() -> Column:
     """The words of the name in any script, the brand and the price band. Each Han character is a word."""
-    words = F.regexp_extract_all(F.lower(F.upper("product_name")), F.lit(r"\p{IsHan}|[\p{L}\p{M}&&[^\p{IsHan}]]+"), 0)
+    word = r"\p{IsHan}|[\p{L}\p{M}&&[^\p{IsHan}]]+"
+    words = F.regexp_extract_all(F.lower(F.upper("product_name")), F.lit(word), 0)
     brand = F.concat(F.lit("brand:"), F.lower(F.trim("brand")))
     price_band = F.concat(F.lit("price:"), F.floor(F.log2("price")).cast("string"))
     return F.array_compact(F.array_union(F.coalesce(words, F.array()), F.array(brand, price_band)))
 
 
-def _predict(catalogue: DataFrame, examples: DataFrame) -> DataFrame:
-    classes = number_rows(examples.select("known_category_id").distinct(), ["known_category_id"], "label", after=-1)
-    class_cnt = classes.count()
-    if class_cnt == 0:
-        return catalogue.withColumn("predicted_category_id", F.lit(None).cast("bigint"))
-
-    term_cnt = examples.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    buckets = max(min(16 * term_cnt, _MAX_WEIGHTS // class_cnt), 1)
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets).transform
-    model = NaiveBayes(smoothing=0.1).fit(hashed(lookup(examples, classes, "known_category_id")))
-    scored = model.transform(hashed(catalogue)).withColumn("label", F.col("prediction").cast("bigint"))
-    return lookup(scored, classes.withColumnRenamed("known_category_id", "predicted_category_id"), "label")
+def _votes(examples: DataFrame) -> DataFrame:
+    """Each term's vote per category, in whole numbers so that tallies do not depend on the order of addition."""
+    counts = examples.select("category_id", F.explode("terms").alias("term")).groupBy("term", "category_id").count()
+    # The extra use keeps a term that was seen once from being trusted fully.
+    share = F.col("count") / (F.sum("count").over(Window.partitionBy("term")) + 1)
+    claims = counts.withColumn("share", share).where(F.col("share") >= _MIN_SHARE)
+    return claims.select("term", "category_id", (F.col("share") ** 2 * 1_000_000).cast("bigint").alias("vote"))

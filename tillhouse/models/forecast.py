@@ -3,8 +3,8 @@
 A forecast is the product of three parts, each estimated from as much data as it can be:
 
 * the shop's typical volume on that weekday, a median that sale days and outages do not move
-* how the last two weeks compare with typical ones, again as a median
-* the category's share of recent orders, with older days fading out
+* how last week compared with a typical one, carried on by half of its growth
+* the category's share of the shop's orders
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from tillhouse.scratch import materialize
 WEEK = 7
 
 _HISTORY_DAYS = 8 * WEEK
-_RECENT_DAYS = 2 * WEEK
+# Growth beyond this in one week is taken for an event rather than a trend.
+_MAX_WEEKLY_GROWTH = 0.05
+# With this many orders a week, a category's share last week is as good a guide as its share over four.
+_CREDIBLE_ORDERS = 1500
 
 
 def category_forecast(orders: DataFrame, products: DataFrame, cutoff: Column) -> DataFrame:
@@ -35,9 +38,15 @@ def category_forecast(orders: DataFrame, products: DataFrame, cutoff: Column) ->
     )
     shop = dict(counts.where(age.between(1, _HISTORY_DAYS)).groupBy("age").sum("actual_cnt").collect())
 
-    faded_orders = F.sum(F.when(age <= _HISTORY_DAYS, F.col("actual_cnt") * _fading(age)).otherwise(0))
-    faded_total = sum(orders_on_day * _fading(days_ago) for days_ago, orders_on_day in shop.items())
-    shares = counts.where(age > 0).groupBy("category_id").agg((faded_orders / (faded_total or 1)).alias("share"))
+    def orders_in(days: int) -> Column:
+        return F.sum(F.when(age <= days, F.col("actual_cnt")).otherwise(0))
+
+    def share_in(days: int) -> Column:
+        return orders_in(days) / max(sum(count for days_ago, count in shop.items() if days_ago <= days), 1)
+
+    trust = orders_in(WEEK) / (orders_in(WEEK) + _CREDIBLE_ORDERS)
+    share = trust * share_in(WEEK) + (1 - trust) * share_in(4 * WEEK)
+    shares = counts.where(age > 0).groupBy("category_id").agg(share.alias("share"))
     week = shares.select("*", F.posexplode(F.lit(_shop_forecast(shop))).alias("ahead", "shop_cnt"))
     return (
         week.withColumn("age", -F.col("ahead"))
@@ -51,10 +60,6 @@ def category_forecast(orders: DataFrame, products: DataFrame, cutoff: Column) ->
     )
 
 
-def _fading(age: Column | int) -> Column | float:
-    return 0.5 ** (age / _RECENT_DAYS)
-
-
 def _shop_forecast(orders_by_age: dict[int, int]) -> list[float]:
     """The whole shop's orders on each of the next seven days, from its orders 1, 2, ... days ago."""
     ages = range(1, max(orders_by_age, default=1) + 1)
@@ -63,5 +68,9 @@ def _shop_forecast(orders_by_age: dict[int, int]) -> list[float]:
     def typical(age: int) -> float:
         return median([orders for other, orders in series.items() if (other - age) % WEEK == 0] or series.values())
 
-    level = median([series[age] / typical(age) for age in ages[:_RECENT_DAYS] if typical(age)] or [1.0])
-    return [level * typical(-ahead) for ahead in range(WEEK)]
+    def level(week: range) -> float:
+        return median([series[age] / typical(age) for age in week if typical(age)] or [1.0])
+
+    last_week, week_before = level(ages[:WEEK]), level(ages[WEEK : 2 * WEEK])
+    growth = min(max(last_week / (week_before or 1) - 1, -_MAX_WEEKLY_GROWTH), _MAX_WEEKLY_GROWTH)
+    return [typical(-ahead) * last_week * (1 + growth / 2) for ahead in range(WEEK)]

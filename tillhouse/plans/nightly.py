@@ -131,14 +131,15 @@ def _update_dimensions(warehouse: Warehouse, day: str) -> None:
     raw, today = warehouse.raw.on(day), Span(day, day)
 
     def update(table: Table) -> None:
-        if isinstance(table, VersionedTable):
+        if (warehouse.as_of(table) or day) > day:
+            log.warning("%s already reflects a later load; only a backfill would merge %s into it", table.name, day)
+        elif isinstance(table, VersionedTable):
             dimensions.merge_dimension(warehouse, table, dimensions.states_of(table, raw), today)
         # Categories always come as a whole list, so no rows means no delivery, not no categories.
         elif not raw.categories.isEmpty():
             warehouse.publish(table, dimensions.category_dimension(raw.categories), day)
 
-    due = [table for table in (DIM_CATEGORY, DIM_USER, DIM_PRODUCT) if (warehouse.as_of(table) or day) <= day]
-    in_parallel(warehouse.spark, (partial(update, table) for table in due))
+    in_parallel(warehouse.spark, (partial(update, table) for table in (DIM_CATEGORY, DIM_USER, DIM_PRODUCT)))
 
 
 def _count_layers(warehouse: Warehouse, day: str) -> dict[str, int]:

@@ -44,7 +44,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
-        self._registered: set[Table] = set()
+        self._registered: dict[Table, str] = {}
 
     @classmethod
     def private(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
@@ -52,7 +52,7 @@ class Warehouse:
         return cls(spark, root or new_folder(spark, "warehouse"), f"w{uuid.uuid4().hex[:12]}_")
 
     def create(self) -> Warehouse:
-        """Create whichever layers and tables are absent, and find the partitions already stored."""
+        """Create whichever layers and tables are absent, with any partitions that are already stored."""
         for table in TABLES:
             self.name(table)
         return self
@@ -62,8 +62,8 @@ class Warehouse:
         for layer in {table.layer for table in CURATED_TABLES}:
             for name in files.names_in(self.spark, f"{self.root}/{layer}"):
                 Generations(self.spark, f"{self.root}/{layer}/{name}").publish_empty()
-        for table in self._registered | set(TABLES):
-            self._register(table)
+        for table in {*self._registered, *TABLES}:
+            self.name(table)
 
     def clear(self, table: Table) -> None:
         """Empty one curated table."""
@@ -71,8 +71,8 @@ class Warehouse:
         self._register(table)
 
     def name(self, table: Table) -> str:
-        """The table's name in SQL. The table is created on first use."""
-        if table not in self._registered:
+        """The table's name in SQL. The table is created on first use, and follows what other sessions publish."""
+        if self._registered.get(table) != self.location(table):
             self._register(table)
         return self._sql_name(table)
 
@@ -219,7 +219,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
         if table.partitioned and files.exists(self.spark, f"{location}/dt=*"):
             self.spark.catalog.recoverPartitions(name)
-        self._registered.add(table)
+        self._registered[table] = location
 
     def _declare(self, table: Table, location: str) -> None:
         name, layer_folder = self._sql_name(table), f"{self.root}/{table.layer}"
