@@ -20,10 +20,8 @@ from tillhouse.quality.rules import QUALITY_REPORT, QUARANTINE
 from tillhouse.schema import (
     CURATED_TABLES,
     DAILY_KPI,
-    DIM_CATEGORY,
     DIM_PRODUCT,
     DIM_USER,
-    FACT_ORDER,
     ODS_ORDER,
     OPEN_END_DATE,
     PRODUCT_SUMMARY,
@@ -31,8 +29,6 @@ from tillhouse.schema import (
 )
 from tillhouse.sources.warehouse import Warehouse
 
-DIMENSIONS = (DIM_USER, DIM_PRODUCT, DIM_CATEGORY)
-
 
 @pytest.fixture(scope="module")
 def extracts(tmp_path_factory):
@@ -88,7 +84,7 @@ def test_three_nights_give_the_figures_worked_out_by_hand(after):
 
 
 def test_the_star_shows_users_and_products_as_they_were(after):
-    wide = star_join(*map(after(D3).read, (FACT_ORDER, *DIMENSIONS))).where("order_id IN (1, 10, 11)")
+    wide = star_join(after(D3)).where("order_id IN (1, 10, 11)")
     assert rows_of(wide, "order_id", "city", "price", "category_name", "parent_name") == [
         (1, "北京", 10, "Novels", "Books"),
         (10, "杭州", 12, "Novels", "Books"),

@@ -21,7 +21,7 @@ from tillhouse.plans.facts import star_join
 from tillhouse.plans.nightly import Source, daily_load, first_load
 from tillhouse.quality.dimensions import integrity_faults
 from tillhouse.quality.layers import reconcile_warehouse
-from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, FACT_ORDER, ODS_ORDER, ODS_USER, TABLES
+from tillhouse.schema import DIM_PRODUCT, DIM_USER, ODS_ORDER, ODS_USER, TABLES
 from tillhouse.session import create_session
 from tillhouse.sources.database import SourceDatabase
 from tillhouse.sources.export import export_csv
@@ -120,7 +120,7 @@ def _table(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _star(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show or export the stored facts, or one day of them, joined to their dimensions."""
-    wide = star_join(*map(_warehouse(spark, options).read, (FACT_ORDER, DIM_USER, DIM_PRODUCT, DIM_CATEGORY)))
+    wide = star_join(_warehouse(spark, options))
     _deliver(on_day(wide, options.date) if options.date else wide, options)
 
 

@@ -52,14 +52,13 @@ def replay_loads(
     Rows stay under their load date. The range defaults to that of the raw orders.
     """
     raw, step = raw or warehouse.raw, partial(stage, "replay")
-    span = _requested(start, end, Span.of(raw.orders))
+    span = _requested(start, end, ALL_DAYS if start and end else Span.of(raw.orders))
     with step("dimensions"):
         _rebuild_dimensions(warehouse.create(), raw, span)
     with step("facts"):
-        keyed = facts.with_keys_as_of(facts.cleaned(raw.orders), warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT))
-        facts.write_facts(warehouse, keyed.where(span.covers()), span)
+        facts.write_facts(warehouse, facts.keyed_as_of(warehouse, raw.orders.where(span.covers())), span)
     with step("summaries"):
-        summaries.write_summaries(warehouse, span, _order_dates_before(keyed, start))
+        summaries.write_summaries(warehouse, span, summaries.order_dates_before(warehouse, start) if start else None)
     with step("kpis"):
         summaries.write_kpis(warehouse, span)
 

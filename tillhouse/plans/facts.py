@@ -16,7 +16,7 @@ from tillhouse.operators.numbering import number_rows, number_within
 from tillhouse.operators.versions import current_versions, lookup_as_of
 from tillhouse.plans.dimensions import with_category_labels
 from tillhouse.plans.orders import valid_rows, with_typed_times
-from tillhouse.schema import FACT_ORDER
+from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, FACT_ORDER
 from tillhouse.scratch import scratch_scope
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
@@ -44,6 +44,11 @@ def with_keys_as_of(orders: DataFrame, users: DataFrame, products: DataFrame) ->
     return lookup_as_of(lookup_as_of(orders, users, "user_id", "user_sk"), products, "product_id", "product_sk")
 
 
+def keyed_as_of(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Raw rows, ``cleaned`` and ``with_keys_as_of`` their load date from the stored dimensions."""
+    return with_keys_as_of(cleaned(orders), warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT))
+
+
 def write_facts(warehouse: Warehouse, keyed: DataFrame, span: Span = NO_DAYS) -> None:
     """Number each day's facts from 1 and replace their partitions. Days of ``span`` without facts are emptied."""
     with scratch_scope(warehouse.spark):
@@ -78,8 +83,9 @@ def unkeyed_facts(raw: RawTables) -> DataFrame:
     return known_in(known_in(cleaned(raw.orders), raw.users, "user_id"), raw.products, "product_id")
 
 
-def star_join(facts: DataFrame, users: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Stored facts joined by surrogate key to their dimensions, as one wide row each."""
+def star_join(warehouse: Warehouse) -> DataFrame:
+    """The stored facts joined by surrogate key to their dimensions, as one wide row each."""
+    facts, users, products, categories = map(warehouse.read, (FACT_ORDER, DIM_USER, DIM_PRODUCT, DIM_CATEGORY))
     joined = lookup(facts, users.select("user_sk", "user_id", *USER_ATTRIBUTES), "user_sk")
     joined = lookup(joined, products.select("product_sk", "product_id", *PRODUCT_ATTRIBUTES), "product_sk")
     return _wide(joined, categories)

@@ -134,8 +134,7 @@ def fact_order_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of all loads, keyed to the user and product versions valid on each load date."""
     warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
     dimensions.publish_histories(warehouse, raw)
-    users, products = warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT)
-    facts.write_facts(warehouse, facts.with_keys_as_of(facts.cleaned(raw.orders), users, products))
+    facts.write_facts(warehouse, facts.keyed_as_of(warehouse, raw.orders))
     return warehouse.read(FACT_ORDER)
 
 

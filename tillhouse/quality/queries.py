@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.days import ALL_DAYS, Span, on_day
-from tillhouse.plans.backfill import replay_loads
-from tillhouse.plans.facts import unkeyed_facts
+from tillhouse.plans import facts, summaries
+from tillhouse.plans.dimensions import publish_histories
 from tillhouse.quality import dimensions, layers, monitoring, profile, rules
 from tillhouse.schema import CREATE_TIME, ODS_ORDER, RAW_TABLES, UPDATE_TIME
 from tillhouse.session import in_parallel
@@ -22,9 +22,17 @@ from tillhouse.sources.warehouse import Warehouse
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a scratch warehouse, then count the rows that each layer stores for each day."""
-    warehouse, raw = Warehouse.private(spark).create(), open_raw(spark, data_dir)
-    in_parallel(spark, [lambda: warehouse.replace_days(ODS_ORDER, raw.orders), lambda: replay_loads(warehouse, raw)])
-    return layers.layer_counts(warehouse, Span.of(raw.orders))
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
+    span = Span.of(raw.orders)
+
+    def load_counted_layers() -> None:
+        publish_histories(warehouse, raw)
+        facts.write_facts(warehouse, facts.keyed_as_of(warehouse, raw.orders))
+        summaries.write_user_summary(warehouse, span)
+        summaries.write_kpis(warehouse, span)
+
+    in_parallel(spark, [lambda: warehouse.replace_days(ODS_ORDER, raw.orders), load_counted_layers])
+    return layers.layer_counts(warehouse, span)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +102,7 @@ def duplicate_order_submissions(spark: SparkSession, data_dir: str) -> DataFrame
 def kpi_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose orders, gross value or active users are far from the median of the two weeks before."""
     raw = open_raw(spark, data_dir)
-    return monitoring.anomaly_alerts(unkeyed_facts(raw), Span.of(raw.orders))
+    return monitoring.anomaly_alerts(facts.unkeyed_facts(raw), Span.of(raw.orders))
 
 
 def _orders_with_arrivals(raw: RawTables) -> DataFrame:

@@ -13,6 +13,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.facts import arrivals, has_arrived
 from tillhouse.plans.orders import has_order_id, has_valid_amount, has_valid_status, valid_rows
 from tillhouse.schema import DIM_PRODUCT, DIM_USER, ODS_ORDER, Field, Table
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import in_parallel
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
@@ -51,6 +52,12 @@ def _rejections() -> dict[str, Column]:
     return {name: ~met.eqNullSafe(True) for name, met in requirements.items()}
 
 
+def _row_rules() -> dict[str, Column]:
+    """The rejections, and the faults that are reported but reject nothing."""
+    bad_times = {f"bad_{name}": parse_time(F.col(name)).isNull() for name in ("create_time", "update_time")}
+    return _rejections() | bad_times
+
+
 def rejected_rows(orders: DataFrame) -> DataFrame:
     """The rows of ``with_arrivals`` that do not become facts, unchanged, with the first ``reason``."""
     reason = F.coalesce(*(F.when(broken, name) for name, broken in _rejections().items()))
@@ -71,17 +78,13 @@ def recoverable_rows(orders: DataFrame) -> DataFrame:
 
 
 def violations(orders: DataFrame, raw: RawTables, span: Span) -> DataFrame:
-    """One row per day of ``span`` and rule. ``orders`` are those of ``raw``, ``with_arrivals``."""
-    row_rules = {
-        **_rejections(),
-        "bad_create_time": parse_time(F.col("create_time")).isNull(),
-        "bad_update_time": parse_time(F.col("update_time")).isNull(),
-    }
-    broken = orders.groupBy("dt").agg(
-        F.count("*").alias("row_cnt"), *(F.count_if(rule).alias(name) for name, rule in row_rules.items())
-    )
+    """One row per day of ``span`` and rule.
+
+    ``orders`` are the order rows of ``raw``, ``with_arrivals``. Rows that break no rule may be left out.
+    """
+    broken = orders.groupBy("dt").agg(*(F.count_if(rule).alias(name) for name, rule in _row_rules().items()))
     surplus = F.count("order_id") - F.count_distinct("order_id")
-    repeated = raw.orders.groupBy("dt").agg(surplus.alias("repeated_order_id"))
+    repeated = raw.orders.groupBy("dt").agg(F.count("*").alias("row_cnt"), surplus.alias("repeated_order_id"))
     uncategorised = (
         lookup(raw.products, raw.categories.select("category_id", "dt").distinct(), ["category_id", "dt"], "left_anti")
         .groupBy("dt")
@@ -100,13 +103,15 @@ def check_day(warehouse: Warehouse, day: str) -> dict[str, int]:
     """Store a loaded day's quality report and rejected rows, and return the rules that failed."""
     raw = warehouse.raw.on(day)
     orders = with_arrivals(raw.orders, warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT), "start_date")
-    in_parallel(
-        warehouse.spark,
-        [
-            lambda: warehouse.replace_day(QUALITY_REPORT, violations(orders, raw, Span(day, day)), day),
-            lambda: warehouse.replace_day(QUARANTINE, rejected_rows(orders), day),
-        ],
-    )
+    with scratch_scope(warehouse.spark):
+        faulty = materialize(orders.where(F.greatest(*_row_rules().values())))
+        in_parallel(
+            warehouse.spark,
+            [
+                lambda: warehouse.replace_day(QUALITY_REPORT, violations(faulty, raw, Span(day, day)), day),
+                lambda: warehouse.replace_day(QUARANTINE, rejected_rows(faulty), day),
+            ],
+        )
     failures = on_day(warehouse.read(QUALITY_REPORT), day).where(~F.col("passed"))
     failed = dict(failures.select("rule_name", "violation_cnt").collect())
     if failed:

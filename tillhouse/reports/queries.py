@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.days import Span, newest_load
+from tillhouse.plans.backfill import backfill
+from tillhouse.plans.facts import star_join
 from tillhouse.plans.orders import counted_orders, paid_orders
 from tillhouse.reports import baskets, categories, customers, estimates, fulfilment, products, residence, sales, trends
 from tillhouse.sources.inputs import open_raw
@@ -23,6 +25,13 @@ def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.by_category(counted_orders(raw.orders), raw.products, newest_load(raw.categories))
 
 
+def star_sales_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per province and department, read from the star schema of a backfilled warehouse."""
+    warehouse = Warehouse.private(spark)
+    backfill(warehouse, open_raw(spark, data_dir))
+    return sales.by_province_and_department(star_join(warehouse))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales for every combination of province, gender and brand, for dashboards to slice."""
     raw = open_raw(spark, data_dir)

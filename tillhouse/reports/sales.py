@@ -46,6 +46,15 @@ def by_category(orders: DataFrame, products: DataFrame, categories: DataFrame) -
     return with_category_labels(totals, categories).select(*labels, *_TOTALS, "buyer_cnt")
 
 
+def by_province_and_department(star: DataFrame) -> DataFrame:
+    """Monthly sales from the wide rows of ``plans.facts.star_join``. A department is a category's parent.
+
+    Buyers and products count where they were at the time, so a later move changes no past month.
+    """
+    month, department = month_text("dt").alias("order_month"), F.col("parent_name").alias("department")
+    return star.groupBy(month, "province", department).agg(*measures(*_TOTALS, "buyer_cnt"))
+
+
 def cube(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Sales for every combination of current province, gender and brand.
 

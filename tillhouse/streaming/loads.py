@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.days import Span
 from tillhouse.operators.latest import daily_states
 from tillhouse.plans.dimensions import merge_dimension
-from tillhouse.plans.facts import cleaned, with_keys_as_of
-from tillhouse.schema import DIM_PRODUCT, DIM_USER, FACT_ORDER, ODS_ORDER, Table
+from tillhouse.plans.facts import keyed_as_of
+from tillhouse.schema import DIM_USER, FACT_ORDER, ODS_ORDER, Table
 from tillhouse.sources.extracts import Dialect, text_schema, typed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import append_to, for_each_batch
@@ -33,8 +33,7 @@ def land_orders(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
 
 def append_facts(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
     """Clean raw order rows and key them to the dimensions as published when the job starts."""
-    keyed = with_keys_as_of(cleaned(orders), warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT))
-    return append_to(warehouse, LIVE_FACTS, keyed)
+    return append_to(warehouse, LIVE_FACTS, keyed_as_of(warehouse, orders))
 
 
 def maintain_user_dimension(warehouse: Warehouse, users: DataFrame) -> DataStreamWriter:
