@@ -49,6 +49,14 @@ def test_a_mass_of_identical_rows_is_numbered_by_many_tasks(spark):
     assert len(number_rows(copies, ["value"], "n").inputFiles()) >= 4
 
 
+@pytest.mark.parametrize(("group", "is_stored"), [("id % 500", False), ("if(id % 10 > 0, 0, id)", True)])
+def test_a_window_numbers_small_groups_but_never_a_dominant_one(spark, group, is_stored):
+    rows = spark.range(2000).selectExpr(f"{group} AS group", "hash(id) AS value")
+    numbered = number_within(rows, ["group"], ["value"], "n", sized_like=rows)
+    assert bool(numbered.inputFiles()) == is_stored
+    assert rows_of(numbered) == rows_of(number_within(rows, ["group"], ["value"], "n"))
+
+
 @a_few_examples
 @given(st.lists(st.integers(-5, 30), min_size=1))
 def test_running_totals_and_quantiles(spark, values):

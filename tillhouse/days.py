@@ -55,8 +55,9 @@ class Span:
     def last_date(self) -> Column:
         return F.lit(self.last).cast("date")
 
-    def covers(self, column: str = "dt") -> Column:
-        return F.col(column).between(F.lit(self.first), F.lit(self.last))
+    def covers(self) -> Column:
+        """Whether a row's ``dt`` lies in the span."""
+        return F.lit(True) if self == ALL_DAYS else F.col("dt").between(F.lit(self.first), F.lit(self.last))
 
     def dates(self, spark: SparkSession, name: str) -> DataFrame:
         """One row per day, as a date column called ``name``."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.days import ALL_DAYS, Span, on_day, run_date
 from tillhouse.operators.versions import backdate
 from tillhouse.plans import dimensions, facts, summaries
-from tillhouse.plans.orders import by_creation_day, latest_states, valid_rows
+from tillhouse.plans.orders import by_creation_day, latest_states, valid_rows, with_typed_times
 from tillhouse.plans.stages import stage
 from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, FACT_ORDER
 from tillhouse.session import in_parallel
@@ -37,7 +37,8 @@ def backfill(
             backdate(warehouse.read(DIM_USER), user_loads.first),
             backdate(warehouse.read(DIM_PRODUCT), product_loads.first),
         )
-        facts.write_facts(warehouse, keyed.where(span.covers()), span)
+        deliveries = by_creation_day(with_typed_times(raw.orders)).where(span.covers())
+        facts.write_facts(warehouse, keyed.where(span.covers()), deliveries, span)
     with step("summaries"):
         summaries.write_summaries(warehouse, span, _order_dates_before(keyed, start))
     with step("kpis"):
@@ -56,7 +57,7 @@ def replay_loads(
     with step("dimensions"):
         _rebuild_dimensions(warehouse.create(), raw, span)
     with step("facts"):
-        facts.write_facts(warehouse, facts.keyed_as_of(warehouse, raw.orders.where(span.covers())), span)
+        facts.load_facts_as_of(warehouse, raw.orders.where(span.covers()), span)
     with step("summaries"):
         summaries.write_summaries(warehouse, span, summaries.order_dates_before(warehouse, start) if start else None)
     with step("kpis"):

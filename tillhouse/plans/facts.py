@@ -49,13 +49,21 @@ def keyed_as_of(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     return with_keys_as_of(cleaned(orders), warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT))
 
 
-def write_facts(warehouse: Warehouse, keyed: DataFrame, span: Span = NO_DAYS) -> None:
-    """Number each day's facts from 1 and replace their partitions. Days of ``span`` without facts are emptied."""
+def write_facts(warehouse: Warehouse, keyed: DataFrame, sized_like: DataFrame, span: Span = NO_DAYS) -> None:
+    """Number each day's facts from 1 and replace their partitions. Days of ``span`` without facts are emptied.
+
+    ``sized_like`` has about as many rows per ``dt`` as ``keyed``, such as the raw rows it comes from.
+    """
     with scratch_scope(warehouse.spark):
-        facts = number_within(keyed.select(*_FACT_VALUES, "dt"), ["dt"], _FACT_VALUES, "order_sk")
+        facts = number_within(keyed.select(*_FACT_VALUES, "dt"), ["dt"], _FACT_VALUES, "order_sk", sized_like)
         warehouse.replace_span(FACT_ORDER, facts, span, clustered=True)
 
 
+def load_facts_as_of(warehouse: Warehouse, orders: DataFrame, span: Span = NO_DAYS) -> None:
+    """``write_facts`` for raw rows, keyed as of their load date."""
+    write_facts(warehouse, keyed_as_of(warehouse, orders), orders, span)
+
+
 def write_day_of_facts(warehouse: Warehouse, keyed: DataFrame, day: str) -> None:
     """``write_facts`` for a single day, which needs no offsets per day."""
     with scratch_scope(warehouse.spark):

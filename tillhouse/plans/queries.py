@@ -126,7 +126,7 @@ def fact_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     users, products = in_parallel(
         spark, [lambda: _load_initial_users(warehouse, raw), lambda: _load_initial_products(warehouse, raw)]
     )
-    facts.write_facts(warehouse, facts.with_current_keys(facts.cleaned(raw.orders), users, products))
+    facts.write_facts(warehouse, facts.with_current_keys(facts.cleaned(raw.orders), users, products), raw.orders)
     return warehouse.read(FACT_ORDER)
 
 
@@ -134,7 +134,7 @@ def fact_order_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of all loads, keyed to the user and product versions valid on each load date."""
     warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
     dimensions.publish_histories(warehouse, raw)
-    facts.write_facts(warehouse, facts.keyed_as_of(warehouse, raw.orders))
+    facts.load_facts_as_of(warehouse, raw.orders)
     return warehouse.read(FACT_ORDER)
 
 

@@ -27,7 +27,7 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load_counted_layers() -> None:
         publish_histories(warehouse, raw)
-        facts.write_facts(warehouse, facts.keyed_as_of(warehouse, raw.orders))
+        facts.load_facts_as_of(warehouse, raw.orders)
         summaries.write_user_summary(warehouse, span)
         summaries.write_kpis(warehouse, span)
 
