@@ -81,7 +81,10 @@ def cube(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def brand_shares(paid: DataFrame, products: DataFrame) -> DataFrame:
-    """Each brand's monthly share and rank of paid sales within its category. Equal sales share a rank."""
+    """Each brand's monthly share and rank of paid sales within its category. Equal sales share a rank.
+
+    Orders are summed first, so even a dominant category brings only one row per brand to the window.
+    """
     brands = (
         with_current(paid, products, "product_id", "category_id", "brand")
         .groupBy(month_text("order_day").alias("order_month"), "category_id", "brand")

@@ -72,7 +72,8 @@ def track_sliding_sales(warehouse: Warehouse, orders: DataFrame) -> DataStreamWr
 def track_sessions(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
     """Keep ``SESSIONS`` current. A pause longer than the gap ends a session, and a delayed order may join two."""
     keys = ["user_id", "order_id", "create_time"]
-    placements = _timely(orders.where(F.col("user_id").isNotNull()), *keys).distinct()
+    # Unlike a stream's distinct, an aggregate merges copies of a row before they are shuffled to one task.
+    placements = _timely(orders.where(F.col("user_id").isNotNull()), *keys).groupBy(*keys, "event_time").count()
 
     def store(changes: DataFrame) -> None:
         days = distinct_days(changes)
