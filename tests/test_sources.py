@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.awkward_data import TEXTS
 from tests.small_shop import D1, D2, D3
 from tests.support import frame, rows_of
+from tillhouse.plans.orders import with_typed_times
 from tillhouse.schema import ODS_CATEGORY, ODS_ORDER, ODS_PRODUCT
 from tillhouse.sources import queries
 from tillhouse.sources.database import SourceDatabase
@@ -74,11 +75,24 @@ def test_a_full_import_shares_clumped_ids_among_its_connections(spark, warehouse
     assert Counter(rows_of(warehouse.read(ODS_PRODUCT).drop("dt"))) == Counter(products)
 
 
+@pytest.fixture(params=["UTC", "Asia/Shanghai"])
+def in_any_jvm_zone(request, spark):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(original)
+
+
+@pytest.mark.usefixtures("in_any_jvm_zone")
 def test_an_incremental_import_takes_a_day_from_midnight_to_midnight(spark, warehouse, source):
-    changed = ["1970-01-01 00:00:00", f"{D1} 23:59:59", f"{D2} 00:00:00", f"{D2} 23:59:59", f"{D3} 00:00:00", None]
-    rows = [(number, 1, 1, Decimal(1), 1, None, time, D1) for number, time in enumerate(changed)]
-    orders = frame(spark, ODS_ORDER.schema, rows)
-    orders.withColumn("update_time", F.to_timestamp_ntz("update_time")).drop("dt").write.jdbc(source.url, "biz_order")
+    changed = ["1970-01-01 00:00:00", f"{D1} 23:59:59", f"{D2} 00:00:00", f"{D2} 23:59:59", f"{D3} 00:00:00"]
+    with_typed_times(frame(spark, ODS_ORDER.schema, [])).drop("dt").write.jdbc(source.url, "biz_order")
+    values = ", ".join(f"({number}, '{time}')" for number, time in enumerate(changed))
+    connection = spark._jvm.java.sql.DriverManager.getConnection(source.url)
+    insert = f'INSERT INTO biz_order ("order_id", "update_time") VALUES {values}, (9, NULL)'
+    connection.createStatement().execute(insert)
+    connection.close()
 
     source.import_changes(warehouse, ODS_ORDER, D1, catch_up=True)
     source.land(warehouse, ODS_ORDER, D2)

@@ -31,10 +31,10 @@ def category_forecast(orders: DataFrame, products: DataFrame, cutoff: Column) ->
     """The seven days from ``cutoff`` for each category that had orders before it, beside the actual counts."""
     age = F.col("age")
     counts = materialize(
-        with_current(orders, products, "product_id", "category_id")
+        with_current(orders.groupBy("product_id", "order_day").count(), products, "product_id", "category_id")
         .dropna(subset="category_id")
         .groupBy("category_id", F.datediff(cutoff, "order_day").alias("age"))
-        .agg(F.count("*").alias("actual_cnt"))
+        .agg(F.sum("count").alias("actual_cnt"))
     )
     shop = dict(counts.where(age.between(1, _HISTORY_DAYS)).groupBy("age").sum("actual_cnt").collect())
 

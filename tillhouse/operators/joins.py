@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner", where: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys`` and the optional extra condition ``where``.
 
@@ -18,11 +23,14 @@ def lookup(
     splits such a key over many tasks, but gives up when the join shares its partitioning with an
     aggregate or window before or after it, which is the usual case here. Matching on a hash of the
     keys as well gives the join a partitioning of its own, so hot keys can always be split.
+
+    Rows that were already summed to a few per key are not ``skewed``, and may share that shuffle.
     """
     keys = [keys] if isinstance(keys, str) else keys
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    conditions.append(F.hash(*renamed) == F.hash(*renamed.values()))
+    if skewed:
+        conditions.append(F.hash(*renamed) == F.hash(*renamed.values()))
     if where is not None:
         conditions.append(where)
     same_types = {other: F.col(key).cast(rows.schema[key].dataType) for key, other in renamed.items()}

@@ -89,10 +89,10 @@ def backdate(versions: DataFrame, first_load: str | None) -> DataFrame:
     return versions.withColumn("start_date", F.when(start == F.lit(first_load), ALL_DAYS.first).otherwise(start))
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, *columns: str) -> DataFrame:
+def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, *columns: str, skewed: bool = True) -> DataFrame:
     """Add ``columns`` of the version that was valid on each row's ``dt``; rows without one are dropped."""
     periods = versions.select(key, "start_date", "end_date", *columns)
-    return lookup(rows, periods, key, where=is_valid_on(F.col("dt"))).drop("start_date", "end_date")
+    return lookup(rows, periods, key, where=is_valid_on(F.col("dt")), skewed=skewed).drop("start_date", "end_date")
 
 
 def _attributes(states: DataFrame, key: str) -> list[str]:

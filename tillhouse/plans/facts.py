@@ -81,9 +81,9 @@ def has_arrived(key: str) -> Column:
     return F.col(f"{key}_since") <= F.col("dt")
 
 
-def known_in(orders: DataFrame, loads: DataFrame, key: str) -> DataFrame:
-    """The order rows whose ``key`` had come in one of the ``loads`` by their own ``dt``."""
-    return lookup(orders, arrivals(loads, key), key, "left_semi", where=has_arrived(key))
+def known_in(rows: DataFrame, loads: DataFrame, key: str, skewed: bool = True) -> DataFrame:
+    """The ``rows`` whose ``key`` had come in one of the ``loads`` by their own ``dt``."""
+    return lookup(rows, arrivals(loads, key), key, "left_semi", has_arrived(key), skewed)
 
 
 def unkeyed_facts(raw: RawTables) -> DataFrame:

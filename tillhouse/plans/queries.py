@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import Span, newest_load, on_day
 from tillhouse.operators.latest import daily_states, newest_states
-from tillhouse.operators.versions import lookup_as_of, open_versions, version_periods
+from tillhouse.operators.versions import open_versions, version_periods
 from tillhouse.plans import dimensions, facts, orders, restatement, summaries
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.nightly import daily_load, first_load
@@ -159,9 +159,7 @@ def order_star_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's orders, payments and cancellations per load date, with their first and latest order so far."""
     warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
-    rows = facts.known_in(facts.cleaned(raw.orders), raw.products, "product_id")
-    keyed = lookup_as_of(rows, dimensions.history(DIM_USER, raw), "user_id", "user_sk")
-    summary = summaries.with_lifetime_dates(summaries.user_days(keyed, "user_id", "user_sk"))
+    summary = summaries.users_from_raw(raw, dimensions.history(DIM_USER, raw))
     warehouse.replace_days(summaries.USER_DETAIL, summary)
     return _stored(warehouse, summaries.USER_DETAIL, "dt", "user_id")
 
@@ -169,9 +167,7 @@ def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's orders, payments, buyers and cancellations per load date."""
     warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
-    rows = facts.known_in(facts.cleaned(raw.orders), raw.users, "user_id")
-    keyed = lookup_as_of(rows, dimensions.history(DIM_PRODUCT, raw), "product_id", "product_sk")
-    summary = summaries.product_days(keyed, "product_id", "product_sk", buyer="user_id")
+    summary = summaries.products_from_raw(raw, dimensions.history(DIM_PRODUCT, raw))
     warehouse.replace_days(summaries.PRODUCT_DETAIL, summary)
     return _stored(warehouse, summaries.PRODUCT_DETAIL, "dt", "product_id")
 
@@ -179,8 +175,8 @@ def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and new users, orders, gross value, payments and their rates for every date of the loads."""
     warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
-    user_summary = summaries.with_lifetime_dates(summaries.user_days(facts.unkeyed_facts(raw), "user_id"))
-    warehouse.replace_days(DAILY_KPI, summaries.daily_kpis(user_summary, Span.of(raw.orders).calendar(spark)))
+    calendar = Span.of(raw.orders).calendar(spark)
+    warehouse.replace_days(DAILY_KPI, summaries.daily_kpis(summaries.users_from_raw(raw), calendar))
     return _stored(warehouse, DAILY_KPI, "dt")
 
 

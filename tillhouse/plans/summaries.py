@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import Span
 from tillhouse.functions.measures import ADDITIVE, kpi_columns, measures, or_zero, summed
+from tillhouse.operators.versions import lookup_as_of
+from tillhouse.plans.facts import cleaned, known_in
 from tillhouse.schema import (
     DAILY_KPI,
     DIM_USER,
@@ -24,6 +26,7 @@ from tillhouse.schema import (
 )
 from tillhouse.session import in_parallel
 from tillhouse.sources.layout import conform
+from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
 
 USER_DETAIL = USER_SUMMARY.extended(
@@ -89,6 +92,23 @@ def daily_kpis(user_summary: DataFrame, calendar: DataFrame | None = None) -> Da
     return totals.select("dt", *or_zero("dau", "new_user_cnt"), *kpi_columns())
 
 
+def users_from_raw(raw: RawTables, versions: DataFrame | None = None) -> DataFrame:
+    """The user summary straight from the raw layer, with the ``user_sk`` of ``versions`` if those are given.
+
+    Users are looked up only after their orders are summed, when none has more than a row per day.
+    """
+    days = user_days(known_in(cleaned(raw.orders), raw.products, "product_id"), "user_id")
+    if versions is None:
+        return with_lifetime_dates(known_in(days, raw.users, "user_id", skewed=False))
+    return with_lifetime_dates(lookup_as_of(days, versions, "user_id", "user_sk", skewed=False))
+
+
+def products_from_raw(raw: RawTables, versions: DataFrame) -> DataFrame:
+    """The product summary straight from the raw layer, with the ``product_sk`` of ``versions``."""
+    days = product_days(known_in(cleaned(raw.orders), raw.users, "user_id"), "product_id", buyer="user_id")
+    return lookup_as_of(days, versions, "product_id", "product_sk", skewed=False)
+
+
 def order_dates_before(warehouse: Warehouse, day: str, fold_every: int = 7) -> DataFrame:
     """What the stored summaries before ``day`` know of first and latest orders.
 

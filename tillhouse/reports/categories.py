@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import measures, or_zero
+from tillhouse.functions.measures import measures, or_zero, summed
 from tillhouse.operators.hierarchy import ancestors, resolve_chains
 from tillhouse.reports.sales import with_current
 
@@ -17,10 +17,11 @@ def ancestry(categories: DataFrame) -> DataFrame:
 
 def subtree_sales(paid: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Paid sales of each of one load's ``categories``, alone and together with all categories below it."""
+    per_product = paid.groupBy("product_id").agg(*measures("pay_cnt", "pay_amount"))
     own = (
-        with_current(paid, products, "product_id", "category_id")
+        with_current(per_product, products, "product_id", "category_id")
         .groupBy(F.col("category_id").alias("node"))
-        .agg(*measures("pay_cnt", "pay_amount"))
+        .agg(*summed("pay_cnt", "pay_amount"))
     )
     return (
         ancestors(_nodes(categories))

@@ -85,10 +85,11 @@ def brand_shares(paid: DataFrame, products: DataFrame) -> DataFrame:
 
     Orders are summed first, so even a dominant category brings only one row per brand to the window.
     """
+    monthly = paid.groupBy(month_text("order_day").alias("order_month"), "product_id").agg(*measures("pay_amount"))
     brands = (
-        with_current(paid, products, "product_id", "category_id", "brand")
-        .groupBy(month_text("order_day").alias("order_month"), "category_id", "brand")
-        .agg(*measures("pay_amount"))
+        with_current(monthly, products, "product_id", "category_id", "brand")
+        .groupBy("order_month", "category_id", "brand")
+        .agg(*summed("pay_amount"))
     )
     rivals = Window.partitionBy("order_month", "category_id")
     return brands.withColumns(

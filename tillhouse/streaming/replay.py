@@ -13,6 +13,8 @@ from tillhouse.scratch import new_folder
 from tillhouse.session import default_settings
 from tillhouse.streaming.sinks import catch_up
 
+_ROWS_PER_TASK = 10_000_000
+
 
 def deliveries(loads: DataFrame) -> Iterator[DataFrame]:
     """All of ``loads`` the way a new job meets them: first the backlog, then the newest load."""
@@ -25,9 +27,10 @@ def replay(loads: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -> No
     """Run ``job`` on a stream of ``loads``. It stops after each delivery, and resumes from its checkpoint."""
     spark = loads.sparkSession
     inbox = new_folder(spark, "inbox")
+    row_cnt = loads.count()
     # State is split once and for all, so its partitions are sized for the input rather than left at 200.
-    tasks = max(spark.sparkContext.defaultParallelism, loads.rdd.getNumPartitions())
-    rows_per_file = loads.count() // tasks + 1
+    tasks = max(spark.sparkContext.defaultParallelism, row_cnt // _ROWS_PER_TASK)
+    rows_per_file = row_cnt // tasks + 1
     for delivery in deliveries(loads):
         delivery.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
         with default_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
