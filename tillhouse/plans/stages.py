@@ -20,6 +20,7 @@ class StageFailed(RuntimeError):
 
 @contextmanager
 def stage(load: str, name: str) -> Iterator[None]:
+    """Log how long the block took, and turn any failure in it into a ``StageFailed``."""
     started = time.monotonic()
     try:
         yield
