@@ -66,7 +66,8 @@ def rotate_perspectives(
         template.escaped(text).alias("text"),
     )
     # Wrapped in a struct, a null id is a key like any other.
-    messages = turns.select(F.struct(F.col(conversation_col).alias("id")).alias("conversation"), message.alias("message"))
+    conversation = F.struct(F.col(conversation_col).alias("id"))
+    messages = turns.select(conversation.alias("conversation"), message.alias("message"))
     parts = (
         _with_part(messages, turns_per_part)
         .groupBy("conversation", "part")
@@ -116,7 +117,8 @@ def _mask(turns: Column) -> Column:
     def advance(so_far: Column, turn: Column) -> Column:
         end = so_far["length"] + F.length(turn["text"])
         target = F.struct((so_far["length"] + turn["target_start"]).alias("start"), (end - 1).alias("end"))
-        spans = F.when(turn["target_start"].isNull(), so_far["spans"]).otherwise(F.array_append(so_far["spans"], target))
+        earlier = so_far["spans"]
+        spans = F.when(turn["target_start"].isNull(), earlier).otherwise(F.array_append(earlier, target))
         return F.struct(end.alias("length"), spans.alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))

@@ -66,7 +66,7 @@ def fit_chains(
 
 
 def marginals(scores: np.ndarray, transitions: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By forward-backward over padded chains: each item's chance of True, and each step's chances of its label pairs."""
+    """By forward-backward over padded chains: each item's chance of True, and each step's of every label pair."""
     evidence = (1 + np.tanh(np.clip(scores, -30, 30)[..., None] * [-0.5, 0.5])) / 2
     moves = np.exp(transitions)
     forward, backward = evidence.copy(), np.ones_like(evidence)

@@ -12,9 +12,12 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # The open tags that a tag ends by starting. Any block-level tag also ends an open paragraph.
-_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_TERMS, _CELLS = ("dt", "dd"), ("td", "th")
+_ENDS = {"li": ("li",), "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Browsers read any such section as a comment, but some versions of the parser give up on it.
 _MARKED_SECTION = re.compile(r"<!\[[^<>]*>?")
@@ -79,7 +82,8 @@ class _BlockParser(HTMLParser):
                     self._close()
             attributes, parent = dict(attrs), self._open[-1]
             hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-            element = Element(tag, attributes, parent, parent.unseen or hidden or tag in _UNSEEN, len(self._page.blocks))
+            unseen = parent.unseen or hidden or tag in _UNSEEN
+            element = Element(tag, attributes, parent, unseen, len(self._page.blocks))
             self._page.elements.append(element)
             self._open.append(element)
             self._open_counts[tag] = self._open_counts.get(tag, 0) + 1

@@ -18,9 +18,9 @@ ARTICLE, MAIN, FURNITURE, OUTSIDE, UNMARKED = "article", "main", "furniture", "o
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _SEMANTIC_TAGS = _FURNITURE_TAGS | {"article", "main", "section"}

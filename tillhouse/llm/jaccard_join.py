@@ -81,7 +81,8 @@ def link_documents(
             links[others] += copies[one]
             joined = np.unique(np.append(roots[others], roots[one]))
             roots[np.isin(roots, joined)] = joined[0]
-        return pa.table([tile["node"], tile["set_id"], roots, links], ["node", "set_id", "root", "links"]).filter(links > 0)
+        summary = pa.table({"node": tile["node"], "set_id": tile["set_id"], "root": roots, "links": links})
+        return summary.filter(links > 0)
 
     tiles = _tiles(sets, similarity.percent, chunk_tokens)
     linked = materialize(tiles.applyInArrow(linked_in_tile, "node bigint, set_id bigint, root bigint, links bigint"))
@@ -203,7 +204,8 @@ def _private_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     def tally(packets: pa.Table) -> pa.Table:
         alone, holders, repeated = (_flattened(packets[name]) for name in ("alone", "holders", "repeated"))
         _, kinds, counts = np.unique(np.concatenate((alone, repeated)), return_inverse=True, return_counts=True)
-        return pa.table(list(np.unique(holders[counts[kinds[: len(alone)]] == 1], return_counts=True)), ["id", "private"])
+        is_private = counts[kinds[: len(alone)]] == 1
+        return pa.table(list(np.unique(holders[is_private], return_counts=True)), ["id", "private"])
 
     sent = texts.mapInArrow(packets, "bucket bigint, alone array<int>, holders array<bigint>, repeated array<int>")
     return sent.groupBy("bucket").applyInArrow(tally, "id bigint, private bigint")

@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.columns import utf8
 from tillhouse.llm.sampling import sample_per_class
-from tillhouse.llm.workers import WordCache, ship_library, slices, with_computed
+from tillhouse.llm.workers import WordCache, ship_library, slices, split_words, with_computed
 from tillhouse.scratch import materialize
 
 UNDETERMINED = "und"
@@ -68,7 +68,8 @@ def train_language_model(
     language = F.col(language_col).cast("string")
     sample = sample_per_class(docs, language, F.col(id_col), documents_per_language)
     word = F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(_WORD), 0))
-    counts = materialize(sample.select(language.alias("language"), word.alias("word")).groupBy("language", "word").count())
+    words = sample.select(language.alias("language"), word.alias("word"))
+    counts = materialize(words.groupBy("language", "word").count())
     languages = sorted(row.language for row in counts.select("language").distinct().collect())
 
     model = LanguageModel(languages, pieces, np.full((len(pieces), len(languages)), -np.log(len(pieces))))
@@ -96,15 +97,19 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
             for block in slices(words, _LATTICE_BYTES):
                 yield from map(np.ndarray.tobytes, Lattice(matcher, block).log_likelihoods(log_probs))
 
+        def of_tokens(tokens: list[str]) -> list[bytes]:
+            return word_cache.join(pa.array(map(find_words, map(str.lower, tokens)), pa.list_(pa.large_string())))
+
         def best(per_word: bytes) -> tuple[str, float]:
             if not per_word:
                 return UNDETERMINED, 0.0
             totals = np.frombuffer(per_word).reshape(-1, len(languages)).sum(axis=0)
             return languages[totals.argmax()], 1 / np.exp(totals - totals.max()).sum()
 
-        cache = WordCache(likelihoods)
+        # What white space separates may hold punctuation, and so any number of words.
+        token_cache, word_cache = WordCache(of_tokens), WordCache(likelihoods)
         for texts in text_slices:
-            yield list(map(best, cache.join([find_words(text.decode(errors="replace").lower()) for text in texts])))
+            yield list(map(best, token_cache.join(split_words([text.decode(errors="replace") for text in texts]))))
 
     return with_computed(docs, utf8(text_col), "lang_pred string, score double", identify)
 

@@ -15,20 +15,24 @@ from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.columns import utf8
-from tillhouse.llm.workers import WordCache, slices, with_computed
+from tillhouse.llm.workers import WordCache, slices, split_words, with_computed
 from tillhouse.operators.numbering import number_within
 from tillhouse.scratch import materialize
 
 ID_BYTES = 4
-_ENCODE_BATCH_BYTES = 1 << 16
+_ENCODE_BATCH_CHARS = 1 << 12
 
 
 def cut_documents(
@@ -47,24 +51,16 @@ def cut_documents(
     row is a document, whether or not its id is null or repeated. Other columns are ignored.
 
     ``by_word`` encodes each distinct word once, which is several times faster. Set it only for a
-    tokenizer that splits at white space and drops it; the ids are then the same.
+    tokenizer that marks the end of every run of letters and drops white space; the ids are then the same.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
     ending, piece_bytes = array("I", [end_id]).tobytes(), capacity * ID_BYTES
 
     def cut(text_slices: Iterator[list[bytes]]) -> Iterator[list[tuple]]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(texts: list[bytes]) -> Iterator[bytes]:
-            for batch in slices((text.decode(errors="replace") for text in texts), _ENCODE_BATCH_BYTES):
-                for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                    yield array("I", encoding.ids).tobytes()
-
-        cache = WordCache(encode)
-        for texts in text_slices:
-            bodies = cache.join([text.split() for text in texts]) if by_word else encode(texts)
+        encoder, cache = _worker_encoder(definition)
+        for block in text_slices:
+            texts = [text.decode(errors="replace") for text in block]
+            bodies = cache.join(split_words(texts)) if by_word else encoder.encode(texts)
             documents = (body + ending for body in bodies)
             yield [([ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)],) for ids in documents]
 
@@ -112,6 +108,47 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(joined.alias("ids"), in_order["offset"].alias("offsets"))
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: Broadcast[str]) -> tuple[_Encoder, WordCache]:
+    """A worker keeps its tokenizer, and the words it has encoded, from one task of a job to the next."""
+    encoder = _Encoder(definition.value)
+    return encoder, WordCache(encoder.encode_words)
+
+
+class _Encoder:
+    """A tokenizer that gives ids as bytes, and never pads or truncates."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_end[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        for batch in slices(texts, _ENCODE_BATCH_CHARS):
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+                yield array("I", encoding.ids).tobytes()
+
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Like ``encode``. Half the cost of a short text is fixed, so plain words go many to a text."""
+        for batch in slices(words, _ENCODE_BATCH_CHARS):
+            found = self._encode_together([word for word in batch if word.rstrip(".,").isalpha()])
+            others = [word for word in batch if word not in found]
+            found.update(zip(others, self.encode(others)))
+            yield from map(found.__getitem__, batch)
+
+    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
+        """Letters have one end mark, and punctuation after them another. Any further mark voids the attempt."""
+        (ids,) = self.encode([" ".join(words)])
+        ends = (np.flatnonzero(self._is_end[np.frombuffer(ids, np.uint32)]) + 1) * ID_BYTES
+        marks = np.cumsum([2 if word[-1] in ".," else 1 for word in words])
+        if not words or len(ends) != marks[-1]:
+            return {}
+        return dict(zip(words, (ids[start:end] for start, end in pairwise([0, *ends[marks - 1].tolist()]))))
+
+
 class Run(NamedTuple):
     """The next pieces of one length go, ``per_sequence`` each, to consecutive sequences at ``offset``."""
 

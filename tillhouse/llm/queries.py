@@ -41,7 +41,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     marked = mark_duplicates(_texts(spark, data_dir), keep="largest")
-    return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2(text_or_empty("text"), 256).alias("text_sha256"))
+    checksum = F.sha2(text_or_empty("text"), 256)
+    return marked.select("doc_id", "keep_id", "group_size", "kept", checksum.alias("text_sha256"))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda finding: finding[field].isin(*values))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
 
     return find_secrets(docs, owner_col="source", repository_col="doc_id").select(
         "doc_id",

@@ -71,7 +71,7 @@ def find_secrets(
     """
     text = text_or_empty(text_col)
     text_key = F.unhex(F.sha2(text, 256))
-    holders = docs.select(text.alias("text"), F.col(owner_col).alias("owner"), F.col(repository_col).alias("repository"))
+    holders = docs.select(text, owner_col, repository_col).toDF("text", "owner", "repository")
     matches = materialize(_matches(holders, rules))
 
     is_example = (F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories)

@@ -15,12 +15,14 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -38,7 +40,7 @@ _UNKNOWN_PENALTY = 10.0
 _MEMO_SIZE = 1 << 18
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class PieceModel:
     """What encoding and decoding need from a ``.model`` file."""
 
@@ -60,6 +62,7 @@ class PieceModel:
         if (
             proto.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
             or any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in proto.pieces)
+            or not proto.normalizer_spec.escape_whitespaces
             or not all(map(_MARKED_WORD.fullmatch, ordinary))
         ):
             raise ValueError(f"{path} is not a plain unigram or BPE model whose pieces stay within words")
@@ -84,10 +87,9 @@ def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encoded(slices: Iterator[list[bytes]]) -> Iterator[list[tuple]]:
-        normalize = SentencePieceProcessor(model_proto=shared.value.serialized).normalize
-        cache = WordCache(TrieViterbi(shared.value).encode)
+        normalize, cache = _worker_encoder(shared.value)
         for texts in slices:
-            words = [_MARKED_WORD.findall(normalize(text.decode(errors="replace"))) for text in texts]
+            words = marked_words([normalize(text.decode(errors="replace")) for text in texts])
             yield [(np.frombuffer(ids, np.int32),) for ids in cache.join(words)]
 
     return with_computed(docs, utf8(text_col), f"`{ids_col}` array<int>", encoded)
@@ -116,6 +118,18 @@ def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text_col: s
     return with_computed(rows, F.coalesce(ids_col, F.array()), f"`{text_col}` string", decoded)
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(model: PieceModel) -> tuple[Callable[[str], str], WordCache]:
+    """A worker keeps the model's normaliser, and the words it has encoded, from one task of a job to the next."""
+    return SentencePieceProcessor(model_proto=model.serialized).normalize, WordCache(TrieViterbi(model).encode)
+
+
+def marked_words(normalised: list[str]) -> pa.ListArray:
+    """Each text cut before every run of space marks. A normalised text has no plain space, so that marks the cuts."""
+    cut = [text.replace(SPACE_MARK, f" {SPACE_MARK}").replace(f"{SPACE_MARK} ", SPACE_MARK) for text in normalised]
+    return pc.split_pattern(pa.array(cut, pa.large_string()), " ")
+
+
 class TrieViterbi:
     """Segments sorted words, keeping for each depth of the current trie path its best score and last piece."""
 

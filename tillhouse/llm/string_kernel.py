@@ -85,7 +85,8 @@ class SubsequenceKernel:
         weights = np.bincount(np.cumsum(is_first) - 1, decays[ordered & (len(decays) - 1)])
         cells = cells[is_first]
         rows = cells >> _HASH_BITS
-        return Occurrences(rows, cells & ((1 << _HASH_BITS) - 1), weights / np.sqrt(np.bincount(rows, weights**2))[rows])
+        norms = np.sqrt(np.bincount(rows, weights**2))
+        return Occurrences(rows, cells & ((1 << _HASH_BITS) - 1), weights / norms[rows])
 
 
 @dataclass(frozen=True)
@@ -138,7 +139,8 @@ def _linear_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarray)
     for _ in range(_NEWTON_STEPS):
         support = signs * (features @ solution) < 1
         weighted = features[support].T * costs[support]
-        step = np.linalg.solve(np.eye(len(solution)) + weighted @ features[support], weighted @ signs[support]) - solution
+        curvature = np.eye(len(solution)) + weighted @ features[support]
+        step = np.linalg.solve(curvature, weighted @ signs[support]) - solution
         while loss(solution + step) > loss(solution):
             step /= 2
         solution += step

@@ -5,17 +5,22 @@ witness (Andrews et al., "Support Vector Machines for Multiple-Instance Learning
 alternates between a Spark pass that finds the witnesses and fitting the machine on them.
 
 A label may cover one sentence or a whole document. All sentences of a clean text are clean. Of a toxic
-text, only those that score close to its worst are taken as toxic, and the others are not used.
+text, only those that look toxic so far are taken as toxic, and the others are not used. Last, a logistic
+curve turns a text's highest margins into a probability, so that one ambiguous word in a long text need
+not condemn it.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +28,19 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import utf8
 from tillhouse.llm.sampling import sample_per_class
 from tillhouse.llm.string_kernel import KernelMachine, SubsequenceKernel
-from tillhouse.llm.workers import WordCache, with_computed
+from tillhouse.llm.workers import WordCache, split_words, with_computed
 from tillhouse.scratch import materialize
 
 Scorer = Callable[[Sequence[str]], np.ndarray]
 
-_SENTENCE_END = r"[.!?]\s|\n"
+_SENTENCE_END = re.compile(rb"[.!?]\s|\n")
 _NOT_A_LETTER = regex.compile(r"[^\p{L}\p{M}]+")
 # Four or more letters in a row that each stand alone, as in "f o o l".
-_SPELLED_OUT = regex.compile(r" \w(?: \w){3,}(?!\w)")
+_SPELLED_OUT = re.compile(r" \w(?: \w){3,}(?!\w)")
 _CUE_LENGTH = 5
 _STRAY_CHARACTER = "*"
-# A sentence of a toxic text is toxic if it scores this share of the text's worst.
-_NEAR_WORST = 0.6
+# At first, a sentence of a toxic text is toxic if its cue has this share of the strength of the text's best.
+_NEAR_WORST = 0.5
 
 
 @dataclass(frozen=True)
@@ -46,9 +51,9 @@ class Training:
     ``rounds`` hands the machine at most ``witnesses_per_label`` distinct words of each label.
     """
 
-    texts_per_label: int = 8_000
-    witnesses_per_label: int = 1_500
-    landmarks: int = 800
+    texts_per_label: int = 6_000
+    witnesses_per_label: int = 1_000
+    landmarks: int = 600
     rounds: int = 3
     cost: float = 10.0
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -56,11 +61,11 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text whose worst word has margin m is toxic with the log-odds ``slope * m + intercept``."""
+    """A text's log-odds of being toxic are ``intercept`` plus ``slopes`` times its ``margins``."""
 
     machine: KernelMachine | None
-    slope: float
-    intercept: float
+    slopes: tuple[float, ...] = ()
+    intercept: float = 0.0
 
 
 def train_toxicity_model(
@@ -73,94 +78,97 @@ def train_toxicity_model(
     """Fit on sentences or documents labelled 1 (toxic) or 0.
 
     Rows with a null label or without a letter are ignored, and a repeated text counts once per label. Unless
-    both labels remain there is nothing to separate, and the model scores every text 0.
+    both labels remain and some word tells them apart, there is nothing to learn and the model scores all texts 0.
     """
     label = F.col(label_col).cast("boolean")
     sample = sample_per_class(labelled, label, F.col(id_col), training.texts_per_label)
     texts = sample.where(F.col(text_col).rlike(r"\p{L}")).select(F.col(text_col).alias("text"), label.alias("toxic"))
     texts = materialize(texts.distinct())
-    if texts.select("toxic").distinct().count() < 2:
-        return ToxicityModel(None, 0.0, -np.inf)
+    counts, limit = _word_counts(texts), training.witnesses_per_label
 
-    cues, common_words = _first_impressions(texts, training.witnesses_per_label)
-    scorer, clean = partial(_cue_scores, cues), Counter(common_words)
+    common_words = counts.where("in_clean > 0").select("word", "in_clean").orderBy(F.desc("in_clean"), "word")
+    scorer, clean = partial(_cue_scores, _cues(counts, limit)), Counter(dict(common_words.take(limit)))
+    toxic_above = _NEAR_WORST * F.col("worst")
     for _ in range(training.rounds):
-        toxic, hardest = _witnesses(texts, scorer, training.witnesses_per_label)
+        toxic, hardest = _witnesses(texts, counts, scorer, toxic_above, limit)
         clean = Counter(hardest) | clean
+        if not toxic or not clean:
+            return ToxicityModel(None)
         machine = _fit_machine(toxic, clean, training)
-        scorer = machine.margins
-    return ToxicityModel(machine, *_calibrate(_with_worst_word(texts, F.col("text"), scorer)))
+        scorer, toxic_above = machine.margins, F.lit(0.0)
+    scored = _with_margins(texts, F.col("text"), scorer).where("margins IS NOT NULL")
+    *slopes, intercept = _calibrate(scored.select("margins", "toxic").orderBy(F.xxhash64("margins")), training)
+    return ToxicityModel(machine, tuple(slopes), intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the chance that the whole text is toxic, with its ``worst_word`` and that word's ``margin``.
+    """Add ``score``, the chance that the whole text is toxic, with its ``worst_word`` and ``margins``.
 
-    Columns of those names are replaced. A text that is null or has no letter scores 0, with no word or margin.
-    Only the text is read, so repeated rows score alike.
+    The margins are those of the worst word, the second worst, and the next one after the worst hundredth. Columns
+    of these names are replaced. A text that is null or has no letter scores 0, with no word or margins. Only
+    the text is read, so repeated rows score alike.
     """
     if model.machine is None:
-        blanks = {"worst_word": F.lit(None).cast("string"), "margin": F.lit(None).cast("double")}
+        blanks = {"worst_word": F.lit(None).cast("string"), "margins": F.lit(None).cast("array<double>")}
         return docs.withColumns({**blanks, "score": F.lit(0.0)})
-    odds_against = F.exp(-(model.slope * F.col("margin") + model.intercept))
-    scored = _with_worst_word(docs, F.col(text_col), model.machine.margins)
-    return scored.withColumn("score", F.coalesce(1 / (1 + odds_against), F.lit(0.0)))
+    log_odds = sum(slope * F.col("margins")[place] for place, slope in enumerate(model.slopes)) + model.intercept
+    scored = _with_margins(docs, F.col(text_col), model.machine.margins)
+    return scored.withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
 
 
-def _tokens(text: bytes) -> list[str]:
-    spaced = " " + text.decode(errors="replace").lower().replace("\n", "\n ")
-    return _SPELLED_OUT.sub(lambda letters: " " + letters[0].replace(" ", ""), spaced).split()
+class _Reader:
+    """Finds the worst words of texts, scoring each distinct word once."""
 
+    def __init__(self, scorer: Scorer):
+        def packed_scores(words: list[str]) -> Iterator[bytes]:
+            return map(np.float64.tobytes, np.where(list(map(bool, words)), scorer(words), -np.inf))
 
-def _letters(token: str) -> str:
-    return token if token.isalpha() else _NOT_A_LETTER.sub("", token)
+        word_cache = WordCache(packed_scores)
+        self._cache = WordCache(lambda tokens: word_cache.join(split_words(list(map(_letters, tokens)))))
 
+    def read(self, texts: list[bytes]) -> list[tuple[str | None, list[float] | None]]:
+        tokenized = split_words(list(map(_normalised, texts)))
+        return list(map(self._worst, tokenized, self._cache.join(tokenized)))
 
-def _worst_word_finder(scorer: Scorer) -> Callable[[list[bytes]], list[tuple]]:
-    """A function from texts to the highest-scoring word of each and its score, which remembers the words it met."""
+    @staticmethod
+    def _worst(tokens: pa.ListScalar, packed: bytes) -> tuple[str | None, list[float] | None]:
+        margins = np.frombuffer(packed)
+        ranked = np.sort(margins[margins > -np.inf])[::-1]
+        if not len(ranked):
+            return None, None
+        worst_word = _letters(tokens[int(margins.argmax())].as_py())
+        return worst_word, ranked.take([0, 1, 1 + len(ranked) // 100], mode="clip").tolist()
 
-    def scores(tokens: list[str]) -> Iterator[bytes]:
-        words = list(map(_letters, tokens))
-        distinct = list(dict.fromkeys(words))
-        packed = dict(zip(distinct, map(np.float64.tobytes, scorer(distinct)))) | {"": np.float64("-inf").tobytes()}
-        return map(packed.__getitem__, words)
 
-    def worst(tokens: list[str], packed: bytes) -> tuple[str | None, float | None]:
-        values = np.frombuffer(packed)
-        word = _letters(tokens[at := values.argmax()]) if tokens else ""
-        return (word, values[at]) if word else (None, None)
+def _normalised(text: bytes) -> str:
+    spaced = " " + text.decode(errors="replace").lower().replace("\n", "\n ").replace("\N{NO-BREAK SPACE}", " ")
+    return _SPELLED_OUT.sub(lambda letters: " " + letters[0].replace(" ", ""), spaced)
 
-    def worst_words(texts: list[bytes]) -> list[tuple]:
-        tokenized = list(map(_tokens, texts))
-        return list(map(worst, tokenized, cache.join(tokenized)))
 
-    cache = WordCache(scores)
-    return worst_words
+def _letters(token: str) -> str:
+    return token if token.isalpha() else _NOT_A_LETTER.sub("", token)
 
 
-def _with_worst_word(rows: DataFrame, text: Column, scorer: Scorer) -> DataFrame:
+def _with_margins(rows: DataFrame, text: Column, scorer: Scorer) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(scorer)
-    return with_computed(
-        rows, utf8(text), "worst_word string, margin double", lambda texts: map(_worst_word_finder(shared.value), texts)
-    )
+    schema = "worst_word string, margins array<double>"
+    return with_computed(rows, utf8(text), schema, lambda text_slices: map(_Reader(shared.value).read, text_slices))
 
 
-def _first_impressions(texts: DataFrame, limit: int) -> tuple[dict[str, float], dict[str, int]]:
-    """To start from: the runs of letters most peculiar to toxic texts, and the commonest words of clean ones."""
-    letters_only = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\s]+", "")
-    words = texts.select("toxic", F.explode(F.array_distinct(F.split(letters_only, r"\s+"))).alias("word"))
-    counts = materialize(
-        words.where("word != ''")
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
-    )
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """In how many toxic and clean texts each word occurs."""
+    letters_only = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\s\xa0]+", "")
+    words = texts.select("toxic", F.explode(F.array_distinct(F.split(letters_only, r"[\s\xa0]+"))).alias("word"))
+    in_texts = (F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+    return materialize(words.where("word != ''").groupBy("word").agg(*in_texts))
+
+
+def _cues(counts: DataFrame, limit: int) -> dict[str, float]:
+    """The runs of letters most peculiar to toxic texts. They pick the first witnesses, before there is a machine."""
     runs = F.regexp_extract_all(F.concat(F.lit(" "), "word", F.lit(" ")), F.lit(f"(?=(.{{{_CUE_LENGTH}}}))"))
-    cues = (
-        counts.withColumn("cue", F.explode(runs))
-        .groupBy("cue")
-        .agg((F.sum("in_toxic") / (F.sum("in_clean") + 1)).alias("strength"))
-    )
-    common_words = counts.where("in_clean > 0").select("word", "in_clean").orderBy(F.desc("in_clean"), "word")
-    return dict(cues.orderBy(F.desc("strength"), "cue").take(limit)), dict(common_words.take(limit))
+    strength = F.sum("in_toxic") / (F.sum("in_clean") + 1)
+    cues = counts.withColumn("cue", F.explode(runs)).groupBy("cue").agg(strength.alias("strength"))
+    return dict(cues.orderBy(F.desc("strength"), "cue").take(limit))
 
 
 def _cue_scores(cues: dict[str, float], words: Sequence[str]) -> np.ndarray:
@@ -168,30 +176,30 @@ def _cue_scores(cues: dict[str, float], words: Sequence[str]) -> np.ndarray:
     return np.array([max(cues.get(word[at : at + _CUE_LENGTH], 0.0) for at in range(len(word))) for word in padded])
 
 
-def _witnesses(texts: DataFrame, scorer: Scorer, limit: int) -> tuple[dict[str, int], dict[str, int]]:
-    """The commonest witnesses of toxic sentences and the highest-scoring of clean ones, with their sentence counts."""
+def _witnesses(
+    texts: DataFrame, counts: DataFrame, scorer: Scorer, toxic_above: Column, limit: int
+) -> list[dict[str, int]]:
+    """The commonest witnesses of toxic sentences and the highest-scoring of clean ones, with their numbers of texts."""
     shared = texts.sparkSession.sparkContext.broadcast(scorer)
 
     def per_sentence(text_slices: Iterator[list[bytes]]) -> Iterator[list[tuple]]:
-        worst_words, split = _worst_word_finder(shared.value), regex.compile(_SENTENCE_END.encode()).split
+        reader = _Reader(shared.value)
         for block in text_slices:
-            sentences = list(map(split, block))
-            found = iter(worst_words([sentence for text in sentences for sentence in text]))
-            yield [([next(found) for _ in text],) for text in sentences]
+            sentences = list(map(_SENTENCE_END.split, block))
+            found = iter(reader.read([sentence for text in sentences for sentence in text]))
+            yield [([*{(word, tops[0]) for word, tops in islice(found, len(text)) if word}],) for text in sentences]
 
-    scored = with_computed(texts, utf8("text"), "sentences array<struct<word:string,margin:double>>", per_sentence)
-    sentences = scored.select("toxic", F.array_max("sentences.margin").alias("worst"), F.inline("sentences"))
-    is_labelled = ~F.col("toxic") | (F.col("margin") >= F.least("worst", _NEAR_WORST * F.col("worst")))
+    scored = with_computed(texts, utf8("text"), "witnesses array<struct<word:string,margin:double>>", per_sentence)
+    candidates = scored.select("toxic", F.array_max("witnesses.margin").alias("worst"), F.inline("witnesses"))
     witnesses = materialize(
-        sentences.where(is_labelled & F.col("word").isNotNull())
+        candidates.where(~F.col("toxic") | (F.col("margin") > toxic_above))
         .groupBy("toxic", "word")
         .agg(F.count("*").alias("count"), F.max("margin").alias("margin"))
     )
-    toxic, clean = (
-        witnesses.where(F.col("toxic") == label).orderBy(F.desc(rank), "word").select("word", "count").take(limit)
-        for label, rank in ((True, "count"), (False, "margin"))
-    )
-    return dict(toxic), dict(clean)
+    # A mislabelled text has a worst word too, but it is one that clean texts use more.
+    toxic = witnesses.where("toxic").join(counts.where("in_clean > in_toxic"), "word", "left_anti")
+    ranked = (toxic.orderBy(F.desc("count"), "word"), witnesses.where("NOT toxic").orderBy(F.desc("margin"), "word"))
+    return [dict(rows.select("word", "count").take(limit)) for rows in ranked]
 
 
 def _fit_machine(toxic: dict[str, int], clean: dict[str, int], training: Training) -> KernelMachine:
@@ -206,15 +214,14 @@ def _fit_machine(toxic: dict[str, int], clean: dict[str, int], training: Trainin
     return KernelMachine.fit(training.kernel, [word for word, _ in examples], signs, costs, landmarks)
 
 
-def _calibrate(scored: DataFrame) -> tuple[float, float]:
-    """Platt's scaling, from a histogram of the training texts' margins."""
-    histogram = scored.where("margin IS NOT NULL").groupBy(F.round("margin", 2), F.col("toxic").cast("int")).count()
-    margins, labels, counts = np.array(histogram.collect(), float).T
-    toxic, clean = counts @ labels, counts @ (1 - labels)
-    targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    features, solution = np.column_stack((margins, np.ones(len(margins)))), np.zeros(2)
-    for _ in range(50):
+def _calibrate(scored: DataFrame, training: Training) -> list[float]:
+    """Platt's scaling on the training texts' margins, by Newton's method: the slopes, then the intercept."""
+    margins, labels = map(np.array, zip(*scored.take(2 * training.texts_per_label)))
+    targets = np.where(labels, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
+    features = np.column_stack((margins, np.ones(len(margins))))
+    solution, penalty = np.zeros(features.shape[1]), np.diag([*np.ones(margins.shape[1]), 1e-6])
+    for _ in range(30):
         chances = (1 + np.tanh(features @ solution / 2)) / 2
-        curvature = (features.T * counts * chances * (1 - chances)) @ features + 1e-3 * np.eye(2)
-        solution -= np.linalg.solve(curvature, features.T @ (counts * (chances - targets)))
-    return float(solution[0]), float(solution[1])
+        curvature = (features.T * chances * (1 - chances)) @ features + penalty
+        solution -= np.linalg.solve(curvature, features.T @ (chances - targets) + penalty @ solution)
+    return solution.tolist()

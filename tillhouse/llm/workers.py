@@ -7,11 +7,12 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain
 from pathlib import Path
-from typing import AnyStr, Generic
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -21,8 +22,8 @@ from tillhouse.files import hadoop_path
 from tillhouse.llm.columns import spare_name
 from tillhouse.scratch import new_folder
 
-# Python objects take many times the room of the text they come from, so batches are worked on in slices.
-_SLICE_SIZE = 1 << 20
+# Working on a text takes many times its room, so batches are taken in slices of about this many bytes.
+_SLICE_SIZE = 2 << 20
 
 
 @lru_cache(maxsize=1)
@@ -82,27 +83,41 @@ def slices(values: Iterable, size: int = _SLICE_SIZE, measure: Callable[[Sized],
         yield held
 
 
-class WordCache(Generic[AnyStr]):
+def split_words(texts: Sequence[str]) -> pa.ListArray:
+    """Each text cut at ASCII white space. Its first and last word may be empty."""
+    return pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+
+
+class WordCache:
     """Works out bytes for each distinct word once, since most words of a text have been seen before.
 
     ``compute`` gets the new words in sorted order. The cache starts afresh when it passes ``max_bytes``.
     """
 
-    _ENTRY_OVERHEAD = 150
-
-    def __init__(self, compute: Callable[[list[AnyStr]], Iterable[bytes]], max_bytes: int = 96 << 20):
+    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 48 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: dict[AnyStr, bytes] = {}
-        self._bytes = 0
+        self._forget()
 
-    def join(self, texts: Sequence[Sequence[AnyStr]]) -> list[bytes]:
+    def join(self, texts: pa.ListArray) -> list[bytes]:
         """For each text, given as its words, the bytes of those words end to end."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        new_words = sorted(set(filterfalse(self._known.__contains__, chain.from_iterable(texts))))
-        if new_words:
-            results = list(self._compute(new_words))
-            self._known.update(zip(new_words, results, strict=True))
-            self._bytes += sum(map(len, chain(new_words, results))) + self._ENTRY_OVERHEAD * len(new_words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
+        if self._words.nbytes + self._results.nbytes > self._max_bytes:
+            self._forget()
+        words = texts.flatten().dictionary_encode()
+        # The extra last place takes all known words that these texts lack.
+        places = np.full(len(words.dictionary) + 1, -1)
+        places[pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()] = np.arange(len(self._words))
+        unknown = np.flatnonzero(places[:-1] < 0)
+        if len(unknown):
+            unknown = unknown[pc.sort_indices(words.dictionary.take(unknown)).to_numpy()]
+            places[unknown] = len(self._words) + np.arange(len(unknown))
+            self._learn(words.dictionary.take(unknown))
+        per_word = self._results.take(places[:-1]).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, per_word), pa.scalar(b"", per_word.type)).tolist()
+
+    def _learn(self, words: pa.Array) -> None:
+        results = pa.array(self._compute(words.to_numpy(zero_copy_only=False).tolist()), self._results.type)
+        self._words, self._results = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._results, results])
+
+    def _forget(self) -> None:
+        self._words, self._results = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
