@@ -51,11 +51,13 @@ def describe_blocks(page: Page, blind: bool = False) -> tuple[list[str], list[li
         regions = [region if region in (best, FURNITURE) else OUTSIDE for region in regions]
 
     body = _densest_element(page, regions)
+    section = _section_around(body, page)
     features = []
     for number, (block, region) in enumerate(zip(page.blocks, regions)):
         element = block.element
         parent = element.parent or element
-        tag, place = _tag(element, blind), "before" if number < body.first else "after" if number >= body.end else "in"
+        side = "before" if number < body.first else "after" if number >= body.end else "in"
+        tag, place = _tag(element, blind), side if section.first <= number < section.end else f"far_{side}"
         plain = [
             f"tag={tag}",
             f"parent={_tag(parent, blind)}",
@@ -112,6 +114,13 @@ def _densest_element(page: Page, regions: list[str]) -> Element:
     return max(held, key=held.__getitem__)
 
 
+def _section_around(element: Element, page: Page) -> Element:
+    """The largest element around this one that is not the whole page."""
+    while element.parent and element.parent.end - element.parent.first < len(page.blocks):
+        element = element.parent
+    return element
+
+
 def _tag(element: Element, blind: bool) -> str:
     return "div" if blind and element.tag in _SEMANTIC_TAGS else element.tag
 

@@ -41,6 +41,8 @@ _CUE_LENGTH = 5
 _STRAY_CHARACTER = "*"
 # At first, a sentence of a toxic text is toxic if its cue has this share of the strength of the text's best.
 _NEAR_WORST = 0.5
+# Cues up to this strength arise by chance, and count only in a corpus that has no better ones.
+_CHANCE_STRENGTH = 2.0
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,9 @@ def train_toxicity_model(
     counts, limit = _word_counts(texts), training.witnesses_per_label
 
     common_words = counts.where("in_clean > 0").select("word", "in_clean").orderBy(F.desc("in_clean"), "word")
-    scorer, clean = partial(_cue_scores, _cues(counts, limit)), Counter(dict(common_words.take(limit)))
-    toxic_above = _NEAR_WORST * F.col("worst")
+    cues, clean = _cues(counts, limit), Counter(dict(common_words.take(limit)))
+    by_chance = min(_CHANCE_STRENGTH, _NEAR_WORST * max(cues.values(), default=0.0))
+    scorer, toxic_above = partial(_cue_scores, cues), F.greatest(_NEAR_WORST * F.col("worst"), F.lit(by_chance))
     for _ in range(training.rounds):
         toxic, hardest = _witnesses(texts, counts, scorer, toxic_above, limit)
         clean = Counter(hardest) | clean
