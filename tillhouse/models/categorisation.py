@@ -15,9 +15,6 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import greatest_row, newest_states
 from tillhouse.scratch import materialize
 
-# A category with less of a term's uses than this has no claim on it.
-_MIN_SHARE = 0.05
-
 
 def suggest_categories(products: DataFrame, categories: DataFrame, hold_out_every: int = 5) -> DataFrame:
     """A predicted category for every product, beside its own if that is one of ``categories``.
@@ -39,7 +36,7 @@ def suggest_categories(products: DataFrame, categories: DataFrame, hold_out_ever
     largest = examples.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").first()
 
     uses = catalogue.select("product_id", F.explode("terms").alias("term"))
-    ballots = lookup(uses, _votes(examples), "term")
+    ballots = lookup(uses, _votes(examples), "term").select("product_id", F.inline("votes"))
     tallies = ballots.groupBy("product_id", "category_id").agg(F.sum("vote").alias("votes"))
     winners = greatest_row(tallies, ["product_id"], by=["votes"])
     predicted = F.coalesce("category_id", F.lit(largest.category_id if largest else None))
@@ -58,9 +55,9 @@ def _terms() -> Column:
 
 
 def _votes(examples: DataFrame) -> DataFrame:
-    """Each term's vote per category, in whole numbers so that tallies do not depend on the order of addition."""
+    """One row per term with all its votes, in whole numbers so that tallies do not depend on the order of addition."""
     counts = examples.select("category_id", F.explode("terms").alias("term")).groupBy("term", "category_id").count()
     # The extra use keeps a term that was seen once from being trusted fully.
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("term")) + 1)
-    claims = counts.withColumn("share", share).where(F.col("share") >= _MIN_SHARE)
-    return claims.select("term", "category_id", (F.col("share") ** 2 * 1_000_000).cast("bigint").alias("vote"))
+    weighed = counts.withColumn("vote", F.ceil(share**2 * 1_000_000_000))
+    return weighed.groupBy("term").agg(F.collect_list(F.struct("category_id", "vote")).alias("votes"))

@@ -1,15 +1,15 @@
 """Daily orders per category for the week ahead.
 
-A forecast is the product of three parts, each estimated from as much data as it can be:
+A forecast is the product of three parts. Each is estimated from all earlier days, whose weight halves with age:
 
-* the shop's typical volume on that weekday, a median that sale days and outages do not move
-* how last week compared with a typical one, carried on by half of its growth
+* the shop's typical volume on that weekday, a weighted median that sale days and outages do not move
+* how recent days compared with typical ones, carried on by half of their growth
 * the category's share of the shop's orders
 """
 
 from __future__ import annotations
 
-from statistics import median
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,34 +20,30 @@ from tillhouse.scratch import materialize
 
 WEEK = 7
 
-_HISTORY_DAYS = 8 * WEEK
-# Growth beyond this in one week is taken for an event rather than a trend.
-_MAX_WEEKLY_GROWTH = 0.05
-# With this many orders a week, a category's share last week is as good a guide as its share over four.
+# Half-lives in days.
+_RECENT, _MEDIUM, _LONG = 3, 10, 28
+# Growth far beyond this in one week is taken for an event rather than a trend, and damped.
+_USUAL_GROWTH = 0.05
+# With this many recent orders, a category's recent share is as good a guide as its share over a longer time.
 _CREDIBLE_ORDERS = 1500
 
 
 def category_forecast(orders: DataFrame, products: DataFrame, cutoff: Column) -> DataFrame:
     """The seven days from ``cutoff`` for each category that had orders before it, beside the actual counts."""
-    age = F.col("age")
     counts = materialize(
         with_current(orders.groupBy("product_id", "order_day").count(), products, "product_id", "category_id")
         .dropna(subset="category_id")
         .groupBy("category_id", F.datediff(cutoff, "order_day").alias("age"))
         .agg(F.sum("count").alias("actual_cnt"))
     )
-    shop = dict(counts.where(age.between(1, _HISTORY_DAYS)).groupBy("age").sum("actual_cnt").collect())
-
-    def orders_in(days: int) -> Column:
-        return F.sum(F.when(age <= days, F.col("actual_cnt")).otherwise(0))
-
-    def share_in(days: int) -> Column:
-        return orders_in(days) / max(sum(count for days_ago, count in shop.items() if days_ago <= days), 1)
-
-    trust = orders_in(WEEK) / (orders_in(WEEK) + _CREDIBLE_ORDERS)
-    share = trust * share_in(WEEK) + (1 - trust) * share_in(4 * WEEK)
-    shares = counts.where(age > 0).groupBy("category_id").agg(share.alias("share"))
-    week = shares.select("*", F.posexplode(F.lit(_shop_forecast(shop))).alias("ahead", "shop_cnt"))
+    history = counts.where("age > 0")
+    recent, medium = (F.sum(F.col("actual_cnt") * _weight(half_life)) for half_life in (_RECENT, _MEDIUM))
+    shop_recent, shop_medium = history.agg(recent, medium).first()
+
+    trust = recent / (recent + _CREDIBLE_ORDERS)
+    share = trust * recent / (shop_recent or 1.0) + (1 - trust) * medium / (shop_medium or 1.0)
+    shares = history.groupBy("category_id").agg(share.alias("share"))
+    week = shares.select("*", F.posexplode(F.lit(_shop_forecast(history))).alias("ahead", "shop_cnt"))
     return (
         week.withColumn("age", -F.col("ahead"))
         .join(counts, ["category_id", "age"], "left")
@@ -60,17 +56,23 @@ def category_forecast(orders: DataFrame, products: DataFrame, cutoff: Column) ->
     )
 
 
-def _shop_forecast(orders_by_age: dict[int, int]) -> list[float]:
-    """The whole shop's orders on each of the next seven days, from its orders 1, 2, ... days ago."""
-    ages = range(1, max(orders_by_age, default=1) + 1)
-    series = {age: orders_by_age.get(age, 0) for age in ages}
+def _shop_forecast(history: DataFrame) -> list[float]:
+    """The whole shop's orders on each of the next seven days. A day without any order is a gap, not a zero."""
+    days = history.groupBy("age").agg(F.sum("actual_cnt").alias("order_cnt")).withColumn("weekday", F.col("age") % WEEK)
+    weekdays = days.groupBy("weekday").agg(_weighted_median(F.col("order_cnt"), _LONG).alias("typical"))
+    relative = F.col("order_cnt") / F.col("typical")
+    levels = (_weighted_median(relative, half_life) for half_life in (_RECENT, _MEDIUM))
+    level, level_before, any_day = days.join(weekdays, "weekday").agg(*levels, F.median("typical")).first()
+    if level is None:
+        return [0.0] * WEEK
+    growth = _USUAL_GROWTH * math.tanh((level / level_before - 1) / _USUAL_GROWTH)
+    typical = dict(weekdays.collect())
+    return [typical.get(-ahead % WEEK, any_day) * level * (1 + growth / 2) for ahead in range(WEEK)]
+
 
-    def typical(age: int) -> float:
-        return median([orders for other, orders in series.items() if (other - age) % WEEK == 0] or series.values())
+def _weight(half_life: int) -> Column:
+    return F.pow(0.5, F.col("age") / half_life)
 
-    def level(week: range) -> float:
-        return median([series[age] / typical(age) for age in week if typical(age)] or [1.0])
 
-    last_week, week_before = level(ages[:WEEK]), level(ages[WEEK : 2 * WEEK])
-    growth = min(max(last_week / (week_before or 1) - 1, -_MAX_WEEKLY_GROWTH), _MAX_WEEKLY_GROWTH)
-    return [typical(-ahead) * last_week * (1 + growth / 2) for ahead in range(WEEK)]
+def _weighted_median(value: Column, half_life: int) -> Column:
+    return F.percentile(value, 0.5, F.ceil(1e9 * _weight(half_life)) + 1)

@@ -5,8 +5,8 @@ Each user is taken to have one favourite category, which gets a fixed share of t
 category is to be that favourite. A product's score is then proportional to the chance that the
 user's next purchase is that product.
 
-Users are never compared with the whole catalogue. Candidates come from the heads of a few
-popularity lists, read just deep enough to get past everything the user already owns.
+Users are never compared with the whole catalogue. Candidates come from the heads of the overall
+popularity list and those of their categories, read just deep enough to get past everything the user already owns.
 """
 
 from __future__ import annotations
@@ -20,13 +20,11 @@ from tillhouse.operators.numbering import count_up_to, number_rows, number_withi
 from tillhouse.scratch import materialize
 
 
-def recommend(
-    paid: DataFrame, products: DataFrame, count: int = 10, loyalty: float = 1 / 3, favourites: int = 2
-) -> DataFrame:
+def recommend(paid: DataFrame, products: DataFrame, count: int = 10, loyalty: float = 1 / 3) -> DataFrame:
     """The ``count`` best products per buyer among those that only others bought in ``paid``."""
     owned = materialize(paid.select("user_id", "product_id").dropna().distinct())
     catalogue = _popularity_lists(owned, products)
-    tastes = materialize(_likely_favourites(owned, catalogue, loyalty, favourites))
+    tastes = materialize(_tastes(owned, catalogue, loyalty))
 
     depth = F.col("owned_cnt") + count
     users = owned.groupBy("user_id").agg(F.count("*").alias("owned_cnt"))
@@ -54,8 +52,8 @@ def _popularity_lists(owned: DataFrame, products: DataFrame) -> DataFrame:
     return number_within(ranked, ["category_id"], most_bought, "category_rank")
 
 
-def _likely_favourites(owned: DataFrame, catalogue: DataFrame, loyalty: float, favourites: int) -> DataFrame:
-    """Each user's most likely favourite categories, with the ``boost`` that their products get."""
+def _tastes(owned: DataFrame, catalogue: DataFrame, loyalty: float) -> DataFrame:
+    """Every category that a user has bought from, with the ``boost`` that its products get."""
     purchase_cnt, category_cnt = catalogue.agg(F.sum("buyer_cnt"), F.count_distinct("category_id")).first()
     # How much more often than others a loyal user buys from the category.
     pull = F.lit(loyalty / (1 - loyalty) * (purchase_cnt or 0)) / F.sum("buyer_cnt")
@@ -73,7 +71,5 @@ def _likely_favourites(owned: DataFrame, catalogue: DataFrame, loyalty: float, f
         .withColumn("evidence", F.col("owned_cnt") * F.log1p("pull"))
         .withColumn("weight", F.exp(F.col("evidence") - strongest))
         .withColumn("boost", 1 + chance * F.col("pull"))
-        .withColumn("place", F.row_number().over(user.orderBy(F.desc("evidence"), "category_id")))
-        .where(F.col("place") <= favourites)
         .select("user_id", "category_id", "owned_cnt", "boost")
     )

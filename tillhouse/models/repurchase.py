@@ -12,7 +12,7 @@ from tillhouse.scratch import materialize
 _FEATURES = {
     "log_recency": "ln(min(age))",
     "log_buying_days": "ln(count(age))",
-    "log_tenure": "ln(least(max(age), 365))",
+    "log_tenure": "ln(365 * tanh(max(age) / 365))",
     "weekly_pace": "ln(1 + sum(pow(0.5, age / 7)))",
     "monthly_pace": "ln(1 + sum(pow(0.5, age / 28)))",
 }
