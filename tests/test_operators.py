@@ -16,7 +16,7 @@ from tillhouse.operators.hierarchy import ancestors, resolve_chains
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import greatest_row
 from tillhouse.operators.numbering import count_up_to, number_rows, number_within, quantile_cuts, running_total
-from tillhouse.operators.sequences import Sequences, hot_key_test
+from tillhouse.operators.sequences import with_neighbours
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -49,12 +49,11 @@ def test_a_mass_of_identical_rows_is_numbered_by_many_tasks(spark):
     assert len(number_rows(copies, ["value"], "n").inputFiles()) >= 4
 
 
-@pytest.mark.parametrize(("group", "is_stored"), [("id % 500", False), ("if(id % 10 > 0, 0, id)", True)])
-def test_a_window_numbers_small_groups_but_never_a_dominant_one(spark, group, is_stored):
-    rows = spark.range(2000).selectExpr(f"{group} AS group", "hash(id) AS value")
-    numbered = number_within(rows, ["group"], ["value"], "n", sized_like=rows)
-    assert bool(numbered.inputFiles()) == is_stored
-    assert rows_of(numbered) == rows_of(number_within(rows, ["group"], ["value"], "n"))
+@pytest.mark.parametrize("group", ["id % 500", "if(id % 10 > 0, 0, id)"])
+def test_small_and_dominant_groups_get_the_numbers_of_a_window(spark, group):
+    rows = spark.range(2000).selectExpr(f"{group} AS key", "hash(id) AS value")
+    by_window = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value)")
+    assert rows_of(number_within(rows, ["key"], ["value"], "n")) == rows_of(by_window)
 
 
 @a_few_examples
@@ -94,18 +93,23 @@ def test_hot_and_ordinary_keys_form_the_same_sequences(spark):
     dice = random.Random(1)
     events = [(dice.choice([0, dice.randrange(40)]), dice.randrange(60), dice.randrange(3)) for _ in range(400)]
     table, order = frame(spark, "key int, at int, status int", events), ["at", "status"]
-    is_hot = hot_key_test(table, ["key"], hot_rows=50)
-    assert set(rows_of(table.where(is_hot), "key")) == {(0,)}
-    assert hot_key_test(table, ["key"]) is None
 
     expected = []
     for key, group in groupby(sorted(events), lambda event: event[0]):
         starts = [None, *(next(run)[1] for _, run in groupby(group, lambda event: event[2])), None]
         expected += [(key, place, *starts[place - 1 : place + 2]) for place in range(1, len(starts) - 1)]
-    for split in (is_hot, None):
-        changes = Sequences.of(table, ["key"], order, split).where(F.expr("NOT status <=> previous.status")).rows()
-        times = changes.selectExpr("key", "position", "previous.at AS before", "at", "following.at AS after")
-        assert rows_of(times) == expected
+    changes = with_neighbours(table, ["key"], order).where("NOT status <=> previous.status").select(table.columns)
+    periods = with_neighbours(changes, ["key"], order)
+    assert rows_of(periods.selectExpr("key", "position", "previous.at AS a", "at", "following.at AS b")) == expected
+
+
+def test_a_key_with_a_third_of_the_rows_is_walked_across_ranges_even_through_ties(spark):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id + 10) AS key", "id % 2 AS at")
+    walked = with_neighbours(rows, ["key"], ["at"]).where("key = 7")
+    times = [None, *[0] * 5_000, *[1] * 5_000, None]
+    assert rows_of(walked.selectExpr("position", "previous.at AS a", "at", "following.at AS b")) == [
+        (place, *times[place - 1 : place + 2]) for place in range(1, 10_001)
+    ]
 
 
 def test_chains_of_any_depth_with_orphans_and_cycles(spark):

@@ -17,28 +17,19 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
 _INDEX_BITS = 33
-_TASK_ROWS = 2_000_000
 _RUN_LENGTH = 100
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Add the 64-bit column ``name``, counting up from ``after + 1`` in ``order``."""
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     rows_before = _before_each_range(ranges, F.count("*"))
     return ranges.withColumn(name, rows_before + F.col("_index") + (after + 1)).drop("_range", "_index")
 
 
-def number_within(
-    rows: DataFrame, groups: Sequence[str], order: Order, name: str, sized_like: DataFrame | None = None
-) -> DataFrame:
-    """Like ``number_rows``, starting again at 1 in each group. A group may span any number of tasks.
-
-    ``sized_like`` is something cheap to count whose groups are about as large as those of ``rows``. If it
-    shows them all to be small, a plain window is just as well balanced and nothing needs to be stored.
-    """
-    if sized_like is not None and _has_only_small_groups(sized_like, groups):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("bigint"))
-    ranges = _sorted_ranges(rows, [*groups, *order]).withColumn("_group", F.struct(*groups))
+def number_within(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Like ``number_rows``, starting again at 1 in each group. A group may span any number of tasks."""
+    ranges = sorted_ranges(rows, [*groups, *order]).withColumn("_group", F.struct(*groups))
     pieces = ranges.groupBy("_range", "_group").agg(F.count("*").alias("size"), F.max("_index").alias("last_index"))
     last_number = F.sum("size").over(Window.partitionBy("_group").orderBy("_range"))
     shifts = materialize(pieces.select("_range", "_group", (last_number - F.col("last_index")).alias("_shift")))
@@ -48,7 +39,7 @@ def number_within(
 
 def running_total(rows: DataFrame, order: Order, value: str) -> DataFrame:
     """Add ``position``, from 1 in ``order``, and ``running_total``, the sum of ``value`` through that row."""
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     total = F.sum(F.coalesce(value, F.lit(0)))
     in_range = Window.partitionBy("_range").orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
     return ranges.select(
@@ -77,13 +68,7 @@ def count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
     return starts.repartition(*starts.columns).withColumn(name, F.explode(run)).drop("_start")
 
 
-def _has_only_small_groups(rows: DataFrame, groups: Sequence[str]) -> bool:
-    """Whether every group fits one task with ease and is no more than one core's share of the rows."""
-    largest, total = rows.groupBy(*groups).count().agg(F.max("count"), F.sum("count")).first()
-    return not total or largest <= min(_TASK_ROWS, total / rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """``rows`` with their ``_range`` and their ``_index`` in it.
 
     Range bounds differ from one evaluation to the next, so the result is stored before anything
@@ -102,8 +87,6 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def _before_each_range(ranges: DataFrame, aggregate: Column) -> Column:
     """For each row, ``aggregate`` added up over all earlier ranges."""
-    if len(ranges.inputFiles()) == 1:
-        return F.lit(0)
     per_range = ranges.groupBy("_range").agg(aggregate.alias("value"))
     values = dict(per_range.collect())
     offsets = [0]

@@ -1,81 +1,43 @@
-"""Walking each key's rows in order, however many rows one key has."""
+"""Walking each key's rows in order, however many rows one key has.
+
+The rows are sorted into ranges of even size, which cut a large key into pieces. A window runs over each
+piece. Only the first and last key of a range can continue in another, so stitching the pieces together
+takes two small rows per range.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.numbering import number_within
-
-HOT_KEY_ROWS = 100_000
-
-_SIGHTINGS_OF_A_HOT_KEY = 100
-_LISTED_HOT_KEYS = 10_000
-
-
-def hot_key_test(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> Column | None:
-    """A condition that holds for the heaviest keys with about ``hot_rows`` rows or more, if there are any.
-
-    This is an estimate, like the one Spark makes before a sort. It only decides which of two exact
-    methods a key gets, so no result depends on it.
-    """
-    fraction = min(_SIGHTINGS_OF_A_HOT_KEY / hot_rows, 1.0)
-    fingerprint = F.xxhash64(*keys)
-    sightings = rows.select(*keys).dropna().sample(fraction, seed=0).groupBy(fingerprint.alias("key")).count()
-    heaviest = sightings.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(_LISTED_HOT_KEYS)
-    return fingerprint.isin([row.key for row in heaviest]) if heaviest else None
-
-
-@dataclass(frozen=True)
-class Sequences:
-    """Rows arranged by ``order`` within each key.
-
-    Ordinary keys go through a window. A window holds each key in one task, so hot keys are instead
-    numbered across many tasks and joined to their neighbours by number.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    ordinary: DataFrame
-    hot: DataFrame | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_hot: Column | None) -> Sequences:
-        """Arrange ``rows``. ``is_hot`` comes from ``hot_key_test``, on these rows or a cheaper superset."""
-        if is_hot is None:
-            return cls(keys, order, rows, None)
-        return cls(keys, order, rows.where(~is_hot), rows.where(is_hot))
-
-    def rows(self) -> DataFrame:
-        """Each row with its ``position`` from 1 and its ``previous`` and ``following`` rows' order columns."""
-        windowed = self._windowed()
-        return windowed if self.hot is None else windowed.unionByName(self._joined())
-
-    def where(self, condition: Column) -> Sequences:
-        """The shorter sequences left by a condition on ``rows()``."""
-        columns = self.ordinary.columns
-        hot = None if self.hot is None else self._joined().where(condition).select(*columns)
-        return replace(self, ordinary=self._windowed().where(condition).select(*columns), hot=hot)
-
-    def _windowed(self) -> DataFrame:
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        return self.ordinary.withColumns(
-            {
-                "position": F.row_number().over(window).cast("bigint"),
-                "previous": F.lag(F.struct(*self.order)).over(window),
-                "following": F.lead(F.struct(*self.order)).over(window),
-            }
-        )
-
-    def _joined(self) -> DataFrame:
-        numbered = number_within(self.hot, self.keys, self.order, "position")
-        joined = numbered
-        for name, step in (("previous", 1), ("following", -1)):
-            neighbours = numbered.select(
-                *self.keys, (F.col("position") + step).alias("position"), F.struct(*self.order).alias(name)
-            )
-            joined = joined.join(neighbours, [*self.keys, "position"], "left")
-        return joined
+from tillhouse.operators.numbering import sorted_ranges
+from tillhouse.scratch import materialize
+
+
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` from 1, and the ``order`` columns of its ``previous`` and ``following`` row."""
+    ranges = sorted_ranges(rows, [*keys, *order]).withColumns({"_key": F.struct(*keys), "_step": F.struct(*order)})
+    first_and_last = F.explode(F.array(F.min("_key"), F.max("_key")))
+    edge_keys = materialize(ranges.groupBy("_range").agg(first_and_last.alias("_key")))
+    edge_pieces = (
+        ranges.join(edge_keys, ["_range", "_key"], "left_semi")
+        .groupBy("_range", "_key")
+        .agg(F.count("*").alias("size"), F.min("_step").alias("first"), F.max("_step").alias("last"))
+    )
+    across = Window.partitionBy("_key").orderBy("_range")
+    seams = edge_pieces.select(
+        "_range",
+        "_key",
+        (F.sum("size").over(across) - F.col("size")).alias("_rows_before"),
+        F.lag("last").over(across).alias("_before"),
+        F.lead("first").over(across).alias("_after"),
+    )
+    in_piece = Window.partitionBy("_range", *keys).orderBy("_index")
+    return ranges.join(materialize(seams), ["_range", "_key"], "left").select(
+        *rows.columns,
+        (F.zeroifnull("_rows_before") + F.row_number().over(in_piece)).alias("position"),
+        F.coalesce(F.lag("_step").over(in_piece), "_before").alias("previous"),
+        F.coalesce(F.lead("_step").over(in_piece), "_after").alias("following"),
+    )

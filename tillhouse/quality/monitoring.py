@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.days import Span
 from tillhouse.functions.clock import seconds_between
 from tillhouse.functions.measures import measures, ratio
-from tillhouse.operators.sequences import HOT_KEY_ROWS, Sequences, hot_key_test
+from tillhouse.operators.sequences import with_neighbours
 from tillhouse.plans.orders import counted_orders, has_order_id, with_typed_times
 from tillhouse.schema import TOTAL
 
@@ -36,11 +36,11 @@ def delivery_lag(orders: DataFrame) -> DataFrame:
     return lags.withColumn("complete_share", ratio(changes_of(day.orderBy("lag_days")), changes_of(day)))
 
 
-def duplicate_submissions(orders: DataFrame, within_seconds: int = 60, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def duplicate_submissions(orders: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Orders placed just after another with the same user, product and amount: probably a double click."""
     alike = ["user_id", "product_id", "order_amount"]
     placed = counted_orders(orders).select(*alike, "create_time", "order_id").dropna()
-    in_turn = Sequences.of(placed, alike, ["create_time", "order_id"], hot_key_test(orders, alike, hot_rows)).rows()
+    in_turn = with_neighbours(placed, alike, ["create_time", "order_id"])
     return in_turn.select(
         "order_id",
         F.col("previous.order_id").alias("previous_order_id"),

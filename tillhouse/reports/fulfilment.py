@@ -9,7 +9,7 @@ from tillhouse.days import Span
 from tillhouse.functions.clock import seconds_between
 from tillhouse.functions.measures import is_paid, measures, or_zero, ratio, summed
 from tillhouse.operators.latest import precedence
-from tillhouse.operators.sequences import HOT_KEY_ROWS, Sequences, hot_key_test
+from tillhouse.operators.sequences import with_neighbours
 from tillhouse.plans.orders import RECENCY, has_order_id, has_valid_amount, has_valid_status, with_typed_times
 from tillhouse.schema import AWAITING_PAYMENT, CANCELLED, COMPLETED, PAID, SHIPPED
 
@@ -51,10 +51,10 @@ def lifecycle(loads: DataFrame) -> DataFrame:
     )
 
 
-def status_periods(loads: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def status_periods(loads: DataFrame) -> DataFrame:
     """The periods for which each order kept one status. A status that returns starts a new period."""
     is_change = ~F.col("order_status").eqNullSafe(F.col("previous.order_status"))
-    starts = _status_sequences(loads, hot_rows).where(is_change).rows()
+    starts = _in_sequence(_in_sequence(_with_status(loads)).where(is_change))
     return starts.select(
         "order_id",
         F.col("position").cast("int").alias("period_no"),
@@ -65,9 +65,9 @@ def status_periods(loads: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     )
 
 
-def status_transitions(loads: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def status_transitions(loads: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and how long that takes."""
-    steps = _status_sequences(loads, hot_rows).rows()
+    steps = _in_sequence(_with_status(loads))
     moves = steps.select(
         "order_id",
         F.col("previous.order_status").alias("from_status"),
@@ -138,8 +138,7 @@ def _with_status(loads: DataFrame) -> DataFrame:
     return with_typed_times(loads.where(has_order_id() & has_valid_status()))
 
 
-def _status_sequences(loads: DataFrame, hot_rows: int) -> Sequences:
+def _in_sequence(states: DataFrame) -> DataFrame:
     """Each order's statuses in time order. Repeats need no removing: they end up side by side and change nothing."""
     order = ["update_time", "order_status"]
-    states = _with_status(loads).select("order_id", *order).dropna()
-    return Sequences.of(states, ["order_id"], order, hot_key_test(loads, ["order_id"], hot_rows))
+    return with_neighbours(states.select("order_id", *order).dropna(), ["order_id"], order)
