@@ -32,7 +32,9 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds sf0.001, sf0.01 and sf0.1. Tests that need it are skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -38,6 +41,39 @@ def data_files(location: str, pattern: str = "**/part-*") -> set[Path]:
     return set(Path(location.removeprefix("file:")).glob(pattern))
 
 
+@contextmanager
+def stopping(monkeypatch: pytest.MonkeyPatch, owner: object, function: str, after_calls: int = 0) -> Iterator[None]:
+    """Make the block's job stop at a function, once that has been called ``after_calls`` times."""
+    original, calls = getattr(owner, function), count()
+
+    def stop(*arguments, **options):
+        if next(calls) >= after_calls:
+            raise RuntimeError("made-up stop")
+        return original(*arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop|stage '.*' failed"):
+        patch.setattr(owner, function, stop)
+        yield
+    assert next(calls) > after_calls
+
+
+@contextmanager
+def stopping_mid_swap(monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make the block's job stop at the worst moment: days deleted, and their new files not yet in place."""
+    reached = []
+
+    def delete_and_stop(warehouse, table, rows, days, clustered):
+        reached.append(table)
+        for day in days:
+            shutil.rmtree(Path(warehouse.location(table).removeprefix("file:"), f"dt={day}"), ignore_errors=True)
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop|stage '.*' failed"):
+        patch.setattr(Warehouse, "_overwrite", delete_and_stop)
+        yield
+    assert reached
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each Parquet table in ``data_dir``."""
     connection = duckdb.connect()

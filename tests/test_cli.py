@@ -1,38 +1,44 @@
 import json
+import shutil
 
 import pytest
 
-from tests.small_shop import D1
+from tests.small_shop import D1, D3, write_extracts
 from tillhouse.cli import main
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_from_generated_extracts_to_an_exported_kpi_row(spark, tmp_path, capsys):
+def test_from_extracts_to_an_exported_kpi_row(spark, tmp_path, capsys):
     stored = ["--warehouse", str(tmp_path / "warehouse"), "--prefix", "cli_"]
-    sizes = ["--users", "20", "--products", "9", "--orders", "300"]
-    assert main(["generate", str(tmp_path / "drop"), "--date", D1, *sizes]) == 0
-    pattern = capsys.readouterr().out.strip()
-
-    assert main(["load", *stored, "--extracts", pattern, "--date", D1]) == 0
-    assert json.loads(capsys.readouterr().out) == {
-        "day": D1,
-        "row_counts": {"ODS-订单": 300, "DWD-订单事实": 300, "DWS-用户汇总": 20, "ADS-KPI": 1},
-        "failed_rules": {},
-    }
-    assert main(["audit", *stored]) == 0
+    assert main(["load", *stored, "--extracts", write_extracts(tmp_path).pattern, "--date", D1]) == 0
+    report = json.loads(capsys.readouterr().out)
+    assert report["passed"] and report["failed_rules"]["bad_amount"] == 1
+    assert report["row_counts"] == {"ODS-订单": 9, "DWD-订单事实": 4, "DWS-用户汇总": 2, "ADS-KPI": 1}
+    for command in ("repair user", f"release --date {D1}", "compact ods_order", f"gate --end {D1}", "audit"):
+        assert main([*command.split(), *stored]) == 0
 
     assert main(["table", "ads_daily_kpi", *stored, "--csv", str(tmp_path / "out")]) == 0
     (exported,) = (tmp_path / "out" / f"dt={D1}").glob("*.csv")
     header, row = exported.read_text().splitlines()
-    assert dict(zip(header.split(","), row.split(",")))["order_cnt"] == "300"
+    assert dict(zip(header.split(","), row.split(",")))["order_cnt"] == "4"
 
     assert main(["star", *stored, "--date", D1]) == 0
-    assert "Department" in capsys.readouterr().out
+    assert "Novels" in capsys.readouterr().out
     assert main(["query", "sales_by_region", "--data", str(tmp_path / "warehouse")]) == 0
-    assert "Province" in capsys.readouterr().out
-    assert main(["stream", "facts", *stored, "--inbox", str(tmp_path / "drop" / "order")]) == 0
-    assert spark.table("cli_dwd.dwd_fact_order_live").count() == 300
+    assert "北京" in capsys.readouterr().out
+
+    arrived = tmp_path / "inbox" / f"dt={D1}"
+    arrived.mkdir(parents=True)
+    shutil.copy(tmp_path / f"biz_order_{D1}.csv", arrived)
+    assert main(["stream", "facts", *stored, "--inbox", str(arrived.parent)]) == 0
+    assert spark.table("cli_dwd.dwd_fact_order_live").count() == 4
+
+
+def test_a_night_without_orders_exits_with_an_error(tmp_path):
+    stored = ["--warehouse", str(tmp_path), "--prefix", "empty_"]
+    assert main(["load", *stored, "--date", D3]) == 1
+    assert main(["gate", *stored, "--start", D1, "--end", D3]) == 1
 
 
 def test_queries_are_listed_and_run_by_name(awkward_dir, capsys):

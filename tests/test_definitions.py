@@ -1,5 +1,6 @@
 """Every query that SQL can define returns what DuckDB makes of that definition."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -13,9 +14,11 @@ DEFINED = [name for name in QUERIES if has_statement(name)]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, awkward_dir):
+def comparisons(request, spark, awkward_dir):
     """The selected cases, run a few at a time because each one alone leaves most cores idle."""
-    folders = {"sample shop": f"{data_root}/sf0.001", "awkward rows": awkward_dir}
+    folders = {"awkward rows": awkward_dir}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample shop"] = f"{request.getfixturevalue('data_root')}/sf0.001"
 
     def compare(name, data):
         assert_matches_sql(QUERIES[name](spark, folders[data]), statement(name), folders[data])
@@ -27,5 +30,7 @@ def comparisons(request, spark, data_root, awkward_dir):
 
 @pytest.mark.parametrize("data", ["sample shop", "awkward rows"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_the_result_matches_its_definition(comparisons, name, data):
+def test_the_result_matches_its_definition(request, comparisons, name, data):
+    if data == "sample shop":
+        request.getfixturevalue("data_root")
     comparisons[name, data].result()

@@ -6,25 +6,32 @@ from decimal import Decimal
 import pytest
 
 from tests.small_shop import D1, D2, D3, KPIS, write_extracts
-from tests.support import contents, data_files, frame, rows_of
-from tillhouse.days import ALL_DAYS, on_day
-from tillhouse.plans import summaries
+from tests.support import contents, data_files, frame, rows_of, stopping, stopping_mid_swap
+from tillhouse.days import ALL_DAYS, Span, on_day
+from tillhouse.plans import facts, summaries
 from tillhouse.plans.backfill import backfill, replay_loads
 from tillhouse.plans.facts import star_join
 from tillhouse.plans.nightly import daily_load, first_load, redeliver_orders
+from tillhouse.plans.quarantine import replay_quarantine
+from tillhouse.plans.repair import repair_history
 from tillhouse.plans.restatement import ORDER_STATE, merge_order_load, rebuild_order_states
 from tillhouse.plans.stages import StageFailed
 from tillhouse.quality.dimensions import integrity_faults
+from tillhouse.quality.gate import LOAD_GATE, check_days
 from tillhouse.quality.layers import reconcile_warehouse
-from tillhouse.quality.rules import QUALITY_REPORT, QUARANTINE
+from tillhouse.quality.rules import QUALITY_REPORT
 from tillhouse.schema import (
     CURATED_TABLES,
     DAILY_KPI,
     DIM_PRODUCT,
     DIM_USER,
+    FACT_ORDER,
     ODS_ORDER,
+    ODS_PRODUCT,
+    ODS_USER,
     OPEN_END_DATE,
     PRODUCT_SUMMARY,
+    QUARANTINE,
     RAW_TABLES,
 )
 from tillhouse.sources.warehouse import Warehouse
@@ -186,6 +193,105 @@ def test_a_backfill_counts_an_updated_order_once_on_the_day_it_was_placed(spark,
     assert data_files(warehouse.root, f"**/dt={D1}/part-*") == first_day_files
 
 
+@pytest.mark.parametrize("day", [D1, D2], ids=["into the range", "out of the range"])
+def test_an_order_that_moves_counts_once_and_its_user_is_new_only_once(spark, after, monkeypatch, day):
+    def deliver(*orders):
+        rows = [
+            (number, 30, 100, Decimal(7), 2, created, f"{D3} 0{hour}:00:00", D3) for number, created, hour in orders
+        ]
+        warehouse.replace_days(ODS_ORDER, frame(spark, ODS_ORDER.schema, rows))
+
+    warehouse, latest = after(D3), (51, f"{D3} 00:00:00", 1)
+    deliver(latest)
+    backfill(warehouse)
+    assert rows_of(warehouse.read(DAILY_KPI), "dt", "order_cnt", "new_user_cnt") == [(D1, 4, 2), (D2, 3, 1), (D3, 1, 1)]
+
+    # Order 12 was filed under its load date for want of a time. A later row dates it a day earlier.
+    deliver(latest, (12, f"{D1} 08:00:00", 2))
+    with stopping_mid_swap(monkeypatch):
+        backfill(warehouse, start=day, end=day)
+    backfill(warehouse, start=day, end=day)
+    assert rows_of(warehouse.read(DAILY_KPI), "dt", "order_cnt", "new_user_cnt") == [(D1, 5, 3), (D2, 2, 1), (D3, 1, 0)]
+    in_part = contents(warehouse)
+    backfill(warehouse)
+    assert contents(warehouse) == in_part
+
+
+def test_a_failed_backfill_leaves_every_fact_with_its_own_user(spark, warehouse, extracts, monkeypatch):
+    for table in RAW_TABLES:
+        extracts.land(warehouse, table, D1)
+    # A first load gives keys to a row without an id and to a repeated id, which a fresh history would not.
+    users = [(number, *[None] * 5, D1) for number in (None, 10, 10, 20)]
+    warehouse.replace_days(ODS_USER, frame(spark, ODS_USER.schema, users))
+    first_load(warehouse, day=D1)
+    assert rows_of(warehouse.read(FACT_ORDER), "order_sk") == [(number,) for number in range(1, 7)]
+    with stopping(monkeypatch, facts, "write_facts"):
+        backfill(warehouse)
+    assert rows_of(star_join(warehouse), "order_id", "user_id") == [*[(1, 10)] * 2, *[(2, 10)] * 2, (3, 20), (4, 20)]
+
+
+def test_a_held_order_is_released_once_whatever_stops_or_is_run_again(spark, after, extracts, monkeypatch):
+    warehouse = after(D2)
+    warehouse.replace_days(ODS_USER, frame(spark, ODS_USER.schema, [(99, *[None] * 5, D3)]))
+    warehouse.replace_days(ODS_ORDER, frame(spark, ODS_ORDER.schema, [order(50, 2, D3, D3, D3)]))
+    daily_load(warehouse, day=D3)
+    assert replay_quarantine(warehouse, D2) == []
+    untouched = data_files(warehouse.location(FACT_ORDER), f"dt={D1}/part-*")
+    with stopping_mid_swap(monkeypatch):
+        replay_quarantine(warehouse, D3)
+    replay_quarantine(warehouse, D3)
+    assert data_files(warehouse.location(FACT_ORDER), f"dt={D1}/part-*") == untouched
+    assert rows_of(on_day(spark.table(warehouse.name(FACT_ORDER)), D3), "order_sk", "order_id") == [(1, 50), (2, 8)]
+    assert rows_of(warehouse.read(QUARANTINE), "order_id") == [(None,), (6,), (7,), (9,)]
+
+    released = contents(warehouse)
+    assert daily_load(warehouse, extracts, D1).passed and daily_load(warehouse, day=D3).passed
+    assert replay_quarantine(warehouse, D3) == []
+    assert contents(warehouse) == released
+
+
+@pytest.mark.parametrize(
+    ("dimension", "source"), [(DIM_USER, ODS_USER), (DIM_PRODUCT, ODS_PRODUCT)], ids=["user", "product"]
+)
+def test_a_late_change_is_spliced_in_and_only_its_days_are_rekeyed(
+    spark, after, extracts, monkeypatch, dimension, source
+):
+    warehouse = after(D1)
+    for table in set(RAW_TABLES) - {source}:
+        extracts.land(warehouse, table, D2)
+    daily_load(warehouse, day=D2)
+    extracts.land(warehouse, source, D2)
+    owners, first_day = rows_of(star_join(warehouse), "order_id", dimension.key), f"**/dt={D1}/part-*"
+    untouched = data_files(warehouse.root, first_day)
+
+    with stopping(monkeypatch, Warehouse, "replace_together"):
+        repair_history(warehouse, dimension)
+    assert rows_of(star_join(warehouse), "order_id", dimension.key) == owners
+    assert rows_of(check_days(warehouse, Span(D1, D2)), "dt", "passed") == [(D1, True), (D2, False)]
+
+    repair_history(warehouse, dimension)
+    assert rows_of(star_join(warehouse).where("order_id = 10"), "city", "price") == [("杭州", 12)]
+    assert rows_of(warehouse.read(dimension)) == rows_of(after(D2).read(dimension))
+    assert untouched - data_files(warehouse.root, first_day) <= {
+        path for path in untouched if LOAD_GATE.name in path.parts
+    }
+    assert rows_of(check_days(warehouse, Span(D1, D2)), "passed") == [(True,), (True,)]
+
+
+def test_every_night_stores_a_verdict_and_a_broken_history_fails_the_load(after):
+    warehouse = after(D3)
+    assert rows_of(warehouse.read(LOAD_GATE), "dt", "raw_cnt", "fact_cnt", "passed") == [
+        (D1, 9, 4, True),
+        (D2, 3, 3, True),
+        (D3, 0, 0, False),
+    ]
+    users = warehouse.read(DIM_USER)
+    warehouse.publish(DIM_USER, users.union(users.where("user_id = 20")), D3)
+    report = daily_load(warehouse, day=D1)
+    assert not report.passed and report.broken_histories == {DIM_USER.name: 1}
+    assert (report.verdict["unaccounted_cnt"], report.verdict["bad_user_key_cnt"]) == (-2, 4)
+
+
 def test_a_late_load_rewrites_only_the_days_it_touches(spark, warehouse):
     stored = [order(1, 1, D1, D1, D1), order(2, 4, D2, D3, D3), order(3, 1, D3, D3, D3)]
     rebuild_order_states(warehouse, frame(spark, ODS_ORDER.schema, stored))

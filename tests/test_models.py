@@ -1,5 +1,7 @@
 """Each model must do at least as well as a simple rule on data that it has not learned from."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from tests.support import database, frame, rows_of
 from tillhouse.models import queries
 from tillhouse.models.cancellation import cancel_probabilities
 from tillhouse.models.categorisation import suggest_categories
+from tillhouse.models.forecast import category_forecast
 from tillhouse.models.recommendations import recommend
 from tillhouse.plans.orders import counted_orders
 from tillhouse.schema import ODS_CATEGORY, ODS_PRODUCT
@@ -78,14 +81,15 @@ def test_segments_are_compact_and_settled(spark, shop):
     assert distances[np.arange(len(users)), users.segment].sum() <= (points**2).sum() / 2
 
 
-def test_recommendations_get_more_hits_than_the_best_sellers(spark, shop, orders):
+@pytest.mark.parametrize("held_out_days", [14, 28, 42])
+def test_recommendations_get_more_hits_than_the_best_sellers(spark, shop, orders, held_out_days):
     paid = orders[orders.is_paid].dropna(subset=["user_id", "product_id"])
-    before = paid[paid.age >= 14][["user_id", "product_id"]].drop_duplicates()
-    later = set(zip(paid[paid.age < 14].user_id, paid[paid.age < 14].product_id))
+    before = paid[paid.age >= held_out_days][["user_id", "product_id"]].drop_duplicates()
+    later = set(paid[paid.age < held_out_days][["user_id", "product_id"]].itertuples(index=False, name=None))
     owned = before.groupby("user_id").product_id.apply(set)
     best_sellers = list(before.groupby("product_id").size().sort_values(ascending=False, kind="stable").index)
 
-    result = queries.product_recommendations(spark, shop).toPandas()
+    result = queries.product_recommendations(spark, shop, held_out_days).toPandas()
     assert set(result.user_id) == set(owned.index)
     for user, picks in result.groupby("user_id"):
         assert sorted(picks.rec_rank) == list(range(1, 11))
@@ -102,8 +106,10 @@ def test_recommendations_reach_past_everything_a_reseller_owns(spark):
     assert rows_of(result) == [(1, 1, 300), (1, 2, 301), *others]
 
 
-def test_forecast_beats_repeating_last_week(spark, shop, orders):
-    result = queries.category_order_forecast(spark, shop).toPandas()
+@pytest.mark.parametrize("held_out_days", [7, 14, 21, 28])
+def test_forecast_beats_repeating_last_week(spark, shop, orders, held_out_days):
+    result = queries.category_order_forecast(spark, shop, held_out_days).toPandas()
+    orders = orders.assign(age=orders.age - (held_out_days - 7))
     counts = orders.groupby(["category_id", "age"]).size()
     ages = [(result.order_day.max() - day).days for day in result.order_day]
     cells = list(zip(result.category_id, ages))
@@ -113,6 +119,15 @@ def test_forecast_beats_repeating_last_week(spark, shop, orders):
     assert (result.forecast_cnt - result.actual_cnt).abs().sum() < (last_week - result.actual_cnt).abs().sum()
 
 
+def test_a_category_that_has_been_idle_for_months_keeps_a_small_forecast(spark):
+    cutoff = date(2024, 4, 1)
+    sales = [*((1, cutoff - timedelta(age)) for age in range(1, 100)), (2, date(2024, 1, 1)), (1, date(1970, 1, 1))]
+    products = frame(spark, ODS_PRODUCT.schema, [(number, None, number, None, None, "2024-01-01") for number in (1, 2)])
+    result = category_forecast(frame(spark, "product_id bigint, order_day date", sales), products, F.lit(cutoff))
+    forecasts = dict(rows_of(result, "category_id", "forecast_cnt"))
+    assert forecasts[1] == pytest.approx(1, abs=0.01) and 0 < forecasts[2] < 0.01
+
+
 def test_categories_are_guessed_better_than_by_brand(spark, shop):
     products = database(shop).sql(statement("current_products")).df()
     result = queries.product_category_model(spark, shop).toPandas().merge(products, validate="1:1")

@@ -1,7 +1,7 @@
 import csv
 import uuid
 from collections import Counter
-from datetime import datetime, timedelta
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -11,13 +11,10 @@ from tests.awkward_data import TEXTS
 from tests.small_shop import D1, D2, D3
 from tests.support import frame, rows_of
 from tillhouse.plans.orders import with_typed_times
-from tillhouse.schema import ODS_CATEGORY, ODS_ORDER, ODS_PRODUCT
-from tillhouse.sources import queries
+from tillhouse.schema import ODS_CATEGORY, ODS_ORDER, ODS_PRODUCT, ODS_USER
 from tillhouse.sources.database import SourceDatabase
 from tillhouse.sources.export import export_csv
 from tillhouse.sources.extracts import Extracts, read_extract
-from tillhouse.sources.raw import RawTables
-from tillhouse.sources.synthetic import GENDER_WEIGHTS, STATUS_WEIGHTS, synthetic_orders, synthetic_users
 
 
 def test_extracts_are_read_by_position_and_keep_damaged_lines(spark, tmp_path):
@@ -34,6 +31,15 @@ def test_extracts_are_read_by_position_and_keep_damaged_lines(spark, tmp_path):
     assert rows_of(read_extract(spark, ODS_PRODUCT, str(tmp_path))) == list(lines.values())
 
 
+def test_a_line_with_any_number_of_extra_fields_lands(spark, tmp_path):
+    commas = "," * 30_000
+    (tmp_path / "categories.csv").write_text(
+        f'header\n1,Books,0{commas}\n2,"a{commas}""b",1,{commas}x\n3,"open{commas}\n'
+    )
+    landed = rows_of(read_extract(spark, ODS_CATEGORY, str(tmp_path)))
+    assert landed[:2] == [(1, "Books", 0), (2, f'a{commas}"b', 1)] and landed[2][0] == 3
+
+
 def test_landing_a_day_again_replaces_it_but_a_missing_extract_does_not(warehouse, tmp_path):
     extracts = Extracts(str(tmp_path / "biz_{table}.csv"))
     for day, line in [(D1, "1,old,0"), (D2, "2,other,0"), (D1, "1,new,0")]:
@@ -75,6 +81,20 @@ def test_a_full_import_shares_clumped_ids_among_its_connections(spark, warehouse
     assert Counter(rows_of(warehouse.read(ODS_PRODUCT).drop("dt"))) == Counter(products)
 
 
+def test_users_are_imported_whole_at_first_and_then_by_their_changes(spark, warehouse, source):
+    changed = {1: None, 2: "2024-02-01", 3: D2, 4: D3, 5: "2024-03-04"}
+    users = frame(spark, ODS_USER.schema, [(number, *[None] * 5, day) for number, day in changed.items()])
+    noon = F.expr("CAST(dt || ' 12:00:00' AS timestamp_ntz)")
+    users.withColumn("changed", noon).drop("dt").write.jdbc(source.url, "biz_user")
+
+    incremental = replace(source, change_times={"user": "changed"})
+    for day in (D1, D3, D3):
+        incremental.land(warehouse, ODS_USER, day)
+    assert rows_of(warehouse.read(ODS_USER), "dt", "user_id") == [
+        *((D1, number) for number in changed), (D3, 3), (D3, 4)
+    ]
+
+
 @pytest.fixture(params=["UTC", "Asia/Shanghai"])
 def in_any_jvm_zone(request, spark):
     zones = spark._jvm.java.util.TimeZone
@@ -97,34 +117,3 @@ def test_an_incremental_import_takes_a_day_from_midnight_to_midnight(spark, ware
     source.import_changes(warehouse, ODS_ORDER, D1, catch_up=True)
     source.land(warehouse, ODS_ORDER, D2)
     assert rows_of(warehouse.read(ODS_ORDER), "update_time", "dt") == list(zip(changed, [D1, D1, D2, D2]))
-
-
-def test_generated_rows_follow_their_distributions_and_repeat_exactly(spark):
-    places = frame(spark, "city string, province string", [("a", "N"), ("a", "N"), ("b", "S"), (None, "S")])
-    users = synthetic_users(20_000, places, D1)
-    assert rows_of(users) == rows_of(synthetic_users(20_000, places.repartition(3), D1))
-    assert rows_of(users) != rows_of(synthetic_users(20_000, places, D1, seed=1))
-    assert rows_of(users, "user_id", "user_name")[41] == (42, "用户000042")
-    assert set(rows_of(users, "city", "province")) == {("a", "N"), ("b", "S")}
-
-    orders = synthetic_orders(20_000, users, frame(spark, "product_id bigint", [(7,), (None,)]), D1).toPandas()
-    for values, weights in [(users.toPandas().gender, GENDER_WEIGHTS), (orders.order_status, STATUS_WEIGHTS)]:
-        assert (100 * values.value_counts(normalize=True)).to_dict() == pytest.approx(weights, abs=1.5)
-    assert sorted(orders.order_id) == list(range(1, 20_001))
-    assert orders.order_amount.between(Decimal("9.90"), 9999).all()
-    created, updated = (orders[name].map(datetime.fromisoformat) for name in ("create_time", "update_time"))
-    assert created.between("2023-03-03", D2, inclusive="left").all()
-    assert set((updated - created) / timedelta(hours=1)) == set(range(49))
-
-
-def test_load_test_tables_are_as_large_as_the_real_ones_and_use_their_values(spark, awkward_dir):
-    raw = RawTables.from_parquet(spark, awkward_dir)
-    for generate, real, borrowed in [
-        (queries.generate_users, raw.users, ("city", "province")),
-        (queries.generate_products, raw.products, ("category_id", "brand")),
-        (queries.generate_orders, raw.orders, ("user_id",)),
-    ]:
-        generated = generate(spark, awkward_dir)
-        assert generated.dtypes == real.dtypes
-        assert generated.dropna().count() == real.count()
-        assert set(rows_of(generated, *borrowed)) <= set(rows_of(real, *borrowed))

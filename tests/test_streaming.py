@@ -6,16 +6,20 @@ from decimal import Decimal
 from functools import partial
 
 import pytest
+from pyarrow import orc
 from pyspark.sql import functions as F
 
-from tests.small_shop import D1, D2, D3
-from tests.support import assert_matches_sql, data_files, frame, rows_of
+from tests.small_shop import D1, D2, D3, write_extracts
+from tests.support import assert_matches_sql, data_files, frame, rows_of, stopping, stopping_mid_swap
+from tillhouse import files
 from tillhouse.plans.dimensions import publish_histories
-from tillhouse.schema import DIM_USER, ODS_ORDER
+from tillhouse.plans.nightly import daily_load, replace_raw_orders
+from tillhouse.schema import DIM_USER, LIVE_FACTS, ODS_ORDER, ODS_USER
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.statements import statement
 from tillhouse.streaming import activity, loads, order_state, unpaid
+from tillhouse.streaming.replay import deliveries
 from tillhouse.streaming.sinks import catch_up, start
 
 
@@ -68,7 +72,7 @@ def order(number, status, created, updated, day):
             },
         ),
         (unpaid.watch_payments, {"stream_unpaid_orders": unpaid.raised_alerts}),
-        (loads.append_facts, {"stream_fact_order": lambda warehouse: warehouse.read(loads.LIVE_FACTS)}),
+        (loads.append_facts, {"stream_fact_order": lambda warehouse: warehouse.read(LIVE_FACTS)}),
     ],
     ids=["orders", "alerts", "facts"],
 )
@@ -144,15 +148,105 @@ def test_each_arriving_file_lands_once(spark, warehouse, tmp_path, land):
         land()
     reopened = Warehouse.private(spark, warehouse.root)
     assert rows_of(reopened.read(ODS_ORDER)) == [order(number, None, "a, b", None, day) for number, day in days.items()]
-    with pytest.raises(ValueError, match="fed by a stream"):
-        reopened.replace_day(ODS_ORDER, reopened.read(ODS_ORDER), D3)
 
 
-def test_a_stream_does_not_append_to_a_table_written_in_batch(spark, warehouse, land):
-    warehouse.replace_days(ODS_ORDER, frame(spark, ODS_ORDER.schema, [order(1, 1, None, None, D1)]))
-    with pytest.raises(ValueError, match="written in batch"):
+def test_loads_and_a_stream_share_the_raw_table_and_replaced_rows_stay_gone(spark, warehouse, tmp_path, land):
+    def arrive(number, day):
+        (tmp_path / "drop" / f"dt={day}").mkdir(exist_ok=True)
+        (tmp_path / "drop" / f"dt={day}" / f"{number}.csv").write_text(f"header\n{number},10,100,5,1,,\n")
         land()
 
+    warehouse.replace_days(ODS_ORDER, frame(spark, ODS_ORDER.schema, [order(71, 1, None, None, D3)]))
+    for number, day in {72: D3, 73: D2, 74: D1}.items():
+        arrive(number, day)
+    assert daily_load(warehouse, write_extracts(tmp_path), D1).passed
+    replace_raw_orders(warehouse, frame(spark, ODS_ORDER.schema, []), D2)
+    forget_last_commit(warehouse)
+    arrive(75, D2)
+    land()
+    assert rows_of(warehouse.read(ODS_ORDER).where("order_id > 70"), "order_id", "dt") == [(71, D3), (72, D3), (75, D2)]
+
+
+def test_a_landing_that_stops_between_two_files_moves_the_rest_once(spark, warehouse, tmp_path, land, monkeypatch):
+    for number, day in enumerate((D1, D2, D3)):
+        (tmp_path / "drop" / f"dt={day}").mkdir()
+        (tmp_path / "drop" / f"dt={day}" / "orders.csv").write_text(f"header\n{number},10,100,5,1,,\n")
+    for step, calls in ((files.touch, 0), (files.move, 1), (files.move, 1)):
+        with stopping(monkeypatch, files, step.__name__, after_calls=calls):
+            land()
+    land()
+    assert rows_of(warehouse.read(ODS_ORDER), "order_id", "dt") == [(0, D1), (1, D2), (2, D3)]
+
+
+def test_a_running_fact_stream_follows_the_dimensions_and_releases_waiting_orders(spark, warehouse, tmp_path):
+    extracts, inbox = write_extracts(tmp_path), tmp_path / "inbox"
+    daily_load(warehouse, extracts, D1)
+    inbox.mkdir()
+    query = start(spark, loads.append_facts(warehouse, spark.readStream.schema(ODS_ORDER.schema).parquet(str(inbox))))
+
+    def arrive(*orders):
+        rows = [(number, user, 100, Decimal(5), 1, None, None, day) for number, user, day in orders]
+        frame(spark, ODS_ORDER.schema, rows).coalesce(1).write.mode("append").parquet(str(inbox))
+        query.processAllAvailable()
+
+    try:
+        # User 5 signs up, and user 10 moves, with the second night's load.
+        arrive((1, 10, D1), (2, 5, D2), (3, 99, D2))
+        daily_load(Warehouse.private(spark, warehouse.root), extracts, D2)
+        arrive((4, 10, D2), (5, 5, D2))
+        arrive((6, 20, D2))
+    finally:
+        query.stop()
+    assert rows_of(warehouse.read(LIVE_FACTS), "order_id", "user_sk") == [(1, 1), (2, 4), (4, 5), (5, 4), (6, 2)]
+    assert rows_of(warehouse.read(loads.LIVE_QUARANTINE), "order_id", "reason") == [(3, "unknown_user")]
+
+
+@pytest.mark.parametrize(
+    ("job", "count_orders"),
+    [
+        (order_state.maintain_orders, lambda warehouse: warehouse.read(order_state.LIVE_ORDERS).count()),
+        (
+            partial(order_state.maintain_orders, with_kpis=True),
+            lambda warehouse: order_state.live_kpis(warehouse).first().order_cnt,
+        ),
+        (unpaid.watch_payments, lambda warehouse: unpaid.raised_alerts(warehouse).count()),
+        (activity.track_sliding_sales, lambda warehouse: warehouse.read(activity.SLIDING_SALES).first().order_cnt),
+        (activity.track_sessions, lambda warehouse: activity.whole_sessions(warehouse).first().order_cnt),
+    ],
+    ids=["orders", "kpis", "alerts", "windows", "sessions"],
+)
+def test_a_stream_that_stops_with_a_day_deleted_loses_no_order(
+    spark, warehouse, deliver, monkeypatch, job, count_orders
+):
+    def placed(*numbers):
+        return frame(spark, ODS_ORDER.schema, [order(number, 1, *[f"{D1} 10:00:00"] * 2, D3) for number in numbers])
+
+    warehouse.fold_every = 1
+    deliver(job, placed(1, 2, 3))
+    with stopping_mid_swap(monkeypatch):
+        deliver(job, placed(4))
+    deliver(job, placed())
+    assert count_orders(Warehouse.private(spark, warehouse.root)) == 4
+
+
+def test_a_batch_of_one_user_writes_only_their_versions(spark, warehouse, deliver):
+    def users(numbers, city, day):
+        return frame(spark, ODS_USER.schema, [(number, None, None, city, None, None, day) for number in numbers])
+
+    deliver(loads.maintain_user_dimension, users(range(500), "here", D1))
+    warehouse.settle(DIM_USER)
+    stored = data_files(warehouse.root)
+    deliver(loads.maintain_user_dimension, users([7], "there", D2))
+    assert sum(orc.ORCFile(path).nrows for path in data_files(warehouse.root) - stored) == 2
+    versions = rows_of(warehouse.read(DIM_USER).where("user_id = 7"), "user_sk", "city", "is_current")
+    assert (versions, warehouse.as_of(DIM_USER)) == ([(8, "here", 0), (501, "there", 1)], D2)
+
+
+def test_a_backlog_is_replayed_in_whole_loads_of_bounded_size(spark):
+    days = [D1, D1, D2, D3, D3, D3, D3, "2024-03-04", "2024-03-05"]
+    loaded = frame(spark, "dt string", [(day,) for day in days])
+    assert [delivery.count() for delivery in deliveries(loaded, max_rows=3)] == [3, 4, 1, 1]
+
 
 def test_a_running_stream_picks_up_the_first_day_to_appear_in_an_empty_inbox(spark, warehouse, tmp_path):
     inbox, day_folder = tmp_path / "inbox", tmp_path / f"dt={D1}"

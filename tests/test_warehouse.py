@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import TEXTS
 from tests.small_shop import D1, D2, D3
-from tests.support import data_files, frame, rows_of
+from tests.support import data_files, frame, rows_of, stopping, stopping_mid_swap
+from tillhouse import files
+from tillhouse.days import Span
 from tillhouse.schema import ODS_CATEGORY, ODS_USER, Field, Table
 from tillhouse.scratch import materialize, scratch_scope, shared_folder
+from tillhouse.sources.compaction import compact, day_files
+from tillhouse.sources.journal import Replacement
 from tillhouse.sources.warehouse import Warehouse
 
 DAILY = Table("dws_numbers", "It's numbers per day", (Field("n", "bigint", "A number"),))
 WHOLE = Table("dwd_numbers", "Numbers", DAILY.fields, partitioned=False)
+KEYED = Table("dwd_states", "A text per number", (*DAILY.fields, Field("text", "string", "A text")), upsert_by=("n",))
 
 
 def failing(rows):
@@ -57,7 +62,7 @@ def test_an_open_warehouse_follows_what_another_session_publishes(spark, warehou
 
 
 def test_raw_text_keeps_every_value(spark, warehouse):
-    texts = [*TEXTS, "a\r\nb", '"', "n" * 50_000]
+    texts = [*TEXTS, "a\r\nb", "\x1bn\x1b\n\\n", '"', "n" * 50_000]
     users = [(number, text, None, text, None, text, D1) for number, text in enumerate(texts)]
     warehouse.replace_days(ODS_USER, frame(spark, ODS_USER.schema, users))
     assert rows_of(warehouse.read(ODS_USER)) == users
@@ -80,6 +85,105 @@ def test_folders_of_another_tool_are_visible_once_registered(warehouse):
     assert data_files(warehouse.root) == delivered
 
 
+def test_a_stray_quote_in_raw_text_harms_only_its_own_line_and_the_file_is_split(spark, warehouse):
+    folder = Path(warehouse.location(ODS_USER).removeprefix("file:"), f"dt={D1}")
+    folder.mkdir(parents=True)
+    names = ['"bob' if number == 1 else "n" * 10_000 for number in range(1000)]
+    (folder / "part-0").write_text("".join(f"{number},{name},1,a,b,c\n" for number, name in enumerate(names)))
+    users = warehouse.read(ODS_USER)
+    assert rows_of(users, "user_id") == [(number,) for number in range(1000)]
+    assert users.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_the_span_of_a_raw_table_comes_from_its_folders_and_skips_emptied_days(spark, warehouse, monkeypatch):
+    warehouse.replace_days(ODS_CATEGORY, frame(spark, ODS_CATEGORY.schema, [(1, "a", 0, day) for day in (D1, D2, D3)]))
+    warehouse.replace_day(ODS_CATEGORY, frame(spark, ODS_CATEGORY.schema, []), D3)
+    monkeypatch.setattr(warehouse, "read", None)
+    assert warehouse.raw.span(ODS_CATEGORY) == Span(D1, D2)
+
+
+@pytest.mark.parametrize("stop", ["before the commit", "mid-swap", "before a table is marked", "while cleaning up"])
+def test_tables_are_replaced_together_or_not_at_all(spark, warehouse, monkeypatch, stop):
+    warehouse.replace_days(DAILY, frame(spark, DAILY.schema, [(1, D1), (2, D2), (3, D3)]))
+    old = ([(1, D1), (2, D2), (3, D3)], [])
+    new = ([(3, D3), (10, D1)], [(2, "moved", D2)])
+    stops = {
+        "before the commit": stopping(monkeypatch, files, "touch"),
+        "mid-swap": stopping_mid_swap(monkeypatch),
+        "before a table is marked": stopping(monkeypatch, files, "touch", after_calls=2),
+        "while cleaning up": stopping(monkeypatch, files, "remove_own", after_calls=1),
+    }
+    with stops[stop]:
+        warehouse.replace_together(
+            Replacement(DAILY, warehouse.read(DAILY).where("n = 1").selectExpr("n * 10 AS n", "dt"), [D1, D2]),
+            Replacement(KEYED, warehouse.read(DAILY).where("n = 2").withColumn("text", F.lit("moved")), [D2]),
+        )
+
+    reopened, expected = Warehouse.private(spark, warehouse.root), old if stop == "before the commit" else new
+    assert tuple(rows_of(reopened.read(table)) for table in (DAILY, KEYED)) == expected
+    for table, rows in zip((DAILY, KEYED), expected):
+        reopened.settle(table)
+        assert rows_of(spark.table(reopened.name(table))) == rows
+
+
+def test_emptying_a_table_voids_its_interrupted_replacement(spark, warehouse, monkeypatch):
+    with stopping_mid_swap(monkeypatch):
+        warehouse.replace_together(Replacement(DAILY, frame(spark, DAILY.schema, [(1, D1)]), [D1]))
+    warehouse.clear(DAILY)
+    assert rows_of(warehouse.read(DAILY)) == []
+
+
+@pytest.mark.parametrize("markers_written", range(3))
+def test_upserts_leave_stored_days_alone_until_a_fold_that_may_stop_anywhere(
+    spark, warehouse, monkeypatch, markers_written
+):
+    warehouse.replace_days(KEYED, frame(spark, KEYED.schema, [(1, "a", D1), (2, "b", D1), (3, "c", D2), (4, "d", D3)]))
+    stored = data_files(warehouse.root)
+    for rows in ([(1, "x", D2), (5, "e", D2)], [(1, "y", D2), (2, None, D1)], [(1, "y", D2), (2, None, D1)]):
+        warehouse.upsert(KEYED, frame(spark, KEYED.schema, rows), keep=F.col("text").isNotNull())
+    expected = [(1, "y", D2), (3, "c", D2), (4, "d", D3), (5, "e", D2)]
+    assert rows_of(warehouse.read(KEYED)) == expected
+    assert data_files(warehouse.root, "**/dt=*/part-*") == stored
+
+    with stopping(monkeypatch, files, "touch", after_calls=markers_written):
+        warehouse.settle(KEYED)
+    reopened = Warehouse.private(spark, warehouse.root)
+    assert rows_of(reopened.read(KEYED)) == expected
+    reopened.settle(KEYED)
+    assert rows_of(spark.table(reopened.name(KEYED))) == expected
+    assert data_files(warehouse.root, f"**/dt={D3}/part-*") <= stored
+
+
+def test_a_run_expires_its_own_generations_and_upserts_but_not_those_of_others(spark, warehouse):
+    foreign = Path(warehouse.location(WHOLE).removeprefix("file:")).with_name("gen-1")
+    foreign.mkdir(parents=True)
+    foreign.with_name("published-1-").touch()
+    warehouse.keep_generations = warehouse.fold_every = 2
+    for number in range(4):
+        warehouse.publish(WHOLE, frame(spark, "n bigint", [(number,)]))
+        warehouse.upsert(KEYED, frame(spark, KEYED.schema, [(number % 3, str(number), D1)]))
+    assert [Path(folder).name for folder in warehouse.superseded(WHOLE)] == ["gen-1", "gen-4"]
+    assert [Path(folder).name for folder in warehouse.superseded(KEYED)] == ["gen-3", "gen-4"]
+    assert rows_of(warehouse.read(KEYED), "n", "text") == [(0, "3"), (1, "1"), (2, "2")]
+
+
+@pytest.mark.parametrize("table", [KEYED, ODS_CATEGORY], ids=["curated", "raw"])
+def test_compaction_merges_small_files_and_survives_a_stop(spark, warehouse, monkeypatch, table):
+    columns = ["id AS n", "id AS category_id", "0 AS parent_id", "'a\\n' || id AS text", "text AS category_name"]
+    rows = spark.range(3000, numPartitions=6).selectExpr(*columns, f"array('{D1}', '{D2}', '{D3}')[id % 3] AS dt")
+    warehouse.replace_days(table, rows, clustered=True)
+    before, half_a_day = rows_of(warehouse.read(table)), day_files(warehouse, table)[D1].byte_cnt // 2 + 1
+
+    assert compact(warehouse, table, Span(D1, D1), half_a_day) == [D1]
+    assert compact(warehouse, table, Span(D1, D1), 1) == []
+    with stopping_mid_swap(monkeypatch):
+        compact(warehouse, table, Span(D2, D2))
+    assert compact(warehouse, table, Span(D2, D2)) == []
+    first, second, third = (found.file_cnt for found in day_files(warehouse, table).values())
+    assert first <= 2 and (second, third) == (1, 6)
+    assert rows_of(warehouse.read(table)) == before
+
+
 def test_columns_carry_their_comments(spark, warehouse):
     assert all(column.description for column in spark.catalog.listColumns(warehouse.name(ODS_USER)))
     assert spark.catalog.getTable(warehouse.name(DAILY)).description == DAILY.comment

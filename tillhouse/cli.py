@@ -14,15 +14,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.days import ALL_DAYS, on_day, run_date
+from tillhouse.days import ALL_DAYS, Span, on_day, requested_span, run_date
 from tillhouse.plans.backfill import backfill, replay_loads
-from tillhouse.plans.demo import write_demo_extracts
 from tillhouse.plans.facts import star_join
 from tillhouse.plans.nightly import Source, daily_load, first_load
+from tillhouse.plans.quarantine import replay_quarantine
+from tillhouse.plans.repair import repair_history
+from tillhouse.plans.restatement import ORDER_STATE
 from tillhouse.quality.dimensions import integrity_faults
+from tillhouse.quality.gate import LOAD_GATE, check_days
 from tillhouse.quality.layers import reconcile_warehouse
-from tillhouse.schema import DIM_PRODUCT, DIM_USER, ODS_ORDER, ODS_USER, TABLES
+from tillhouse.quality.rules import QUALITY_REPORT
+from tillhouse.schema import DIM_PRODUCT, DIM_USER, LIVE_FACTS, ODS_ORDER, ODS_USER, QUARANTINE, RELEASED, TABLES
 from tillhouse.session import create_session
+from tillhouse.sources.compaction import TARGET_FILE_BYTES, compact
 from tillhouse.sources.database import SourceDatabase
 from tillhouse.sources.export import export_csv
 from tillhouse.sources.extracts import Extracts
@@ -44,6 +49,16 @@ _STREAMS = {
     "sliding-sales": (ODS_ORDER, activity.track_sliding_sales),
     "sessions": (ODS_ORDER, activity.track_sessions),
 }
+_TABLES = {
+    table.name: table
+    for table in (
+        *TABLES,
+        *(QUARANTINE, RELEASED, QUALITY_REPORT, LOAD_GATE, ORDER_STATE),
+        *(LIVE_FACTS, loads.LIVE_QUARANTINE, order_state.LIVE_ORDERS, order_state.LIVE_KPI, unpaid.PAYMENT_ALERTS),
+        *(activity.SLIDING_SALES, activity.SESSIONS),
+    )
+}
+_DIMENSIONS = {"user": DIM_USER, "product": DIM_PRODUCT}
 
 
 def available_queries() -> dict[str, Query]:
@@ -75,11 +90,12 @@ def _create(spark: SparkSession, options: argparse.Namespace) -> None:
         warehouse.reset()
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Take one day through all four layers, and print its row counts and failed quality rules."""
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Take one day through all four layers, print the results of its checks, and exit with 1 if it did not pass."""
     load = first_load if options.first else daily_load
     report = load(_warehouse(spark, options), _source(options), options.date)
     print(json.dumps(asdict(report), ensure_ascii=False))
+    return 0 if report.passed else 1
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,6 +105,30 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     rebuild(_warehouse(spark, options), raw, options.start, options.end)
 
 
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn quarantined rows whose user and product have come into facts, and print the days that gain any."""
+    print(json.dumps(replay_quarantine(_warehouse(spark, options), options.date)))
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Splice late loads from the raw layer into a dimension's history, and re-key what refers to it."""
+    repair_history(_warehouse(spark, options), _DIMENSIONS[options.dimension])
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold a table's upserts in, merge the small files of its days, and print the days that were rewritten."""
+    span = requested_span(options.start, options.end)
+    print(json.dumps(compact(_warehouse(spark, options), _TABLES[options.name], span, options.file_bytes)))
+
+
+def _gate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Judge loaded days again, by default yesterday, and exit with 1 if any does not pass."""
+    last = run_date(options.end)
+    verdicts = check_days(_warehouse(spark, options), requested_span(options.start, last, Span(last, last)))
+    verdicts.orderBy("passed", "dt").show(truncate=False)
+    return 0 if verdicts.where("NOT passed").isEmpty() else 1
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a continuous job on the CSV extracts that arrive in an inbox."""
     warehouse = _warehouse(spark, options)
@@ -113,7 +153,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _table(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show or export a stored table, or one day of it."""
-    table = next(table for table in TABLES if table.name == options.name)
+    table = _TABLES[options.name]
     rows = _warehouse(spark, options).read(table)
     _deliver(on_day(rows, options.date) if options.date and table.partitioned else rows, options)
 
@@ -129,12 +169,6 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(available_queries()[options.name](spark, options.data), options)
 
 
-def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write a day's extracts for an invented shop, and print the pattern to load them with."""
-    sizes = (options.users, options.products, options.orders)
-    print(write_demo_extracts(spark, options.folder, options.date, *sizes, options.seed).pattern)
-
-
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.prefix)
 
@@ -142,7 +176,8 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 def _source(options: argparse.Namespace) -> Source | None:
     if options.jdbc_url:
         properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-        return SourceDatabase(options.jdbc_url, properties)
+        change_times = dict.fromkeys(options.incremental, options.change_time)
+        return SourceDatabase(options.jdbc_url, properties, change_times=change_times)
     return Extracts(options.extracts) if options.extracts else None
 
 
@@ -157,10 +192,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A layered data warehouse for an online shop.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    stored, dated, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, dated, ranged, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, metavar="FOLDER", help="root folder of the warehouse")
     stored.add_argument("--prefix", default="", help="prefix of its database names")
     dated.add_argument("--date", type=run_date, help="yyyy-MM-dd; loads take yesterday by default")
+    ranged.add_argument("--start", type=run_date, help="first day, yyyy-MM-dd")
+    ranged.add_argument("--end", type=run_date, help="last day")
     output.add_argument("--csv", metavar="FOLDER", help="export all rows there instead of showing the first")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -177,10 +214,10 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--extracts", metavar="PATTERN", help="CSV files, such as /drop/{day}/biz_{table}*.csv")
     source.add_argument("--jdbc-url", metavar="URL", help="source database")
     load.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON object of connection properties")
+    load.add_argument("--incremental", nargs="+", default=[], choices=_DIMENSIONS, help="import only their changes")
+    load.add_argument("--change-time", default="update_time", metavar="COLUMN", help="where those record a change")
 
-    rebuild = add(_backfill, stored)
-    rebuild.add_argument("--start", type=run_date)
-    rebuild.add_argument("--end", type=run_date)
+    rebuild = add(_backfill, stored, ranged)
     rebuild.add_argument("--data", metavar="FOLDER", help="read the raw tables from Parquet files there")
     rebuild.add_argument("--by-load-date", action="store_true", help="count rows as the nightly load does")
 
@@ -189,17 +226,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, metavar="FOLDER", help="holds one dt=yyyy-MM-dd folder per day")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else stop when done")
 
+    compaction = add(_compact, stored, ranged)
+    compaction.add_argument("name", choices=_TABLES, metavar="TABLE")
+    compaction.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size of a file")
+
+    add(_release, stored, dated)
+    add(_repair, stored).add_argument("dimension", choices=_DIMENSIONS)
+    add(_gate, stored, ranged)
     add(_audit, stored)
     add(_star, stored, dated, output)
-    add(_table, stored, dated, output).add_argument("name", choices=[table.name for table in TABLES])
+    add(_table, stored, dated, output).add_argument("name", choices=_TABLES, metavar="TABLE")
 
     query = add(_query, dated, output)
     query.add_argument("name", choices=available_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, metavar="FOLDER", help="a warehouse, or Parquet copies of its inputs")
     commands.add_parser("list", help="List the queries.").set_defaults(command=None)
-
-    generate = add(_generate, dated)
-    generate.add_argument("folder")
-    for option, default in {"--users": 10_000, "--products": 5_000, "--orders": 100_000, "--seed": 0}.items():
-        generate.add_argument(option, type=int, default=default)
     return parser

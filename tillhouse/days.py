@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -35,7 +36,10 @@ class Span:
     @classmethod
     def of(cls, loads: DataFrame) -> Span:
         """From the oldest to the newest ``dt`` of ``loads``."""
-        days = distinct_days(loads)
+        return cls.around(distinct_days(loads))
+
+    @classmethod
+    def around(cls, days: Collection[str]) -> Span:
         return cls(min(days, default=None), max(days, default=None))
 
     @property
@@ -73,12 +77,16 @@ NO_DAYS = Span(None, None)
 ALL_DAYS = Span(date.min.isoformat(), date.max.isoformat())
 
 
-def on_day(loads: DataFrame, day: str | None) -> DataFrame:
-    return loads.where(F.col("dt") == F.lit(day))
+def requested_span(start: str | None, end: str | None, default: Span = ALL_DAYS) -> Span:
+    """The days that a caller asked for. A missing end is taken from ``default``."""
+    span = Span(run_date(start) if start else default.first, run_date(end) if end else default.last)
+    if start and end and not span.length:
+        raise ValueError(f"the range from {start} to {end} ends before it starts")
+    return span
 
 
-def newest_load(loads: DataFrame) -> DataFrame:
-    return on_day(loads, Span.of(loads).last)
+def on_day(loads: DataFrame, day: str | None) -> DataFrame:
+    return loads.where(F.col("dt") == F.lit(day))
 
 
 def distinct_days(rows: DataFrame) -> list[str]:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import lru_cache
 from types import SimpleNamespace
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_claimed: set[str] = set()
+
 
 @lru_cache(maxsize=1)
 def _java(context: SparkContext) -> SimpleNamespace:
@@ -59,3 +62,50 @@ def touch(spark: SparkSession, path: str) -> None:
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, located = hadoop_path(spark, folder)
     file_system.mkdirs(located)
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder`` that Spark reads as data."""
+    return [name for name in names_in(spark, folder) if not name.startswith(("_", "."))]
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    file_system, located = hadoop_path(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, located = hadoop_path(spark, source)
+    if not file_system.rename(located, hadoop_path(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if it is already there."""
+    file_system, located = hadoop_path(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, located = hadoop_path(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Note that this run is about to create ``path``, which lets it ``remove_own`` it later."""
+    file_system, located = hadoop_path(spark, path)
+    if file_system.exists(located):
+        raise FileExistsError(path)
+    _claimed.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove ``path`` if this run created it. What other runs and tools have written is never removed."""
+    if path in _claimed:
+        file_system, located = hadoop_path(spark, path)
+        file_system.delete(located, True)
+        _claimed.discard(path)

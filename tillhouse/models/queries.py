@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.days import Span, newest_load
 from tillhouse.models.cancellation import cancel_probabilities
 from tillhouse.models.categorisation import suggest_categories
 from tillhouse.models.forecast import WEEK, category_forecast
@@ -14,6 +13,7 @@ from tillhouse.models.repurchase import repurchase_probabilities
 from tillhouse.models.segments import segment_users
 from tillhouse.plans.orders import counted_orders, paid_orders
 from tillhouse.reports.customers import spending_profiles
+from tillhouse.schema import ODS_CATEGORY
 from tillhouse.sources.inputs import open_raw
 from tillhouse.sources.raw import RawTables
 
@@ -32,28 +32,28 @@ def user_repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paying users in five groups of similar recency, frequency and spending."""
-    loads = open_raw(spark, data_dir).orders
-    return segment_users(spending_profiles(paid_orders(loads), Span.of(loads).last))
+    raw = open_raw(spark, data_dir)
+    return segment_users(spending_profiles(paid_orders(raw.orders), raw.span().last))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, held_out_days: int = 2 * WEEK) -> DataFrame:
     """Ten new products for each buyer, as they would have been recommended two weeks ago."""
     raw = open_raw(spark, data_dir)
-    return recommend(paid_orders(raw.orders).where(F.col("order_day") < _cutoff(raw, 2 * WEEK)), raw.products)
+    return recommend(paid_orders(raw.orders).where(F.col("order_day") < _cutoff(raw, held_out_days)), raw.products)
 
 
-def category_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_order_forecast(spark: SparkSession, data_dir: str, held_out_days: int = WEEK) -> DataFrame:
     """Each category's daily orders in the last week, as forecast before it and as they turned out."""
     raw = open_raw(spark, data_dir)
-    return category_forecast(counted_orders(raw.orders), raw.products, _cutoff(raw, WEEK))
+    return category_forecast(counted_orders(raw.orders), raw.products, _cutoff(raw, held_out_days))
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every product, above all for those that the dimension would label unknown."""
     raw = open_raw(spark, data_dir)
-    return suggest_categories(raw.products, newest_load(raw.categories))
+    return suggest_categories(raw.products, raw.newest(ODS_CATEGORY))
 
 
 def _cutoff(raw: RawTables, held_out_days: int) -> Column:
     """The first of the ``held_out_days`` that end with the newest order load."""
-    return F.date_sub(Span.of(raw.orders).last_date, held_out_days - 1)
+    return F.date_sub(raw.span().last_date, held_out_days - 1)

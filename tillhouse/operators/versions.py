@@ -49,14 +49,29 @@ def merge_versions(stored: DataFrame, states: DataFrame, key: str, surrogate: st
     nothing. Where an undeduplicated first load left a key several open versions, the last stays
     open and the others become empty periods.
     """
-    attributes = _attributes(states, key)
-    may_change = F.col(key).isNotNull() & (F.col("end_date") > since)
-    packed = F.struct(*attributes).alias("_values")
-    timeline = (
-        stored.where(may_change)
-        .select(key, "start_date", packed, surrogate)
-        .unionByName(states.select(key, F.col("dt").alias("start_date"), packed), allowMissingColumns=True)
-    )
+    may_change = _may_change(key, since)
+    revised = _revised(stored.where(may_change), states, key, surrogate, _largest(stored, surrogate))
+    return stored.where(~may_change).unionByName(revised)
+
+
+def changed_versions(stored: DataFrame, states: DataFrame, key: str, surrogate: str, since: str) -> DataFrame:
+    """The rows of ``merge_versions`` that may differ from ``stored``. Only the keys of ``states`` are looked at."""
+    concerned = stored.where(_may_change(key, since)).join(states, key, "left_semi")
+    return _revised(concerned, states, key, surrogate, _largest(stored, surrogate))
+
+
+def _may_change(key: str, since: str) -> Column:
+    return F.col(key).isNotNull() & (F.col("end_date") > since)
+
+
+def _largest(stored: DataFrame, surrogate: str) -> int:
+    return stored.agg(F.max(surrogate)).first()[0] or 0
+
+
+def _revised(versions: DataFrame, states: DataFrame, key: str, surrogate: str, largest_key: int) -> DataFrame:
+    packed = F.struct(*_attributes(states, key)).alias("_values")
+    arriving = states.select(key, F.col("dt").alias("start_date"), packed)
+    timeline = versions.select(key, "start_date", packed, surrogate).unionByName(arriving, allowMissingColumns=True)
 
     in_order = Window.partitionBy(key).orderBy("start_date", F.asc_nulls_last(surrogate))
     is_issued = F.col(surrogate).isNotNull()
@@ -68,11 +83,9 @@ def merge_versions(stored: DataFrame, states: DataFrame, key: str, surrogate: st
         .where(is_issued | ~F.col("_unchanged"))
         .select(surrogate, key, "_values.*", "start_date")
     )
-    versions = materialize(_close_periods(kept, in_order))
-
-    largest_key = stored.agg(F.max(surrogate)).first()[0] or 0
-    opened = number_rows(versions.where(~is_issued).drop(surrogate), ["start_date", key], surrogate, after=largest_key)
-    return stored.where(~may_change).unionByName(versions.where(is_issued)).unionByName(opened)
+    periods = materialize(_close_periods(kept, in_order))
+    opened = number_rows(periods.where(~is_issued).drop(surrogate), ["start_date", key], surrogate, after=largest_key)
+    return periods.where(is_issued).unionByName(opened)
 
 
 def current_versions(versions: DataFrame) -> DataFrame:

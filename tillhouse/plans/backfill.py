@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.days import ALL_DAYS, Span, on_day, run_date
+from tillhouse.days import ALL_DAYS, Span, distinct_days, on_day, requested_span
 from tillhouse.operators.versions import backdate
 from tillhouse.plans import dimensions, facts, summaries
-from tillhouse.plans.orders import by_creation_day, latest_states, valid_rows, with_typed_times
+from tillhouse.plans.orders import by_creation_day, latest_states, valid_rows
 from tillhouse.plans.stages import stage
-from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, FACT_ORDER
+from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, FACT_ORDER, ODS_CATEGORY, VersionedTable
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import in_parallel
+from tillhouse.sources.journal import Replacement
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -25,22 +28,29 @@ def backfill(
 
     Each order counts once, in its latest state. Orders older than the first load take that load's
     users and products. Only days with facts get a KPI row. ``raw`` defaults to the warehouse's own
-    raw layer.
+    raw layer, and its orders are read once. Issued keys never change.
+
+    A range takes in every order that is stored in it or now belongs in it. Other days change only
+    where such an order leaves or joins them, or moves a user's first or latest order date.
     """
-    raw, step = raw or warehouse.raw, partial(stage, "backfill")
-    span = _requested(start, end, ALL_DAYS)
+    raw, step, span = raw or warehouse.raw, partial(stage, "backfill"), requested_span(start, end)
     with step("dimensions"):
-        user_loads, product_loads = _rebuild_dimensions(warehouse.create(), raw, span)
+        user_loads, product_loads = _rebuild_dimensions(warehouse.create(), raw)
+
+    def keyed(orders: DataFrame) -> DataFrame:
+        users = backdate(warehouse.read(DIM_USER), user_loads.first)
+        products = backdate(warehouse.read(DIM_PRODUCT), product_loads.first)
+        return facts.with_keys_as_of(valid_rows(orders), users, products)
+
+    orders = by_creation_day(latest_states(raw.orders))
+    if span != ALL_DAYS:
+        with step("range"), scratch_scope(warehouse.spark):
+            _rebuild_range(warehouse, orders, keyed, span)
+        return
     with step("facts"):
-        keyed = facts.with_keys_as_of(
-            by_creation_day(valid_rows(latest_states(raw.orders))),
-            backdate(warehouse.read(DIM_USER), user_loads.first),
-            backdate(warehouse.read(DIM_PRODUCT), product_loads.first),
-        )
-        deliveries = by_creation_day(with_typed_times(raw.orders)).where(span.covers())
-        facts.write_facts(warehouse, keyed.where(span.covers()), deliveries, span)
+        facts.write_facts(warehouse, keyed(orders), span)
     with step("summaries"):
-        summaries.write_summaries(warehouse, span, _order_dates_before(keyed, start))
+        summaries.write_summaries(warehouse, span)
     with step("kpis"):
         summaries.write_kpis(warehouse, span, every_day=False)
 
@@ -53,9 +63,9 @@ def replay_loads(
     Rows stay under their load date. The range defaults to that of the raw orders.
     """
     raw, step = raw or warehouse.raw, partial(stage, "replay")
-    span = _requested(start, end, ALL_DAYS if start and end else Span.of(raw.orders))
+    span = requested_span(start, end, ALL_DAYS if start and end else raw.span())
     with step("dimensions"):
-        _rebuild_dimensions(warehouse.create(), raw, span)
+        _rebuild_dimensions(warehouse.create(), raw)
     with step("facts"):
         facts.load_facts_as_of(warehouse, raw.orders.where(span.covers()), span)
     with step("summaries"):
@@ -64,35 +74,39 @@ def replay_loads(
         summaries.write_kpis(warehouse, span)
 
 
-def _requested(start: str | None, end: str | None, default: Span) -> Span:
-    span = Span(run_date(start) if start else default.first, run_date(end) if end else default.last)
-    if start and end and not span.length:
-        raise ValueError(f"the range from {start} to {end} ends before it starts")
-    return span
-
-
-def _rebuild_dimensions(warehouse: Warehouse, raw: RawTables, span: Span) -> list[Span]:
+def _rebuild_range(
+    warehouse: Warehouse, orders: DataFrame, keyed: Callable[[DataFrame], DataFrame], span: Span
+) -> None:
+    """Facts, summaries and KPIs change in one commit, so an order that moves is never on two days or on none."""
+    stored = warehouse.read(FACT_ORDER).drop("order_sk")
+    was_inside = stored.where(span.covers()).select("order_id", F.lit(True).alias("was_inside")).distinct()
+    affected = materialize(orders.join(was_inside, "order_id", "left").where(span.covers() | F.col("was_inside")))
+    rebuilt = materialize(keyed(affected).select(stored.columns))
+
+    outside = stored.where(~span.covers())
+    left_or_joined = outside.join(affected, "order_id", "left_semi").select("dt").union(rebuilt.select("dt"))
+    days = sorted({*distinct_days(left_or_joined), *(day for day in warehouse.days(FACT_ORDER) if day in span)})
+    if days:
+        staying = outside.where(F.col("dt").isin(days)).join(affected, "order_id", "left_anti")
+        renumbered = facts.numbered(staying.unionByName(rebuilt))
+        derived = summaries.restated(warehouse, renumbered, days)
+        warehouse.replace_together(Replacement(FACT_ORDER, renumbered, days), *derived)
+
+
+def _rebuild_dimensions(warehouse: Warehouse, raw: RawTables) -> list[Span]:
     """Bring all three dimensions up to the newest load, and return the spans of the user and product loads.
 
-    Building a history afresh may issue other keys. That is only safe if every stored fact is about
-    to be rebuilt too; otherwise the loads are merged into the stored dimension, which keeps its keys.
+    Building a history afresh may issue other keys than those that stored facts carry. So the loads are
+    merged into any dimension that has been written before.
     """
-    keeps_facts = any(day not in span for day in warehouse.days(FACT_ORDER))
-    update = dimensions.merge_history if keeps_facts else dimensions.publish_history
+
+    def update(dimension: VersionedTable) -> Span:
+        build = dimensions.merge_history if warehouse.is_used(dimension) else dimensions.publish_history
+        return build(warehouse, dimension, raw)
 
     def replace_categories() -> None:
-        newest = Span.of(raw.categories).last
+        newest = raw.span(ODS_CATEGORY).last
         warehouse.publish(DIM_CATEGORY, dimensions.category_dimension(on_day(raw.categories, newest)), newest)
 
-    updates = [partial(update, warehouse, DIM_USER, raw), partial(update, warehouse, DIM_PRODUCT, raw)]
-    *spans, _ = in_parallel(warehouse.spark, [*updates, replace_categories])
-    return spans
-
-
-def _order_dates_before(keyed: DataFrame, start: str | None) -> DataFrame | None:
-    """The order dates that precede a partial rebuild, so that it does not take old customers for new ones."""
-    if start is None:
-        return None
-    placed = F.col("create_time").cast("date")
-    earlier = keyed.where(F.col("dt") < start)
-    return earlier.select("user_id", placed.alias("first_order_date"), placed.alias("last_order_date"))
+    updates = [partial(update, DIM_USER), partial(update, DIM_PRODUCT), replace_categories]
+    return in_parallel(warehouse.spark, updates)[:2]

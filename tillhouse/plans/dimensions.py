@@ -13,7 +13,17 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import daily_states, greatest_row
 from tillhouse.operators.numbering import running_total
 from tillhouse.operators.versions import merge_versions, open_versions, version_history
-from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, NO_PARENT, UNKNOWN_CATEGORY, VersionedTable
+from tillhouse.schema import (
+    DIM_CATEGORY,
+    DIM_PRODUCT,
+    DIM_USER,
+    NO_PARENT,
+    ODS_PRODUCT,
+    ODS_USER,
+    UNKNOWN_CATEGORY,
+    Table,
+    VersionedTable,
+)
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import in_parallel
 from tillhouse.sources.layout import conform
@@ -80,7 +90,7 @@ def with_category_name(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def states_of(dimension: VersionedTable, raw: RawTables) -> DataFrame:
     """What each load says about each user or product, in the dimension's own columns."""
-    states = daily_states(_loads_of(dimension, raw), dimension.key)
+    states = daily_states(raw.read(_source_of(dimension)), dimension.key)
     return with_category_name(states, raw.categories) if dimension == DIM_PRODUCT else states
 
 
@@ -92,7 +102,7 @@ def history(dimension: VersionedTable, raw: RawTables) -> DataFrame:
 def publish_history(warehouse: Warehouse, dimension: VersionedTable, raw: RawTables) -> Span:
     """Rebuild a stored dimension from all loads of ``raw``, and return their span."""
     with scratch_scope(warehouse.spark):
-        loads = Span.of(_loads_of(dimension, raw))
+        loads = raw.span(_source_of(dimension))
         warehouse.publish(dimension, history(dimension, raw), as_of=loads.last)
     return loads
 
@@ -104,7 +114,7 @@ def publish_histories(warehouse: Warehouse, raw: RawTables) -> None:
 
 def merge_history(warehouse: Warehouse, dimension: VersionedTable, raw: RawTables) -> Span:
     """Merge all loads of ``raw`` into a stored dimension, and return their span."""
-    loads = Span.of(_loads_of(dimension, raw))
+    loads = raw.span(_source_of(dimension))
     merge_dimension(warehouse, dimension, states_of(dimension, raw), loads)
     return loads
 
@@ -118,8 +128,8 @@ def merge_dimension(warehouse: Warehouse, dimension: VersionedTable, states: Dat
         warehouse.publish(dimension, merged, as_of=max(loads.last, warehouse.as_of(dimension) or loads.last))
 
 
-def _loads_of(dimension: VersionedTable, raw: RawTables) -> DataFrame:
-    return raw.products if dimension == DIM_PRODUCT else raw.users
+def _source_of(dimension: VersionedTable) -> Table:
+    return ODS_PRODUCT if dimension == DIM_PRODUCT else ODS_USER
 
 
 def _category_label() -> Column:

@@ -16,7 +16,7 @@ from tillhouse.operators.numbering import number_rows, number_within
 from tillhouse.operators.versions import current_versions, lookup_as_of
 from tillhouse.plans.dimensions import with_category_labels
 from tillhouse.plans.orders import valid_rows, with_typed_times
-from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, FACT_ORDER
+from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, FACT_ORDER, RELEASED
 from tillhouse.scratch import scratch_scope
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
@@ -49,26 +49,43 @@ def keyed_as_of(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     return with_keys_as_of(cleaned(orders), warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT))
 
 
-def write_facts(warehouse: Warehouse, keyed: DataFrame, sized_like: DataFrame, span: Span = NO_DAYS) -> None:
-    """Number each day's facts from 1 and replace their partitions. Days of ``span`` without facts are emptied.
+def numbered(keyed: DataFrame) -> DataFrame:
+    """Rows of the fact table, each day's numbered from 1."""
+    return number_within(keyed.select(*_FACT_VALUES, "dt"), ["dt"], _FACT_VALUES, "order_sk")
 
-    ``sized_like`` has about as many rows per ``dt`` as ``keyed``, such as the raw rows it comes from.
-    """
+
+def continued(facts: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``facts`` as they are, and more ``keyed`` rows that carry on each day's numbers."""
+    last_numbers = facts.groupBy("dt").agg(F.max("order_sk").alias("last_number"))
+    added = lookup(numbered(keyed), last_numbers, "dt", "left")
+    shifted = added.withColumn("order_sk", F.col("order_sk") + F.zeroifnull("last_number"))
+    return facts.unionByName(shifted.drop("last_number"))
+
+
+def write_facts(warehouse: Warehouse, keyed: DataFrame, span: Span = NO_DAYS) -> None:
+    """Number each day's facts from 1 and replace their partitions. Days of ``span`` without facts are emptied."""
     with scratch_scope(warehouse.spark):
-        facts = number_within(keyed.select(*_FACT_VALUES, "dt"), ["dt"], _FACT_VALUES, "order_sk", sized_like)
-        warehouse.replace_span(FACT_ORDER, facts, span, clustered=True)
+        warehouse.replace_span(FACT_ORDER, numbered(keyed), span, clustered=True)
 
 
 def load_facts_as_of(warehouse: Warehouse, orders: DataFrame, span: Span = NO_DAYS) -> None:
-    """``write_facts`` for raw rows, keyed as of their load date."""
-    write_facts(warehouse, keyed_as_of(warehouse, orders), orders, span)
+    """``write_facts`` for raw rows, keyed as of their load date. Rows released to days of ``span`` stay facts."""
+    with scratch_scope(warehouse.spark):
+        facts = _with_released(warehouse, numbered(keyed_as_of(warehouse, orders)), span)
+        warehouse.replace_span(FACT_ORDER, facts, span, clustered=True)
 
 
 def write_day_of_facts(warehouse: Warehouse, keyed: DataFrame, day: str) -> None:
-    """``write_facts`` for a single day, which needs no offsets per day."""
+    """``write_facts`` for a single day, which needs no offsets per day. Rows released to it stay facts."""
     with scratch_scope(warehouse.spark):
-        facts = number_rows(keyed.select(*_FACT_VALUES), _FACT_VALUES, "order_sk")
-        warehouse.replace_day(FACT_ORDER, facts, day, clustered=True)
+        facts = number_rows(keyed.select(*_FACT_VALUES), _FACT_VALUES, "order_sk").withColumn("dt", F.lit(day))
+        warehouse.replace_day(FACT_ORDER, _with_released(warehouse, facts, Span(day, day)), day, clustered=True)
+
+
+def _with_released(warehouse: Warehouse, facts: DataFrame, span: Span) -> DataFrame:
+    if not warehouse.is_used(RELEASED):
+        return facts
+    return continued(facts, keyed_as_of(warehouse, warehouse.read(RELEASED).where(span.covers())))
 
 
 def arrivals(rows: DataFrame, key: str, day: str = "dt") -> DataFrame:

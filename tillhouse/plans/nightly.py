@@ -19,11 +19,14 @@ from tillhouse.days import Span, on_day, run_date
 from tillhouse.operators.versions import is_valid_on
 from tillhouse.plans import dimensions, facts, summaries
 from tillhouse.plans.stages import stage
+from tillhouse.quality.dimensions import integrity_faults
+from tillhouse.quality.gate import check_days
 from tillhouse.quality.layers import layer_counts
 from tillhouse.quality.rules import check_day
 from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, ODS_ORDER, RAW_TABLES, Table, VersionedTable
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import in_parallel
+from tillhouse.sources.journal import Replacement
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,11 +40,18 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The rows that each layer holds for ``day``, and the violations of each quality rule that failed."""
+    """How the load of ``day`` went. It has ``passed`` if the day may be used.
+
+    ``verdict`` is the day's row of the load gate, and ``broken_histories`` counts the faulty ids of each dimension
+    that has any. Both decide. ``failed_rules`` only informs, since the rows that break them are accounted for.
+    """
 
     day: str
+    passed: bool
     row_counts: dict[str, int]
     failed_rules: dict[str, int] = field(default_factory=dict)
+    verdict: dict[str, int] = field(default_factory=dict)
+    broken_histories: dict[str, int] = field(default_factory=dict)
 
 
 def first_load(warehouse: Warehouse, source: Source | None = None, day: str | date | None = None) -> LoadReport:
@@ -49,6 +59,7 @@ def first_load(warehouse: Warehouse, source: Source | None = None, day: str | da
 
     The delivery is trusted as it is: every user and product row becomes a current version, so an id
     that comes twice doubles its facts. ``daily_load`` also starts from nothing, and settles repeats.
+    The load passes if no layer is empty.
     """
     day = run_date(day)
     step, today = partial(stage, f"first load of {day}"), Span(day, day)
@@ -77,7 +88,8 @@ def first_load(warehouse: Warehouse, source: Source | None = None, day: str | da
     with step("kpis"):
         summaries.write_kpis(warehouse, today)
     with step("checks"):
-        return LoadReport(day, _count_layers(warehouse, day))
+        row_counts = _count_layers(warehouse, day)
+        return LoadReport(day, all(row_counts.values()), row_counts)
 
 
 def daily_load(warehouse: Warehouse, source: Source | None = None, day: str | date | None = None) -> LoadReport:
@@ -100,10 +112,16 @@ def redeliver_orders(warehouse: Warehouse, orders: DataFrame, day: str | date) -
     """Replace a loaded day's raw orders and all that derives from them, even with nothing. Dimensions stay."""
     day = run_date(day)
     with stage(f"load of {day}", "landing"):
-        warehouse.replace_day(ODS_ORDER, orders, day)
+        replace_raw_orders(warehouse, orders, day)
     return _load_orders(warehouse, day)
 
 
+def replace_raw_orders(warehouse: Warehouse, orders: DataFrame, day: str | date) -> None:
+    """Make ``orders`` a day's raw rows, whether a load or a stream landed it. They may derive from its old rows."""
+    day = run_date(day)
+    warehouse.replace_together(Replacement(ODS_ORDER, orders.withColumn("dt", F.lit(day)), [day]))
+
+
 def _load_orders(warehouse: Warehouse, day: str) -> LoadReport:
     step, today = partial(stage, f"load of {day}"), Span(day, day)
     with step("facts"):
@@ -115,8 +133,25 @@ def _load_orders(warehouse: Warehouse, day: str) -> LoadReport:
     with step("kpis"):
         summaries.write_kpis(warehouse, today)
     with step("checks"):
-        checks = [partial(_count_layers, warehouse, day), partial(check_day, warehouse, day)]
-        return LoadReport(day, *in_parallel(warehouse.spark, checks))
+        return _check(warehouse, day)
+
+
+def _check(warehouse: Warehouse, day: str) -> LoadReport:
+    def check_orders() -> tuple[dict[str, int], dict[str, int]]:
+        failed_rules = check_day(warehouse, day)  # This fills the quarantine, which the gate reads.
+        return failed_rules, check_days(warehouse, Span(day, day)).drop("dt").first().asDict()
+
+    def count_faults(dimension: VersionedTable) -> tuple[str, int]:
+        return dimension.name, integrity_faults(warehouse.read(dimension), dimension).count()
+
+    histories = (partial(count_faults, dimension) for dimension in (DIM_USER, DIM_PRODUCT))
+    checks = [check_orders, partial(_count_layers, warehouse, day), *histories]
+    (failed_rules, verdict), row_counts, *faults = in_parallel(warehouse.spark, checks)
+    broken = {name: count for name, count in faults if count}
+    passed = verdict.pop("passed") and not broken
+    if not passed:
+        log.error("%s did not pass: %s, broken histories: %s", day, verdict, broken)
+    return LoadReport(day, passed, row_counts, failed_rules, verdict, broken)
 
 
 def _land(warehouse: Warehouse, source: Source | None, day: str) -> None:

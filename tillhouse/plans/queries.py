@@ -10,19 +10,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.days import Span, newest_load, on_day
+from tillhouse.days import ALL_DAYS, Span, on_day
 from tillhouse.operators.latest import daily_states, newest_states
 from tillhouse.operators.versions import open_versions, version_periods
 from tillhouse.plans import dimensions, facts, orders, restatement, summaries
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.nightly import daily_load, first_load
+from tillhouse.plans.quarantine import replay_quarantine
+from tillhouse.quality.rules import rejected_rows, with_arrivals
 from tillhouse.schema import (
     DAILY_KPI,
     DIM_CATEGORY,
     DIM_PRODUCT,
     DIM_USER,
     FACT_ORDER,
+    ODS_CATEGORY,
     ODS_ORDER,
+    ODS_PRODUCT,
+    ODS_USER,
+    PRODUCT_SUMMARY,
+    QUARANTINE,
+    RAW_TABLES,
+    USER_SUMMARY,
     Table,
     VersionedTable,
 )
@@ -60,12 +69,26 @@ def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_order_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creation days whose figures change when the newest load is merged into the stored orders."""
-    warehouse, loads = Warehouse.private(spark), open_raw(spark, data_dir).orders
-    newest = Span.of(loads).last
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
+    loads, newest = raw.orders, raw.span().last
     restatement.rebuild_order_states(warehouse, loads.where(F.col("dt") < F.lit(newest)))
     return restatement.merge_order_load(warehouse, on_day(loads, newest))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, first_replay: str = "2024-02-15") -> DataFrame:
+    """The facts and the held rows, after releasing what is due by ``first_replay`` and, twice, by the last load."""
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
+    rejected = rejected_rows(with_arrivals(raw.orders, raw.users, raw.products))
+    dimensions.publish_histories(warehouse, raw)
+    facts.load_facts_as_of(warehouse, raw.orders)
+    warehouse.replace_days(QUARANTINE, rejected)
+    newest = max(raw.span(table).last or first_replay for table in RAW_TABLES)
+    for day in (first_replay, newest, newest):
+        replay_quarantine(warehouse, day)
+    held = orders.with_typed_times(warehouse.read(QUARANTINE)).drop("user_id", "product_id")
+    return warehouse.read(FACT_ORDER).unionByName(held, allowMissingColumns=True)
+
+
 def category_tree_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue outline in ``category_tree.parquet`` as parent and child category rows."""
     schema = "root_no bigint, root_name string, children array<string>"
@@ -75,7 +98,7 @@ def category_tree_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_category_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category dimension, overwritten from the newest category list."""
     warehouse = Warehouse.private(spark)
-    snapshot = newest_load(open_raw(spark, data_dir).categories)
+    snapshot = open_raw(spark, data_dir).newest(ODS_CATEGORY)
     warehouse.publish(DIM_CATEGORY, dimensions.category_dimension(snapshot))
     return warehouse.read(DIM_CATEGORY)
 
@@ -92,8 +115,8 @@ def dim_product_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_user_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension of the first load, after all later changes are merged into it as one batch."""
-    users = open_raw(spark, data_dir).users
-    return _catch_up(Warehouse.private(spark), DIM_USER, users, lambda rows: newest_states(rows, "user_id"))
+    raw = open_raw(spark, data_dir)
+    return _catch_up(Warehouse.private(spark), DIM_USER, raw, ODS_USER, lambda rows: newest_states(rows, "user_id"))
 
 
 def dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +126,7 @@ def dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     def settle(rows: DataFrame) -> DataFrame:
         return dimensions.with_category_name(newest_states(rows, "product_id"), raw.categories)
 
-    return _catch_up(Warehouse.private(spark), DIM_PRODUCT, raw.products, settle)
+    return _catch_up(Warehouse.private(spark), DIM_PRODUCT, raw, ODS_PRODUCT, settle)
 
 
 def dim_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +149,7 @@ def fact_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     users, products = in_parallel(
         spark, [lambda: _load_initial_users(warehouse, raw), lambda: _load_initial_products(warehouse, raw)]
     )
-    facts.write_facts(warehouse, facts.with_current_keys(facts.cleaned(raw.orders), users, products), raw.orders)
+    facts.write_facts(warehouse, facts.with_current_keys(facts.cleaned(raw.orders), users, products))
     return warehouse.read(FACT_ORDER)
 
 
@@ -153,54 +176,68 @@ def order_star_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = open_raw(spark, data_dir)
     users = version_periods(daily_states(raw.users, "user_id"), "user_id")
     products = version_periods(daily_states(raw.products, "product_id"), "product_id")
-    return facts.star_join_as_of(raw.orders, users, products, newest_load(raw.categories))
+    return facts.star_join_as_of(raw.orders, users, products, raw.newest(ODS_CATEGORY))
 
 
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's orders, payments and cancellations per load date, with their first and latest order so far."""
-    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
-    summary = summaries.users_from_raw(raw, dimensions.history(DIM_USER, raw))
-    warehouse.replace_days(summaries.USER_DETAIL, summary)
-    return _stored(warehouse, summaries.USER_DETAIL, "dt", "user_id")
+    warehouse, keyed = _unstored_facts(spark, open_raw(spark, data_dir))
+    summaries.write_user_summary(warehouse, ALL_DAYS, facts=keyed)
+    times = {"day_first_time": F.min("create_time"), "day_last_time": F.max("create_time")}
+    details = keyed.groupBy("dt", "user_sk", "user_id").agg(*(at.cast("string").alias(n) for n, at in times.items()))
+    summary = warehouse.read(USER_SUMMARY).join(details, ["dt", "user_sk"])
+    return summary.select("dt", "user_id", *USER_SUMMARY.columns[:-1], *times)
 
 
 def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's orders, payments, buyers and cancellations per load date."""
-    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
-    summary = summaries.products_from_raw(raw, dimensions.history(DIM_PRODUCT, raw))
-    warehouse.replace_days(summaries.PRODUCT_DETAIL, summary)
-    return _stored(warehouse, summaries.PRODUCT_DETAIL, "dt", "product_id")
+    warehouse, keyed = _unstored_facts(spark, open_raw(spark, data_dir))
+    summaries.write_product_summary(warehouse, ALL_DAYS, facts=keyed)
+    summary = warehouse.read(PRODUCT_SUMMARY).join(warehouse.read(DIM_PRODUCT), "product_sk")
+    return summary.select("dt", "product_id", *PRODUCT_SUMMARY.columns[:-1])
 
 
 def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and new users, orders, gross value, payments and their rates for every date of the loads."""
-    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
-    calendar = Span.of(raw.orders).calendar(spark)
-    warehouse.replace_days(DAILY_KPI, summaries.daily_kpis(summaries.users_from_raw(raw), calendar))
+    raw = open_raw(spark, data_dir)
+    (warehouse, keyed), span = in_parallel(spark, [lambda: _unstored_facts(spark, raw), raw.span])
+    summaries.write_user_summary(warehouse, ALL_DAYS, facts=keyed)
+    summaries.write_kpis(warehouse, span)
     return _stored(warehouse, DAILY_KPI, "dt")
 
 
+def _unstored_facts(spark: SparkSession, raw: RawTables) -> tuple[Warehouse, DataFrame]:
+    """A scratch warehouse with both histories, and the facts keyed to them. A summary needs no numbers on these."""
+    warehouse = Warehouse.private(spark)
+    dimensions.publish_histories(warehouse, raw)
+    return warehouse, facts.keyed_as_of(warehouse, raw.orders)
+
+
 def _stored(warehouse: Warehouse, table: Table, *keys: str) -> DataFrame:
     """The table's rows, with its ``keys`` as the first columns."""
     return warehouse.read(table).select(*keys, *(name for name in table.columns if name not in keys))
 
 
 def _load_initial_users(warehouse: Warehouse, raw: RawTables) -> DataFrame:
-    warehouse.publish(DIM_USER, dimensions.initial_users(newest_load(raw.users)))
+    warehouse.publish(DIM_USER, dimensions.initial_users(raw.newest(ODS_USER)))
     return warehouse.read(DIM_USER)
 
 
 def _load_initial_products(warehouse: Warehouse, raw: RawTables) -> DataFrame:
-    newest = raw.on(Span.of(raw.products).last)
+    newest = raw.on(raw.span(ODS_PRODUCT).last)
     warehouse.publish(DIM_PRODUCT, dimensions.initial_products(newest.products, newest.categories))
     return warehouse.read(DIM_PRODUCT)
 
 
 def _catch_up(
-    warehouse: Warehouse, dimension: VersionedTable, loads: DataFrame, settle: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    dimension: VersionedTable,
+    raw: RawTables,
+    source: Table,
+    settle: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Store the first load, then merge all later ones on the newest date. ``settle`` leaves one row per id."""
-    span = Span.of(loads)
+    loads, span = raw.read(source), raw.span(source)
     warehouse.publish(dimension, open_versions(settle(on_day(loads, span.first)), dimension.surrogate), span.first)
     batch = settle(loads.where(F.col("dt") > F.lit(span.first))).withColumn("dt", F.lit(span.last))
     dimensions.merge_dimension(warehouse, dimension, batch, Span(span.last, span.last))

@@ -37,6 +37,7 @@ ORDER_STATE = Table(
         UPDATE_TIME,
         Field("load_dt", "string", "Date of the load that brought this state"),
     ),
+    upsert_by=(ORDER_ID.name,),
 )
 
 _FIGURES = ("order_cnt", "pay_amount", "complete_cnt", "cancel_cnt")
@@ -50,8 +51,8 @@ def rebuild_order_states(warehouse: Warehouse, orders: DataFrame) -> None:
 def merge_order_load(warehouse: Warehouse, load: DataFrame) -> DataFrame:
     """Upsert raw order rows by ``order_id``, and return the days whose figures changed, before and after.
 
-    Only the days that hold one of the load's orders, or are about to, are read in full and rewritten.
-    Of all other days only the ids are scanned.
+    Only the load's orders are written, in one step. The days that they leave or enter are read for their
+    figures, and of all other days only the ids are scanned.
     """
     stored = warehouse.read(ORDER_STATE)
     incoming = materialize(by_creation_day(latest_states(load)))
@@ -60,8 +61,8 @@ def merge_order_load(warehouse: Warehouse, load: DataFrame) -> DataFrame:
 
     before = stored.where(F.col("dt").isin(touched))
     figures_before = materialize(_figures(before, "before"))
-    merged = greatest_row(before.unionByName(incoming), ["order_id"], by=["update_time", "load_dt"])
-    warehouse.replace_days(ORDER_STATE, merged, touched)
+    rivals = before.join(incoming, "order_id", "left_semi").unionByName(incoming)
+    warehouse.upsert(ORDER_STATE, greatest_row(rivals, ["order_id"], by=["update_time", "load_dt"]))
     figures_after = materialize(_figures(warehouse.read(ORDER_STATE).where(F.col("dt").isin(touched)), "after"))
 
     compared = figures_before.join(figures_after, "order_day", "full").select(

@@ -5,40 +5,27 @@ Everything groups by ``dt``, so one night and a whole history run the same code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.days import Span
+from tillhouse.days import Span, distinct_days
 from tillhouse.functions.measures import ADDITIVE, kpi_columns, measures, or_zero, summed
-from tillhouse.operators.versions import lookup_as_of
-from tillhouse.plans.facts import cleaned, known_in
 from tillhouse.schema import (
     DAILY_KPI,
     DIM_USER,
     FACT_ORDER,
     LIFETIME_DATES,
-    PRODUCT_ID,
     PRODUCT_SUMMARY,
     USER_ID,
     USER_SUMMARY,
-    Field,
     Table,
 )
+from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
+from tillhouse.sources.journal import Replacement
 from tillhouse.sources.layout import conform
-from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
 
-USER_DETAIL = USER_SUMMARY.extended(
-    "dws_user_daily_detail",
-    "The user summary in a form that can be read without the dimension",
-    USER_ID,
-    Field("day_first_time", "string", "Earliest creation time among the orders of this day"),
-    Field("day_last_time", "string", "Latest creation time among the orders of this day"),
-)
-PRODUCT_DETAIL = PRODUCT_SUMMARY.extended(
-    "dws_product_daily_detail", "The product summary in a form that can be read without the dimension", PRODUCT_ID
-)
 ORDER_DATES = Table(
     "dws_user_order_dates",
     "The lifetime dates of all user summaries up to some day, so that a load need not read them all",
@@ -92,23 +79,6 @@ def daily_kpis(user_summary: DataFrame, calendar: DataFrame | None = None) -> Da
     return totals.select("dt", *or_zero("dau", "new_user_cnt"), *kpi_columns())
 
 
-def users_from_raw(raw: RawTables, versions: DataFrame | None = None) -> DataFrame:
-    """The user summary straight from the raw layer, with the ``user_sk`` of ``versions`` if those are given.
-
-    Users are looked up only after their orders are summed, when none has more than a row per day.
-    """
-    days = user_days(known_in(cleaned(raw.orders), raw.products, "product_id"), "user_id")
-    if versions is None:
-        return with_lifetime_dates(known_in(days, raw.users, "user_id", skewed=False))
-    return with_lifetime_dates(lookup_as_of(days, versions, "user_id", "user_sk", skewed=False))
-
-
-def products_from_raw(raw: RawTables, versions: DataFrame) -> DataFrame:
-    """The product summary straight from the raw layer, with the ``product_sk`` of ``versions``."""
-    days = product_days(known_in(cleaned(raw.orders), raw.users, "user_id"), "product_id", buyer="user_id")
-    return lookup_as_of(days, versions, "product_id", "product_sk", skewed=False)
-
-
 def order_dates_before(warehouse: Warehouse, day: str, fold_every: int = 7) -> DataFrame:
     """What the stored summaries before ``day`` know of first and latest orders.
 
@@ -130,19 +100,20 @@ def order_dates_before(warehouse: Warehouse, day: str, fold_every: int = 7) -> D
     return warehouse.read(ORDER_DATES)
 
 
-def write_user_summary(warehouse: Warehouse, span: Span, earlier: DataFrame | None = None) -> None:
-    """Replace the days of ``span`` from the stored facts. ``earlier`` is as for ``with_lifetime_dates``."""
-    outdates_folded = span.length and span.first <= (warehouse.as_of(ORDER_DATES) or "")
-    if outdates_folded:
-        warehouse.clear(ORDER_DATES)
-    days = user_days(warehouse.read(FACT_ORDER).where(span.covers()), "user_sk")
+def write_user_summary(
+    warehouse: Warehouse, span: Span, earlier: DataFrame | None = None, facts: DataFrame | None = None
+) -> None:
+    """Replace the days of ``span`` from ``facts``, by default the stored ones. See ``with_lifetime_dates``."""
+    if span.length:
+        _unfold_order_dates(warehouse, span.first)
+    days = user_days((facts or warehouse.read(FACT_ORDER)).where(span.covers()), "user_sk")
     summary = with_lifetime_dates(_with_user_id(warehouse, days), earlier)
     warehouse.replace_span(USER_SUMMARY, summary, span, clustered=span.length == 1)
 
 
-def write_product_summary(warehouse: Warehouse, span: Span) -> None:
-    """Replace the days of ``span`` from the stored facts."""
-    days = product_days(warehouse.read(FACT_ORDER).where(span.covers()), "product_sk", buyer="user_sk")
+def write_product_summary(warehouse: Warehouse, span: Span, facts: DataFrame | None = None) -> None:
+    """Replace the days of ``span`` from ``facts``, by default the stored ones."""
+    days = product_days((facts or warehouse.read(FACT_ORDER)).where(span.covers()), "product_sk", buyer="user_sk")
     warehouse.replace_span(PRODUCT_SUMMARY, days, span, clustered=span.length == 1)
 
 
@@ -160,6 +131,44 @@ def write_kpis(warehouse: Warehouse, span: Span, every_day: bool = True) -> None
     warehouse.replace_span(DAILY_KPI, kpis, span, clustered=span.length == 1)
 
 
+def restated(warehouse: Warehouse, facts: DataFrame, days: list[str]) -> list[Replacement]:
+    """What the summaries and KPIs become when ``facts`` replace the stored facts of ``days``.
+
+    An order that comes or goes can move its user's lifetime dates, and so who is new, on any later day. The
+    histories of the users of those days are worked out afresh, and later days change only where they differ.
+    """
+    in_days, stored_facts = F.col("dt").isin(days), warehouse.read(FACT_ORDER)
+    buyers = stored_facts.where(in_days).select("user_sk").union(facts.select("user_sk")).distinct()
+    versions = warehouse.read(DIM_USER).select("user_sk", "user_id")
+    their_versions = materialize(versions.join(versions.join(buyers, "user_sk"), "user_id", "left_semi"))
+
+    all_days = user_days(stored_facts.where(~in_days).unionByName(facts), "user_sk")
+    histories = with_lifetime_dates(all_days.join(their_versions, "user_sk")).where(F.col("dt") >= min(days))
+    fresh, stored = materialize(conform(histories, USER_SUMMARY)), warehouse.read(USER_SUMMARY)
+    old_dates = stored.where(F.col("dt") >= min(days)).select("dt", "user_sk", _lifetime_dates().alias("old_dates"))
+    moved = fresh.join(old_dates, ["dt", "user_sk"]).where(_lifetime_dates() != F.col("old_dates"))
+    changed = sorted({*days, *distinct_days(moved)})
+
+    others = stored.join(their_versions, "user_sk", "left_anti")
+    users = materialize(others.unionByName(fresh).where(F.col("dt").isin(changed)))
+    _unfold_order_dates(warehouse, changed[0])
+    return [
+        Replacement(USER_SUMMARY, users, changed),
+        Replacement(PRODUCT_SUMMARY, product_days(facts, "product_sk", buyer="user_sk"), days),
+        Replacement(DAILY_KPI, daily_kpis(users), changed),
+    ]
+
+
+def _lifetime_dates() -> Column:
+    return F.struct(*(field.name for field in LIFETIME_DATES))
+
+
+def _unfold_order_dates(warehouse: Warehouse, changed_day: str) -> None:
+    """Drop the folded dates if they take in a day that is about to change."""
+    if changed_day <= (warehouse.as_of(ORDER_DATES) or ""):
+        warehouse.clear(ORDER_DATES)
+
+
 def _widest_dates(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(
         F.min(F.col("first_order_date").cast("date")).alias("first_order_date"),

@@ -11,10 +11,11 @@ from tillhouse.days import ALL_DAYS, Span, on_day
 from tillhouse.plans import facts, summaries
 from tillhouse.plans.dimensions import publish_histories
 from tillhouse.quality import dimensions, layers, monitoring, profile, rules
-from tillhouse.schema import CREATE_TIME, ODS_ORDER, RAW_TABLES, UPDATE_TIME
+from tillhouse.schema import CREATE_TIME, ODS_ORDER, ODS_PRODUCT, ODS_USER, QUARANTINE, RAW_TABLES, UPDATE_TIME
+from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
-from tillhouse.sources.archive import RESTORED, archived_lines, records
-from tillhouse.sources.extracts import text_schema
+from tillhouse.sources.archive import archived_lines, records
+from tillhouse.sources.extracts import split_fields
 from tillhouse.sources.inputs import open_raw
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ from tillhouse.sources.warehouse import Warehouse
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a scratch warehouse, then count the rows that each layer stores for each day."""
     warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
-    span = Span.of(raw.orders)
+    span = raw.span()
 
     def load_counted_layers() -> None:
         publish_histories(warehouse, raw)
@@ -38,16 +39,17 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every quality rule on every day, as stored for alerting."""
     warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
-    span = Span.of(raw.orders)
-    warehouse.replace_span(rules.QUALITY_REPORT, rules.violations(_orders_with_arrivals(raw), raw, span), span)
+    of_orders = materialize(rules.order_violations(_orders_with_arrivals(raw)))
+    span = Span.of(of_orders)
+    warehouse.replace_span(rules.QUALITY_REPORT, rules.violations(of_orders, raw, span), span)
     return warehouse.read(rules.QUALITY_REPORT).select("dt", "rule_name", "violation_cnt", "passed")
 
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order row that does not become a fact, as stored in quarantine with the reason."""
     warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
-    warehouse.replace_span(rules.QUARANTINE, rules.rejected_rows(_orders_with_arrivals(raw)), ALL_DAYS)
-    return warehouse.read(rules.QUARANTINE).select(*ODS_ORDER.columns, "reason")
+    warehouse.replace_span(QUARANTINE, rules.rejected_rows(_orders_with_arrivals(raw)), ALL_DAYS)
+    return warehouse.read(QUARANTINE).select(*ODS_ORDER.columns, "reason")
 
 
 def late_dimension_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +64,12 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users added, removed or changed between the oldest and the newest load."""
-    return _first_against_last(open_raw(spark, data_dir).users, "user_id")
+    return _first_against_last(open_raw(spark, data_dir), ODS_USER)
 
 
 def product_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products listed, delisted or changed between the oldest and the newest load."""
-    return _first_against_last(open_raw(spark, data_dir).products, "product_id")
+    return _first_against_last(open_raw(spark, data_dir), ODS_PRODUCT)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and field of the order extracts, how many values are missing and how many are malformed."""
-    fields = F.from_csv("line", text_schema(ODS_ORDER.fields), RESTORED.options).alias("fields")
+    fields = split_fields(F.col("line"), ODS_ORDER).alias("fields")
     split = records(archived_lines(spark, data_dir, ODS_ORDER)).select("dt", fields).select("dt", "fields.*")
     # Times stay text in the raw table; they are audited as the type that the facts give them.
     final_types = {field.name: field.type for field in (*ODS_ORDER.fields, CREATE_TIME, UPDATE_TIME)}
@@ -102,13 +104,13 @@ def duplicate_order_submissions(spark: SparkSession, data_dir: str) -> DataFrame
 def kpi_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose orders, gross value or active users are far from the median of the two weeks before."""
     raw = open_raw(spark, data_dir)
-    return monitoring.anomaly_alerts(facts.unkeyed_facts(raw), Span.of(raw.orders))
+    return monitoring.anomaly_alerts(facts.unkeyed_facts(raw), raw.span())
 
 
 def _orders_with_arrivals(raw: RawTables) -> DataFrame:
     return rules.with_arrivals(raw.orders, raw.users, raw.products)
 
 
-def _first_against_last(loads: DataFrame, key: str) -> DataFrame:
-    span = Span.of(loads)
+def _first_against_last(raw: RawTables, table: Table) -> DataFrame:
+    loads, span, key = raw.read(table), raw.span(table), table.columns[0]
     return dimensions.snapshot_diff(on_day(loads, span.first), on_day(loads, span.last), key)

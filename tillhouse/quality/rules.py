@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.days import Span, on_day
+from tillhouse.functions.measures import summed
 from tillhouse.functions.parsing import parse_time
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.facts import arrivals, has_arrived
 from tillhouse.plans.orders import has_order_id, has_valid_amount, has_valid_status, valid_rows
-from tillhouse.schema import DIM_PRODUCT, DIM_USER, ODS_ORDER, Field, Table
-from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.schema import DIM_PRODUCT, DIM_USER, ODS_ORDER, QUARANTINE, RELEASED, Field, Table
 from tillhouse.session import in_parallel
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
@@ -29,9 +30,6 @@ QUALITY_REPORT = Table(
         Field("passed", "boolean", "Whether there are none"),
     ),
 )
-QUARANTINE = ODS_ORDER.extended(
-    "dwd_order_quarantine", "Raw order rows that did not become facts", Field("reason", "string", "First rule broken")
-)
 
 
 def with_arrivals(orders: DataFrame, users: DataFrame, products: DataFrame, day: str = "dt") -> DataFrame:
@@ -77,23 +75,23 @@ def recoverable_rows(orders: DataFrame) -> DataFrame:
     )
 
 
-def violations(orders: DataFrame, raw: RawTables, span: Span) -> DataFrame:
-    """One row per day of ``span`` and rule.
+def order_violations(orders: DataFrame) -> DataFrame:
+    """Per day of the rows of ``with_arrivals``, their number and the violations of each rule, in one pass."""
+    rules = {"row_cnt": F.lit(True), **_row_rules()}
+    per_order = orders.groupBy("dt", "order_id").agg(*(F.count_if(rule).alias(name) for name, rule in rules.items()))
+    surplus = F.when(has_order_id(), F.col("row_cnt") - 1)
+    return per_order.groupBy("dt").agg(*summed(*rules), F.sum(surplus).alias("repeated_order_id"))
+
 
-    ``orders`` are the order rows of ``raw``, ``with_arrivals``. Rows that break no rule may be left out.
-    """
-    broken = orders.groupBy("dt").agg(*(F.count_if(rule).alias(name) for name, rule in _row_rules().items()))
-    surplus = F.count("order_id") - F.count_distinct("order_id")
-    repeated = raw.orders.groupBy("dt").agg(F.count("*").alias("row_cnt"), surplus.alias("repeated_order_id"))
+def violations(of_orders: DataFrame, raw: RawTables, span: Span) -> DataFrame:
+    """One row per day of ``span`` and rule, given the ``order_violations`` of ``raw``."""
     uncategorised = (
         lookup(raw.products, raw.categories.select("category_id", "dt").distinct(), ["category_id", "dt"], "left_anti")
         .groupBy("dt")
         .agg(F.count("*").alias("unknown_category"))
     )
 
-    days = span.calendar(orders.sparkSession)
-    for counts in (broken, repeated, uncategorised):
-        days = days.join(counts, "dt", "left")
+    days = span.calendar(of_orders.sparkSession).join(of_orders, "dt", "left").join(uncategorised, "dt", "left")
     days = days.withColumn("empty_load", F.col("row_cnt").isNull().cast("bigint")).drop("row_cnt")
     per_rule = days.unpivot("dt", None, "rule_name", "violation_cnt").fillna(0)
     return per_rule.withColumn("passed", F.col("violation_cnt") == 0)
@@ -103,17 +101,21 @@ def check_day(warehouse: Warehouse, day: str) -> dict[str, int]:
     """Store a loaded day's quality report and rejected rows, and return the rules that failed."""
     raw = warehouse.raw.on(day)
     orders = with_arrivals(raw.orders, warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT), "start_date")
-    with scratch_scope(warehouse.spark):
-        faulty = materialize(orders.where(F.greatest(*_row_rules().values())))
-        in_parallel(
-            warehouse.spark,
-            [
-                lambda: warehouse.replace_day(QUALITY_REPORT, violations(faulty, raw, Span(day, day)), day),
-                lambda: warehouse.replace_day(QUARANTINE, rejected_rows(faulty), day),
-            ],
-        )
+    report, held = violations(order_violations(orders), raw, Span(day, day)), _still_held(warehouse, orders, day)
+    writes = (partial(warehouse.replace_day, *target, day) for target in ((QUALITY_REPORT, report), (QUARANTINE, held)))
+    in_parallel(warehouse.spark, writes)
     failures = on_day(warehouse.read(QUALITY_REPORT), day).where(~F.col("passed"))
     failed = dict(failures.select("rule_name", "violation_cnt").collect())
     if failed:
         log.info("quality rules failed on %s: %s", day, failed)
     return failed
+
+
+def _still_held(warehouse: Warehouse, orders: DataFrame, day: str) -> DataFrame:
+    """The day's rejected rows, without those that were released before the day was loaded again."""
+    if not warehouse.is_used(RELEASED):
+        return rejected_rows(orders)
+    released = warehouse.read(RELEASED).where((F.col("dt") >= day) & (F.col("held_dt") == day))
+    as_loaded = released.withColumn("dt", F.col("held_dt"))
+    users, products = warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT)
+    return rejected_rows(orders).exceptAll(rejected_rows(with_arrivals(as_loaded, users, products, "start_date")))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.days import Span, newest_load
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.facts import star_join
 from tillhouse.plans.orders import counted_orders, paid_orders
 from tillhouse.reports import baskets, categories, customers, estimates, fulfilment, products, residence, sales, trends
+from tillhouse.schema import ODS_CATEGORY
 from tillhouse.sources.inputs import open_raw
 from tillhouse.sources.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per category, with its current name and its parent's."""
     raw = open_raw(spark, data_dir)
-    return sales.by_category(counted_orders(raw.orders), raw.products, newest_load(raw.categories))
+    return sales.by_category(counted_orders(raw.orders), raw.products, raw.newest(ODS_CATEGORY))
 
 
 def star_sales_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def category_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_subtree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid sales rolled up the newest category tree, however deep it is."""
     raw = open_raw(spark, data_dir)
-    return categories.subtree_sales(paid_orders(raw.orders), raw.products, newest_load(raw.categories))
+    return categories.subtree_sales(paid_orders(raw.orders), raw.products, raw.newest(ODS_CATEGORY))
 
 
 def top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed products without a paid order in the thirty days up to the newest load."""
     raw = open_raw(spark, data_dir)
-    return products.unsold(paid_orders(raw.orders), raw.products, Span.of(raw.orders).last)
+    return products.unsold(paid_orders(raw.orders), raw.products, raw.span().last)
 
 
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gross value with its growth, seven-day mean and month to date."""
-    loads = _order_loads(spark, data_dir)
-    return trends.gross_value_trends(counted_orders(loads), Span.of(loads))
+    raw = open_raw(spark, data_dir)
+    return trends.gross_value_trends(counted_orders(raw.orders), raw.span())
 
 
 def kpi_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +100,8 @@ def kpi_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact buyers in the 1, 7 and 30 days ending with every date."""
-    loads = _order_loads(spark, data_dir)
-    return trends.rolling_active_users(counted_orders(loads), Span.of(loads))
+    raw = open_raw(spark, data_dir)
+    return trends.rolling_active_users(counted_orders(raw.orders), raw.span())
 
 
 def user_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +121,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paying user scored from 1 to 5 on recency, frequency and money spent."""
-    loads = _order_loads(spark, data_dir)
-    return customers.rfm_scores(customers.spending_profiles(paid_orders(loads), Span.of(loads).last))
+    raw = open_raw(spark, data_dir)
+    return customers.rfm_scores(customers.spending_profiles(paid_orders(raw.orders), raw.span().last))
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,15 +173,15 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders waiting for payment, shipping or completion on every date, as known at the time."""
-    loads = _order_loads(spark, data_dir)
-    return fulfilment.backlog(loads, Span.of(loads))
+    raw = open_raw(spark, data_dir)
+    return fulfilment.backlog(raw.orders, raw.span())
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users over 1, 7 and 30 days, estimated from one stored sketch per day."""
-    warehouse, loads = Warehouse.private(spark), _order_loads(spark, data_dir)
-    span = Span.of(loads)
-    warehouse.replace_span(estimates.USER_SKETCHES, estimates.user_sketches(loads), span)
+    warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
+    span = raw.span()
+    warehouse.replace_span(estimates.USER_SKETCHES, estimates.user_sketches(raw.orders), span)
     return estimates.active_users(warehouse.read(estimates.USER_SKETCHES), span)
 
 

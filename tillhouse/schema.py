@@ -41,12 +41,16 @@ DT = Field("dt", "string", "Day that the row belongs to, yyyy-MM-dd")
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``fields`` leaves out ``dt``, which every partitioned table ends with."""
+    """A stored table. ``fields`` leaves out ``dt``, which every partitioned table ends with.
+
+    A table that takes upserts names the columns, never null, by which new rows replace old ones.
+    """
 
     name: str
     comment: str
     fields: tuple[Field, ...]
     partitioned: bool = True
+    upsert_by: tuple[str, ...] = ()
 
     @property
     def layer(self) -> str:
@@ -168,7 +172,11 @@ DIM_CATEGORY = Table(
     partitioned=False,
 )
 DIM_USER = VersionedTable(
-    "dwd_dim_user", "Every version of every user", (USER_SK, *ODS_USER.fields, *VALIDITY), partitioned=False
+    "dwd_dim_user",
+    "Every version of every user",
+    (USER_SK, *ODS_USER.fields, *VALIDITY),
+    partitioned=False,
+    upsert_by=(USER_SK.name,),
 )
 DIM_PRODUCT = VersionedTable(
     "dwd_dim_product",
@@ -190,6 +198,19 @@ FACT_ORDER = Table(
         UPDATE_TIME,
     ),
 )
+LIVE_FACTS = Table(
+    "dwd_fact_order_live",
+    "Facts as they arrive. They have no order_sk, because a day is numbered only once it is complete",
+    FACT_ORDER.fields[1:],
+)
+QUARANTINE = ODS_ORDER.extended(
+    "dwd_order_quarantine", "Raw order rows that did not become facts", Field("reason", "string", "First rule broken")
+)
+RELEASED = ODS_ORDER.extended(
+    "dwd_order_released",
+    "Rows released from quarantine, under the day on which they became facts",
+    Field("held_dt", "string", "Date of the load that brought the row"),
+)
 
 USER_SUMMARY = Table(
     "dws_user_daily_summary",

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
@@ -19,6 +19,13 @@ from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LINE_SCHEMA = "line string"
+DAILY_LINE_SCHEMA = "line string, dt string"
+
+# One field with the comma after it, and the most fields that Spark's CSV parser accepts in a line.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+,'
+_PARSER_FIELDS = 20_480
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -29,7 +36,9 @@ class Dialect:
 
     @property
     def options(self) -> dict[str, str | bool]:
-        return {"header": self.header, "escape": '"', **({"lineSep": self.line_end} if self.line_end else {})}
+        """Options with which the CSV reader skips headers and empty lines, and leaves the other lines whole."""
+        whole_lines = {"header": self.header, "sep": "\uffff", "quote": ""}
+        return whole_lines | ({"lineSep": self.line_end} if self.line_end else {})
 
 
 def text_schema(fields: tuple[Field, ...]) -> str:
@@ -37,21 +46,31 @@ def text_schema(fields: tuple[Field, ...]) -> str:
     return ", ".join(f"{field.name} string" for field in fields)
 
 
+def split_fields(line: Column, table: Table) -> Column:
+    """A struct of the table's fields in ``line``, as text. A line too long for the parser is cut after them first."""
+    declared = F.regexp_replace(line, rf"(?s)\A((?:{_FIELD}){{{len(table.fields)}}}).*", "$1")
+    bounded = F.when(F.octet_length(line) >= _PARSER_FIELDS, declared).otherwise(line)
+    return F.from_csv(bounded, text_schema(table.fields), {"escape": '"'})
+
+
 def typed(lines: DataFrame, table: Table) -> DataFrame:
-    """Give the text fields of ``lines`` the types that ``table`` declares."""
-    return lines.withColumns(
-        {field.name: parse_value(null_if_missing(F.col(field.name)), field.type) for field in table.fields}
+    """Replace the column ``line`` by its fields, in the types that ``table`` declares."""
+    split = lines.withColumn("fields", split_fields(F.col("line"), table))
+    values = (
+        parse_value(null_if_missing(F.col("fields")[field.name]), field.type).alias(field.name)
+        for field in table.fields
     )
+    return split.select(*values, *lines.drop("line").columns)
 
 
 def read_extract(spark: SparkSession, table: Table, path: str, dialect: Dialect = Dialect()) -> DataFrame:
     """One delivery: the CSV file, folder or wildcard at ``path``."""
-    return typed(spark.read.schema(text_schema(table.fields)).options(**dialect.options).csv(path), table)
+    return typed(spark.read.schema(LINE_SCHEMA).options(**dialect.options).csv(path), table)
 
 
 def read_daily_extracts(spark: SparkSession, table: Table, folder: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Any number of deliveries in one pass, from the ``dt=yyyy-MM-dd`` folders under ``folder``."""
-    return typed(spark.read.schema(text_schema(table.all_fields)).options(**dialect.options).csv(folder), table)
+    return typed(spark.read.schema(DAILY_LINE_SCHEMA).options(**dialect.options).csv(folder), table)
 
 
 @dataclass(frozen=True)

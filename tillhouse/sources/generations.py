@@ -1,6 +1,6 @@
-"""Replacing a whole table without a moment in which it is missing or half written.
+"""Publishing a folder of files without a moment in which it is missing or half written.
 
-Each new content goes to a fresh folder ``gen-N``. It becomes the table only when the empty marker
+Each new content goes to a fresh folder ``gen-N``. It counts only once the empty marker
 ``published-N-DAY`` appears beside it, which is a single step on any file system, object stores included.
 """
 
@@ -17,39 +17,48 @@ from tillhouse import files
 
 @dataclass(frozen=True)
 class Generations:
-    """The generations in one table's ``folder``. Until one is published, the table is ``gen-0``."""
+    """The generations in one ``folder``. Until one is published, the current one is ``gen-0``."""
 
     spark: SparkSession
     folder: str
 
+    def published(self) -> dict[int, str]:
+        """The day that each generation was published for, or empty text, oldest first."""
+        return dict(sorted((int(match[1]), match[2]) for match in self._matches(r"published-(\d+)-(.*)")))
+
+    def path(self, number: int) -> str:
+        return f"{self.folder}/gen-{number}"
+
     def current(self) -> str:
-        number, _ = self._newest()
-        return self._path(number)
+        return self.path(max(self.published(), default=0))
 
     def as_of(self) -> str | None:
         """The day that the current generation was published for."""
-        _, day = self._newest()
-        return day or None
+        return next(reversed(self.published().values()), None) or None
 
-    def superseded(self) -> list[str]:
-        current, _ = self._newest()
+    def before(self, number: int) -> list[str]:
+        """The folders of all earlier generations, failed attempts included."""
         numbers = sorted(int(match[1]) for match in self._matches(r"gen-(\d+)"))
-        return [self._path(number) for number in numbers if number < current]
-
-    def publish(self, write: Callable[[str], None], as_of: str | None = None) -> None:
-        """Have ``write`` fill a folder that nothing has used, not even a failed attempt, then make it current."""
-        number = 1 + max((int(match[1]) for match in self._matches(r"(?:gen|published)-(\d+).*")), default=0)
-        write(self._path(number))
-        files.touch(self.spark, f"{self.folder}/published-{number}-{as_of or ''}")
-
-    def publish_empty(self) -> None:
-        self.publish(lambda path: files.make_folder(self.spark, path))
-
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/gen-{number}"
-
-    def _newest(self) -> tuple[int, str]:
-        return max(((int(match[1]), match[2]) for match in self._matches(r"published-(\d+)-(.*)")), default=(0, ""))
+        return [self.path(earlier) for earlier in numbers if earlier < number]
+
+    def publish(self, write: Callable[[str], None], as_of: str | None = None) -> int:
+        """Have ``write`` fill a folder that nothing has used, not even a failed attempt, and return its number."""
+        number = 1 + max((int(match[1]) for match in self._matches(r"\w+-(\d+).*")), default=0)
+        write(files.claim(self.spark, self.path(number)))
+        self.mark("published", f"{number}-{as_of or ''}")
+        return number
+
+    def mark(self, label: str, generation: int | str) -> None:
+        files.touch(self.spark, files.claim(self.spark, f"{self.folder}/{label}-{generation}"))
+
+    def last_marked(self, label: str) -> int:
+        return max((int(match[1]) for match in self._matches(rf"{label}-(\d+)")), default=0)
+
+    def expire(self, keep: int) -> None:
+        """Remove what this run has published, except the newest ``keep`` generations, which readers may still use."""
+        for number, day in list(self.published().items())[:-keep]:
+            files.remove_own(self.spark, f"{self.folder}/published-{number}-{day}")
+            files.remove_own(self.spark, self.path(number))
 
     def _matches(self, pattern: str) -> list[re.Match]:
         return [match for name in files.names_in(self.spark, self.folder) if (match := re.fullmatch(pattern, name))]

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schema import NULL_TEXT, ODS_ORDER, Table
+from tillhouse.schema import NULL_TEXT, Table
 from tillhouse.session import default_settings
 
+# Raw text has one record per line, so that large files can be split and a stray quote harms only its own line.
+# Line breaks in values are spelled with the escape control character, which leaves backslashes as they are.
+_ESCAPES = (("\x1b", "\x1be"), ("\n", "\x1bn"), ("\r", "\x1br"))
+
 
 def file_format(table: Table) -> str:
     return "csv" if table.is_raw else "orc"
@@ -26,22 +31,40 @@ def file_options(table: Table) -> dict[str, str]:
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        # Names may hold line breaks. Orders stay one to a line, so their large files can be split.
-        "multiLine": str(table != ODS_ORDER).lower(),
     }
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """``rows`` with exactly the table's columns, matched by name, in its order and types."""
-    if table == ODS_ORDER:
-        # A line break can only occur in a time that is bad anyway. Spelled out, it keeps its row on one line.
-        rows = rows.withColumns(
-            {
-                name: F.replace(F.col(name).cast("string"), F.lit("\n"), F.lit("\\n"))
-                for name in ("create_time", "update_time")
-            }
-        )
-    return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.all_fields))
+def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
+    """``rows`` with exactly the table's columns, matched by name, in its order and types, then any ``extra`` ones."""
+    typed = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.all_fields)
+    return rows.selectExpr(*typed, *extra)
+
+
+def as_stored(rows: DataFrame, table: Table) -> DataFrame:
+    """``rows`` as the table's files hold them."""
+    return _respelled(conform(rows, table), table, _ESCAPES)
+
+
+def as_read(stored: DataFrame, table: Table) -> DataFrame:
+    """The reverse of ``as_stored``."""
+    return _respelled(stored, table, [(spelled, plain) for plain, spelled in reversed(_ESCAPES)])
+
+
+def _respelled(rows: DataFrame, table: Table, replacements: Iterable[tuple[str, str]]) -> DataFrame:
+    if not table.is_raw:
+        return rows
+    template = "{}"
+    for old, new in replacements:
+        template = f"replace({template}, '{old}', '{new}')"
+    texts = [field.name for field in table.fields if field.type == "string"]
+    return rows.withColumns({name: F.expr(template.format(name)) for name in texts})
+
+
+def dealt_into_files(rows: DataFrame, file_counts: Mapping[str, int]) -> DataFrame:
+    """Stored ``rows`` arranged so that a write gives each day at most its count of files."""
+    of_day = F.create_map(*map(F.lit, chain.from_iterable(file_counts.items())))[F.col("dt")]
+    file_number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), of_day)
+    return rows.repartitionByRange(sum(file_counts.values()), "dt", file_number)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Table creation, landing, export and test data as stand-alone queries over a folder of input tables.
+"""Table creation, landing and export as stand-alone queries over a folder of input tables.
 
 A job that writes does so in scratch space of its own, and returns what it reads back from there.
 """
@@ -7,15 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.days import Span, newest_load
-from tillhouse.operators.joins import lookup
 from tillhouse.schema import ODS_CATEGORY, ODS_ORDER, ODS_PRODUCT, ODS_USER, Table
 from tillhouse.scratch import new_folder
 from tillhouse.sources.archive import RESTORED, archived_lines, restore_files
 from tillhouse.sources.export import export_csv, read_export
 from tillhouse.sources.extracts import read_daily_extracts
 from tillhouse.sources.inputs import open_raw
-from tillhouse.sources.synthetic import synthetic_orders, synthetic_products, synthetic_users
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -53,26 +50,6 @@ def export_product_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, folder, ODS_PRODUCT.schema)
 
 
-def generate_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load-test table with as many users as there are raw user rows, living where real users do."""
-    users = open_raw(spark, data_dir).users
-    return synthetic_users(users.count(), users, Span.of(users).last)
-
-
-def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load-test table with as many products as there are raw product rows, modelled on the real catalogue."""
-    raw = open_raw(spark, data_dir)
-    subcategories = newest_load(raw.categories).where("parent_id > 0").select("category_id").distinct()
-    models = lookup(raw.products, subcategories, "category_id", "left_semi")
-    return synthetic_products(raw.products.count(), models, Span.of(raw.products).last)
-
-
-def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load-test table with as many orders as there are raw order rows, for the real user and product ids."""
-    raw = open_raw(spark, data_dir)
-    return synthetic_orders(raw.orders.count(), raw.users, raw.products, Span.of(raw.orders).last)
-
-
 def _land_archive(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse, folder = Warehouse.private(spark), new_folder(spark, "extracts")
     restore_files(archived_lines(spark, data_dir, table), folder)

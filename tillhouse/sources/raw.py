@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.days import on_day
+from tillhouse.days import Span, on_day
 from tillhouse.schema import ODS_CATEGORY, ODS_ORDER, ODS_PRODUCT, ODS_USER, Table
 
 
@@ -19,15 +19,27 @@ def read_parquet(spark: SparkSession, data_dir: str, name: str, schema: str) ->
 
 @dataclass(frozen=True)
 class RawTables:
-    """All loads of the raw layer. A table is only opened when a job asks for it."""
+    """All loads of the raw layer. A table is only opened when a job asks for it.
+
+    Where tables are partitioned by day, ``loaded_days`` lists a table's loads without reading them.
+    """
 
     read: Callable[[Table], DataFrame]
+    loaded_days: Callable[[Table], list[str]] | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> RawTables:
         """A copy of the raw layer kept as ``ods_order.parquet`` and so on."""
         return cls(lambda table: read_parquet(spark, data_dir, table.name, table.schema))
 
+    def span(self, table: Table = ODS_ORDER) -> Span:
+        """From the oldest to the newest load of a table, by default the orders."""
+        return Span.around(self.loaded_days(table)) if self.loaded_days else Span.of(self.read(table))
+
+    def newest(self, table: Table) -> DataFrame:
+        """The rows of a table's newest load."""
+        return on_day(self.read(table), self.span(table).last)
+
     def on(self, day: str | None) -> RawTables:
         """Only the load of ``day``."""
         return RawTables(lambda table: on_day(self.read(table), day))

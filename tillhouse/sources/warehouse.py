@@ -5,6 +5,8 @@
     ROOT/ods/ods_order/dt=2024-01-01/              raw text, which other tools may write too
     ROOT/dwd/dwd_fact_order/gen-0/dt=2024-01-01/   ORC with Snappy
     ROOT/dwd/dwd_dim_user/gen-7/
+    ROOT/dwd/dwd_dim_user/gen-7/_changes/          upserts that are not folded in yet
+    ROOT/journal/                                  replacements that are committed but not yet in place
 
 Days are replaced in place, while a whole table is replaced by a new generation. The folder holds all
 the state, so a later session needs nothing else to reopen it, with or without a persistent metastore.
@@ -18,33 +20,44 @@ from collections.abc import Iterable
 from contextlib import nullcontext
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
-from tillhouse.days import Span, run_date
+from tillhouse.days import Span, distinct_days, run_date
 from tillhouse.schema import CURATED_TABLES, RAW_TABLES, TABLES, Table
 from tillhouse.scratch import new_folder
 from tillhouse.session import in_parallel
+from tillhouse.sources import layout
+from tillhouse.sources.changes import ChangeSets
 from tillhouse.sources.generations import Generations
-from tillhouse.sources.layout import conform, create_statement, file_format, file_options, gathered_by_day, quoted
+from tillhouse.sources.journal import Journal, Replacement
+from tillhouse.sources.layout import conform, create_statement, file_format, file_options, quoted
 from tillhouse.sources.raw import RawTables
 
+_RESET = "reset"
+
 
 class Warehouse:
     """Reads and writes the tables under ``root``. One job at a time may write a given table.
 
     The layers are the databases ``ods``, ``dwd``, ``dws`` and ``ads``. A ``prefix`` for those names
-    lets several warehouses share one catalog.
+    lets several warehouses share one catalog. A table's upserts are folded into its files once ``fold_every``
+    have gathered. Of the generations that this run publishes, only the newest ``keep_generations`` stay.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", fold_every: int = 16, keep_generations: int = 4
+    ):
         if not re.fullmatch(r"\w*", prefix):
             raise ValueError(f"a database prefix takes only letters, digits and underscores, got {prefix!r}")
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
+        self.fold_every = fold_every
+        self.keep_generations = keep_generations
         self._registered: dict[Table, str] = {}
+        self._journal = Journal(spark, f"{self.root}/journal", lambda table: self.location(table).rpartition("/")[2])
 
     @classmethod
     def private(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
@@ -61,13 +74,13 @@ class Warehouse:
         """Empty every curated table by starting a new generation of it. The raw layer is not touched."""
         for layer in {table.layer for table in CURATED_TABLES}:
             for name in files.names_in(self.spark, f"{self.root}/{layer}"):
-                Generations(self.spark, f"{self.root}/{layer}/{name}").publish_empty()
+                self._start_afresh(Generations(self.spark, f"{self.root}/{layer}/{name}"))
         for table in {*self._registered, *TABLES}:
             self.name(table)
 
     def clear(self, table: Table) -> None:
         """Empty one curated table."""
-        self._generations(table).publish_empty()
+        self._start_afresh(self._generations(table))
         self._register(table)
 
     def name(self, table: Table) -> str:
@@ -80,14 +93,21 @@ class Warehouse:
         """The folder that holds the table's current files."""
         return self._folder(table) if table.is_raw else self._generations(table).current()
 
+    def checkpoint(self, table: Table) -> str:
+        """Where the stream that feeds ``table`` records its progress. Emptying the table starts it afresh."""
+        return f"{self._folder(table)}/_checkpoint-{self._generations(table).last_marked(_RESET)}"
+
     def read(self, table: Table) -> DataFrame:
-        if self._has_file_log(table):
-            self.refresh(table)
-        return self.spark.table(self.name(table))
+        """The table's rows. Unlike plain SQL on its ``name``, this includes what ``settle`` has yet to put in place."""
+        return self._changes(table).applied_to(self._before_upserts(table))
+
+    def is_used(self, table: Table) -> bool:
+        """Whether anything has been written to the table since it was created or emptied."""
+        return bool(files.names_in(self.spark, self.location(table)) or self._journal.pending(table))
 
     @property
     def raw(self) -> RawTables:
-        return RawTables(self.read)
+        return RawTables(self.read, self.loaded_days)
 
     def store_raw(self, raw: RawTables) -> None:
         """Copy loads that are kept elsewhere into the raw layer, replacing their days."""
@@ -96,7 +116,16 @@ class Warehouse:
     def days(self, table: Table) -> list[str]:
         """The table's registered partitions, oldest first."""
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return sorted(row.partition.removeprefix("dt=") for row in partitions)
+        pending = self._journal.pending(table)
+        return sorted({row.partition.removeprefix("dt=") for row in partitions}.union(pending.days if pending else ()))
+
+    def loaded_days(self, table: Table) -> list[str]:
+        """The days of a raw table that hold any text."""
+        if self._journal.pending(table):
+            return distinct_days(self.read(table))
+        folders = {day: f"{self.location(table)}/dt={day}" for day in self.days(table)}
+        present = (day for day, folder in folders.items() if files.data_files(self.spark, folder))
+        return [day for day in present if files.size_of(self.spark, folders[day])]
 
     def add_day(self, table: Table, day: str) -> None:
         """Make visible one day's folder that another tool has written."""
@@ -114,25 +143,13 @@ class Warehouse:
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[str] = (), clustered: bool = False) -> None:
         """Replace the partitions that occur in ``rows``, and empty those of ``days`` that do not.
 
-        Spark swaps the new files in only after all of them are written, so ``rows`` may come from the
-        table itself and a failed job leaves the old rows. Rows that are already ``clustered`` by day,
-        in partitions of a good size, are written without a shuffle.
+        Spark swaps the new files in only after all of them are written, so a failed job leaves the old rows. A
+        stop during the swap can leave a day empty until it is written again, so rows that come from the
+        table itself belong in ``replace_together``. Rows that are already ``clustered`` by day, in partitions
+        of a good size, are written without a shuffle.
         """
-        name, location = self.name(table), self.location(table)
-        if self._has_file_log(table):
-            raise ValueError(f"{name} is fed by a stream, whose file log would hide rows written in batch")
-        old_files = {day: self._any_file(f"{location}/dt={day}") for day in days}
-
-        rows = conform(rows, table)
-        with nullcontext(rows) if clustered else gathered_by_day(rows) as arranged:
-            arranged.write.insertInto(name, overwrite=True)
-
-        # A day whose old file is still there received no rows.
-        no_rows = "SELECT " + ", ".join(f"CAST(NULL AS {field.type})" for field in table.fields) + " WHERE false"
-        for day, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                self.spark.sql(f"INSERT OVERWRITE {name} PARTITION (dt = {quoted(day)}) {no_rows}")
-        self.refresh(table)
+        self.settle(table)
+        self._overwrite(table, rows, days, clustered)
 
     def replace_span(self, table: Table, rows: DataFrame, span: Span, clustered: bool = False) -> None:
         """Make ``rows`` the whole content of a range of days."""
@@ -142,11 +159,34 @@ class Warehouse:
         """Make ``rows`` the whole content of one day, even if there are none."""
         self.replace_days(table, rows.withColumn("dt", F.lit(day)), [day], clustered)
 
-    def check_appendable(self, table: Table) -> None:
-        """Refuse to let a stream append to a table that batch jobs have written."""
-        name = self.name(table)
-        if not self._has_file_log(table) and files.exists(self.spark, f"{self.location(table)}/dt=*/*"):
-            raise ValueError(f"{name} holds rows written in batch, which a stream's file log would hide")
+    def replace_together(self, *replacements: Replacement) -> None:
+        """Replace days of one or more tables. Whenever a job stops, they are all old or all new."""
+        for replacement in replacements:
+            self.settle(replacement.table)
+        self._commit([replacement for replacement in replacements if replacement.days])
+
+    def upsert(self, table: Table, rows: DataFrame, keep: Column | None = None, as_of: str | None = None) -> None:
+        """In one step, replace the stored rows that have the keys of ``rows`` by those of them that meet ``keep``.
+
+        Only ``rows`` are written. Repeating an upsert changes nothing.
+        """
+        changes = self._changes(table)
+        changes.add(rows, F.lit(True) if keep is None else keep, as_of or self.as_of(table))
+        if len(changes.pending()) >= self.fold_every:
+            self.settle(table)
+
+    def settle(self, table: Table) -> None:
+        """Bring the table's own files up to date: finish an interrupted replacement, and fold in the upserts."""
+        self._finish_replacement(table)
+        changes = self._changes(table)
+        if not (pending := changes.pending()):
+            return
+        if table.partitioned:
+            days = distinct_days(changes.touched_in(self._before_upserts(table)))
+            self._commit([Replacement(table, self.read(table).where(F.col("dt").isin(days)), days)])
+            changes.mark_folded(pending)
+        else:
+            self.publish(table, self.read(table), self.as_of(table))
 
     def publish(self, table: Table, rows: DataFrame, as_of: str | None = None) -> None:
         """Replace an unpartitioned table in one step. ``as_of`` is the newest load that ``rows`` reflect.
@@ -156,14 +196,16 @@ class Warehouse:
         writer = conform(rows, table).write.format(file_format(table)).options(**file_options(table))
         self._generations(table).publish(writer.save, as_of)
         self._register(table)
+        self._generations(table).expire(self.keep_generations)
 
     def as_of(self, table: Table) -> str | None:
         """The newest load that the published table reflects."""
-        return self._generations(table).as_of()
+        return self._changes(table).as_of() or self._generations(table).as_of()
 
     def superseded(self, table: Table) -> list[str]:
-        """The table's earlier generations. They are kept for running readers until an operator removes them."""
-        return self._generations(table).superseded()
+        """The table's outdated generations and upserts. Those of earlier runs stay until an operator removes them."""
+        generations = self._generations(table)
+        return generations.before(max(generations.published(), default=0)) + self._changes(table).superseded()
 
     def inventory(self) -> DataFrame:
         """One row per table with its format, partitioning and size, as the catalog has them."""
@@ -194,12 +236,44 @@ class Warehouse:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name(table)}").collect()
         return {row.col_name: row.data_type for row in described}
 
-    def _has_file_log(self, table: Table) -> bool:
-        return files.exists(self.spark, f"{self.location(table)}/_spark_metadata")
+    def _changes(self, table: Table) -> ChangeSets:
+        return ChangeSets(self.spark, table, self.location(table))
+
+    def _start_afresh(self, generations: Generations) -> None:
+        generations.mark(_RESET, generations.publish(partial(files.make_folder, self.spark)))
+
+    def _before_upserts(self, table: Table) -> DataFrame:
+        stored = layout.as_read(self.spark.table(self.name(table)), table)
+        if pending := self._journal.pending(table):
+            return stored.where(~F.col("dt").isin(pending.days)).unionByName(pending.rows)
+        return stored
+
+    def _commit(self, replacements: list[Replacement]) -> None:
+        if replacements:
+            with self._journal.committed(replacements):
+                in_parallel(self.spark, (partial(self._finish_replacement, one.table) for one in replacements))
+
+    def _finish_replacement(self, table: Table) -> None:
+        if pending := self._journal.pending(table):
+            counts = pending.file_counts
+            rows = layout.dealt_into_files(pending.rows, counts) if counts else pending.rows
+            self._overwrite(table, rows, pending.days, clustered=bool(counts))
+            self._journal.mark_applied(table)
+
+    def _overwrite(self, table: Table, rows: DataFrame, days: Iterable[str], clustered: bool) -> None:
+        name, location = self.name(table), self.location(table)
+        old_files = {day: files.data_files(self.spark, f"{location}/dt={day}") for day in days}
+
+        rows = layout.as_stored(rows, table)
+        with nullcontext(rows) if clustered else layout.gathered_by_day(rows) as arranged:
+            arranged.write.insertInto(name, overwrite=True)
 
-    def _any_file(self, folder: str) -> str | None:
-        names = files.names_in(self.spark, folder)
-        return next((f"{folder}/{name}" for name in names if not name.startswith(("_", "."))), None)
+        # A day whose old files are still there received no rows.
+        no_rows = "SELECT " + ", ".join(f"CAST(NULL AS {field.type})" for field in table.fields) + " WHERE false"
+        for day, names in old_files.items():
+            if names and files.exists(self.spark, f"{location}/dt={day}/{names[0]}"):
+                self.spark.sql(f"INSERT OVERWRITE {name} PARTITION (dt = {quoted(day)}) {no_rows}")
+        self.refresh(table)
 
     def _register(self, table: Table) -> None:
         """Point the catalog at the table's current files."""
@@ -224,9 +298,4 @@ class Warehouse:
     def _declare(self, table: Table, location: str) -> None:
         name, layer_folder = self._sql_name(table), f"{self.root}/{table.layer}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{table.layer} LOCATION {quoted(layer_folder)}")
-        if self._has_file_log(table):
-            # Spark discards the declared columns of a table that is created on top of a stream's file log.
-            self.spark.sql(create_statement(table, name, f"{location}/_empty"))
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
-        else:
-            self.spark.sql(create_statement(table, name, location))
+        self.spark.sql(create_statement(table, name, location))

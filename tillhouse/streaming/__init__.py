@@ -2,6 +2,6 @@
 
 Every job takes a warehouse and a streaming DataFrame, and returns a configured ``DataStreamWriter``
 for ``sinks.start`` or ``sinks.catch_up``. Its checkpoint lies beside its table, so a job that is
-started again resumes where it stopped. Appending jobs commit through Spark's file log; the others
-write absolute values rather than increments, so a batch that is replayed does no harm.
+started again resumes where it stopped. Appending jobs commit each batch once; the others
+upsert absolute values rather than increments, so a batch that is replayed does no harm.
 """

@@ -17,13 +17,18 @@ from tillhouse.functions.measures import measures, summed
 from tillhouse.plans.facts import cleaned
 from tillhouse.schema import CREATE_TIME, ORDER_AMOUNT, ORDER_ID, ORDER_TOTALS, USER_ID, Field, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import for_each_batch, upserted
+from tillhouse.streaming.sinks import for_each_batch
 
 LATE_DAYS = 3
 WINDOW, SLIDE = "1 hour", "15 minutes"
 SESSION_GAP = "30 minutes"
 
-PLACEMENTS = Table("dwd_order_placement", "Each order as it was first reported", (ORDER_ID, CREATE_TIME, ORDER_AMOUNT))
+PLACEMENTS = Table(
+    "dwd_order_placement",
+    "Each order as it was first reported",
+    (ORDER_ID, CREATE_TIME, ORDER_AMOUNT),
+    upsert_by=("order_id", "create_time", "dt"),
+)
 SLIDING_SALES = Table(
     "ads_sliding_sales",
     "Orders placed per sliding window, under the day it starts",
@@ -34,7 +39,12 @@ SLIDING_SALES = Table(
     ),
 )
 
-USER_PLACEMENTS = Table("dwd_user_placement", "When each user placed orders", (USER_ID, ORDER_ID, CREATE_TIME))
+USER_PLACEMENTS = Table(
+    "dwd_user_placement",
+    "When each user placed orders",
+    (USER_ID, ORDER_ID, CREATE_TIME),
+    upsert_by=("user_id", "order_id", "create_time", "dt"),
+)
 SESSIONS = Table(
     "dws_order_session",
     "Shopping sessions. One that runs past midnight has a row per day, with its totals so far",
@@ -45,6 +55,7 @@ SESSIONS = Table(
         Field("order_cnt", "bigint", "Orders placed"),
         Field("continues", "boolean", "Whether the next day holds a later row of this session"),
     ),
+    upsert_by=("user_id", "dt"),
 )
 
 
@@ -62,8 +73,7 @@ def track_sliding_sales(warehouse: Warehouse, orders: DataFrame) -> DataStreamWr
     def store(changes: DataFrame) -> None:
         days = distinct_days(changes)
         if days:
-            keys = ["order_id", "create_time"]
-            warehouse.replace_days(PLACEMENTS, upserted(warehouse.read(PLACEMENTS), changes, keys, days))
+            warehouse.upsert(PLACEMENTS, changes)
             _restate_windows(warehouse, days)
 
     return for_each_batch(warehouse, SLIDING_SALES, placements, store)
@@ -78,8 +88,8 @@ def track_sessions(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
     def store(changes: DataFrame) -> None:
         days = distinct_days(changes)
         if days:
-            warehouse.replace_days(USER_PLACEMENTS, upserted(warehouse.read(USER_PLACEMENTS), changes, keys, days))
-            _restate_sessions(warehouse, since=days[0])
+            warehouse.upsert(USER_PLACEMENTS, changes)
+            _restate_sessions(warehouse, changes.select("user_id").distinct(), since=days[0])
 
     return for_each_batch(warehouse, SESSIONS, placements.select(*keys, day_text("create_time").alias("dt")), store)
 
@@ -119,8 +129,8 @@ def _restate_windows(warehouse: Warehouse, changed_days: list[str]) -> None:
     warehouse.replace_days(SLIDING_SALES, windows.where(F.col("dt").isin(start_days)))
 
 
-def _restate_sessions(warehouse: Warehouse, since: str) -> None:
-    """Rebuild the sessions from a day on. The stored rows of the day before stand in for all earlier orders.
+def _restate_sessions(warehouse: Warehouse, users: DataFrame, since: str) -> None:
+    """Rebuild the sessions of ``users`` from a day on. Their rows of the day before stand in for all earlier orders.
 
     Orders are first merged into slots as long as the gap, inside which no session can end. That
     leaves even the busiest user only a few dozen rows a day for the window.
@@ -142,6 +152,7 @@ def _restate_sessions(warehouse: Warehouse, since: str) -> None:
     pieces = (
         slots.drop("window")
         .unionByName(carried.drop("continues"))
+        .join(users, "user_id", "left_semi")
         .withColumn("after_pause", after_pause)
         .withColumn("session_no", F.count_if("after_pause").over(in_turn))
         .withColumns(
@@ -153,4 +164,4 @@ def _restate_sessions(warehouse: Warehouse, since: str) -> None:
         )
     )
     last_of_day = pieces.where("NOT next_dt <=> dt")
-    warehouse.replace_days(SESSIONS, last_of_day.withColumn("continues", F.col("next_dt").isNotNull()))
+    warehouse.upsert(SESSIONS, last_of_day.withColumn("continues", F.col("next_dt").isNotNull()))

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.days import Span
+from tillhouse.days import ALL_DAYS, Span, distinct_days
 from tillhouse.operators.latest import daily_states
-from tillhouse.plans.dimensions import merge_dimension
-from tillhouse.plans.facts import keyed_as_of
-from tillhouse.schema import DIM_USER, FACT_ORDER, ODS_ORDER, Table
-from tillhouse.sources.extracts import Dialect, text_schema, typed
+from tillhouse.operators.versions import changed_versions
+from tillhouse.plans.facts import cleaned, keyed_as_of, with_keys_as_of
+from tillhouse.plans.quarantine import take_due_rows, with_rows_added
+from tillhouse.quality.rules import rejected_rows, with_arrivals
+from tillhouse.schema import DIM_PRODUCT, DIM_USER, LIVE_FACTS, ODS_ORDER, QUARANTINE, Table
+from tillhouse.sources.extracts import DAILY_LINE_SCHEMA, Dialect, typed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import append_to, for_each_batch
 
-LIVE_FACTS = Table(
-    "dwd_fact_order_live",
-    "Facts as they arrive. They have no order_sk, because a day is numbered only once it is complete",
-    tuple(field for field in FACT_ORDER.fields if field.name != "order_sk"),
-)
+LIVE_QUARANTINE = QUARANTINE.extended("dwd_order_quarantine_live", "Streamed order rows that are not facts, or not yet")
 
+BATCH_BYTES = 32 << 30
 
-def arriving_extracts(spark: SparkSession, table: Table, inbox: str, dialect: Dialect = Dialect()) -> DataFrame:
-    """The typed rows of CSV files as they appear in the ``dt=yyyy-MM-dd`` folders under ``inbox``."""
-    return typed(spark.readStream.schema(text_schema(table.all_fields)).options(**dialect.options).csv(inbox), table)
+
+def arriving_extracts(
+    spark: SparkSession, table: Table, inbox: str, dialect: Dialect = Dialect(), batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The typed rows of CSV files as they appear in the ``dt=yyyy-MM-dd`` folders under ``inbox``.
+
+    A backlog of orders is taken in batches of about ``batch_bytes``, oldest files first. Other tables are not
+    cut, because a load of users or products must be merged whole.
+    """
+    options = dialect.options | ({"maxBytesPerTrigger": batch_bytes} if table == ODS_ORDER else {})
+    return typed(spark.readStream.schema(DAILY_LINE_SCHEMA).options(**options).csv(inbox), table)
 
 
 def land_orders(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
@@ -31,15 +39,38 @@ def land_orders(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
     return append_to(warehouse, ODS_ORDER, orders)
 
 
-def append_facts(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
-    """Clean raw order rows and key them to the dimensions as published when the job starts."""
-    return append_to(warehouse, LIVE_FACTS, keyed_as_of(warehouse, orders))
+def append_facts(warehouse: Warehouse, orders: DataFrame, accept_late: bool = False) -> DataStreamWriter:
+    """Clean raw order rows and key them to the dimensions as they stand at each batch.
+
+    Other rows go to ``LIVE_QUARANTINE``. A row that only ran ahead of the load with its user or product becomes a
+    fact with the first batch after that load. With ``accept_late``, so does one whose user or product first came
+    on a later day, as a fact of that day.
+    """
+
+    def route(batch: DataFrame) -> dict[Table, DataFrame]:
+        _release_waiting_rows(warehouse, F.lit(ALL_DAYS.last) if accept_late else F.col("dt"))
+        users, products = warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT)
+        return {
+            LIVE_FACTS: with_keys_as_of(cleaned(batch), users, products),
+            LIVE_QUARANTINE: rejected_rows(with_arrivals(batch, users, products, "start_date")),
+        }
+
+    return append_to(warehouse, LIVE_FACTS, orders, route)
 
 
 def maintain_user_dimension(warehouse: Warehouse, users: DataFrame) -> DataStreamWriter:
-    """Merge raw user rows into the dimension. Loads must come whole and in order; a batch may hold several."""
+    """Upsert the versions of each batch's users. Loads must come whole and in order; a batch may hold several."""
 
     def merge(batch: DataFrame) -> None:
-        merge_dimension(warehouse, DIM_USER, daily_states(batch, DIM_USER.key), Span.of(batch))
+        loads, states = Span.of(batch), daily_states(batch, DIM_USER.key)
+        if loads.length:
+            versions = changed_versions(warehouse.read(DIM_USER), states, DIM_USER.key, DIM_USER.surrogate, loads.first)
+            warehouse.upsert(DIM_USER, versions, as_of=max(loads.last, warehouse.as_of(DIM_USER) or ""))
 
     return for_each_batch(warehouse, DIM_USER, users, merge)
+
+
+def _release_waiting_rows(warehouse: Warehouse, due_by: Column) -> None:
+    due, still_held = take_due_rows(warehouse, LIVE_QUARANTINE, due_by)
+    released = with_rows_added(warehouse, LIVE_FACTS, keyed_as_of(warehouse, due), distinct_days(due))
+    warehouse.replace_together(still_held, released)

@@ -1,7 +1,7 @@
 """Every order's current state, and the KPIs of those states, from raw rows that arrive in any order.
 
 No row is ever too late, so the state store remembers every order. It also remembers the days under
-which an order has been filed, so a batch rewrites only those days and never searches the table.
+which an order has been filed, so a batch restates the KPIs of only those days and never searches the table.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tillhouse.plans.orders import RECENCY, by_creation_day, filing_day, has_ord
 from tillhouse.plans.restatement import ORDER_STATE
 from tillhouse.schema import DAILY_KPI, DT, Field, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import for_each_batch, upserted
+from tillhouse.streaming.sinks import for_each_batch
 
 LIVE_ORDERS = ORDER_STATE.extended(
     "dwd_order_state_live", ORDER_STATE.comment, Field("delivery_cnt", "bigint", "Rows received for the order")
@@ -34,10 +34,9 @@ def maintain_orders(warehouse: Warehouse, orders: DataFrame, with_kpis: bool = F
     """Upsert ``LIVE_ORDERS`` after each batch and, ``with_kpis``, restate the days it touched in ``LIVE_KPI``."""
 
     def store(changes: DataFrame) -> None:
-        days = distinct_days(changes.select(F.explode("filed_under").alias("dt")))
-        warehouse.replace_days(LIVE_ORDERS, upserted(warehouse.read(LIVE_ORDERS), changes, ["order_id"], days), days)
+        warehouse.upsert(LIVE_ORDERS, changes)
         if with_kpis:
-            _restate_kpis(warehouse, days)
+            _restate_kpis(warehouse, distinct_days(changes.select(F.explode("filed_under").alias("dt"))))
 
     return for_each_batch(warehouse, LIVE_ORDERS, _order_states(orders), store)
 

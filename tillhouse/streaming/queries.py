@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.measures import measures
 from tillhouse.plans.dimensions import publish_histories
-from tillhouse.schema import DIM_USER, ODS_ORDER
+from tillhouse.schema import DIM_USER, LIVE_FACTS, ODS_ORDER
 from tillhouse.scratch import new_folder
 from tillhouse.sources.archive import RESTORED, archived_lines, restore_files
 from tillhouse.sources.inputs import open_raw
@@ -48,7 +48,7 @@ def stream_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
     publish_histories(warehouse, raw)
     replay(raw.orders, partial(loads.append_facts, warehouse))
-    return warehouse.read(loads.LIVE_FACTS)
+    return warehouse.read(LIVE_FACTS)
 
 
 def stream_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:

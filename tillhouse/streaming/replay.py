@@ -5,22 +5,30 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.days import Span, on_day
+from tillhouse.days import Span
 from tillhouse.scratch import new_folder
 from tillhouse.session import default_settings
 from tillhouse.streaming.sinks import catch_up
 
 _ROWS_PER_TASK = 10_000_000
-
-
-def deliveries(loads: DataFrame) -> Iterator[DataFrame]:
-    """All of ``loads`` the way a new job meets them: first the backlog, then the newest load."""
-    newest = Span.of(loads).last
-    yield loads.where(F.col("dt") < F.lit(newest))
-    yield on_day(loads, newest)
+_DELIVERY_ROWS = 500_000_000
+
+
+def deliveries(loads: DataFrame, max_rows: int = _DELIVERY_ROWS) -> Iterator[DataFrame]:
+    """All of ``loads`` the way a new job meets them: first the backlog, then the newest load.
+
+    The backlog comes in order and in whole loads, as many at a time as stay within ``max_rows``.
+    """
+    sizes = dict(loads.groupBy("dt").count().collect())
+    days: list[str] = []
+    for day in sorted(sizes):
+        if days and (day == max(sizes) or sum(map(sizes.get, [*days, day])) > max_rows):
+            yield loads.where(Span.around(days).covers())
+            days = []
+        days.append(day)
+    yield loads.where(Span.around(days).covers())
 
 
 def replay(loads: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -> None:

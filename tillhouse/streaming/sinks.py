@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse import files
 from tillhouse.schema import Table
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import default_settings
-from tillhouse.sources.layout import conform, file_format, file_options
+from tillhouse.sources.generations import Generations
+from tillhouse.sources.layout import as_stored, file_format, file_options
 from tillhouse.sources.warehouse import Warehouse
 
 STREAM_SETTINGS = {
@@ -35,21 +37,32 @@ def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     start(spark, job.trigger(availableNow=True)).awaitTermination()
 
 
-def checkpoint_of(warehouse: Warehouse, table: Table) -> str:
-    """Where the job that feeds ``table`` records its progress. A reset of the warehouse starts it afresh."""
-    return f"{warehouse.location(table)}.checkpoint"
+def append_to(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    route: Callable[[DataFrame], Mapping[Table, DataFrame]] | None = None,
+) -> DataStreamWriter:
+    """Append each row exactly once: to ``table``, or to the tables that ``route`` makes of each batch.
+
+    A batch's files are written aside and committed by one marker, then moved into their days. A repeated batch
+    finds the marker and moves only what is left. The days stay plain folders, which batch jobs can replace.
+    """
+    spark, checkpoint = warehouse.spark, warehouse.checkpoint(table)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        staging = Generations(spark, f"{checkpoint}/batch-{batch_id}")
+        if not files.exists(spark, staging.folder):
+            files.claim(spark, staging.folder)
+        with scratch_scope(spark):
+            parts = route(materialize(batch, spark)) if route else {table: batch}
+            if not staging.published():
+                staging.publish(partial(_write_parts, parts))
+        for target in parts:
+            _move_in(warehouse, target, f"{staging.current()}/{target.name}")
+        files.remove_own(spark, f"{checkpoint}/batch-{batch_id - 1}")
 
-def append_to(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataStreamWriter:
-    """Append each row exactly once. Files of failed tasks never enter the log, and readers ignore them."""
-    warehouse.check_appendable(table)
-    return (
-        conform(rows, table)
-        .writeStream.format(file_format(table))
-        .options(**file_options(table))
-        .options(path=warehouse.location(table), checkpointLocation=checkpoint_of(warehouse, table))
-        .partitionBy("dt")
-    )
+    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
 def for_each_batch(
@@ -61,11 +74,21 @@ def for_each_batch(
         with scratch_scope(warehouse.spark):
             apply(materialize(batch, warehouse.spark))
 
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_of(warehouse, table))
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", warehouse.checkpoint(table))
     return writer.foreachBatch(handle)
 
 
-def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str], days: Sequence[str]) -> DataFrame:
-    """The new content of ``days``, which must cover every day that a changed row leaves or enters."""
-    unchanged = stored.where(F.col("dt").isin(days)).join(changes.select(*keys), list(keys), "left_anti")
-    return unchanged.unionByName(changes.select(*stored.columns))
+def _write_parts(parts: Mapping[Table, DataFrame], folder: str) -> None:
+    for table, rows in parts.items():
+        writer = as_stored(rows, table).write.format(file_format(table)).options(**file_options(table))
+        writer.partitionBy("dt").save(f"{folder}/{table.name}")
+
+
+def _move_in(warehouse: Warehouse, table: Table, staged: str) -> None:
+    spark, location = warehouse.spark, warehouse.location(table)
+    warehouse.settle(table)
+    for day_folder in files.data_files(spark, staged):
+        files.make_folder(spark, f"{location}/{day_folder}")
+        for name in files.data_files(spark, f"{staged}/{day_folder}"):
+            files.move(spark, f"{staged}/{day_folder}/{name}", f"{location}/{day_folder}/{name}")
+    warehouse.discover_days(table)

@@ -11,23 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.days import distinct_days
 from tillhouse.functions.clock import day_text
 from tillhouse.plans.orders import has_order_id, has_valid_status, with_typed_times
 from tillhouse.schema import AWAITING_PAYMENT, ORDER_ID, Field, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import for_each_batch, upserted
+from tillhouse.streaming.sinks import for_each_batch
 
 PAYMENT_ALERTS = Table(
     "ads_unpaid_order_alert",
-    "Orders not settled in time, under the day of their deadline",
+    "Orders not settled in time, under the day of their deadline. The days that the clock has passed are alerts",
     (
         ORDER_ID,
         Field("deadline", "timestamp_ntz", "When payment falls due"),
         Field("resolved_at", "timestamp_ntz", "When the order was paid or cancelled after all"),
         Field("resolved_status", "tinyint", "The status it reached then"),
-        Field("is_raised", "boolean", "Whether the deadline has passed"),
     ),
+    upsert_by=(ORDER_ID.name,),
 )
 ALERT_CLOCK = Table(
     "ads_unpaid_order_clock",
@@ -41,27 +40,18 @@ def watch_payments(warehouse: Warehouse, orders: DataFrame, hours: int = 24) ->
     """Keep ``PAYMENT_ALERTS`` current. A late row that shows timely payment withdraws its alert."""
 
     def store(changes: DataFrame) -> None:
-        was = warehouse.as_of(ALERT_CLOCK) or ""
-        now = max(was, changes.agg(F.max("newest_load").cast("string")).first()[0] or "")
-        if not now:
-            return
-        passed = [day for day in warehouse.days(PAYMENT_ALERTS) if was < day <= now]
-        days = sorted({*passed, *distinct_days(changes.select(F.explode("filed_under").alias("dt")))})
-
-        stored = warehouse.read(PAYMENT_ALERTS).drop("is_raised").withColumn("awaited_payment", F.lit(True))
         is_late = F.col("resolved_at").isNull() | (F.col("resolved_at") > F.col("deadline"))
-        late = upserted(stored, changes, ["order_id"], days).where(F.col("awaited_payment") & is_late)
-        is_due = F.col("deadline").cast("date") <= F.lit(now).cast("date")
-        warehouse.replace_days(PAYMENT_ALERTS, late.withColumn("is_raised", is_due), days)
-        # The clock moves last, so a batch that is replayed passes the same days again.
-        if now != was:
+        # An order that never awaited payment has never been stored, so there is nothing to withdraw.
+        warehouse.upsert(PAYMENT_ALERTS, changes.where("awaited_payment"), keep=is_late)
+        now = changes.agg(F.max("newest_load").cast("string")).first()[0]
+        if now and now > (warehouse.as_of(ALERT_CLOCK) or ""):
             warehouse.publish(ALERT_CLOCK, warehouse.spark.sql("SELECT :now AS checked_through", {"now": now}), now)
 
     return for_each_batch(warehouse, PAYMENT_ALERTS, _payment_states(orders, hours), store)
 
 
 def raised_alerts(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(PAYMENT_ALERTS).where("is_raised").drop("is_raised", "dt")
+    return warehouse.read(PAYMENT_ALERTS).where(F.col("dt") <= F.lit(warehouse.as_of(ALERT_CLOCK))).drop("dt")
 
 
 def _payment_states(orders: DataFrame, hours: int) -> DataFrame:
@@ -81,7 +71,6 @@ def _payment_states(orders: DataFrame, hours: int) -> DataFrame:
         F.min("resolution").alias("resolution"),
         F.bool_or("awaited_payment").alias("awaited_payment"),
         F.max("load_date").alias("newest_load"),
-        F.collect_set(day_text("deadline")).alias("filed_under"),
     )
     return states.withColumns(
         {
