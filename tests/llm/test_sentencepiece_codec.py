@@ -48,7 +48,14 @@ def test_long_and_odd_texts_come_back_exactly(spark, bpe_path):
     model, library = PieceModel.load(bpe_path), SentencePieceProcessor(model_file=bpe_path)
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(200_000), *(f"a{' ' * run}b{'=' * run}" for run in range(70))]
     result = decode(encode(documents(spark, texts), model), model)
-    assert rows_of(result, "doc_id", "text", "ids") == [(n, t or "", library.encode(t or "")) for n, t in enumerate(texts)]
+    assert rows_of(result, "doc_id", "text", "ids") == [
+        (n, t or "", library.encode(t or "")) for n, t in enumerate(texts)
+    ]
+
+
+def test_verifying_reports_a_text_that_does_not_come_back(spark, bpe_path):
+    verified = encode(documents(spark, [None, " plain ", "a▁b"]), PieceModel.load(bpe_path), verify=True)
+    assert rows_of(verified, "doc_id", "round_trip") == [(0, True), (1, True), (2, False)]
 
 
 def test_a_shared_prefix_is_scored_once(bpe_path):
@@ -61,7 +68,9 @@ def test_a_shared_prefix_is_scored_once(bpe_path):
 
 def test_odd_ids_have_defined_texts(spark, bpe_path):
     rows = frame(spark, "n int, ids array<int>", enumerate([None, [], [1, 2], [None], [-1], [10**6], [3 + 0xFF]]))
-    assert rows_of(decode(rows, PieceModel.load(bpe_path)), "n", "text") == list(enumerate([*[""] * 3, *["⁇ "] * 3, "�"]))
+    assert rows_of(decode(rows, PieceModel.load(bpe_path)), "n", "text") == list(
+        enumerate([*[""] * 3, *["⁇ "] * 3, "�"])
+    )
 
 
 def test_every_sample_document_survives_the_round_trip(spark, corpus_dir, tokenizer_dir):

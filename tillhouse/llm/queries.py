@@ -83,13 +83,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = sentencepiece_codec.PieceModel.load(_tokenizer_file(tokenizer_dir, _PIECE_MODEL))
-    encoded = sentencepiece_codec.encode(_texts(spark, data_dir), model)
-    return sentencepiece_codec.decode(encoded, model, text_col="decoded").select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (F.col("decoded") == text_or_empty("text")).alias("round_trip"),
-    )
+    encoded = sentencepiece_codec.encode(_texts(spark, data_dir), model, verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "round_trip")
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -50,7 +50,7 @@ class PieceModel:
     ids: dict[str, int]
     byte_ids: list[int]
     unknown_id: int
-    surfaces: list[bytes]
+    surfaces: np.ndarray
     adds_leading_space: bool
 
     @classmethod
@@ -73,26 +73,37 @@ class PieceModel:
             ids=ordinary,
             byte_ids=[number for number, piece in enumerate(proto.pieces) if piece.type == _Piece.BYTE],
             unknown_id=proto.trainer_spec.unk_id,
-            surfaces=[_surface(piece, proto.trainer_spec.unk_surface) for piece in proto.pieces],
+            surfaces=np.array([_surface(piece, proto.trainer_spec.unk_surface) for piece in proto.pieces], object),
             adds_leading_space=proto.normalizer_spec.add_dummy_prefix,
         )
 
+    def spell(self, ids: np.ndarray) -> bytes:
+        """The UTF-8 text of ``ids``, without the space that encoding puts in front."""
+        valid = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id).astype(np.intp)
+        return b"".join(self.surfaces[valid].tolist()).removeprefix(b" " if self.adds_leading_space else b"")
 
-def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+
+def encode(
+    docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "ids", verify: bool = False
+) -> DataFrame:
     """Add each whole text's piece ids as ``ids_col``, replacing a column of that name.
 
+    With ``verify``, the ids are decoded on the spot, and ``round_trip`` says whether that gave the text back.
+
     A null or empty text has no ids. A character outside the vocabulary becomes its bytes, or the unknown
     piece if the model has no byte pieces. Rows are encoded one by one, so repeated rows play no part.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def encoded(slices: Iterator[list[bytes]]) -> Iterator[list[tuple]]:
+    def encoded(slices: Iterator[list[bytes]]) -> Iterator[Iterable[tuple]]:
         normalize, cache = _worker_encoder(shared.value)
         for texts in slices:
             words = marked_words([normalize(text.decode(errors="replace")) for text in texts])
-            yield [(np.frombuffer(ids, np.int32),) for ids in cache.join(words)]
+            arrays = [np.frombuffer(ids, np.int32) for ids in cache.join(words)]
+            came_back = (shared.value.spell(ids) == text for ids, text in zip(arrays, texts))
+            yield zip(arrays, came_back) if verify else zip(arrays)
 
-    return with_computed(docs, utf8(text_col), f"`{ids_col}` array<int>", encoded)
+    return with_computed(docs, utf8(text_col), f"`{ids_col}` array<int>{', round_trip boolean' * verify}", encoded)
 
 
 def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -104,16 +115,8 @@ def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text_col: s
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def decoded(slices: Iterator[list[np.ndarray]]) -> Iterator[list[tuple]]:
-        known = shared.value
-        surfaces = np.array(known.surfaces, dtype=object)
-        added_space = b" " if known.adds_leading_space else b""
-
-        def spell(ids: np.ndarray) -> str:
-            valid = np.where((ids >= 0) & (ids < len(surfaces)), ids, known.unknown_id).astype(np.intp)
-            return b"".join(surfaces[valid].tolist()).removeprefix(added_space).decode(errors="replace")
-
         for arrays in slices:
-            yield [(spell(ids),) for ids in arrays]
+            yield [(shared.value.spell(ids).decode(errors="replace"),) for ids in arrays]
 
     return with_computed(rows, F.coalesce(ids_col, F.array()), f"`{text_col}` string", decoded)
 
