@@ -17,11 +17,15 @@ def targets(view):
 
 
 def views_of(turns, **options):
-    return {(view.conv_id, view.part, view.perspective): view for view in rotate_perspectives(turns, **options).collect()}
+    return {
+        (view.conv_id, view.part, view.perspective): view for view in rotate_perspectives(turns, **options).collect()
+    }
 
 
 def test_each_participant_becomes_the_assistant_in_turn(spark):
-    turns = [(1, 3, "cy", "Me?"), (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi 😀"), (1, 2, "bo", "Yo"), (1, 4, "ann", "")]
+    turns = [
+        (1, 3, "cy", "Me?"), (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi 😀"), (1, 2, "bo", "Yo"), (1, 4, "ann", "")
+    ]
     views = views_of(frame(spark, SCHEMA, turns))
     assert {key[2]: targets(view) for key, view in views.items()} == {"ann": ["Hi 😀", ""], "bo": ["Yo"], "cy": ["Me?"]}
     assert views[1, 0, "bo"].text == (

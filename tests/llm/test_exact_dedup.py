@@ -22,7 +22,9 @@ def test_groups_are_those_of_equal_bytes_even_if_hashes_collide(spark, content_h
     texts = [*ODD_TEXTS, "é", "é", "One", "one ", "one", long, long + "!", long]
     groups = [[number for number, other in enumerate(texts) if (other or "") == (text or "")] for text in texts]
     marked = mark_duplicates(documents(spark, texts), keep=keep, content_hash=content_hash)
-    assert rows_of(marked, *VERDICT) == [(n, best(group), len(group), n == best(group)) for n, group in enumerate(groups)]
+    assert rows_of(marked, *VERDICT) == [
+        (n, best(group), len(group), n == best(group)) for n, group in enumerate(groups)
+    ]
 
 
 @pytest.mark.parametrize("keep", ["smallest", "largest"])

@@ -23,8 +23,9 @@ LAYOUTS = {
     "semantic": "<header>{other}</header><nav>{menu}</nav><article>{main}<div class='advert'>{other}</div></article>"
     "<aside><article><p>{other}</p></article></aside><div class='userComments'><p>{long}</p></div><footer>{other}",
     "main": "<div>{other}</div><main>{main}<form><p>{other}</p></form></main><div><p>{long}</p></div>",
-    "named": "<div id='header'>{other}</div><div class='cookie-notice'><p>{other}</p></div><div class='story'>{main}</div>"
-    "<div class='sidebar'><p>{other}</p>{menu}</div><div id='comments'><p>{long}</p></div>",
+    "named": "<div id='header'>{other}</div><div class='cookie-notice'><p>{other}</p></div>"
+    "<div class='story'>{main}</div><div class='sidebar'><p>{other}</p>{menu}</div>"
+    "<div id='comments'><p>{long}</p></div>",
     "nameless": "<div>{menu}</div><div>{other}</div><div><div>{main}</div><div>{menu}</div></div><div>© {other}</div>",
     "table": "<table><tr><td>{menu}<td>{main}<tr><td>{other}</table>",
 }
@@ -46,7 +47,9 @@ def test_viterbi_and_the_marginals_equal_a_sum_over_all_labellings():
     for length in range(1, 7):
         scores, transitions = dice.normal(size=length), dice.normal(size=(2, 2))
         labellings = np.array(list(product((0, 1), repeat=length)))
-        weights = np.exp([scores @ labels + sum(transitions[step] for step in pairwise(labels)) for labels in labellings])
+        weights = np.exp(
+            [scores @ labels + sum(transitions[step] for step in pairwise(labels)) for labels in labellings]
+        )
         model = ChainModel({str(at): score for at, score in enumerate(scores.tolist())}, transitions.tolist())
         assert model.decode([[str(at)] for at in range(length)]) == list(labellings[weights.argmax()])
         chances, _ = marginals(np.append(scores, [0, 0])[None], transitions, (np.arange(length + 2) < length)[None])

@@ -81,14 +81,17 @@ def test_links_and_components_equal_a_comparison_of_all_pairs(spark, monkeypatch
 
 def test_exactly_the_threshold_links_and_long_texts_are_compared_whole(spark):
     numbers, long = [str(number) for number in range(23)], prose(100_000)
-    texts = [" ".join(numbers), " ".join(numbers[:20]), " ".join(numbers[4:]), long, f"{long} x", f"{long} {prose(30_000, 1)}"]
+    short = map(" ".join, (numbers, numbers[:20], numbers[4:]))
+    texts = [*short, long, f"{long} x", f"{long} {prose(30_000, 1)}"]
     linked = link_documents(documents(spark, texts), Similarity(4, 85))
     assert [component for _, component in rows_of(linked, "doc_id", "component_id")] == [0, 0, 2, 3, 3, 5]
 
 
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     a, b = prose(100), prose(100, seed=1)
-    rows = [(None, a), (3, a), (3, a), (4, f"{a} x"), (5, None), (6, None), (7, b), (7, prose(500, seed=2)), (8, f"{b} x")]
+    rows = [
+        (None, a), (3, a), (3, a), (4, f"{a} x"), (5, None), (6, None), (7, b), (7, prose(500, seed=2)), (8, f"{b} x")
+    ]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), "component_id", "n_links")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -58,30 +58,40 @@ def test_the_plan_stays_small_for_trillions_of_pieces():
 def test_places_do_not_depend_on_partitioning_or_on_one_common_length(spark):
     pieces = spark.range(3000).selectExpr("id AS piece", "if(id % 3 = 0, 7, 1 + pmod(hash(id), 64)) AS length")
     first, second = (
-        rows_of(pack_pieces(with_clashes(rows, "offset", "rank", "run"), 64), "sequence_id", "offset", "length", "piece")
+        rows_of(
+            pack_pieces(with_clashes(rows, "offset", "rank", "run"), 64), "sequence_id", "offset", "length", "piece"
+        )
         for rows in (pieces, pieces.repartition(5))
     )
     assert first == second
     assert filled(place[:3] for place in first) == packed_one_by_one([place[2] for place in first], 64)
 
 
-@pytest.mark.parametrize(("file", "by_word"), [("word_bpe_49k", True), ("word_bpe_49k", False), ("byte_bpe_50k", False)])
+@pytest.mark.parametrize(
+    ("file", "by_word"), [("word_bpe_49k", True), ("word_bpe_49k", False), ("byte_bpe_50k", False)]
+)
 def test_sequences_hold_exactly_the_tokenizers_ids(spark, tokenizer_dir, file, by_word):
     path, texts = f"{tokenizer_dir}/{file}.json", [*ODD_TEXTS, "a " * 99, "a " * 100, prose(100_000)]
     pieces = cut_documents(with_clashes(documents(spark, texts), "piece", "ids"), path, 100, 0, by_word)
     packed = pack_pieces(pieces, 100)
     sequences = {number: np.frombuffer(ids, "<u4") for number, ids, _ in rows_of(assemble_sequences(packed))}
     restored = defaultdict(list)
-    for number, start, length, sequence, offset in rows_of(packed, "doc_id", "start", "length", "sequence_id", "offset"):
+    for number, start, length, sequence, offset in rows_of(
+        packed, "doc_id", "start", "length", "sequence_id", "offset"
+    ):
         assert start == len(restored[number]) and start % 100 == 0
         restored[number] += sequences[sequence][offset : offset + length].tolist()
     tokenizer = Tokenizer.from_file(path)
-    assert list(restored.values()) == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+    assert list(restored.values()) == [
+        [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts
+    ]
 
 
 def test_repeated_rows_and_null_ids_get_places_of_their_own(spark, tokenizer_dir):
     docs = frame(spark, "doc_id bigint, text string", [(1, None), (1, None), (None, None)])
-    assert rows_of(queries.packing_layout(docs), "offset", "ids_crc32") == [(at, zlib.crc32(bytes(4))) for at in range(3)]
+    assert rows_of(queries.packing_layout(docs), "offset", "ids_crc32") == [
+        (at, zlib.crc32(bytes(4))) for at in range(3)
+    ]
 
 
 def test_the_sample_is_packed_within_a_percent_of_the_least_possible(spark, corpus_dir, tokenizer_dir):

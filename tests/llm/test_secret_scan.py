@@ -33,7 +33,9 @@ def found_plainly(text):
 
 def test_base_spans_equal_those_of_plain_patterns(spark, tmp_path):
     dice = random.Random(0)
-    pieces = ["Token", "API_key", "secret", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é", HEX, HEX[1:], ACCESS, ACCESS[:-1]]
+    pieces = [
+        "Token", "API_key", "secret", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é", HEX, HEX[1:], ACCESS, ACCESS[:-1]
+    ]
     mixed = ("".join(dice.choices(pieces, k=dice.randrange(60))) for _ in range(300))
     texts = [*ODD_TEXTS, f"token=secret: {HEX}", *mixed, *[f"é {HEX} " * 30_000] * 2]
     rows = [(number, None, text) for number, text in enumerate(texts)]

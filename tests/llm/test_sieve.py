@@ -20,7 +20,9 @@ def test_sieved_joins_equal_plain_ones(spark, monkeypatch, filter_words):
 
 def test_a_sample_keeps_small_classes_whole_and_ignores_partitioning(spark):
     rows = spark.range(10_000).selectExpr("id", "CASE WHEN id < 50 THEN 'rare' WHEN id > 99 THEN 'common' END AS label")
-    first, second = (rows_of(sample_per_class(part, F.col("label"), F.col("id"), 200)) for part in (rows, rows.repartition(3)))
+    first, second = (
+        rows_of(sample_per_class(part, F.col("label"), F.col("id"), 200)) for part in (rows, rows.repartition(3))
+    )
     labels = [label for _, label in first]
     assert first == second and None not in labels
     assert labels.count("rare") == 50 and 150 < labels.count("common") < 250

@@ -60,7 +60,9 @@ def test_with_every_example_as_a_landmark_the_machine_is_the_exact_one():
 
 
 def test_insults_are_found_through_gaps_and_inserted_characters(spark, model):
-    disguised = [*INSULTS, "NITWIT!!", "n.i.t.w.i.t", "n i t w i t", "numbsskull", "blockxhead", "niitwit", "bl_ock-head"]
+    disguised = [
+        *INSULTS, "NITWIT!!", "n.i.t.w.i.t", "n i t w i t", "numbsskull", "blockxhead", "niitwit", "bl_ock-head"
+    ]
     found = scores(spark, model, [sentence(500 + seed, word) for seed, word in enumerate([*disguised, *[""] * 50])])
     assert min(found[: len(disguised)]) >= 0.7 and max(found[len(disguised) :]) < 0.3
 
