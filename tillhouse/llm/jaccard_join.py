@@ -157,10 +157,10 @@ def _contenders(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     buckets = (profiles.agg(F.sum("size")).first()[0] or 0) // _BUCKET_SHINGLES + 1
     private = _private_shingles(texts.where("id IS NOT NULL"), similarity.width, buckets)
     # With several texts under one id, the shared shingles of all are held against the smallest.
-    shared = F.sum("size") - F.zeroifnull(F.sum("private"))
+    shared = F.sum("size") - F.count("private")
     contender_ids = materialize(
         profiles.where("id IS NOT NULL AND size > 0")
-        .unionByName(private, allowMissingColumns=True)
+        .unionByName(private.withColumn("private", F.lit(True)), allowMissingColumns=True)
         .groupBy("id")
         .agg(in_probe_prefix(shared, F.min("size"), similarity.percent).alias("may_link"))
         .where("may_link")
@@ -177,7 +177,7 @@ def _contenders(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
 
 
 def _private_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Per id, in parts, how many of its shingles no other row has.
+    """The holder's id for each shingle that only one row has.
 
     Within a bucket a shingle is known by 32 more bits of its hash. A clash can only make a private shingle
     look shared, which keeps a document in the running and loses no link.
@@ -201,14 +201,13 @@ def _private_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
             )
             yield pa.record_batch([present, *lists], ["bucket", "alone", "holders", "repeated"])
 
-    def tally(packets: pa.Table) -> pa.Table:
+    def sole_holders(packets: pa.Table) -> pa.Table:
         alone, holders, repeated = (_flattened(packets[name]) for name in ("alone", "holders", "repeated"))
         _, kinds, counts = np.unique(np.concatenate((alone, repeated)), return_inverse=True, return_counts=True)
-        is_private = counts[kinds[: len(alone)]] == 1
-        return pa.table(list(np.unique(holders[is_private], return_counts=True)), ["id", "private"])
+        return pa.table({"id": holders[counts[kinds[: len(alone)]] == 1]})
 
     sent = texts.mapInArrow(packets, "bucket bigint, alone array<int>, holders array<bigint>, repeated array<int>")
-    return sent.groupBy("bucket").applyInArrow(tally, "id bigint, private bigint")
+    return sent.groupBy("bucket").applyInArrow(sole_holders, "id bigint")
 
 
 def _tiles(sets: DataFrame, percent: int, chunk_tokens: int) -> GroupedData:
