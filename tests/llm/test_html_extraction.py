@@ -22,6 +22,7 @@ MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home",
 LAYOUTS = {
     "semantic": "<header>{other}</header><nav>{menu}</nav><article>{main}<div class='advert'>{other}</div></article>"
     "<aside><article><p>{other}</p></article></aside><div class='userComments'><p>{long}</p></div><footer>{other}",
+    "misnamed": "<nav>{menu}</nav><article class='post comments-open'>{main}</article><div><p>{long}</p></div>",
     "main": "<div>{other}</div><main>{main}<form><p>{other}</p></form></main><div><p>{long}</p></div>",
     "named": "<div id='header'>{other}</div><div class='cookie-notice'><p>{other}</p></div>"
     "<div class='story'>{main}</div><div class='sidebar'><p>{other}</p>{menu}</div>"

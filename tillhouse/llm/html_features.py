@@ -83,6 +83,13 @@ def _text_features(block: Block) -> tuple[str, ...]:
 
 def _contexts(page: Page, prose: list[int], blind: bool) -> dict[Element | None, _Context]:
     headlines = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
+
+    def belongs_to_content(element: Element, tag: str, region: str) -> bool:
+        """Whatever it is called: it has the headline, and is the article, lies in it, or wraps most of the page."""
+        wraps_page = 2 * (prose[element.end] - prose[element.first]) > prose[-1]
+        has_headline = headlines[element.end] > headlines[element.first]
+        return has_headline and (wraps_page or not {tag, region}.isdisjoint((ARTICLE, MAIN)))
+
     contexts: dict[Element | None, _Context] = {None: _Context(UNMARKED, frozenset())}
     for element in page.elements:
         region, ancestors = contexts[element.parent]
@@ -91,12 +98,8 @@ def _contexts(page: Page, prose: list[int], blind: bool) -> dict[Element | None,
             ancestors |= {f"in={tag}"}
         if names & _CONTENT_WORDS:
             ancestors |= {"in=content"}
-        if tag in _FURNITURE_TAGS or names & _FURNITURE_WORDS:
-            # Whatever it is called, an element with the headline and most of the text wraps the whole page.
-            has_headline = headlines[element.end] > headlines[element.first]
-            wraps_page = has_headline and 2 * (prose[element.end] - prose[element.first]) > prose[-1]
-            if not wraps_page and not (has_headline and region in (ARTICLE, MAIN)):
-                region = FURNITURE
+        if (tag in _FURNITURE_TAGS or names & _FURNITURE_WORDS) and not belongs_to_content(element, tag, region):
+            region = FURNITURE
         elif region != FURNITURE and (tag == "article" or {"article", "body"} <= names):
             region = ARTICLE
         elif region == UNMARKED and (tag == "main" or (names and element.attributes.get("role") == "main")):

@@ -27,7 +27,8 @@ from tillhouse.scratch import materialize
 
 UNDETERMINED = "und"
 
-_WORD = r"\p{L}[\p{L}\p{M}]*"
+# A longer run of letters is read as several words, which bounds the size of a lattice.
+_WORD = r"\p{L}[\p{L}\p{M}]{0,255}"
 _LATTICE_BYTES = 1 << 17
 # Each language's counts are topped up with this many pieces, spread like those of all languages together.
 _PRIOR_PIECES = 200.0

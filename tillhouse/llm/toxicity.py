@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,9 @@ _SENTENCE_END = re.compile(rb"[.!?]\s|\n")
 _NOT_A_LETTER = regex.compile(r"[^\p{L}\p{M}]+")
 # Four or more letters in a row that each stand alone, as in "f o o l".
 _SPELLED_OUT = re.compile(r" \w(?: \w){3,}(?!\w)")
+# A longer word is as bad as its worst stretch of this many letters.
+_STRETCH_LETTERS = 64
+_STRETCH = re.compile(f".{{1,{_STRETCH_LETTERS}}}")
 _CUE_LENGTH = 5
 _STRAY_CHARACTER = "*"
 # At first, a sentence of a toxic text is toxic if its cue has this share of the strength of the text's best.
@@ -124,7 +127,10 @@ class _Reader:
 
     def __init__(self, scorer: Scorer):
         def packed_scores(words: list[str]) -> Iterator[bytes]:
-            return map(np.float64.tobytes, np.where(list(map(bool, words)), scorer(words), -np.inf))
+            stretches = [_STRETCH.findall(word) if len(word) > _STRETCH_LETTERS else [word] for word in words]
+            firsts = np.cumsum([0, *map(len, stretches[:-1])])
+            scores = np.maximum.reduceat(scorer(list(chain.from_iterable(stretches))), firsts)
+            return map(np.float64.tobytes, np.where(list(map(bool, words)), scores, -np.inf))
 
         word_cache = WordCache(packed_scores)
         self._cache = WordCache(lambda tokens: word_cache.join(split_words(list(map(_letters, tokens)))))
