@@ -52,3 +52,12 @@ def test_lookups_use_half_open_periods_and_backdate_only_the_first_load(spark):
     rows = frame(spark, "id bigint, dt string", [(10, D1), (10, D2), (10, D3), (20, D2), (None, D3)])
     assert rows_of(lookup_as_of(rows, versions, "id", "sk")) == [(10, D2, 1), (10, D3, 2)]
     assert rows_of(lookup_as_of(rows, backdate(versions, D2), "id", "sk")) == [(10, D1, 1), (10, D2, 1), (10, D3, 2)]
+
+
+def test_a_lookup_finds_versions_that_last_from_days_to_years(spark):
+    starts = ["2021-11-30", "2021-12-01", "2023-06-15", "2023-06-16", "2024-01-31"]
+    periods = zip(starts, [*starts[1:], OPEN_END_DATE])
+    versions = frame(spark, VERSIONS, [(key, 10, None, *period, 0) for key, period in enumerate(periods, 1)])
+    days = ["1970-01-01", "2021-11-29", *starts, "2022-07-04", "2023-06-14", "2024-01-30", "2030-01-01"]
+    found = lookup_as_of(frame(spark, "id bigint, dt string", [(10, day) for day in days]), versions, "id", "sk")
+    assert rows_of(found, "dt", "sk") == sorted((day, sum(start <= day for start in starts)) for day in days[2:])

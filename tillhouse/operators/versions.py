@@ -103,9 +103,24 @@ def backdate(versions: DataFrame, first_load: str | None) -> DataFrame:
 
 
 def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, *columns: str, skewed: bool = True) -> DataFrame:
-    """Add ``columns`` of the version that was valid on each row's ``dt``; rows without one are dropped."""
-    periods = versions.select(key, "start_date", "end_date", *columns)
-    return lookup(rows, periods, key, where=is_valid_on(F.col("dt")), skewed=skewed).drop("start_date", "end_date")
+    """Add ``columns`` of the version that was valid on each row's ``dt``; rows without one are dropped.
+
+    The month is part of the join key, so that a row meets only that month's versions of an often changed key.
+    """
+    first_end, last_start = versions.agg(F.min(_month("end_date")), F.max(_month("start_date"))).first()
+
+    def month(day: str) -> Column:
+        """All months before the first change count as one, and so do all after the last."""
+        return F.least(F.greatest(_month(day), F.lit(first_end)), F.lit(last_start))
+
+    months = F.explode(F.sequence(month("start_date"), month("end_date"))).alias("_month")
+    periods, dated = versions.select(key, months, "start_date", "end_date", *columns), {"_month": month("dt")}
+    matched = lookup(rows.withColumns(dated), periods, [key, "_month"], where=is_valid_on(F.col("dt")), skewed=skewed)
+    return matched.drop("_month", "start_date", "end_date")
+
+
+def _month(day: str) -> Column:
+    return F.expr(f"12 * int(substring({day}, 1, 4)) + int(substring({day}, 6, 2))")
 
 
 def _attributes(states: DataFrame, key: str) -> list[str]:
