@@ -11,17 +11,18 @@ alone. Each piece then finds its place from its rank among the pieces of its len
 
 from __future__ import annotations
 
+import os
 from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,11 +54,11 @@ def cut_documents(
     ``by_word`` encodes each distinct word once, which is several times faster. Set it only for a
     tokenizer that marks the end of every run of letters and drops white space; the ids are then the same.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
+    shared = docs.sparkSession.sparkContext.broadcast(_Tokenization(Tokenizer.from_file(tokenizer_path).to_str()))
     ending, piece_bytes = array("I", [end_id]).tobytes(), capacity * ID_BYTES
 
     def cut(text_slices: Iterator[list[bytes]]) -> Iterator[list[tuple]]:
-        encoder, cache = _worker_encoder(definition)
+        encoder, cache = shared.value.encoder, shared.value.cache
         for block in text_slices:
             texts = [text.decode(errors="replace") for text in block]
             bodies = cache.join(split_words(texts)) if by_word else encoder.encode(texts)
@@ -108,17 +109,26 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(joined.alias("ids"), in_order["offset"].alias("offsets"))
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: Broadcast[str]) -> tuple[_Encoder, WordCache]:
-    """A worker keeps its tokenizer, and the words it has encoded, from one task of a job to the next."""
-    encoder = _Encoder(definition.value)
-    return encoder, WordCache(encoder.encode_words)
+@dataclass(frozen=True)
+class _Tokenization:
+    """A tokenizer to broadcast. Each worker's copy remembers the words it has encoded for as long as the job runs."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> _Encoder:
+        return _Encoder(self.definition)
+
+    @cached_property
+    def cache(self) -> WordCache:
+        return WordCache(self.encoder.encode_words)
 
 
 class _Encoder:
     """A tokenizer that gives ids as bytes, and never pads or truncates."""
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

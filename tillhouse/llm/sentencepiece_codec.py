@@ -17,7 +17,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -77,6 +77,11 @@ class PieceModel:
             adds_leading_space=proto.normalizer_spec.add_dummy_prefix,
         )
 
+    @cached_property
+    def encoder(self) -> tuple[Callable[[str], str], WordCache]:
+        """The normaliser and the words encoded so far. A worker keeps them for as long as the job runs."""
+        return SentencePieceProcessor(model_proto=self.serialized).normalize, WordCache(TrieViterbi(self).encode)
+
     def spell(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text of ``ids``, without the space that encoding puts in front."""
         valid = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id).astype(np.intp)
@@ -96,7 +101,7 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encoded(slices: Iterator[list[bytes]]) -> Iterator[Iterable[tuple]]:
-        normalize, cache = _worker_encoder(shared.value)
+        normalize, cache = shared.value.encoder
         for texts in slices:
             words = marked_words([normalize(text.decode(errors="replace")) for text in texts])
             arrays = [np.frombuffer(ids, np.int32) for ids in cache.join(words)]
@@ -121,12 +126,6 @@ def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text_col: s
     return with_computed(rows, F.coalesce(ids_col, F.array()), f"`{text_col}` string", decoded)
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(model: PieceModel) -> tuple[Callable[[str], str], WordCache]:
-    """A worker keeps the model's normaliser, and the words it has encoded, from one task of a job to the next."""
-    return SentencePieceProcessor(model_proto=model.serialized).normalize, WordCache(TrieViterbi(model).encode)
-
-
 def marked_words(normalised: list[str]) -> pa.ListArray:
     """Each text cut before every run of space marks. A normalised text has no plain space, so that marks the cuts."""
     cut = [text.replace(SPACE_MARK, f" {SPACE_MARK}").replace(f"{SPACE_MARK} ", SPACE_MARK) for text in normalised]

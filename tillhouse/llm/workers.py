@@ -24,6 +24,7 @@ from tillhouse.scratch import new_folder
 
 # Working on a text takes many times its room, so batches are taken in slices of about this many bytes.
 _SLICE_SIZE = 2 << 20
+_CONVERTED_ROWS = 256
 
 
 @lru_cache(maxsize=1)
@@ -60,9 +61,9 @@ def with_computed(
 
     @F.arrow_udf(result_type)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        values = chain.from_iterable(slices(batch.to_numpy(zero_copy_only=False)) for batch in batches)
-        for results in compute(values):
+        for results in compute(chain.from_iterable(slices(_values(batch)) for batch in batches)):
             yield pa.array(list(results), arrow_type)
+            pa.default_memory_pool().release_unused()
 
     # A filter cannot be pushed through a generator, so filtering on a result does not compute it twice.
     name = spare_name(rows, "source")
@@ -70,6 +71,11 @@ def with_computed(
     return others.select("*", F.inline(F.array(computed(name)))).drop(name)
 
 
+def _values(batch: pa.Array) -> Iterator:
+    for start in range(0, len(batch), _CONVERTED_ROWS):
+        yield from batch.slice(start, _CONVERTED_ROWS).to_numpy(zero_copy_only=False)
+
+
 def slices(values: Iterable, size: int = _SLICE_SIZE, measure: Callable[[Sized], int] = len) -> Iterator[list]:
     """Consecutive lists of ``values``, each ending with the value that brings its total to ``size``."""
     held, total = [], 0
@@ -91,18 +97,19 @@ def split_words(texts: Sequence[str]) -> pa.ListArray:
 class WordCache:
     """Works out bytes for each distinct word once, since most words of a text have been seen before.
 
-    ``compute`` gets the new words in sorted order. The cache starts afresh when it passes ``max_bytes``.
+    ``compute`` gets the new words in sorted order. Past ``max_bytes``, the cache keeps only its most used words.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 48 << 20):
+    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 24 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._forget()
+        self._words, self._results = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int32)
 
     def join(self, texts: pa.ListArray) -> list[bytes]:
         """For each text, given as its words, the bytes of those words end to end."""
-        if self._words.nbytes + self._results.nbytes > self._max_bytes:
-            self._forget()
+        while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:
+            self._keep_most_used()
         words = texts.flatten().dictionary_encode()
         # The extra last place takes all known words that these texts lack.
         places = np.full(len(words.dictionary) + 1, -1)
@@ -112,12 +119,15 @@ class WordCache:
             unknown = unknown[pc.sort_indices(words.dictionary.take(unknown)).to_numpy()]
             places[unknown] = len(self._words) + np.arange(len(unknown))
             self._learn(words.dictionary.take(unknown))
+        self._uses[places[:-1]] += 1
         per_word = self._results.take(places[:-1]).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, per_word), pa.scalar(b"", per_word.type)).tolist()
 
     def _learn(self, words: pa.Array) -> None:
         results = pa.array(self._compute(words.to_numpy(zero_copy_only=False).tolist()), self._results.type)
         self._words, self._results = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._results, results])
+        self._uses = np.append(self._uses, np.zeros(len(words), np.int32))
 
-    def _forget(self) -> None:
-        self._words, self._results = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+    def _keep_most_used(self) -> None:
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) * 2 // 3])
+        self._words, self._results, self._uses = self._words.take(kept), self._results.take(kept), self._uses[kept]
