@@ -46,6 +46,8 @@ _STRAY_CHARACTER = "*"
 _NEAR_WORST = 0.5
 # Cues up to this strength arise by chance, and count only in a corpus that has no better ones.
 _CHANCE_STRENGTH = 2.0
+# Later, it takes this margin. Anything less would let lookalikes of insults pull in more of their kind.
+_SURE_MARGIN = 0.5
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ def train_toxicity_model(
         if not toxic or not clean:
             return ToxicityModel(None)
         machine = _fit_machine(toxic, clean, training)
-        scorer, toxic_above = machine.margins, F.lit(0.0)
+        scorer, toxic_above = machine.margins, F.lit(_SURE_MARGIN)
     scored = _with_margins(texts, F.col("text"), scorer).where("margins IS NOT NULL")
     *slopes, intercept = _calibrate(scored.select("margins", "toxic").orderBy(F.xxhash64("margins")), training)
     return ToxicityModel(machine, tuple(slopes), intercept)
@@ -110,9 +112,9 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``score``, the chance that the whole text is toxic, with its ``worst_word`` and ``margins``.
 
-    The margins are those of the worst word, the second worst, and the next one after the worst hundredth. Columns
-    of these names are replaced. A text that is null or has no letter scores 0, with no word or margins. Only
-    the text is read, so repeated rows score alike.
+    The margins are those of the worst word, the second worst, and the next one after the worst half percent.
+    Columns of these names are replaced. A text that is null or has no letter scores 0, with no word or margins.
+    Only the text is read, so repeated rows score alike.
     """
     if model.machine is None:
         blanks = {"worst_word": F.lit(None).cast("string"), "margins": F.lit(None).cast("array<double>")}
@@ -146,7 +148,7 @@ class _Reader:
         if not len(ranked):
             return None, None
         worst_word = _letters(tokens[int(margins.argmax())].as_py())
-        return worst_word, ranked.take([0, 1, 1 + len(ranked) // 100], mode="clip").tolist()
+        return worst_word, ranked.take([0, 1, 1 + len(ranked) // 200], mode="clip").tolist()
 
 
 def _normalised(text: bytes) -> str:
