@@ -6,6 +6,7 @@ A job that writes does so in a scratch warehouse of its own, and returns what it
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from tillhouse.schema import (
     Table,
     VersionedTable,
 )
+from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
 from tillhouse.sources.archive import archived_days, archived_lines, restore_extracts
 from tillhouse.sources.inputs import open_raw
@@ -182,9 +184,10 @@ def order_star_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's orders, payments and cancellations per load date, with their first and latest order so far."""
     warehouse, keyed = _unstored_facts(spark, open_raw(spark, data_dir))
-    summaries.write_user_summary(warehouse, ALL_DAYS, facts=keyed)
+    write = partial(summaries.write_user_summary, warehouse, ALL_DAYS, facts=keyed)
     times = {"day_first_time": F.min("create_time"), "day_last_time": F.max("create_time")}
     details = keyed.groupBy("dt", "user_sk", "user_id").agg(*(at.cast("string").alias(n) for n, at in times.items()))
+    _, details = in_parallel(spark, [write, partial(materialize, details)])
     summary = warehouse.read(USER_SUMMARY).join(details, ["dt", "user_sk"])
     return summary.select("dt", "user_id", *USER_SUMMARY.columns[:-1], *times)
 

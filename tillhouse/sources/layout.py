@@ -24,7 +24,8 @@ def file_format(table: Table) -> str:
 def file_options(table: Table) -> dict[str, str]:
     """How a table's files are written and read. Raw text keeps spaces, and tells null from empty."""
     if not table.is_raw:
-        return {"compression": "snappy"}
+        # Snappy looks no further back than this, and larger buffers only make a file dearer to open.
+        return {"compression": "snappy", "orc.compress.size": "65536"}
     return {
         "escape": '"',
         "nullValue": NULL_TEXT,
