@@ -26,9 +26,12 @@ def found_plainly(text):
         "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18],
         "hex": [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16],
     }
-    spans = sorted(((kind, *match.span()) for kind in kinds for match in kinds[kind]), key=lambda span: span[1])
-    listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-    return *map(len, kinds.values()), hashlib.sha256(listed.encode()).hexdigest()
+
+    def checksum(span_of):
+        spans = sorted(((kind, *span_of(match)) for kind in kinds for match in kinds[kind]), key=lambda span: span[1])
+        return hashlib.sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in spans).encode()).hexdigest()
+
+    return *map(len, kinds.values()), checksum(lambda match: match.span(match.lastindex or 0)), checksum(re.Match.span)
 
 
 def test_base_spans_equal_those_of_plain_patterns(spark, tmp_path):
@@ -41,7 +44,8 @@ def test_base_spans_equal_those_of_plain_patterns(spark, tmp_path):
     rows = [(number, None, text) for number, text in enumerate(texts)]
     frame(spark, SCHEMA, rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = queries.secret_spans(spark, str(tmp_path))
-    assert rows_of(result, *result.columns[:5]) == [(n, *found_plainly(text or "")) for n, text in enumerate(texts)]
+    found = rows_of(result, *result.columns[:5], "match_sha256")
+    assert found == [(n, *found_plainly(text or "")) for n, text in enumerate(texts)]
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())
 
 
@@ -61,7 +65,7 @@ def test_other_candidates_are_added_only_where_few_owners_hold_them(spark):
     widespread = [(number, str(number), f"see {OPAQUE[::-1]}") for number in range(5)]
     rare = [(10, "a", f"use {OPAQUE}"), (11, "a", f"token={OPAQUE}"), (12, "b", "db://me:Xk29fLq0z@host")]
     findings = scanned(spark, [*widespread, *rare]).select("doc_id", F.inline("secrets"))
-    assert rows_of(findings, "doc_id", "kind", "start") == [(10, "opaque", 4), (11, "assign", 0), (12, "login", 2)]
+    assert rows_of(findings, "doc_id", "kind", "start") == [(10, "opaque", 4), (11, "assign", 6), (12, "login", 8)]
 
 
 def test_redaction_masks_values_once_and_leaves_examples_and_other_text(spark):

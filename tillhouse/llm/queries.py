@@ -53,7 +53,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials. A source counts as an owner, and each document as a repository."""
+    """Where each document holds credentials. A source counts as an owner, and each document as a repository.
+
+    Spans are those of the values. ``match_sha256`` is ``base_sha256`` for the whole matches, keywords included.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     base_kinds = [rule.kind for rule in RULES if rule.base]
 
@@ -64,12 +67,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
         return F.array_join(spans, ",")
 
+    def whole(finding: Column) -> Column:
+        return F.struct(finding["match_start"].alias("start"), *(finding[name].alias(name) for name in ("end", "kind")))
+
     return find_secrets(docs, owner_col="source", repository_col="doc_id").select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(having("kind", *base_kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         *(listed(having("verdict", verdict)).alias(f"{verdict}_spans") for verdict in (LIVE, EXAMPLE)),
+        F.sha2(listed(F.sort_array(F.transform(having("kind", *base_kinds), whole))), 256).alias("match_sha256"),
     )
 
 

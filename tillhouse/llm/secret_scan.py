@@ -60,10 +60,11 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets`` to every row, replacing a column of that name: its findings by start, then by rule.
 
-    A finding has its rule's ``kind``; the ``start`` and exclusive ``end`` of the whole match, in code points;
-    ``value_start_byte`` and ``value_end_byte``; the ``n_owners`` and ``n_repositories`` that hold the
-    value anywhere in ``docs``; and a ``verdict``. That is ``example`` from ``example_owners`` owners and
-    ``example_repositories`` repositories on, otherwise ``live`` if the value looks random, else ``doubtful``.
+    A finding has its rule's ``kind``; the ``start`` and exclusive ``end`` of the value in code points, and the same
+    as ``start_byte`` and ``end_byte``; the ``match_start`` of any words that lead up to it; the ``n_owners`` and
+    ``n_repositories`` that hold the value anywhere in ``docs``; and a ``verdict``. That is ``example`` from
+    ``example_owners`` owners and ``example_repositories`` repositories on, otherwise ``live`` if the value looks
+    random, else ``doubtful``.
 
     Each rule's matches are leftmost and do not overlap; those of different rules may. A null text has no
     findings. Null is one owner, and one repository of each owner. Repeated rows get the same findings and
@@ -79,7 +80,7 @@ def find_secrets(
     judged = lookup(_located(matches), _ownership(matches), "value_hash").withColumn("verdict", verdict)
     reported = judged.where(F.col("base") | ((F.col("verdict") == LIVE) & ~F.col("inside_base")))
 
-    fields = ["kind", "start", "end", "value_start_byte", "value_end_byte", "n_owners", "n_repositories", "verdict"]
+    fields = ["kind", "start", "end", "start_byte", "end_byte", "match_start", "n_owners", "n_repositories", "verdict"]
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", F.struct(*fields).alias("finding"))))
     per_text = materialize(reported.groupBy("text_key").agg(in_order["finding"].alias("secrets")))
     return attach(docs, text_key, per_text).withColumn("secrets", F.coalesce("secrets", F.array()))
@@ -94,8 +95,8 @@ def redacted(
     """
     chosen = F.filter(secrets, lambda finding: finding["verdict"].isin(*verdicts))
     # With starts and ends sorted apart, the clear stretches lie between each end and the next start.
-    clear_from = F.array_prepend(F.sort_array(chosen["value_end_byte"]), 0)
-    clear_until = F.array_append(F.sort_array(chosen["value_start_byte"]), F.octet_length(text))
+    clear_from = F.array_prepend(F.sort_array(chosen["end_byte"]), 0)
+    clear_until = F.array_append(F.sort_array(chosen["start_byte"]), F.octet_length(text))
 
     def clear_stretches(content: Column) -> Column:
         return F.zip_with(
@@ -126,6 +127,7 @@ def _matches(holders: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                 F.length(passed).alias("chars_passed"),
                 F.octet_length(passed).alias("bytes_passed"),
                 F.length(part["match"]).alias("match_chars"),
+                F.length(value).alias("value_chars"),
                 F.octet_length(value).alias("value_bytes"),
                 F.when(F.length(value) >= rule.min_length, F.unhex(F.sha2(value, 256))).alias("value_hash"),
                 _looks_random(value).alias("looks_random"),
@@ -164,12 +166,13 @@ def _located(matches: DataFrame) -> DataFrame:
     distinct = matches.drop("owner", "repository").distinct().repartition("text_key")
     candidates = distinct.withColumns(
         {
-            "start": end - F.col("match_chars"),
+            "match_start": end - F.col("match_chars"),
+            "start": end - F.col("value_chars"),
             "end": end,
-            "value_start_byte": end_byte - F.col("value_bytes"),
-            "value_end_byte": end_byte,
+            "start_byte": end_byte - F.col("value_bytes"),
+            "end_byte": end_byte,
         }
     ).where(F.col("value_hash").isNotNull())
-    base_end = F.when(F.col("base"), F.col("value_end_byte")).otherwise(0)
-    base_reach = F.max(base_end).over(in_text.orderBy("value_start_byte", F.desc("base")))
-    return candidates.withColumn("inside_base", base_reach >= F.col("value_end_byte"))
+    base_end = F.when(F.col("base"), F.col("end_byte")).otherwise(0)
+    base_reach = F.max(base_end).over(in_text.orderBy("start_byte", F.desc("base")))
+    return candidates.withColumn("inside_base", base_reach >= F.col("end_byte"))
