@@ -2,7 +2,7 @@
 
 Every language has its own probabilities for the pieces of one fixed vocabulary. A word's likelihood is
 the sum, over all ways to cut it into pieces, of the product of their probabilities; the forward algorithm
-computes it. The probabilities are fitted by expectation maximisation, each round one pass of Spark over
+computes it. The probabilities are fitted by expectation maximisation, each step one pass of Spark over
 the distinct words. Words and pieces are compared as UTF-8, and every byte is a piece, so any script works.
 """
 
@@ -56,7 +56,7 @@ def train_language_model(
     text_col: str = "text",
     language_col: str = "lang",
     documents_per_language: int = 10_000,
-    rounds: int = 3,
+    iterations: int = 3,
 ) -> LanguageModel:
     """Fit on the whole texts of a sample of about ``documents_per_language`` of each language, or all it has.
 
@@ -74,7 +74,7 @@ def train_language_model(
     languages = sorted(row.language for row in counts.select("language").distinct().collect())
 
     model = LanguageModel(languages, pieces, np.full((len(pieces), len(languages)), -np.log(len(pieces))))
-    for _ in range(rounds if languages else 0):
+    for _ in range(iterations if languages else 0):
         expected = _expected_counts(counts, model)
         pooled = (expected / expected.sum(axis=0)).mean(axis=1, keepdims=True)
         smoothed = expected + _PRIOR_PIECES * (pooled + 1 / len(pieces)) / 2

@@ -55,13 +55,13 @@ class Training:
     """How the model is fitted.
 
     It sees the whole texts of about ``texts_per_label`` rows of each label, or all there are. Each of the
-    ``rounds`` hands the machine at most ``witnesses_per_label`` distinct words of each label.
+    ``iterations`` hands the machine at most ``witnesses_per_label`` distinct words of each label.
     """
 
     texts_per_label: int = 6_000
     witnesses_per_label: int = 1_000
     landmarks: int = 600
-    rounds: int = 3
+    iterations: int = 3
     cost: float = 10.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
@@ -97,7 +97,7 @@ def train_toxicity_model(
     cues, clean = _cues(counts, limit), Counter(dict(common_words.take(limit)))
     by_chance = min(_CHANCE_STRENGTH, _NEAR_WORST * max(cues.values(), default=0.0))
     scorer, toxic_above = partial(_cue_scores, cues), F.greatest(_NEAR_WORST * F.col("worst"), F.lit(by_chance))
-    for _ in range(training.rounds):
+    for _ in range(training.iterations):
         toxic, hardest = _witnesses(texts, counts, scorer, toxic_above, limit)
         clean = Counter(hardest) | clean
         if not toxic or not clean:
