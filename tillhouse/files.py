@@ -6,6 +6,7 @@ from contextlib import closing
 from functools import lru_cache
 from types import SimpleNamespace
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -48,8 +49,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(located):
         return []
     java = _java(spark.sparkContext)
+    try:
+        entries = file_system.listStatus(located)
+    except Py4JJavaError:
+        if file_system.exists(located):
+            raise
+        return []  # Another job has just cleared away a folder of its own.
     # Joined in the JVM, a listing comes over in one call rather than several per entry.
-    listing = java.as_sequence(java.file_util.stat2Paths(file_system.listStatus(located))).mkString("\0")
+    listing = java.as_sequence(java.file_util.stat2Paths(entries)).mkString("\0")
     return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
@@ -108,4 +115,4 @@ def remove_own(spark: SparkSession, path: str) -> None:
     if path in _claimed:
         file_system, located = hadoop_path(spark, path)
         file_system.delete(located, True)
-        _claimed.discard(path)
+        _claimed.difference_update([own for own in tuple(_claimed) if f"{own}/".startswith(f"{path}/")])

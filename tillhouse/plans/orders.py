@@ -75,8 +75,8 @@ def paid_orders(orders: DataFrame) -> DataFrame:
     return counted_orders(orders).where(is_paid())
 
 
-def order_keys(orders: DataFrame) -> DataFrame:
+def order_keys(orders: DataFrame, loads: Span) -> DataFrame:
     """A gapless ``order_sk`` per order id. Ids new in the newest load continue after those issued before."""
     first_seen = orders.where(has_order_id()).groupBy("order_id").agg(first_day("dt").alias("first_dt"))
-    is_new = F.col("first_dt") == F.lit(Span.of(orders).last)
+    is_new = F.col("first_dt") == F.lit(loads.last)
     return number_rows(first_seen, [is_new, "order_id"], "order_sk")

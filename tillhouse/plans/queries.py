@@ -170,7 +170,8 @@ def orders_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless key for every order id, with the newest load's orders continuing after all earlier ones."""
-    return orders.order_keys(open_raw(spark, data_dir).orders)
+    raw = open_raw(spark, data_dir)
+    return orders.order_keys(raw.orders, raw.span())
 
 
 def order_star_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,14 +55,14 @@ def abc_classes(paid: DataFrame, a_percent: int = 80, b_percent: int = 95) -> Da
     )
 
 
-def unsold(paid: DataFrame, products: DataFrame, day: str | None, idle_days: int = 30) -> DataFrame:
-    """Products in the newest load that have been listed, yet not sold, for the ``idle_days`` ending with ``day``."""
+def unsold(paid: DataFrame, products: DataFrame, loads: Span, day: str | None, idle_days: int = 30) -> DataFrame:
+    """Products in the last of their ``loads`` that were listed, yet not sold, for ``idle_days`` up to ``day``."""
     today, load_date = F.lit(day).cast("date"), F.col("dt").cast("date")
     listed = (
         _with_product(products)
         .groupBy("product_id")
         .agg(F.min(load_date).alias("first_dt"), F.max(load_date).alias("last_dt"))
-        .where((F.col("last_dt") == Span.of(products).last_date) & (F.datediff(today, "first_dt") >= idle_days))
+        .where((F.col("last_dt") == loads.last_date) & (F.datediff(today, "first_dt") >= idle_days))
     )
     sold = paid.where(F.col("order_day") <= today)
     last_sales = sold.groupBy("product_id").agg(F.max("order_day").alias("last_sale_day"))

@@ -8,7 +8,7 @@ from tillhouse.plans.backfill import backfill
 from tillhouse.plans.facts import star_join
 from tillhouse.plans.orders import counted_orders, paid_orders
 from tillhouse.reports import baskets, categories, customers, estimates, fulfilment, products, residence, sales, trends
-from tillhouse.schema import ODS_CATEGORY
+from tillhouse.schema import ODS_CATEGORY, ODS_PRODUCT, ODS_USER
 from tillhouse.sources.inputs import open_raw
 from tillhouse.sources.warehouse import Warehouse
 
@@ -16,7 +16,7 @@ from tillhouse.sources.warehouse import Warehouse
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by city and province, with subtotals, by where each buyer lived when ordering."""
     raw = open_raw(spark, data_dir)
-    return sales.by_region(counted_orders(raw.orders), raw.users)
+    return sales.by_region(counted_orders(raw.orders), raw.users, raw.span(ODS_USER))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed products without a paid order in the thirty days up to the newest load."""
     raw = open_raw(spark, data_dir)
-    return products.unsold(paid_orders(raw.orders), raw.products, raw.span().last)
+    return products.unsold(paid_orders(raw.orders), raw.products, raw.span(ODS_PRODUCT), raw.span().last)
 
 
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

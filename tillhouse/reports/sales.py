@@ -21,9 +21,9 @@ def with_current(rows: DataFrame, loads: DataFrame, key: str, *columns: str) ->
     return lookup(rows, newest_states(loads, key).select(key, *columns), key)
 
 
-def by_region(orders: DataFrame, users: DataFrame) -> DataFrame:
+def by_region(orders: DataFrame, users: DataFrame, user_loads: Span) -> DataFrame:
     """Sales per city, per province and in total, by where the buyer lived on the day of the order."""
-    homes = backdate(version_periods(daily_states(users, "user_id"), "user_id"), Span.of(users).first)
+    homes = backdate(version_periods(daily_states(users, "user_id"), "user_id"), user_loads.first)
     dated = orders.withColumn("dt", F.col("order_day").cast("string"))
     located = lookup_as_of(dated, homes, "user_id", "province", "city")
     buyers = located.groupBy("province", "city", "user_id").agg(*measures(*_TOTALS))
