@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -26,7 +26,7 @@ def are_similar(one, other, percent):
 
 @pytest.fixture(scope="module")
 def texts():
-    """Families of edited copies, a chain whose ends are unalike, and a passage that unrelated texts share."""
+    """Families of edited copies, a chain whose ends are unalike, a passage in unrelated texts, and filled-in forms."""
     dice, made = random.Random(0), [*ODD_TEXTS, "ONE", "two\nwords", "é", "É"]
     for family, copies in enumerate([120, 30, 5, 2, 2]):
         for _ in range(copies):
@@ -38,6 +38,9 @@ def texts():
     chain = prose(300, seed=10).split()
     made += [" ".join(chain[start : start + 100]) for start in range(0, 200, 6)]
     made += [f"{prose(60, seed=11)} {prose(words, seed=100 + words)}" for words in range(1, 40)]
+    for seed, (words, with_blank_form) in enumerate(product((14, 20, 26, 40), (True, False)), 20):
+        form = prose(words, seed)
+        made += [form] * with_blank_form + [f"{form} a{number} b{number}" for number in (1, 2, 3, 3)]
     return dice.sample(made, len(made))
 
 
@@ -98,6 +101,12 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     assert rows_of(kept, "doc_id") == [(None,), (3,), (5,), (6,), (7,)]
 
 
+def test_a_third_of_all_rows_filled_in_from_one_form_are_linked_without_comparing_them(spark):
+    text = f"if(id % 3 = 0, '{prose(80)} ' || id, 'only ' || id) AS text"
+    linked = link_documents(spark.range(90_000, numPartitions=8).selectExpr("id AS doc_id", text))
+    assert rows_of(linked.where("n_links > 0").groupBy("component_id", "n_links").count()) == [(0, 29_999, 30_000)]
+
+
 def test_the_query_matches_its_definition(spark, corpus_dir):
     result = queries.near_duplicate_components(spark, corpus_dir)
     assert_matches_sql(result, statement("near_duplicate_components"), corpus_dir)

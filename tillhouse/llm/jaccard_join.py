@@ -3,13 +3,15 @@
 1. All shingles of all documents are counted. A document whose rare-first prefix holds nothing but
    shingles of its own can match no other, and most documents leave here.
 2. Equal sets among the rest are merged, so a mass of copies is one set from here on.
-3. Their shingles are ranked by rarity. Each prefix shingle is assigned to the first set that indexes it, so
-   the many shingles that near copies share lead to a few meeting places, and a set travels to each once.
-4. A crowded meeting place is cut into tiles of bounded size. Each tile joins its sets on their prefix
+3. Their shingles are ranked by rarity. Sets of one size that differ only in shingles of their own are *twins*:
+   they compare alike with every other set. One stands for all, so a mass of filled-in templates is few sets too.
+4. Each prefix shingle is assigned to the first set that indexes it. The many shingles that near copies share
+   thus lead to a few meeting places, and a set travels to each once.
+5. A crowded meeting place is cut into tiles of bounded size. Each tile joins its sets on their prefix
    shingles, filters and verifies; see ``prefix_filter``.
 
-Shingles are compared by 64-bit hashes. Work on a group of different but similar texts grows with the square
-of its size, as its number of links does, and is spread over all tasks.
+Shingles are compared by 64-bit hashes. Work on similar sets that are no twins grows with the square of their
+number, as their links do, and is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import utf8
-from tillhouse.llm.prefix_filter import Sets, in_index_prefix, in_probe_prefix, similar_sets
+from tillhouse.llm.columns import hash128, utf8
+from tillhouse.llm.prefix_filter import Sets, in_index_prefix, in_probe_prefix, reaches_threshold, similar_sets
 from tillhouse.llm.shingles import set_digest, shingle_set
 from tillhouse.llm.sieve import rows_with, rows_without
 from tillhouse.llm.workers import slices, with_computed
@@ -35,7 +37,7 @@ from tillhouse.scratch import materialize
 
 # Shingles are counted in buckets of about this many, and travel in one packet per bucket and block of text.
 _BUCKET_SHINGLES = 1 << 18
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 # A tile joins two chunks of sets. A chunk has about this many tokens, each set counting for some extra ones.
 _CHUNK_TOKENS = 1 << 18
 _SET_OVERHEAD = 256
@@ -70,25 +72,10 @@ def link_documents(
     columns are ignored.
     """
     profiles, sets = _contenders(docs, similarity, id_col, text_col)
-
-    def linked_in_tile(tile: pa.Table) -> pa.Table:
-        """Instead of all pairs, one row per linked set: its count of links and the least id it reaches."""
-        tile, matches = _join_tile(tile, similarity.percent)
-        copies, roots = tile["copies"].to_numpy(), tile["set_id"].to_numpy().copy()
-        links = np.zeros(len(tile), np.int64)
-        for one, others, _ in matches:
-            links[one] += copies[others].sum()
-            links[others] += copies[one]
-            joined = np.unique(np.append(roots[others], roots[one]))
-            roots[np.isin(roots, joined)] = joined[0]
-        summary = pa.table({"node": tile["node"], "set_id": tile["set_id"], "root": roots, "links": links})
-        return summary.filter(links > 0)
-
-    tiles = _tiles(sets, similarity.percent, chunk_tokens)
-    linked = materialize(tiles.applyInArrow(linked_in_tile, "node bigint, set_id bigint, root bigint, links bigint"))
+    linked = materialize(_linked_sets(_ranked(sets, similarity.percent), similarity.percent, chunk_tokens))
     components = connected_components(linked, "set_id", "root").withColumnRenamed("node", "set_id")
     outcomes = (
-        sets.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        sets.join(linked.select("node", "links"), "node", "left")
         .join(components, "set_id", "left")
         .select("digest", "set_id", "component", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"))
     )
@@ -128,7 +115,7 @@ def similar_pairs(
             }
         )
 
-    tiles = _tiles(sets, similarity.percent, chunk_tokens)
+    tiles = _tiles(_ranked(sets, similarity.percent), similarity.percent, chunk_tokens)
     return tiles.applyInArrow(pairs_in_tile, "set_id bigint, other_set_id bigint, overlap bigint, jaccard double")
 
 
@@ -210,18 +197,55 @@ def _private_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(sole_holders, "id bigint")
 
 
-def _tiles(sets: DataFrame, percent: int, chunk_tokens: int) -> GroupedData:
-    """The sets as lists of tokens, grouped so that any two with a common prefix token meet where it belongs."""
+def _ranked(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that can still link, each with its shared shingles as ascending ``tokens``, the rarest first."""
     held = sets.select("node", F.explode("shingles").alias("shingle"))
     frequencies = materialize(held.groupBy("shingle").count().where("count > 1"))
     ranks = number_rows(frequencies, ["count", "shingle"], "token").select("shingle", "token")
     lists = lookup(held, ranks, "shingle").groupBy("node").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    ranked = materialize(
+    return materialize(
         sets.select("node", "set_id", "copies", "size")
         .join(lists, "node")
         .where(in_probe_prefix(F.size("tokens").cast("bigint"), F.col("size"), percent))
     )
 
+
+def _linked_sets(ranked: DataFrame, percent: int, chunk_tokens: int) -> DataFrame:
+    """Edges from a ``set_id`` to a ``root`` that span all components.
+
+    One edge of every linked set also has its ``node``, and in ``links`` the number of rows of the sets it links to.
+    """
+
+    def linked_in_tile(tile: pa.Table) -> pa.Table:
+        """Instead of all pairs, one row per linked set: its count of links and the least id it reaches."""
+        tile, matches = _join_tile(tile, percent)
+        copies, roots = tile["copies"].to_numpy(), tile["set_id"].to_numpy().copy()
+        links = np.zeros(len(tile), np.int64)
+        for one, others, _ in matches:
+            links[one] += copies[others].sum()
+            links[others] += copies[one]
+            joined = np.unique(np.append(roots[others], roots[one]))
+            roots[np.isin(roots, joined)] = joined[0]
+        summary = pa.table({"node": tile["node"], "set_id": tile["set_id"], "root": roots, "links": links})
+        return summary.filter(links > 0)
+
+    twins = ranked.withColumn("kind", hash128(F.struct("size", "tokens").cast("string")))
+    least, same = (F.min(name).alias(name) for name in ("node", "set_id", "size")), F.first("tokens").alias("tokens")
+    kinds = materialize(twins.groupBy("kind").agg(*least, same, F.sum("copies").alias("copies")))
+    tiles = _tiles(kinds, percent, chunk_tokens)
+    between = materialize(tiles.applyInArrow(linked_in_tile, "node bigint, set_id bigint, root bigint, links bigint"))
+
+    twins_link = reaches_threshold(F.size("tokens").cast("bigint"), F.col("size"), F.col("size"), percent)
+    per_kind = kinds.join(between.groupBy("node").agg(F.sum("links").alias("outside")), "node", "left").select(
+        "kind", F.col("set_id").alias("root"), "outside", F.when(twins_link, F.col("copies")).alias("inside")
+    )
+    links = F.zeroifnull("outside") + F.zeroifnull(F.col("inside") - F.col("copies"))
+    per_set = lookup(twins, per_kind, "kind").select("node", "set_id", "root", links.alias("links")).where("links > 0")
+    return per_set.unionByName(between.select("set_id", "root"), allowMissingColumns=True)
+
+
+def _tiles(ranked: DataFrame, percent: int, chunk_tokens: int) -> GroupedData:
+    """The sets, grouped so that any two with a common prefix token meet where that token belongs."""
     positions = ranked.select("node", "size", F.size("tokens").cast("bigint").alias("length"), F.posexplode("tokens"))
     remaining = F.col("length") - F.col("pos")
     prefixes = positions.where(in_probe_prefix(remaining, F.col("size"), percent)).withColumnRenamed("col", "token")
