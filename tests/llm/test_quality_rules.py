@@ -8,7 +8,7 @@ import zstandard
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of
 from tillhouse.llm import queries
-from tillhouse.llm.quality_rules import judge_quality
+from tillhouse.llm.quality_rules import QualityLimits, fit_limits, judge_quality
 
 
 def counted_plainly(text):
@@ -70,6 +70,15 @@ def test_the_ratio_is_that_of_the_whole_text_and_its_band_falls_with_length(spar
     assert long[2] < short[2] and long[3] < short[3]
 
 
+def test_fitted_limits_reject_what_is_unusual_for_its_length_however_often_it_is_copied(spark):
+    padded = " ".join(f"{word}$$$$$$" for word in prose(150, seed=500).split())
+    texts = [*[padded] * 200, None, prose(60), prose(9000), *(prose(250 + seed, seed) for seed in range(100))]
+    docs = with_clashes(documents(spark, texts), "ratio", "step")
+    assert rows_of(judge_quality(docs).where("NOT kept"), "doc_id") == [(200,)]
+    rejected = judge_quality(docs, limits=fit_limits(docs)).where("NOT kept")
+    assert rows_of(rejected.groupBy("reason").count()) == [("repetitive", 200), ("too_short", 1)]
+
+
 def test_no_clean_document_of_the_sample_is_lost_to_the_bands(spark, corpus_dir):
     judged = queries.document_quality(spark, corpus_dir).join(queries.read_table(spark, corpus_dir, "labels"), "doc_id")
     assert judged.where("quality = 1 AND NOT base_failed AND NOT kept").isEmpty()
@@ -78,3 +87,4 @@ def test_no_clean_document_of_the_sample_is_lost_to_the_bands(spark, corpus_dir)
 
 def test_an_empty_table(spark):
     assert rows_of(judge_quality(documents(spark, []))) == []
+    assert fit_limits(documents(spark, [])) == QualityLimits()

@@ -4,23 +4,29 @@ Prose compresses to a predictable share of its size. Text far below that band re
 far above it is noise such as encoded binary data. The band falls as texts grow, because the compressor
 has more to learn from. Fixed chunks are held against the band too, which exposes a document whose
 repetitive and random parts would average out.
+
+The standard bands suit any natural text, and so are wide. ``fit_limits`` raises their lower edge to what is
+usual for each length in one corpus.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import utf8
+from tillhouse.llm.columns import hash128, utf8
 from tillhouse.llm.workers import with_computed
 
 _SYMBOLS = b"#*$%&|<>"
+_LENGTH_STEPS_PER_DOUBLING = 4
+# The quartiles of a normal distribution lie this many standard deviations apart.
+_QUARTILE_SPREAD = 1.349
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "ratio double, min_ratio double, max_ratio double, repetitive_share double, incompressible_share double"
@@ -34,6 +40,7 @@ class QualityLimits:
     ``bands`` lists (length in bytes, least ratio, greatest ratio), where a ratio is compressed size over
     size at zstandard's ``level``. Limits between two lengths are interpolated on a log scale. The
     defaults leave room for scripts of two or three bytes a letter, which compress further than Latin.
+    ``corpus_floors`` comes from ``fit_limits``, and has a further least ratio of whole texts for each step of length.
     """
 
     min_words: int = 50
@@ -50,6 +57,34 @@ class QualityLimits:
     level: int = 3
     chunk_bytes: int = 1_024
     max_bad_chunk_share: float = 0.35
+    corpus_floors: tuple[float, ...] = ()
+
+
+def fit_limits(
+    docs: DataFrame,
+    text_col: str = "text",
+    limits: QualityLimits = QualityLimits(),
+    deviations: float = 5.0,
+    min_shortfall: float = 0.1,
+    min_texts: int = 30,
+) -> QualityLimits:
+    """``limits`` that also reject texts which compress far better than others of their length in ``docs``.
+
+    The floor for a length lies ``deviations`` robust standard deviations below the median ratio, and at least
+    ``min_shortfall`` of it. It comes from all distinct texts that meet ``limits``, so copies count once and null
+    texts not at all. A length with fewer than ``min_texts`` of them keeps the standard band.
+    """
+    passing = judge_quality(docs.select(text_col), text_col, limits).where("kept AND ratio IS NOT NULL")
+    # Rounded ratios have few values, so an exact percentile needs little room however many texts there are.
+    texts = passing.select(hash128(utf8(text_col)), _length_step(text_col), F.round("ratio", 3)).distinct()
+    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75])
+    per_length = texts.toDF("digest", "step", "ratio").groupBy("step").agg(F.count("*"), quartiles)
+    floors = {
+        step: median - max(deviations * (high - low) / _QUARTILE_SPREAD, min_shortfall * median)
+        for step, count, (low, median, high) in per_length.collect()
+        if count >= min_texts
+    }
+    return replace(limits, corpus_floors=tuple(floors.get(step, 0.0) for step in range(max(floors, default=-1) + 1)))
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -83,9 +118,15 @@ def judge_quality(docs: DataFrame, text_col: str = "text", limits: QualityLimits
         .when(F.col("repetitive_share") + F.col("incompressible_share") > limits.max_bad_chunk_share, "bad_chunks")
     )
     measured = with_computed(docs, utf8(text_col), _MEASURES, measure)
+    floor = F.get(F.lit(list(limits.corpus_floors)).cast("array<double>"), _length_step(text_col))
+    measured = measured.withColumn("min_ratio", F.greatest("min_ratio", floor))
     return measured.withColumns({"base_failed": too_short | repeats_words, "reason": reason, "kept": reason.isNull()})
 
 
+def _length_step(text_col: str) -> Column:
+    return (_LENGTH_STEPS_PER_DOUBLING * F.log2(F.octet_length(text_col))).cast("int")
+
+
 def _word_measures(text: bytes) -> tuple[int, int, int, int, int]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]

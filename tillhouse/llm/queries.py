@@ -19,7 +19,7 @@ from tillhouse.llm.html_extraction import extract_main_text, train_extractor
 from tillhouse.llm.jaccard_join import Similarity, link_documents
 from tillhouse.llm.language_id import identify_language, read_vocabulary, train_language_model
 from tillhouse.llm.packing import cut_documents, pack_pieces
-from tillhouse.llm.quality_rules import judge_quality
+from tillhouse.llm.quality_rules import fit_limits, judge_quality
 from tillhouse.llm.sampling import sample_per_class
 from tillhouse.llm.secret_scan import EXAMPLE, LIVE, RULES, find_secrets
 from tillhouse.llm.sieve import rows_with
@@ -84,7 +84,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and compression ratio, and whether it is fit to train on."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     evidence = ["reason", "ratio", "repetitive_share", "incompressible_share"]
-    return judge_quality(_texts(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", *evidence)
+    docs = _texts(spark, data_dir)
+    return judge_quality(docs, limits=fit_limits(docs)).select("doc_id", *counts, "base_failed", "kept", *evidence)
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
