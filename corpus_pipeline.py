@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.exact_dedup import mark_duplicates
 from tillhouse.llm.jaccard_join import Similarity, drop_near_duplicates
-from tillhouse.llm.quality_rules import judge_quality
+from tillhouse.llm.quality_rules import fit_limits, judge_quality
 from tillhouse.llm.queries import packing_layout, read_table
 from tillhouse.llm.secret_scan import find_secrets, redacted
 from tillhouse.scratch import materialize
@@ -21,7 +21,7 @@ _READ = ("doc_id", "text", "source", "n_chars")
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or incompressible. Null and empty texts are too short."""
-    return _restored(judge_quality(_shielded(docs)).where("kept"), docs)
+    return _restored(judge_quality(_shielded(docs), limits=fit_limits(docs)).where("kept"), docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
