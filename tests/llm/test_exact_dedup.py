@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_matches_sql, frame, rows_of
-from tillhouse.llm import queries
+from tillhouse.llm import queries, sieve
 from tillhouse.llm.columns import hash128
 from tillhouse.llm.exact_dedup import mark_duplicates
 from tillhouse.statements import statement
@@ -41,6 +41,16 @@ def test_one_of_repeated_rows_stays_and_a_null_id_loses(spark, keep):
     assert set(rows_of(marked, "claim", "row", "`a.b`")) == {("extra",) * 3}
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("filter_words", [1, 1 << 20], ids=["full filter", "sparse filter"])
+def test_single_texts_are_kept_whether_or_not_the_sieve_rules_them_out(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(sieve, "_FILTER_WORDS", filter_words)
+    docs = spark.range(3000, numPartitions=8).selectExpr("id AS doc_id", "string(id % 2000) AS text")
+    assert rows_of(mark_duplicates(docs), *VERDICT) == [
+        (n, n % 2000, 2 if n % 2000 < 1000 else 1, n < 2000) for n in range(3000)
+    ]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_third_of_all_rows_in_one_group(spark):
     docs = spark.range(30_000, numPartitions=8).selectExpr("id AS doc_id", "if(id % 3 = 1, 'copy', string(id)) AS text")

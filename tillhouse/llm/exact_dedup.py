@@ -1,7 +1,8 @@
 """Exact duplicates: group by a 128-bit hash, then compare bytes inside the groups.
 
-Only hashes are shuffled to find the groups. Texts move only if their hash occurs more than once, and
-each task folds its copies of a text into one row before they do, so a huge group is no burden.
+Only hashes are shuffled to find the groups. A text whose hash is its own stays where it was read if the
+``sieve`` can tell, and otherwise moves once. Before the others are compared, each task folds its copies
+of a text into one row, so a huge group is no burden.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import hash128, utf8
-from tillhouse.llm.sieve import rows_with, rows_without
+from tillhouse.llm.sieve import sift
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
 
@@ -33,23 +34,22 @@ def mark_duplicates(
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep is 'smallest' or 'largest', got {keep!r}")
-    doc_id, digest = F.col(id_col), content_hash(utf8(text_col))
-    repeated = materialize(docs.groupBy(digest.alias("digest")).count().where("count > 1").select("digest"))
-
-    alone = rows_without(docs, digest, repeated).select(
-        F.struct("*").alias("row"),
-        doc_id.alias("keep_id"),
-        F.lit(1).cast("bigint").alias("group_size"),
-        F.lit(True).alias("kept"),
-    )
+    hashed = docs.select(F.struct("*").alias("row"), content_hash(utf8(text_col)).alias("digest"))
+    repeated = materialize(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    ruled_out, possible = sift(hashed, F.col("digest"), repeated)
+
+    doc_id = F.col("row")[id_col]
     # The serial number tells repeated rows apart. Storing it keeps it the same when a task is retried.
     nulls_lose, best = (doc_id.isNull(), F.min) if keep == "smallest" else (doc_id.isNotNull(), F.max)
     claim = F.struct(nulls_lose.alias("rank"), doc_id.alias("id"), F.monotonically_increasing_id().alias("serial"))
-    suspects = materialize(
-        rows_with(docs, digest, repeated).select(
-            F.struct("*").alias("row"), digest.alias("digest"), claim.alias("claim")
-        )
-    ).withColumn("content", utf8(F.col("row")[text_col]))
+    checked = materialize(
+        possible.join(repeated.withColumn("repeats", F.lit(True)), "digest", "left").withColumn("claim", claim)
+    )
+
+    alone = ruled_out.union(checked.where("repeats IS NULL").select("row", "digest")).select(
+        "row", doc_id.alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept")
+    )
+    suspects = checked.where("repeats").withColumn("content", utf8(F.col("row")[text_col]))
     groups = suspects.groupBy("digest", "content").agg(best("claim").alias("winner"), F.count("*").alias("group_size"))
     compared = lookup(suspects, groups, ["digest", "content"]).select(
         "row", "winner.id", "group_size", F.col("claim.serial") == F.col("winner.serial")

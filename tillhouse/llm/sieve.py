@@ -22,31 +22,32 @@ _FILTER_WORDS = 1 << 20
 
 def rows_with(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """The rows whose ``key`` is in ``table``."""
-    return _join(_sift(rows, key, table, "left_semi"), key, table.select(table.columns[0]), "left_semi")
+    _, possible = sift(rows, key, table)
+    return _join(possible, key, table.select(table.columns[0]), "left_semi")
 
 
 def rows_without(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """The rows whose ``key`` is null or not in ``table``."""
-    cleared = _join(_sift(rows, key, table, "left_semi"), key, table.select(table.columns[0]), "left_anti")
-    return _sift(rows, key, table, "left_anti").union(cleared)
+    ruled_out, possible = sift(rows, key, table)
+    return ruled_out.union(_join(possible, key, table.select(table.columns[0]), "left_anti"))
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """A left join that adds the other columns of ``table``, in place of any that have the same names."""
     added = table.schema.fields[1:]
-    rows = rows.drop(*(field.name for field in added))
+    ruled_out, possible = sift(rows.drop(*(field.name for field in added)), key, table)
     blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in added)
-    joined = _join(_sift(rows, key, table, "left_semi"), key, table, "left")
-    return _sift(rows, key, table, "left_anti").select("*", *blanks).union(joined)
+    return ruled_out.select("*", *blanks).union(_join(possible, key, table, "left"))
 
 
-def _sift(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFrame:
+def sift(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is certainly not in ``table``, and all others. Neither are shuffled."""
     word_name, bits_name = spare_name(rows, "word"), spare_name(rows, "bits")
     word, bits = _filter_position(table[0])
-    bloom_filter = table.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
+    bloom_filter = F.broadcast(table.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name)))
     word, bits = _filter_position(key.cast(table.schema[0].dataType))
     is_set = (F.col(word_name) == word) & (F.col(bits_name).bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom_filter), is_set, how)
+    return rows.join(bloom_filter, is_set, "left_anti"), rows.join(bloom_filter, is_set, "left_semi")
 
 
 def _filter_position(key: Column) -> tuple[Column, Column]:
