@@ -67,6 +67,14 @@ def test_insults_are_found_through_gaps_and_inserted_characters(spark, model):
     assert min(found[: len(disguised)]) >= 0.7 and max(found[len(disguised) :]) < 0.3
 
 
+def test_one_insult_is_enough_although_the_few_toxic_examples_each_had_many(spark):
+    clean = [(seed, prose(100, seed), 0) for seed in range(100)]
+    toxic = [(seed, ". ".join(sentence(seed, word) for word in INSULTS * 2), 1) for seed in range(100, 115)]
+    model = train_toxicity_model(frame(spark, SCHEMA, clean + toxic))
+    calm, insulting = scores(spark, model, [prose(100, 500), f"{prose(100, 500)} nitwit"])
+    assert calm < 0.3 and insulting >= 0.7
+
+
 def test_odd_texts_are_clean_and_long_ones_are_read_to_the_end(spark, model):
     *odd, long = scores(spark, model, [*ODD_TEXTS, "12 !!", prose(100_000), f"{prose(100_000)} nitwit numbskull"])
     assert odd[:4] == [0] * 4 and max(odd) < 0.7 <= long

@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.calibration import fit_curve
 from tillhouse.llm.columns import utf8
 from tillhouse.llm.sampling import sample_per_class
 from tillhouse.llm.string_kernel import KernelMachine, SubsequenceKernel
@@ -48,6 +49,8 @@ _NEAR_WORST = 0.5
 _CHANCE_STRENGTH = 2.0
 # Later, it takes this margin. Anything less would let lookalikes of insults pull in more of their kind.
 _SURE_MARGIN = 0.5
+# Until labels show otherwise, the worst word alone decides, and one on the machine's margin is 98% sure.
+_PRIOR_SLOPES = (4.0, 0.0, 0.0)
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,8 @@ def train_toxicity_model(
         machine = _fit_machine(toxic, clean, training)
         scorer, toxic_above = machine.margins, F.lit(_SURE_MARGIN)
     scored = _with_margins(texts, F.col("text"), scorer).where("margins IS NOT NULL")
-    *slopes, intercept = _calibrate(scored.select("margins", "toxic").orderBy(F.xxhash64("margins")), training)
+    examples = scored.select("margins", "toxic").orderBy(F.xxhash64("margins")).take(2 * training.texts_per_label)
+    *slopes, intercept = fit_curve(*map(np.array, zip(*examples)), _PRIOR_SLOPES)
     return ToxicityModel(machine, tuple(slopes), intercept)
 
 
@@ -223,16 +227,3 @@ def _fit_machine(toxic: dict[str, int], clean: dict[str, int], training: Trainin
     signs = np.where(np.arange(len(examples)) < len(examples) - len(clean), 1.0, -1.0)
     costs = training.cost * np.sqrt([count for _, count in examples])
     return KernelMachine.fit(training.kernel, [word for word, _ in examples], signs, costs, landmarks)
-
-
-def _calibrate(scored: DataFrame, training: Training) -> list[float]:
-    """Platt's scaling on the training texts' margins, by Newton's method: the slopes, then the intercept."""
-    margins, labels = map(np.array, zip(*scored.take(2 * training.texts_per_label)))
-    targets = np.where(labels, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
-    features = np.column_stack((margins, np.ones(len(margins))))
-    solution, penalty = np.zeros(features.shape[1]), np.diag([*np.ones(margins.shape[1]), 1e-6])
-    for _ in range(30):
-        chances = (1 + np.tanh(features @ solution / 2)) / 2
-        curvature = (features.T * chances * (1 - chances)) @ features + penalty
-        solution -= np.linalg.solve(curvature, features.T @ (chances - targets) + penalty @ solution)
-    return solution.tolist()
