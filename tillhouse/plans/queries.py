@@ -6,7 +6,6 @@ A job that writes does so in a scratch warehouse of its own, and returns what it
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,10 +184,10 @@ def order_star_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's orders, payments and cancellations per load date, with their first and latest order so far."""
     warehouse, keyed = _unstored_facts(spark, open_raw(spark, data_dir))
-    write = partial(summaries.write_user_summary, warehouse, ALL_DAYS, facts=keyed)
-    times = {"day_first_time": F.min("create_time"), "day_last_time": F.max("create_time")}
-    details = keyed.groupBy("dt", "user_sk", "user_id").agg(*(at.cast("string").alias(n) for n, at in times.items()))
-    _, details = in_parallel(spark, [write, partial(materialize, details)])
+    days = materialize(summaries.user_days(keyed, "user_sk", "user_id"))
+    summaries.write_user_days(warehouse, ALL_DAYS, days)
+    times = ["day_first_time", "day_last_time"]
+    details = days.select("dt", "user_sk", "user_id", *(F.col(name).cast("string") for name in times))
     summary = warehouse.read(USER_SUMMARY).join(details, ["dt", "user_sk"])
     return summary.select("dt", "user_id", *USER_SUMMARY.columns[:-1], *times)
 
@@ -205,7 +204,7 @@ def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and new users, orders, gross value, payments and their rates for every date of the loads."""
     raw = open_raw(spark, data_dir)
     (warehouse, keyed), span = in_parallel(spark, [lambda: _unstored_facts(spark, raw), raw.span])
-    summaries.write_user_summary(warehouse, ALL_DAYS, facts=keyed)
+    summaries.write_user_days(warehouse, ALL_DAYS, summaries.user_days(keyed, "user_sk", "user_id"))
     summaries.write_kpis(warehouse, span)
     return _stored(warehouse, DAILY_KPI, "dt")
 

@@ -100,15 +100,17 @@ def order_dates_before(warehouse: Warehouse, day: str, fold_every: int = 7) -> D
     return warehouse.read(ORDER_DATES)
 
 
-def write_user_summary(
-    warehouse: Warehouse, span: Span, earlier: DataFrame | None = None, facts: DataFrame | None = None
-) -> None:
-    """Replace the days of ``span`` from ``facts``, by default the stored ones. See ``with_lifetime_dates``."""
+def write_user_summary(warehouse: Warehouse, span: Span, earlier: DataFrame | None = None) -> None:
+    """Replace the days of ``span`` from the stored facts. For ``earlier``, see ``with_lifetime_dates``."""
+    days = user_days(warehouse.read(FACT_ORDER).where(span.covers()), "user_sk")
+    write_user_days(warehouse, span, _with_user_id(warehouse, days), earlier)
+
+
+def write_user_days(warehouse: Warehouse, span: Span, days: DataFrame, earlier: DataFrame | None = None) -> None:
+    """Replace the user summary of ``span`` by ``user_days`` that have both ``user_sk`` and ``user_id``."""
     if span.length:
         _unfold_order_dates(warehouse, span.first)
-    days = user_days((facts or warehouse.read(FACT_ORDER)).where(span.covers()), "user_sk")
-    summary = with_lifetime_dates(_with_user_id(warehouse, days), earlier)
-    warehouse.replace_span(USER_SUMMARY, summary, span, clustered=span.length == 1)
+    warehouse.replace_span(USER_SUMMARY, with_lifetime_dates(days, earlier), span, clustered=span.length == 1)
 
 
 def write_product_summary(warehouse: Warehouse, span: Span, facts: DataFrame | None = None) -> None:
