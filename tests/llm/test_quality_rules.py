@@ -35,6 +35,11 @@ def numbered_boilerplate(lines):
     return "\n".join(f"https://shop.example/catalogue/products/item?number={number}" for number in range(lines))
 
 
+def padded_prose(words):
+    # Corrupted on purpose: this junk is made up for the test.
+    return " ".join(f"{word}$$$$$$" for word in prose(words, seed=500).split())
+
+
 def test_counts_equal_a_plain_count(spark):
     dice = random.Random(0)
     pieces = ["a", "b", "é#", "<|>", " ", " ", "\n", "\r\n", "\xa0", "\x0b"]
@@ -79,6 +84,21 @@ def test_fitted_limits_reject_what_is_unusual_for_its_length_however_often_it_is
     assert rows_of(rejected.groupBy("reason").count()) == [("repetitive", 200), ("too_short", 1)]
 
 
+@pytest.mark.parametrize(("short", "long"), [(12, 0), (300, 0), (300, 40)])
+def test_long_junk_gets_the_same_verdict_in_a_small_and_a_large_corpus(spark, short, long):
+    others = [*(prose(250 + 7 * seed, seed) for seed in range(short)), *(prose(8000, seed) for seed in range(long))]
+    docs = documents(spark, [padded_prose(4000), prose(20_000), *others])
+    assert judge_quality(docs).where("NOT kept").isEmpty()
+    rejected = judge_quality(docs, limits=fit_limits(docs)).where("NOT kept")
+    assert rows_of(rejected, "doc_id", "reason") == [(0, "repetitive")]
+
+
+def test_floors_reach_past_the_lengths_that_they_were_fitted_to(spark):
+    limits = fit_limits(documents(spark, [prose(500 + seed, seed) for seed in range(60)]))
+    docs = documents(spark, [padded_prose(60), prose(120), padded_prose(30_000), prose(60_000)])
+    assert rows_of(judge_quality(docs, limits=limits).where("NOT kept"), "doc_id") == [(0,), (2,)]
+
+
 def test_no_clean_document_of_the_sample_is_lost_to_the_bands(spark, corpus_dir):
     judged = queries.document_quality(spark, corpus_dir).join(queries.read_table(spark, corpus_dir, "labels"), "doc_id")
     assert judged.where("quality = 1 AND NOT base_failed AND NOT kept").isEmpty()

@@ -40,7 +40,8 @@ class QualityLimits:
     ``bands`` lists (length in bytes, least ratio, greatest ratio), where a ratio is compressed size over
     size at zstandard's ``level``. Limits between two lengths are interpolated on a log scale. The
     defaults leave room for scripts of two or three bytes a letter, which compress further than Latin.
-    ``corpus_floors`` comes from ``fit_limits``, and has a further least ratio of whole texts for each step of length.
+    ``corpus_floors`` comes from ``fit_limits``, and has a further least ratio of whole texts for each step of length,
+    as a multiple of the middle of the band. The last one holds for all longer texts too.
     """
 
     min_words: int = 50
@@ -67,24 +68,35 @@ def fit_limits(
     deviations: float = 5.0,
     min_shortfall: float = 0.1,
     min_texts: int = 30,
+    pooled_share: float = 0.05,
 ) -> QualityLimits:
     """``limits`` that also reject texts which compress far better than others of their length in ``docs``.
 
     The floor for a length lies ``deviations`` robust standard deviations below the median ratio, and at least
-    ``min_shortfall`` of it. It comes from all distinct texts that meet ``limits``, so copies count once and null
-    texts not at all. A length with fewer than ``min_texts`` of them keeps the standard band.
+    ``min_shortfall`` of it. Both come from the texts nearest in length: ``pooled_share`` of all and at least
+    ``min_texts``, or as many as there are. So a rare length has a floor too, even if only junk is that long. Ratios
+    are taken relative to the middle of their band, which makes those of different lengths comparable.
+
+    All distinct texts that meet ``limits``, earlier floors aside, take part. Copies count once, null texts not at all.
     """
-    passing = judge_quality(docs.select(text_col), text_col, limits).where("kept AND ratio IS NOT NULL")
-    # Rounded ratios have few values, so an exact percentile needs little room however many texts there are.
-    texts = passing.select(hash128(utf8(text_col)), _length_step(text_col), F.round("ratio", 3)).distinct()
-    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75])
-    per_length = texts.toDF("digest", "step", "ratio").groupBy("step").agg(F.count("*"), quartiles)
-    floors = {
-        step: median - max(deviations * (high - low) / _QUARTILE_SPREAD, min_shortfall * median)
-        for step, count, (low, median, high) in per_length.collect()
-        if count >= min_texts
-    }
-    return replace(limits, corpus_floors=tuple(floors.get(step, 0.0) for step in range(max(floors, default=-1) + 1)))
+    judged = judge_quality(docs.select(text_col), text_col, replace(limits, corpus_floors=()))
+    passing = judged.where("kept AND ratio IS NOT NULL")
+    # Rounded ratios have few values, so their counts need little room however many texts there are.
+    relative = F.round(F.col("ratio") / _band_middle(), 3)
+    texts = passing.select(hash128(utf8(text_col)), relative, _length_step(text_col)).distinct()
+    histogram = sorted(texts.toDF("digest", "ratio", "step").groupBy("ratio", "step").count().collect())
+    if not histogram:
+        return replace(limits, corpus_floors=())
+    ratios, steps, counts = map(np.array, zip(*histogram))
+    pool_size = max(min_texts, pooled_share * counts.sum())
+
+    def floor(step: int) -> float:
+        distances = np.abs(steps - step)
+        pooled = distances <= np.searchsorted(np.bincount(distances, counts).cumsum(), pool_size)
+        low, median, high = _quartiles(ratios[pooled], counts[pooled])
+        return float(median - max(deviations * (high - low) / _QUARTILE_SPREAD, min_shortfall * median))
+
+    return replace(limits, corpus_floors=tuple(map(floor, range(steps.max() + 1))))
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -118,8 +130,9 @@ def judge_quality(docs: DataFrame, text_col: str = "text", limits: QualityLimits
         .when(F.col("repetitive_share") + F.col("incompressible_share") > limits.max_bad_chunk_share, "bad_chunks")
     )
     measured = with_computed(docs, utf8(text_col), _MEASURES, measure)
-    floor = F.get(F.lit(list(limits.corpus_floors)).cast("array<double>"), _length_step(text_col))
-    measured = measured.withColumn("min_ratio", F.greatest("min_ratio", floor))
+    step = F.least(_length_step(text_col), F.lit(len(limits.corpus_floors) - 1))
+    floor = F.get(F.lit(list(limits.corpus_floors)).cast("array<double>"), step)
+    measured = measured.withColumn("min_ratio", F.greatest("min_ratio", floor * _band_middle()))
     return measured.withColumns({"base_failed": too_short | repeats_words, "reason": reason, "kept": reason.isNull()})
 
 
@@ -127,6 +140,17 @@ def _length_step(text_col: str) -> Column:
     return (_LENGTH_STEPS_PER_DOUBLING * F.log2(F.octet_length(text_col))).cast("int")
 
 
+def _band_middle() -> Column:
+    return (F.col("min_ratio") + F.col("max_ratio")) / 2
+
+
+def _quartiles(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The interpolated quartiles of ascending ``values`` that occur ``counts`` times."""
+    ranks = np.array([0.25, 0.5, 0.75]) * (counts.sum() - 1)
+    below, above = values[np.searchsorted(counts.cumsum(), [np.floor(ranks), np.ceil(ranks)], "right")]
+    return below + (above - below) * (ranks % 1)
+
+
 def _word_measures(text: bytes) -> tuple[int, int, int, int, int]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
