@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import chain, combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, rows_of
 from tillhouse.llm import queries
+from tillhouse.llm.pair_bound import PairBound
 from tillhouse.llm.string_kernel import KernelMachine, SubsequenceKernel
 from tillhouse.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -67,6 +68,28 @@ def test_insults_are_found_through_gaps_and_inserted_characters(spark, model):
     assert min(found[: len(disguised)]) >= 0.7 and max(found[len(disguised) :]) < 0.3
 
 
+def test_insults_are_found_when_split_or_attached_to_other_words(spark, model):
+    split = ["nit wit", "n itwit", "nit - wit", "nit\nwit", "n.i.t w.i.t", "bade,fi,nit wit,go,hujake"]
+    attached = ["bade,figo,nitwit,huja,keli", "bade,figo,nit-wit,huja,keli", f"{'bade' * 15}fnitwit{'goke' * 20}"]
+    scored = score_toxicity(documents(spark, [sentence(500, words) for words in split + attached]), model)
+    assert set(rows_of(scored.select("worst_word", F.col("score") >= 0.7))) == {("nitwit", True)}
+
+
+def test_words_of_different_texts_are_not_joined(spark, model):
+    scored = score_toxicity(documents(spark, ["nit", None, "wit"]).coalesce(1), model)
+    assert rows_of(scored, "doc_id", "worst_word") == [(0, "nit"), (1, None), (2, "wit")]
+
+
+def test_no_joined_pair_exceeds_the_bound_that_rules_pairs_out():
+    known = [*INSULTS, "αβγδεζηθικλμνξ", "абвгдежзиклмноп", *prose(50).split()]
+    signs = np.where(np.arange(len(known)) < 4, 1.0, -1.0)
+    machine = KernelMachine.fit(SubsequenceKernel(), known, signs, np.full(len(known), 5.0), known)
+    halves = [half for word in known[:5] for cut in range(1, len(word)) for half in (word[:cut], word[cut:])]
+    words = list(chain.from_iterable(product([*halves, *known, "itititit", "é"], repeat=2)))
+    bound = PairBound(machine)
+    assert (machine.margins(list(map("".join, pairwise(words)))) <= bound.greatest_margins(bound.halves(words))).all()
+
+
 def test_one_insult_is_enough_although_the_few_toxic_examples_each_had_many(spark):
     clean = [(seed, prose(100, seed), 0) for seed in range(100)]
     toxic = [(seed, ". ".join(sentence(seed, word) for word in INSULTS * 2), 1) for seed in range(100, 115)]

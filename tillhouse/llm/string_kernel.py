@@ -97,6 +97,7 @@ class KernelMachine:
     keys: pd.Index
     weights: np.ndarray
     bias: float
+    landmarks: tuple[str, ...]
 
     @classmethod
     def fit(
@@ -117,7 +118,7 @@ class KernelMachine:
         found = kernel.occurrences(landmarks)
         keys, columns = np.unique(found.keys, return_inverse=True)
         weights = np.bincount(columns, found.weights * (whitening @ solution[:-1])[found.rows])
-        return cls(kernel, pd.Index(keys), weights, float(solution[-1]))
+        return cls(kernel, pd.Index(keys), weights, float(solution[-1]), tuple(landmarks))
 
     def margins(self, strings: Sequence[str]) -> np.ndarray:
         """Above 0 on the side of sign 1."""
@@ -128,6 +129,25 @@ class KernelMachine:
             sums.append(np.bincount(found.rows, found.weights * weights[self.keys.get_indexer(found.keys)], len(block)))
         return np.concatenate(sums) + self.bias
 
+    def subsequence_weights(self) -> dict[str, float]:
+        """``weights`` by the text of each subsequence instead of its key."""
+        texts = {
+            first + "".join(rest)
+            for padded in (f" {landmark} " for landmark in self.landmarks)
+            for length in self.kernel.lengths
+            for at, first in enumerate(padded)
+            for rest in combinations(padded[at + 1 : at + length + self.kernel.max_skipped], length - 1)
+        }
+        weights = dict(zip(self.keys.tolist(), self.weights.tolist()))
+        return {text: weights[_key(text)] for text in sorted(texts)}
+
+
+def _key(subsequence: str) -> int:
+    hashed = 0
+    for character in subsequence:
+        hashed = (hashed + ord(character)) * int(_MIXER) % (1 << 64)
+    return hashed >> (64 - _HASH_BITS)
+
 
 def _linear_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Newton's method on the primal problem; see Keerthi and DeCoste (2005)."""

@@ -8,16 +8,20 @@ A label may cover one sentence or a whole document. All sentences of a clean tex
 text, only those that look toxic so far are taken as toxic, and the others are not used. Last, a logistic
 curve turns a text's highest margins into a probability, so that one ambiguous word in a long text need
 not condemn it.
+
+White space need not mark an insult's edges. So a fitted machine also reads every two neighbouring words joined, the
+parts between a word's punctuation, and all short stretches of a long run of letters. Some of these many readings
+resemble an insult by chance, so they count only where the machine is sure.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +31,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.calibration import fit_curve
 from tillhouse.llm.columns import utf8
+from tillhouse.llm.pair_bound import PairBound
 from tillhouse.llm.sampling import sample_per_class
 from tillhouse.llm.string_kernel import KernelMachine, SubsequenceKernel
-from tillhouse.llm.workers import WordCache, split_words, with_computed
+from tillhouse.llm.workers import WordCache, slices, split_words, with_computed
 from tillhouse.scratch import materialize
 
 Scorer = Callable[[Sequence[str]], np.ndarray]
@@ -41,6 +46,9 @@ _SPELLED_OUT = re.compile(r" \w(?: \w){3,}(?!\w)")
 # A longer word is as bad as its worst stretch of this many letters.
 _STRETCH_LETTERS = 64
 _STRETCH = re.compile(f".{{1,{_STRETCH_LETTERS}}}")
+# A run of letters that is longer than all of these is also read in stretches of each length, from every letter on.
+_SHORT_STRETCHES = range(3, 17)
+_READING_BATCH_CHARS = 1 << 18
 _CUE_LENGTH = 5
 _STRAY_CHARACTER = "*"
 # At first, a sentence of a toxic text is toxic if its cue has this share of the strength of the text's best.
@@ -107,7 +115,7 @@ def train_toxicity_model(
             return ToxicityModel(None)
         machine = _fit_machine(toxic, clean, training)
         scorer, toxic_above = machine.margins, F.lit(_SURE_MARGIN)
-    scored = _with_margins(texts, F.col("text"), scorer).where("margins IS NOT NULL")
+    scored = _with_margins(texts, F.col("text"), machine).where("margins IS NOT NULL")
     examples = scored.select("margins", "toxic").orderBy(F.xxhash64("margins")).take(2 * training.texts_per_label)
     *slopes, intercept = fit_curve(*map(np.array, zip(*examples)), _PRIOR_SLOPES)
     return ToxicityModel(machine, tuple(slopes), intercept)
@@ -124,7 +132,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         blanks = {"worst_word": F.lit(None).cast("string"), "margins": F.lit(None).cast("array<double>")}
         return docs.withColumns({**blanks, "score": F.lit(0.0)})
     log_odds = sum(slope * F.col("margins")[place] for place, slope in enumerate(model.slopes)) + model.intercept
-    scored = _with_margins(docs, F.col(text_col), model.machine.margins)
+    scored = _with_margins(docs, F.col(text_col), model.machine)
     return scored.withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
 
 
@@ -133,10 +141,7 @@ class _Reader:
 
     def __init__(self, scorer: Scorer):
         def packed_scores(words: list[str]) -> Iterator[bytes]:
-            stretches = [_STRETCH.findall(word) if len(word) > _STRETCH_LETTERS else [word] for word in words]
-            firsts = np.cumsum([0, *map(len, stretches[:-1])])
-            scores = np.maximum.reduceat(scorer(list(chain.from_iterable(stretches))), firsts)
-            return map(np.float64.tobytes, np.where(list(map(bool, words)), scores, -np.inf))
+            return map(np.float64.tobytes, _word_scores(scorer, words))
 
         word_cache = WordCache(packed_scores)
         self._cache = WordCache(lambda tokens: word_cache.join(split_words(list(map(_letters, tokens)))))
@@ -147,12 +152,117 @@ class _Reader:
 
     @staticmethod
     def _worst(tokens: pa.ListScalar, packed: bytes) -> tuple[str | None, list[float] | None]:
-        margins = np.frombuffer(packed)
-        ranked = np.sort(margins[margins > -np.inf])[::-1]
-        if not len(ranked):
-            return None, None
-        worst_word = _letters(tokens[int(margins.argmax())].as_py())
-        return worst_word, ranked.take([0, 1, 1 + len(ranked) // 200], mode="clip").tolist()
+        return _summary(np.frombuffer(packed), lambda place: _letters(tokens[place].as_py()))
+
+
+class _CloseReader:
+    """Like ``_Reader``, but also finds insults that are split by white space or attached to other words."""
+
+    def __init__(self, machine: KernelMachine, bound: PairBound):
+        self._machine, self._bound = machine, bound
+        self._figure_type = np.dtype([("margin", "f8"), ("half", bound.half_type)])
+
+    def read(self, text_slices: Iterator[list[bytes]]) -> Iterator[list[tuple[str | None, list[float] | None]]]:
+        cache = WordCache(partial(self._token_figures, WordCache(self._word_figures)))
+        return map(partial(self._read_slice, cache), text_slices)
+
+    def _read_slice(self, cache: WordCache, texts: list[bytes]) -> list[tuple[str | None, list[float] | None]]:
+        tokenized = split_words(list(map(_normalised, texts)))
+        tokens, offsets = tokenized.flatten(), tokenized.offsets.to_numpy()
+        figures = np.frombuffer(b"".join(cache.join(tokenized)), self._figure_type)
+        margins, joined = figures["margin"].copy(), {}
+        firsts, seconds = self._pairs_in_reach(figures["half"], offsets)
+        pairs = map(_joined_readings, tokens.take(firsts).tolist(), tokens.take(seconds).tolist())
+        for pair, (margin, word) in sorted(self._sure(pairs).items(), key=lambda found: -found[1][0]):
+            halves = [firsts[pair], seconds[pair]]
+            # The joined word takes the place of both halves, so that one insult counts once.
+            if margin > margins[halves].max() and joined.keys().isdisjoint(halves):
+                margins[halves] = margin, -np.inf
+                joined.update(dict.fromkeys(halves, word))
+
+        def word_at(start: int, place: int) -> str:
+            return joined.get(start + place) or self._worst_reading(tokens[start + place].as_py())
+
+        return [_summary(margins[start:end], partial(word_at, start)) for start, end in pairwise(offsets.tolist())]
+
+    def _pairs_in_reach(self, halves: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all neighbouring words of one text, except those that provably join into no sure insult."""
+        words = np.flatnonzero(halves["size"])
+        in_reach = self._bound.greatest_margins(halves.take(words)) > _SURE_MARGIN
+        firsts, seconds = words[:-1][in_reach], words[1:][in_reach]
+        in_one_text = np.searchsorted(offsets, firsts, "right") == np.searchsorted(offsets, seconds, "right")
+        return firsts[in_one_text], seconds[in_one_text]
+
+    def _word_figures(self, words: list[str]) -> list[bytes]:
+        figures = np.empty(len(words), self._figure_type)
+        figures["margin"], figures["half"] = _word_scores(self._machine.margins, words), self._bound.halves(words)
+        return figures.view(f"V{figures.itemsize}").tolist()
+
+    def _token_figures(self, word_cache: WordCache, tokens: list[str]) -> list[bytes]:
+        words = list(map(_letters, tokens))
+        (packed,) = word_cache.join(pa.array([words], pa.list_(pa.large_string())))
+        figures = np.frombuffer(bytearray(packed), self._figure_type)
+        compounds = np.flatnonzero(list(map(_is_compound, tokens, words)))
+        for number, (margin, _) in self._sure(_inner_readings(tokens[place]) for place in compounds).items():
+            figures["margin"][compounds[number]] = max(margin, figures["margin"][compounds[number]])
+        # A compound joins its neighbours in several ways, so none of its pairs is ruled out.
+        figures["half"]["as_first"][compounds] = figures["half"]["as_second"][compounds] = np.inf
+        return figures.view(f"V{figures.itemsize}").tolist()
+
+    def _sure(self, groups: Iterable[Iterable[str]]) -> dict[int, tuple[float, str]]:
+        """By its number, the margin and text of each group's worst reading, if the machine is sure of it."""
+        readings, worst = ((number, word) for number, group in enumerate(groups) for word in group), {}
+        for batch in slices(readings, _READING_BATCH_CHARS, lambda reading: len(reading[1])):
+            words = pa.array([word for _, word in batch]).dictionary_encode()
+            margins = self._machine.margins(words.dictionary.tolist())[words.indices.to_numpy()]
+            for place in np.flatnonzero(margins > _SURE_MARGIN):
+                number, word = batch[place]
+                worst[number] = max((margins[place], word), worst.get(number, ()))
+        return worst
+
+    def _worst_reading(self, token: str) -> str:
+        word = _letters(token)
+        if _is_compound(token, word) and (sure := self._sure([_inner_readings(token)])):
+            return max(sure[0], (_word_scores(self._machine.margins, [word])[0], word))[1]
+        return word
+
+
+def _word_scores(scorer: Scorer, words: list[str]) -> np.ndarray:
+    stretches = [_STRETCH.findall(word) if len(word) > _STRETCH_LETTERS else [word] for word in words]
+    firsts = np.cumsum([0, *map(len, stretches[:-1])])
+    scores = np.maximum.reduceat(scorer(list(chain.from_iterable(stretches))), firsts)
+    return np.where(list(map(bool, words)), scores, -np.inf)
+
+
+def _summary(margins: np.ndarray, word_at: Callable[[int], str]) -> tuple[str | None, list[float] | None]:
+    ranked = np.sort(margins[margins > -np.inf])[::-1]
+    if not len(ranked):
+        return None, None
+    return word_at(int(margins.argmax())), ranked.take([0, 1, 1 + len(ranked) // 200], mode="clip").tolist()
+
+
+def _parts(token: str) -> list[str]:
+    return [token] if token.isalpha() else list(filter(None, _NOT_A_LETTER.split(token)))
+
+
+def _is_compound(token: str, letters: str) -> bool:
+    return letters not in token or len(letters) > _SHORT_STRETCHES[-1]
+
+
+def _inner_readings(token: str) -> Iterator[str]:
+    parts = _parts(token)
+    yield from parts
+    yield from map("".join, pairwise(parts))
+    for part in parts:
+        if len(part) > _SHORT_STRETCHES[-1]:
+            yield from (part[at : at + size] for size in _SHORT_STRETCHES for at in range(len(part) - size + 1))
+
+
+def _joined_readings(first: str, second: str) -> Iterable[str]:
+    if (both := first + second).isalpha():
+        return [both]
+    before, after = _parts(first), _parts(second)
+    return map("".join, product({"".join(before), before[-1]}, {"".join(after), after[0]}))
 
 
 def _normalised(text: bytes) -> str:
@@ -164,10 +274,10 @@ def _letters(token: str) -> str:
     return token if token.isalpha() else _NOT_A_LETTER.sub("", token)
 
 
-def _with_margins(rows: DataFrame, text: Column, scorer: Scorer) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(scorer)
+def _with_margins(rows: DataFrame, text: Column, machine: KernelMachine) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast((machine, PairBound(machine)))
     schema = "worst_word string, margins array<double>"
-    return with_computed(rows, utf8(text), schema, lambda text_slices: map(_Reader(shared.value).read, text_slices))
+    return with_computed(rows, utf8(text), schema, lambda text_slices: _CloseReader(*shared.value).read(text_slices))
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
