@@ -62,6 +62,18 @@ def test_a_conversation_with_a_third_of_all_turns_is_cut_into_parts_and_stays_wh
     assert (sorted(said) if "NULL" in turn else said) == list(range(0, 900, 3))
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_the_parts_of_each_perspective_join_into_the_whole_dialogue(spark, conv_id):
+    roles = ["system", "ann", "bo", "bo", "system", "system", "cy"]
+    turns = frame(spark, SCHEMA, [(conv_id, turn, role, f"line {turn}") for turn, role in enumerate(roles)])
+    whole, cut = views_of(turns), views_of(turns, turns_per_part=2)
+    assert len(cut) == 12
+    for name in ("ann", "bo", "cy"):
+        parts = [cut[conv_id, part, name] for part in range(4)]
+        assert "".join(part.text for part in parts) == whole[conv_id, 0, name].text
+        assert [text for part in parts for text in targets(part)] == targets(whole[conv_id, 0, name])
+
+
 def test_every_turn_of_the_sample_is_a_target_exactly_once(spark, corpus_dir):
     result = queries.chat_perspectives(spark, corpus_dir)
     turns = queries.read_table(spark, corpus_dir, "conversations").where("role <> 'system'")

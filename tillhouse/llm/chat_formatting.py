@@ -50,9 +50,10 @@ def rotate_perspectives(
 
     ``mask`` lists the ``start`` and exclusive ``end``, in code points, of each turn of the perspective:
     its text and the marker that closes it. A conversation longer than ``turns_per_part`` continues in
-    parts 1, 2 and so on, so that no task holds it whole. Each part is rendered for all who speak in it.
+    parts 1, 2 and so on, so that no task holds it whole. Each part is rendered for every participant of the
+    conversation, with an empty mask for one who is silent in it, so a perspective's parts join into the whole dialogue.
 
-    ``system_speaker`` is no participant; a part with no one else gives one row with a null perspective and
+    ``system_speaker`` is no participant; a conversation with no one else has a null perspective and
     an empty mask. A null speaker is called ``unknown``, a null text is empty, and null conversation ids form
     one conversation. Turns are ordered by number, nulls last, then by speaker and a hash of the text. A row
     that is repeated exactly counts once. Other columns are ignored.
@@ -68,12 +69,17 @@ def rotate_perspectives(
     # Wrapped in a struct, a null id is a key like any other.
     conversation = F.struct(F.col(conversation_col).alias("id"))
     messages = turns.select(conversation.alias("conversation"), message.alias("message"))
+    key = F.struct("conversation", F.col("message").dropFields("text").alias("order"))
+    places = _parts_of_long_conversations(messages, key, turns_per_part)
     parts = (
-        _with_part(messages, turns_per_part)
+        attach(messages, key, places.where("part > 0"))
+        .fillna({"part": 0})
+        .withColumn("speaker", F.col("message.speaker"))
+        .unionByName(_attendance(places), allowMissingColumns=True)
         .groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_set("message")).alias("messages"))
+        .agg(F.sort_array(F.collect_set("message")).alias("messages"), F.collect_set("speaker").alias("speakers"))
     )
-    participants = F.array_remove(F.array_distinct("messages.speaker"), system_speaker)
+    participants = F.array_remove("speakers", system_speaker)
     views = parts.withColumn("perspective", F.explode_outer(participants))
     rendered = F.transform("messages", lambda one: _rendered(one, F.col("perspective"), system_speaker, template))
     return views.withColumn("turns", rendered).select(
@@ -86,17 +92,21 @@ def rotate_perspectives(
     )
 
 
-def _with_part(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the turns that can fall beyond a first part, across tasks and without their texts."""
+def _parts_of_long_conversations(messages: DataFrame, key: Column, turns_per_part: int) -> DataFrame:
+    """The ``key`` and ``part`` of each of their turns, numbered across tasks and without the texts."""
     long_ones = materialize(
         messages.groupBy("conversation").count().where(F.col("count") > turns_per_part).select("conversation")
     )
-    key = F.struct("conversation", F.col("message").dropFields("text").alias("order"))
     keys = rows_with(messages, F.col("conversation"), long_ones).select(key.alias("key")).distinct().select("key.*")
-    numbered = number_within(keys, ["conversation"], ["order"], "position").where(F.col("position") > turns_per_part)
+    numbered = number_within(keys, ["conversation"], ["order"], "position")
     part = F.floor((F.col("position") - 1) / turns_per_part)
-    later_parts = materialize(numbered.select(F.struct("conversation", "order").alias("key"), part.alias("part")))
-    return attach(messages, key, later_parts).fillna({"part": 0})
+    return materialize(numbered.select(F.struct("conversation", "order").alias("key"), part.alias("part")))
+
+
+def _attendance(places: DataFrame) -> DataFrame:
+    """Each ``speaker`` of a conversation, paired with each ``part`` of it."""
+    speakers = places.select("key.conversation", "key.order.speaker").distinct()
+    return places.select("key.conversation", "part").distinct().join(speakers, "conversation")
 
 
 def _rendered(message: Column, perspective: Column, system_speaker: str, template: ChatTemplate) -> Column:
