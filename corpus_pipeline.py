@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.exact_dedup import mark_duplicates
 from tillhouse.llm.jaccard_join import Similarity, drop_near_duplicates
 from tillhouse.llm.quality_rules import fit_limits, judge_quality
-from tillhouse.llm.queries import packing_layout, read_table
+from tillhouse.llm.queries import packed_tokens, read_table
 from tillhouse.llm.secret_scan import find_secrets, redacted
 from tillhouse.scratch import materialize
 
@@ -45,8 +45,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document, or piece of a long one, its place in a sequence. A null text is the end token alone."""
-    return packing_layout(docs)
+    """Give every document, or piece of a long one, its token ids and their place in a sequence.
+
+    A null text is the end token alone. ``assemble_sequences`` turns the result into one row per sequence.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -1,10 +1,13 @@
 from itertools import accumulate
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.texts import ODD_TEXTS, prose, with_clashes
 from tests.support import frame, rows_of
+from tillhouse.llm.packing import assemble_sequences
 from tillhouse.llm.queries import packing_layout
 from tillhouse.scratch import materialize
 
@@ -28,7 +31,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(results[4]) == [document(1, original), document(4, f"{other} password=[REDACTED]")]
 
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(packing_layout(results[4]))
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)).drop("ids")) == rows_of(packing_layout(results[4]))
+
+
+def test_the_last_stage_holds_every_token_of_the_sequences(spark, tokenizer_dir):
+    rows = [(1, prose(3000)), (2, "twice"), (2, "twice"), (None, None)]
+    packed = materialize(STAGES["best_fit_packing"](spark, frame(spark, SCHEMA, [document(*row) for row in rows]), ""))
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in rows_of(assemble_sequences(packed))}
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    tokens = {number: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for number, text in rows}
+    assert sum(map(len, sequences.values())) == sum(len(tokens[number]) for number, _ in rows)
+    for number, start, length, sequence, at in rows_of(packed, "doc_id", "start", "length", "sequence_id", "offset"):
+        assert sequences[sequence][at : at + length] == tokens[number][start : start + length]
 
 
 @pytest.mark.parametrize(

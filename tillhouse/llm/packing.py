@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.columns import utf8
+from tillhouse.llm.columns import spare_name, utf8
 from tillhouse.llm.workers import WordCache, slices, split_words, with_computed
 from tillhouse.operators.numbering import number_within
 from tillhouse.scratch import materialize
@@ -75,11 +75,12 @@ def cut_documents(
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, tag_col: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, replacing columns of those names.
 
     Each row needs a ``length`` from 1 to ``capacity``; anything else, null included, is refused. Pieces of
     one length take their places in an order set by their content, so partitioning does not affect the result.
+    ``tag_col`` names a column that is no part of that content.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -91,7 +92,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     run_type = pa.struct([(name, pa.int64()) for name in Run._fields])
     plan = pieces.sparkSession.createDataFrame(pa.table({"run": pa.array(plan_packing(counts, capacity), run_type)}))
     wrapped = pieces.select(F.struct("*").alias("piece"), "length")
-    ranked = number_within(wrapped, ["length"], [F.xxhash64("piece")], "rank")
+    content = F.col("piece").dropFields(tag_col) if tag_col else F.col("piece")
+    ranked = number_within(wrapped, ["length"], [F.xxhash64(content)], "rank")
     run = F.col("run")
     index = F.col("rank") - 1 - run["pieces_before"]
     in_run = (F.col("length") == run["length"]) & index.between(0, run["sequences"] * run["per_sequence"] - 1)
@@ -102,6 +104,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Like ``pack_pieces``, but places are found without the ``ids``, which are thus stored and shuffled only once."""
+    tag = spare_name(pieces, "tag")
+    tagged = materialize(pieces.withColumn(tag, F.monotonically_increasing_id()))
+    places = pack_pieces(tagged.drop("ids"), capacity, tag)
+    # Hashing the narrow side lets the ids stream past it unsorted.
+    return places.hint("shuffle_hash").join(tagged.select(tag, "ids"), tag).drop(tag)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per ``sequence_id``, its ``ids`` end to end and the ``offsets`` at which its pieces begin."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))

@@ -18,7 +18,7 @@ from tillhouse.llm.exact_dedup import mark_duplicates
 from tillhouse.llm.html_extraction import extract_main_text, train_extractor
 from tillhouse.llm.jaccard_join import Similarity, link_documents
 from tillhouse.llm.language_id import identify_language, read_vocabulary, train_language_model
-from tillhouse.llm.packing import cut_documents, pack_pieces
+from tillhouse.llm.packing import cut_documents, pack_pieces, pack_with_ids
 from tillhouse.llm.quality_rules import fit_limits, judge_quality
 from tillhouse.llm.sampling import sample_per_class
 from tillhouse.llm.secret_scan import EXAMPLE, LIVE, RULES, find_secrets
@@ -107,9 +107,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` cut and packed. A checksum stands in for each piece's ids, so that they need not be shuffled."""
-    tokenizer = _tokenizer_file(tokenizer_dir, _WORD_TOKENIZER)
-    pieces = cut_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows of ``packing_layout``, each with the ``ids`` of its piece."""
+    return pack_with_ids(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +144,12 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = _tokenizer_file(tokenizer_dir, _WORD_TOKENIZER)
+    pieces = cut_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
