@@ -31,7 +31,7 @@ def found_plainly(text):
         spans = sorted(((kind, *span_of(match)) for kind in kinds for match in kinds[kind]), key=lambda span: span[1])
         return hashlib.sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in spans).encode()).hexdigest()
 
-    return *map(len, kinds.values()), checksum(lambda match: match.span(match.lastindex or 0)), checksum(re.Match.span)
+    return *map(len, kinds.values()), checksum(re.Match.span), checksum(lambda match: match.span(match.lastindex or 0))
 
 
 def test_base_spans_equal_those_of_plain_patterns(spark, tmp_path):
@@ -44,11 +44,18 @@ def test_base_spans_equal_those_of_plain_patterns(spark, tmp_path):
     rows = [(number, None, text) for number, text in enumerate(texts)]
     frame(spark, SCHEMA, rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = queries.secret_spans(spark, str(tmp_path))
-    found = rows_of(result, *result.columns[:5], "match_sha256")
+    found = rows_of(result, *result.columns[:5], "value_sha256")
     assert found == [(n, *found_plainly(text or "")) for n, text in enumerate(texts)]
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())
 
 
+def test_an_assignment_spans_its_keyword_and_precedes_a_match_in_its_value(spark, tmp_path):
+    frame(spark, SCHEMA, [(1, "a", f'😀 Token = "{HEX}"')]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:27,hex:11:27"
+    found = rows_of(queries.secret_spans(spark, str(tmp_path)), "spans", "base_sha256")
+    assert found == [(spans, hashlib.sha256(spans.encode()).hexdigest())]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied = [(number, f"owner {number}", f"page {number}: {ACCESS}") for number in range(5)]
     own = [(number, "one owner", f"file {number}: {HEX}") for number in range(10, 30)]
