@@ -55,3 +55,10 @@ def test_a_nightly_load_scans_only_its_own_day_of_the_raw_tables_and_facts(wareh
     daily_load(warehouse, write_extracts(tmp_path), D2)
     scans = re.findall(r"\) Scan \w+ \S+\.(?:ods_\w+|dwd_fact_order)\n.*?\n\n", "".join(written_plans), flags=re.DOTALL)
     assert scans and all(re.search(rf"PartitionFilters: .*{D2}", scan) for scan in scans)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_category_votes_are_tallied_where_their_product_is(spark, awkward_dir):
+    plan = plan_of(QUERIES["product_category_model"](spark, awkward_dir))
+    assert re.search(r"hashpartitioning\(product_id#\w+, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(product_id#\w+, category_id", plan)

@@ -15,6 +15,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import greatest_row, newest_states
 from tillhouse.scratch import materialize
 
+_TALLIES_PER_TASK = 250_000
+
 
 def suggest_categories(products: DataFrame, categories: DataFrame, hold_out_every: int = 5) -> DataFrame:
     """A predicted category for every product, beside its own if that is one of ``categories``.
@@ -33,10 +35,16 @@ def suggest_categories(products: DataFrame, categories: DataFrame, hold_out_ever
         )
     )
     examples = catalogue.where(is_labelled & ~F.col("held_out")).withColumnRenamed("known_category_id", "category_id")
-    largest = examples.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").first()
+    sizes = examples.groupBy("category_id").count()
+    largest = sizes.orderBy(F.desc("count"), "category_id").first()
 
-    uses = catalogue.select("product_id", F.explode("terms").alias("term"))
-    ballots = lookup(uses, _votes(examples), "term").select("product_id", F.inline("votes"))
+    # A product's few bytes become a tally for each category, so tasks are sized by tallies rather than by bytes.
+    cores = products.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, catalogue.count() * sizes.count() // _TALLIES_PER_TASK)
+    uses = catalogue.repartition(tasks, "product_id").select("product_id", F.explode("terms").alias("term"))
+    # The second exchange takes place only if the votes are too large to broadcast.
+    voters = lookup(uses, materialize(_votes(examples)), "term").repartition(tasks, "product_id")
+    ballots = voters.select("product_id", F.inline("votes"))
     tallies = ballots.groupBy("product_id", "category_id").agg(F.sum("vote").alias("votes"))
     winners = greatest_row(tallies, ["product_id"], by=["votes"])
     predicted = F.coalesce("category_id", F.lit(largest.category_id if largest else None))
