@@ -17,7 +17,8 @@ from tillhouse.operators.versions import current_versions, lookup_as_of
 from tillhouse.plans.dimensions import with_category_labels
 from tillhouse.plans.orders import valid_rows, with_typed_times
 from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, FACT_ORDER, RELEASED
-from tillhouse.scratch import scratch_scope
+from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.session import load_settings
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -98,6 +99,18 @@ def has_arrived(key: str) -> Column:
     return F.col(f"{key}_since") <= F.col("dt")
 
 
+def awaited(rows: DataFrame, loads: DataFrame, key: str, day: str = "dt") -> DataFrame:
+    """The ``arrivals`` of only those ids that some of ``rows`` use too early; null for one that never came.
+
+    They are found from one date per id. As a rule they are few enough for Spark to broadcast, so that
+    ``rows`` need not be shuffled to meet them.
+    """
+    first_uses = rows.where(F.col(key).isNotNull()).groupBy(key).agg(first_day("dt").alias("dt"))
+    compared = first_uses.join(arrivals(loads, key, day), key, "left")
+    with load_settings(rows.sparkSession):
+        return materialize(compared.where(~has_arrived(key).eqNullSafe(True)).drop("dt"))
+
+
 def known_in(rows: DataFrame, loads: DataFrame, key: str, skewed: bool = True) -> DataFrame:
     """The ``rows`` whose ``key`` had come in one of the ``loads`` by their own ``dt``."""
     return lookup(rows, arrivals(loads, key), key, "left_semi", has_arrived(key), skewed)

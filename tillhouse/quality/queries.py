@@ -13,7 +13,7 @@ from tillhouse.plans.dimensions import publish_histories
 from tillhouse.quality import dimensions, layers, monitoring, profile, rules
 from tillhouse.schema import CREATE_TIME, ODS_ORDER, ODS_PRODUCT, ODS_USER, QUARANTINE, RAW_TABLES, UPDATE_TIME
 from tillhouse.scratch import materialize
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, load_settings
 from tillhouse.sources.archive import archived_lines, records
 from tillhouse.sources.extracts import split_fields
 from tillhouse.sources.inputs import open_raw
@@ -39,7 +39,8 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every quality rule on every day, as stored for alerting."""
     warehouse, raw = Warehouse.private(spark), open_raw(spark, data_dir)
-    of_orders = materialize(rules.order_violations(_orders_with_arrivals(raw)))
+    with load_settings(spark):
+        of_orders = materialize(rules.order_violations(_orders_with_arrivals(raw)))
     span = Span.of(of_orders)
     warehouse.replace_span(rules.QUALITY_REPORT, rules.violations(of_orders, raw, span), span)
     return warehouse.read(rules.QUALITY_REPORT).select("dt", "rule_name", "violation_cnt", "passed")

@@ -9,18 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.days import Span, on_day
-from tillhouse.functions.measures import summed
 from tillhouse.functions.parsing import parse_time
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.facts import arrivals, has_arrived
+from tillhouse.plans.facts import awaited, has_arrived
 from tillhouse.plans.orders import has_order_id, has_valid_amount, has_valid_status, valid_rows
 from tillhouse.schema import DIM_PRODUCT, DIM_USER, ODS_ORDER, QUARANTINE, RELEASED, Field, Table
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import in_parallel
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_IDS_PER_TASK = 500_000
+
 QUALITY_REPORT = Table(
     "ads_quality_report",
     "Violations per day and rule; alerts read the rows that did not pass",
@@ -33,9 +35,19 @@ QUALITY_REPORT = Table(
 
 
 def with_arrivals(orders: DataFrame, users: DataFrame, products: DataFrame, day: str = "dt") -> DataFrame:
-    """Order rows with the days their user and product first came, by the ``day`` column of those tables."""
-    with_users = lookup(orders, arrivals(users, "user_id", day), "user_id", "left")
-    return lookup(with_users, arrivals(products, "product_id", day), "product_id", "left")
+    """Order rows with the first days, from their own on, on which their user and product are known.
+
+    These are ``user_id_since`` and ``product_id_since``. They go by the ``day`` column of those tables, and are
+    null for an id that is null or never came.
+    """
+    loads = {"user_id": users, "product_id": products}
+    found = in_parallel(orders.sparkSession, (partial(awaited, orders, loads[key], key, day) for key in loads))
+    for key, late in zip(loads, found):
+        arrival = F.col(f"{key}_since")
+        is_known = F.col(key).isNotNull() & (F.col("_awaited").isNull() | has_arrived(key))
+        matched = lookup(orders, late.withColumn("_awaited", F.lit(True)), key, "left")
+        orders = matched.withColumn(f"{key}_since", F.when(is_known, F.col("dt")).otherwise(arrival)).drop("_awaited")
+    return orders
 
 
 def _rejections() -> dict[str, Column]:
@@ -76,11 +88,16 @@ def recoverable_rows(orders: DataFrame) -> DataFrame:
 
 
 def order_violations(orders: DataFrame) -> DataFrame:
-    """Per day of the rows of ``with_arrivals``, their number and the violations of each rule, in one pass."""
+    """Per day of the rows of ``with_arrivals``, their number and the violations of each rule."""
     rules = {"row_cnt": F.lit(True), **_row_rules()}
-    per_order = orders.groupBy("dt", "order_id").agg(*(F.count_if(rule).alias(name) for name, rule in rules.items()))
-    surplus = F.when(has_order_id(), F.col("row_cnt") - 1)
-    return per_order.groupBy("dt").agg(*summed(*rules), F.sum(surplus).alias("repeated_order_id"))
+    counts = (F.count_if(rule).alias(name) for name, rule in rules.items())
+    per_day = materialize(orders.groupBy("dt").agg(*counts, F.count("order_id").alias("id_cnt")))
+    tasks = sum(day.id_cnt for day in per_day.collect()) // _IDS_PER_TASK + 2
+    # Ids rarely repeat, so merging them before the shuffle would only hold a task's whole input in memory.
+    ids = orders.where(has_order_id()).select("dt", "order_id").repartition(tasks, "dt", "order_id").distinct()
+    distinct = ids.groupBy("dt").agg(F.count("*").alias("distinct_cnt"))
+    surplus = F.col("id_cnt") - F.col("distinct_cnt")
+    return per_day.join(distinct, "dt", "left").select("dt", *rules, surplus.alias("repeated_order_id"))
 
 
 def violations(of_orders: DataFrame, raw: RawTables, span: Span) -> DataFrame:
@@ -100,10 +117,11 @@ def violations(of_orders: DataFrame, raw: RawTables, span: Span) -> DataFrame:
 def check_day(warehouse: Warehouse, day: str) -> dict[str, int]:
     """Store a loaded day's quality report and rejected rows, and return the rules that failed."""
     raw = warehouse.raw.on(day)
-    orders = with_arrivals(raw.orders, warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT), "start_date")
-    report, held = violations(order_violations(orders), raw, Span(day, day)), _still_held(warehouse, orders, day)
-    writes = (partial(warehouse.replace_day, *target, day) for target in ((QUALITY_REPORT, report), (QUARANTINE, held)))
-    in_parallel(warehouse.spark, writes)
+    with scratch_scope(warehouse.spark):
+        orders = with_arrivals(raw.orders, warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT), "start_date")
+        report, held = violations(order_violations(orders), raw, Span(day, day)), _still_held(warehouse, orders, day)
+        targets = ((QUALITY_REPORT, report), (QUARANTINE, held))
+        in_parallel(warehouse.spark, (partial(warehouse.replace_day, *target, day) for target in targets))
     failures = on_day(warehouse.read(QUALITY_REPORT), day).where(~F.col("passed"))
     failed = dict(failures.select("rule_name", "violation_cnt").collect())
     if failed:

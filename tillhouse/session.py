@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import contextvars
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +24,21 @@ DEFAULT_SETTINGS = {
 }
 # A local disk lists a table's days faster than Spark starts tasks to list them.
 LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+# Order rows take about six times their shuffled size in memory, which Spark's own thresholds do not allow for.
+LOAD_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where a dimension's partitions measure small, orders stream past them instead of being sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # A task keeps a file open for each of its days, and sorts its rows only if it meets more days than this.
+    "spark.sql.maxConcurrentOutputFileWriters": "100",
+}
+
+# How many running blocks rely on each setting of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,15 +50,30 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a block, except those the session has already chosen."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+    """Apply ``settings`` for the length of a block, except those the session has already chosen.
+
+    Blocks may overlap in several threads. A setting then lasts until the last of them ends.
+    """
+    with _holders_lock:
+        applied = [name for name in settings if _holders[spark, name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            if not _holders[spark, name]:
+                spark.conf.set(name, settings[name])
+            _holders[spark, name] += 1
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in applied:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
+
+
+def load_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the tasks of a block small, however large the tables and their most frequent keys are."""
+    return default_settings(spark, LOAD_SETTINGS)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

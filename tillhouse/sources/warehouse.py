@@ -27,7 +27,7 @@ from tillhouse import files
 from tillhouse.days import Span, distinct_days, run_date
 from tillhouse.schema import CURATED_TABLES, RAW_TABLES, TABLES, Table
 from tillhouse.scratch import new_folder
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, load_settings
 from tillhouse.sources import layout
 from tillhouse.sources.changes import ChangeSets
 from tillhouse.sources.generations import Generations
@@ -265,7 +265,7 @@ class Warehouse:
         old_files = {day: files.data_files(self.spark, f"{location}/dt={day}") for day in days}
 
         rows = layout.as_stored(rows, table)
-        with nullcontext(rows) if clustered else layout.gathered_by_day(rows) as arranged:
+        with load_settings(self.spark), nullcontext(rows) if clustered else layout.gathered_by_day(rows) as arranged:
             arranged.write.insertInto(name, overwrite=True)
 
         # A day whose old files are still there received no rows.
