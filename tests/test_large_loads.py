@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.small_shop import D1, D2, D3
-from tests.support import frame, rows_of
+from tests.support import data_files, frame, rows_of
 from tests.test_plans import plan_of
 from tillhouse.quality import rules
 from tillhouse.schema import ODS_ORDER
-from tillhouse.session import default_settings
+from tillhouse.scratch import materialize
+from tillhouse.session import LOAD_SETTINGS, default_settings
 
 
 @pytest.fixture
@@ -29,6 +32,27 @@ def products(spark):
     return frame(spark, "product_id bigint, dt string", [(1, D1)])
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """For everything that is written during the test, its plan and whether the load settings applied."""
+    seen, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        seen.append((plan_of(rows), all(rows.sparkSession.conf.get(name, None) for name in LOAD_SETTINGS)))
+        create_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return seen
+
+
+def stored_orders(spark, on_first_day):
+    """Made-up orders of two days in eight files."""
+    rows = spark.range(200_000, numPartitions=8).select(
+        F.col("id").alias("order_id"), F.when(F.expr(on_first_day), D1).otherwise(D2).alias("dt")
+    )
+    return materialize(rows.withColumns({field.name: F.lit(None).cast(field.type) for field in ODS_ORDER.fields[1:]}))
+
+
 def test_rules_are_counted_per_day_and_only_ids_are_kept_per_order(orders, users, products):
     counted = rules.order_violations(rules.with_arrivals(orders, users, products))
     assert rows_of(counted, "dt", "unknown_user", "repeated_order_id") == [(D1, 3, 1), (D2, 0, 0), (D3, 0, 0)]
@@ -44,3 +68,12 @@ def test_a_setting_lasts_until_the_last_of_two_overlapping_blocks_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "7"
     assert spark.conf.get(name, None) is None
+
+
+@pytest.mark.parametrize(("on_first_day", "is_shuffled"), [("id < 100000", False), ("id % 2 = 0", True)])
+def test_copied_days_are_shuffled_only_if_they_lie_scattered(spark, warehouse, writes, on_first_day, is_shuffled):
+    stored = stored_orders(spark, on_first_day).repartitionByRange(4, "order_id")
+    warehouse.copy_days(ODS_ORDER, stored)
+    assert ("REBALANCE" in writes[-1][0]) == is_shuffled
+    assert len(data_files(warehouse.location(ODS_ORDER))) <= 5
+    assert rows_of(warehouse.read(ODS_ORDER).groupBy("dt").count()) == [(D1, 100_000), (D2, 100_000)]

@@ -25,7 +25,7 @@ from tillhouse.schema import (
     VersionedTable,
 )
 from tillhouse.scratch import scratch_scope
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, load_settings
 from tillhouse.sources.layout import conform
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
@@ -101,7 +101,7 @@ def history(dimension: VersionedTable, raw: RawTables) -> DataFrame:
 
 def publish_history(warehouse: Warehouse, dimension: VersionedTable, raw: RawTables) -> Span:
     """Rebuild a stored dimension from all loads of ``raw``, and return their span."""
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), load_settings(warehouse.spark):
         loads = raw.span(_source_of(dimension))
         warehouse.publish(dimension, history(dimension, raw), as_of=loads.last)
     return loads
@@ -123,7 +123,7 @@ def merge_dimension(warehouse: Warehouse, dimension: VersionedTable, states: Dat
     """Merge the ``states`` of some loads into a stored dimension. Until that succeeds, readers see the old one."""
     if not loads.length:
         return
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), load_settings(warehouse.spark):
         merged = merge_versions(warehouse.read(dimension), states, dimension.key, dimension.surrogate, loads.first)
         warehouse.publish(dimension, merged, as_of=max(loads.last, warehouse.as_of(dimension) or loads.last))
 

@@ -52,7 +52,8 @@ def keyed_as_of(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 
 def numbered(keyed: DataFrame) -> DataFrame:
     """Rows of the fact table, each day's numbered from 1."""
-    return number_within(keyed.select(*_FACT_VALUES, "dt"), ["dt"], _FACT_VALUES, "order_sk")
+    with load_settings(keyed.sparkSession):
+        return number_within(keyed.select(*_FACT_VALUES, "dt"), ["dt"], _FACT_VALUES, "order_sk")
 
 
 def continued(facts: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def load_facts_as_of(warehouse: Warehouse, orders: DataFrame, span: Span = NO_DA
 
 def write_day_of_facts(warehouse: Warehouse, keyed: DataFrame, day: str) -> None:
     """``write_facts`` for a single day, which needs no offsets per day. Rows released to it stay facts."""
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), load_settings(warehouse.spark):
         facts = number_rows(keyed.select(*_FACT_VALUES), _FACT_VALUES, "order_sk").withColumn("dt", F.lit(day))
         warehouse.replace_day(FACT_ORDER, _with_released(warehouse, facts, Span(day, day)), day, clustered=True)
 

@@ -60,8 +60,15 @@ def with_lifetime_dates(days: DataFrame, earlier: DataFrame | None = None) -> Da
 
 
 def product_days(facts: DataFrame, *keys: str, buyer: str) -> DataFrame:
-    """Each day's totals and exact number of distinct ``buyer`` values per product."""
-    return facts.groupBy("dt", *keys).agg(*measures(*ADDITIVE), F.count_distinct(buyer).alias("buyer_cnt"))
+    """Each day's totals and exact number of distinct ``buyer`` values per product.
+
+    The facts are shuffled once, into ranges. These keep most products whole, so that little more than their
+    totals is shuffled again, and they still spread a best seller over many tasks.
+    """
+    grain = ("dt", *keys, buyer)
+    ranges = facts.select(*grain, "order_amount", "order_status").repartitionByRange(*grain)
+    per_buyer = ranges.groupBy(*grain).agg(*measures(*ADDITIVE))
+    return per_buyer.groupBy("dt", *keys).agg(*summed(*ADDITIVE), F.count(buyer).alias("buyer_cnt"))
 
 
 def daily_kpis(user_summary: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
@@ -102,7 +109,7 @@ def order_dates_before(warehouse: Warehouse, day: str, fold_every: int = 7) -> D
 
 def write_user_summary(warehouse: Warehouse, span: Span, earlier: DataFrame | None = None) -> None:
     """Replace the days of ``span`` from the stored facts. For ``earlier``, see ``with_lifetime_dates``."""
-    days = user_days(warehouse.read(FACT_ORDER).where(span.covers()), "user_sk")
+    days = user_days(_dated(warehouse.read(FACT_ORDER).where(span.covers())), "user_sk")
     write_user_days(warehouse, span, _with_user_id(warehouse, days), earlier)
 
 
@@ -144,7 +151,7 @@ def restated(warehouse: Warehouse, facts: DataFrame, days: list[str]) -> list[Re
     versions = warehouse.read(DIM_USER).select("user_sk", "user_id")
     their_versions = materialize(versions.join(versions.join(buyers, "user_sk"), "user_id", "left_semi"))
 
-    all_days = user_days(stored_facts.where(~in_days).unionByName(facts), "user_sk")
+    all_days = user_days(_dated(stored_facts.where(~in_days).unionByName(facts)), "user_sk")
     histories = with_lifetime_dates(all_days.join(their_versions, "user_sk")).where(F.col("dt") >= min(days))
     fresh, stored = materialize(conform(histories, USER_SUMMARY)), warehouse.read(USER_SUMMARY)
     old_dates = stored.where(F.col("dt") >= min(days)).select("dt", "user_sk", _lifetime_dates().alias("old_dates"))
@@ -161,6 +168,11 @@ def restated(warehouse: Warehouse, facts: DataFrame, days: list[str]) -> list[Re
     ]
 
 
+def _dated(facts: DataFrame) -> DataFrame:
+    """The stored summary keeps only the dates of orders, and these shuffle in fewer bytes than their times."""
+    return facts.withColumn("create_time", F.col("create_time").cast("date"))
+
+
 def _lifetime_dates() -> Column:
     return F.struct(*(field.name for field in LIFETIME_DATES))
 

@@ -32,7 +32,7 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         summaries.write_user_summary(warehouse, span)
         summaries.write_kpis(warehouse, span)
 
-    in_parallel(spark, [lambda: warehouse.replace_days(ODS_ORDER, raw.orders), load_counted_layers])
+    in_parallel(spark, [lambda: warehouse.copy_days(ODS_ORDER, raw.orders), load_counted_layers])
     return layers.layer_counts(warehouse, span)
 
 

@@ -34,6 +34,9 @@ LOAD_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # A task keeps a file open for each of its days, and sorts its rows only if it meets more days than this.
     "spark.sql.maxConcurrentOutputFileWriters": "100",
+    # Intermediate tables are mostly sorted numbers, which these encodings store as small differences.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.writer.version": "v2",
 }
 
 # How many running blocks rely on each setting of each session.
@@ -72,7 +75,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def load_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep the tasks of a block small, however large the tables and their most frequent keys are."""
+    """Keep a block's tasks and intermediate tables small, however large the input and its most frequent keys are."""
     return default_settings(spark, LOAD_SETTINGS)
 
 

@@ -16,6 +16,10 @@ from tillhouse.session import default_settings
 # Line breaks in values are spelled with the escape control character, which leaves backslashes as they are.
 _ESCAPES = (("\x1b", "\x1be"), ("\n", "\x1bn"), ("\r", "\x1br"))
 
+# Roughly the rows of a file that ``gathered_by_day`` fills, and of the smallest one that is worth opening.
+_FULL_FILE_ROWS = 500_000
+_SMALL_FILE_ROWS = 10_000
+
 
 def file_format(table: Table) -> str:
     return "csv" if table.is_raw else "orc"
@@ -76,6 +80,17 @@ def gathered_by_day(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.hint("rebalance", "dt")
 
 
+def is_gathered(stored: DataFrame) -> bool:
+    """Whether ``stored`` rows, written as they are read, give files nearly as good as ``gathered_by_day`` would.
+
+    This costs a pass over their ``dt``.
+    """
+    pieces = stored.groupBy("dt", F.spark_partition_id()).count()
+    days = pieces.groupBy("dt").agg(F.count("*").alias("file_cnt"), F.sum("count").alias("row_cnt")).collect()
+    file_cnt, row_cnt = sum(day.file_cnt for day in days), sum(day.row_cnt for day in days)
+    return file_cnt <= min(3 * (len(days) + row_cnt // _FULL_FILE_ROWS), row_cnt // _SMALL_FILE_ROWS)
+
+
 def create_statement(table: Table, name: str, location: str) -> str:
     columns = ", ".join(f"{field.name} {field.type} COMMENT {quoted(field.comment)}" for field in table.all_fields)
     # As a table option, the overwrite mode protects other days whatever the session's setting is.

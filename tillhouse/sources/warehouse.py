@@ -111,7 +111,11 @@ class Warehouse:
 
     def store_raw(self, raw: RawTables) -> None:
         """Copy loads that are kept elsewhere into the raw layer, replacing their days."""
-        in_parallel(self.spark, (partial(self.replace_days, table, raw.read(table)) for table in RAW_TABLES))
+        in_parallel(self.spark, (partial(self.copy_days, table, raw.read(table)) for table in RAW_TABLES))
+
+    def copy_days(self, table: Table, stored: DataFrame) -> None:
+        """``replace_days`` for rows that are stored elsewhere. They are shuffled only if their days lie scattered."""
+        self.replace_days(table, stored, clustered=layout.is_gathered(stored))
 
     def days(self, table: Table) -> list[str]:
         """The table's registered partitions, oldest first."""
