@@ -13,6 +13,7 @@ from tillhouse.quality import rules
 from tillhouse.schema import ODS_ORDER
 from tillhouse.scratch import materialize
 from tillhouse.session import LOAD_SETTINGS, default_settings
+from tillhouse.sources.journal import Replacement
 
 
 @pytest.fixture
@@ -77,3 +78,9 @@ def test_copied_days_are_shuffled_only_if_they_lie_scattered(spark, warehouse, w
     assert ("REBALANCE" in writes[-1][0]) == is_shuffled
     assert len(data_files(warehouse.location(ODS_ORDER))) <= 5
     assert rows_of(warehouse.read(ODS_ORDER).groupBy("dt").count()) == [(D1, 100_000), (D2, 100_000)]
+
+
+def test_days_that_lie_together_are_replaced_without_a_shuffle(spark, warehouse, writes):
+    warehouse.replace_together(Replacement(ODS_ORDER, stored_orders(spark, "id < 100000").coalesce(2), [D1, D2]))
+    assert not any("Exchange" in plan for plan, _ in writes)
+    assert rows_of(warehouse.read(ODS_ORDER).groupBy("dt").count()) == [(D1, 100_000), (D2, 100_000)]

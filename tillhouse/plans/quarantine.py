@@ -40,7 +40,7 @@ def replay_quarantine(warehouse: Warehouse, day: str | None = None) -> list[str]
         days = distinct_days(due)
         if days:
             stored = warehouse.read(FACT_ORDER).where(F.col("dt").isin(days))
-            extended = materialize(facts.continued(stored, facts.keyed_as_of(warehouse, due)))
+            extended = facts.continued(stored, facts.keyed_as_of(warehouse, due))
             derived = summaries.restated(warehouse, extended, days) if warehouse.is_used(USER_SUMMARY) else []
             released = with_rows_added(warehouse, RELEASED, due, days)
             warehouse.replace_together(still_held, released, Replacement(FACT_ORDER, extended, days), *derived)

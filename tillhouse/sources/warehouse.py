@@ -254,14 +254,14 @@ class Warehouse:
 
     def _commit(self, replacements: list[Replacement]) -> None:
         if replacements:
-            with self._journal.committed(replacements):
+            with load_settings(self.spark), self._journal.committed(replacements):
                 in_parallel(self.spark, (partial(self._finish_replacement, one.table) for one in replacements))
 
     def _finish_replacement(self, table: Table) -> None:
         if pending := self._journal.pending(table):
             counts = pending.file_counts
             rows = layout.dealt_into_files(pending.rows, counts) if counts else pending.rows
-            self._overwrite(table, rows, pending.days, clustered=bool(counts))
+            self._overwrite(table, rows, pending.days, clustered=bool(counts) or layout.is_gathered(rows))
             self._journal.mark_applied(table)
 
     def _overwrite(self, table: Table, rows: DataFrame, days: Iterable[str], clustered: bool) -> None:
