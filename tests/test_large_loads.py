@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.small_shop import D1, D2, D3
 from tests.support import data_files, frame, rows_of
 from tests.test_plans import plan_of
+from tillhouse.plans import facts
 from tillhouse.quality import rules
 from tillhouse.schema import ODS_ORDER
 from tillhouse.scratch import materialize
@@ -84,3 +85,9 @@ def test_days_that_lie_together_are_replaced_without_a_shuffle(spark, warehouse,
     warehouse.replace_together(Replacement(ODS_ORDER, stored_orders(spark, "id < 100000").coalesce(2), [D1, D2]))
     assert not any("Exchange" in plan for plan, _ in writes)
     assert rows_of(warehouse.read(ODS_ORDER).groupBy("dt").count()) == [(D1, 100_000), (D2, 100_000)]
+
+
+def test_orders_are_joined_only_to_the_ids_that_they_use_too_early(orders, users, products):
+    assert rows_of(facts.awaited(orders, users, "user_id")) == [(2, D2), (3, None)]
+    early = rules.with_arrivals(orders, users, products).where("NOT user_id_since <=> dt")
+    assert rows_of(early, "user_id", "dt", "user_id_since") == [(None, D1, None), (2, D1, D2), (3, D1, None)]
