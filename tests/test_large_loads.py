@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.small_shop import D1, D2, D3
 from tests.support import data_files, frame, rows_of
-from tests.test_plans import plan_of
+from tests.test_plans import QUERIES, plan_of
 from tillhouse.plans import facts
 from tillhouse.quality import rules
 from tillhouse.schema import ODS_ORDER
@@ -91,3 +91,13 @@ def test_orders_are_joined_only_to_the_ids_that_they_use_too_early(orders, users
     assert rows_of(facts.awaited(orders, users, "user_id")) == [(2, D2), (3, None)]
     early = rules.with_arrivals(orders, users, products).where("NOT user_id_since <=> dt")
     assert rows_of(early, "user_id", "dt", "user_id_since") == [(None, D1, None), (2, D1, D2), (3, D1, None)]
+
+
+def assert_joins_are_bounded(writes):
+    assert {is_bounded for plan, is_bounded in writes if "Join" in plan} == {True}
+
+
+@pytest.mark.parametrize("name", ["stream_fact_order"])
+def test_orders_meet_their_dimensions_in_small_tasks(spark, awkward_dir, writes, name):
+    QUERIES[name](spark, awkward_dir)
+    assert_joins_are_bounded(writes)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse import files
 from tillhouse.schema import Table
 from tillhouse.scratch import materialize, scratch_scope
-from tillhouse.session import default_settings
+from tillhouse.session import default_settings, load_settings
 from tillhouse.sources.generations import Generations
 from tillhouse.sources.layout import as_stored, file_format, file_options
 from tillhouse.sources.warehouse import Warehouse
@@ -54,7 +54,7 @@ def append_to(
         staging = Generations(spark, f"{checkpoint}/batch-{batch_id}")
         if not files.exists(spark, staging.folder):
             files.claim(spark, staging.folder)
-        with scratch_scope(spark):
+        with scratch_scope(spark), load_settings(spark):
             parts = route(materialize(batch, spark)) if route else {table: batch}
             if not staging.published():
                 staging.publish(partial(_write_parts, parts))
