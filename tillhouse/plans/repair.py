@@ -14,7 +14,7 @@ from tillhouse.plans.dimensions import merge_history
 from tillhouse.plans.stages import stage
 from tillhouse.schema import FACT_ORDER, LIVE_FACTS, PRODUCT_SUMMARY, USER_SUMMARY, Table, VersionedTable
 from tillhouse.scratch import materialize, scratch_scope
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, load_settings
 from tillhouse.sources.journal import Replacement
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def repair_history(warehouse: Warehouse, dimension: VersionedTable, raw: RawTabl
     step = partial(stage, f"repair of {dimension.name}")
     with step("dimensions"):
         merge_history(warehouse, dimension, raw or warehouse.raw)
-    with step("keys"), scratch_scope(warehouse.spark):
+    with step("keys"), scratch_scope(warehouse.spark), load_settings(warehouse.spark):
         tables = [table for table in _KEYED_TABLES if dimension.surrogate in table.columns and warehouse.is_used(table)]
         rekeyed = in_parallel(warehouse.spark, (partial(_rekeyed, warehouse, table, dimension) for table in tables))
         warehouse.replace_together(*rekeyed)
