@@ -15,7 +15,7 @@ from tillhouse.plans.orders import by_creation_day, latest_states, valid_rows
 from tillhouse.plans.stages import stage
 from tillhouse.schema import DIM_CATEGORY, DIM_PRODUCT, DIM_USER, FACT_ORDER, ODS_CATEGORY, VersionedTable
 from tillhouse.scratch import materialize, scratch_scope
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, load_settings
 from tillhouse.sources.journal import Replacement
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ def backfill(
 
     orders = by_creation_day(latest_states(raw.orders))
     if span != ALL_DAYS:
-        with step("range"), scratch_scope(warehouse.spark):
+        with step("range"), scratch_scope(warehouse.spark), load_settings(warehouse.spark):
             _rebuild_range(warehouse, orders, keyed, span)
         return
     with step("facts"):
