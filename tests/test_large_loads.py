@@ -101,3 +101,9 @@ def assert_joins_are_bounded(writes):
 def test_orders_meet_their_dimensions_in_small_tasks(spark, awkward_dir, writes, name):
     QUERIES[name](spark, awkward_dir)
     assert_joins_are_bounded(writes)
+
+
+def test_known_orders_are_found_by_ruling_out_the_early_ones(orders, users):
+    known = facts.known_in(orders, users, "user_id")
+    assert rows_of(known, "user_id", "dt") == [(1, D1), (1, D1), (1, D2), (2, D3)]
+    assert "hashpartitioning" not in plan_of(known)

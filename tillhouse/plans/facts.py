@@ -114,7 +114,8 @@ def awaited(rows: DataFrame, loads: DataFrame, key: str, day: str = "dt") -> Dat
 
 def known_in(rows: DataFrame, loads: DataFrame, key: str, skewed: bool = True) -> DataFrame:
     """The ``rows`` whose ``key`` had come in one of the ``loads`` by their own ``dt``."""
-    return lookup(rows, arrivals(loads, key), key, "left_semi", has_arrived(key), skewed)
+    is_early = ~has_arrived(key).eqNullSafe(True)
+    return lookup(rows.where(F.col(key).isNotNull()), awaited(rows, loads, key), key, "left_anti", is_early, skewed)
 
 
 def unkeyed_facts(raw: RawTables) -> DataFrame:
