@@ -97,7 +97,7 @@ def assert_joins_are_bounded(writes):
     assert {is_bounded for plan, is_bounded in writes if "Join" in plan} == {True}
 
 
-@pytest.mark.parametrize("name", ["stream_fact_order", "daily_kpi"])
+@pytest.mark.parametrize("name", ["stream_fact_order", "daily_kpi", "user_daily_summary"])
 def test_orders_meet_their_dimensions_in_small_tasks(spark, awkward_dir, writes, name):
     QUERIES[name](spark, awkward_dir)
     assert_joins_are_bounded(writes)
