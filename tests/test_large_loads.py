@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.small_shop import D1, D2, D3
 from tests.support import data_files, frame, rows_of
 from tests.test_plans import QUERIES, plan_of
-from tillhouse.plans import facts
+from tillhouse.plans import facts, summaries
 from tillhouse.quality import rules
 from tillhouse.schema import ODS_ORDER
 from tillhouse.scratch import materialize
@@ -107,3 +107,13 @@ def test_known_orders_are_found_by_ruling_out_the_early_ones(orders, users):
     known = facts.known_in(orders, users, "user_id")
     assert rows_of(known, "user_id", "dt") == [(1, D1), (1, D1), (1, D2), (2, D3)]
     assert "hashpartitioning" not in plan_of(known)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_best_sellers_buyers_are_counted_exactly_without_totals_per_buyer(spark):
+    columns = ("string(id % 2) AS dt", "sign(id % 11) AS product", "nullif(id % 101, 0) AS buyer")
+    sales = materialize(spark.range(20_000).selectExpr(*columns, "1.5 AS order_amount", "2 AS order_status"))
+    days = summaries.product_days(sales, "product", buyer="buyer")
+    expected = sales.groupBy("dt", "product").agg(F.count("*"), F.count_distinct("buyer"))
+    assert rows_of(days, "dt", "product", "order_cnt", "buyer_cnt") == rows_of(expected)
+    assert not re.search(r"Keys .*buyer#", plan_of(days))

@@ -67,8 +67,9 @@ def product_days(facts: DataFrame, *keys: str, buyer: str) -> DataFrame:
     """
     grain = ("dt", *keys, buyer)
     ranges = facts.select(*grain, "order_amount", "order_status").repartitionByRange(*grain)
-    per_buyer = ranges.groupBy(*grain).agg(*measures(*ADDITIVE))
-    return per_buyer.groupBy("dt", *keys).agg(*summed(*ADDITIVE), F.count(buyer).alias("buyer_cnt"))
+    is_first = F.row_number().over(Window.partitionBy(*grain).orderBy(buyer)) == 1
+    marked = ranges.withColumn("_buyer_once", F.when(is_first, F.col(buyer)))
+    return marked.groupBy("dt", *keys).agg(*measures(*ADDITIVE), F.count("_buyer_once").alias("buyer_cnt"))
 
 
 def daily_kpis(user_summary: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
