@@ -29,6 +29,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def to_seconds(time: Column) -> Column:
+    """A time as a count of whole seconds, which sorts alike and shuffles in fewer bytes."""
+    return seconds_between(F.expr(_CLOCK_START), time)
+
+
+def from_seconds(seconds: Column) -> Column:
+    """The inverse of ``to_seconds``."""
+    return F.expr(_CLOCK_START) + F.expr("INTERVAL 1 SECOND") * seconds
+
+
 def to_event_time(time: Column) -> Column:
     """A zoneless time as an instant, which watermarks require. Gaps between times are preserved."""
     return F.timestamp_seconds(seconds_between(F.expr(_CLOCK_START), time))

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.days import NO_DAYS, Span
-from tillhouse.functions.clock import first_day
+from tillhouse.functions.clock import first_day, from_seconds, to_seconds
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_rows, number_within
+from tillhouse.operators.slices import Slices, slice_settings
 from tillhouse.operators.versions import current_versions, lookup_as_of
 from tillhouse.plans.dimensions import with_category_labels
 from tillhouse.plans.orders import valid_rows, with_typed_times
@@ -27,6 +28,7 @@ PRODUCT_ATTRIBUTES = ("brand", "price", "category_id")
 
 # Facts are numbered in the order of all their values, so that equal input always gets equal numbers.
 _FACT_VALUES = [field.name for field in FACT_ORDER.fields if field.name != "order_sk"]
+_TIMES = ("create_time", "update_time")
 
 
 def cleaned(orders: DataFrame) -> DataFrame:
@@ -50,12 +52,29 @@ def keyed_as_of(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     return with_keys_as_of(cleaned(orders), warehouse.read(DIM_USER), warehouse.read(DIM_PRODUCT))
 
 
+def keyed_by_slice(warehouse: Warehouse, slices: Slices) -> DataFrame:
+    """``keyed_as_of`` for ``cleaned`` rows that are cut into ``slices``. Write them under ``slice_settings``."""
+    dimensions = {(table.key, table.surrogate): warehouse.read(table) for table in (DIM_USER, DIM_PRODUCT)}
+    return slices.with_keys_as_of(dimensions)
+
+
 def numbered(keyed: DataFrame) -> DataFrame:
     """Rows of the fact table, each day's numbered from 1."""
     with load_settings(keyed.sparkSession):
         return number_within(keyed.select(*_FACT_VALUES, "dt"), ["dt"], _FACT_VALUES, "order_sk")
 
 
+def numbered_as_of(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Raw rows, ``keyed_as_of`` and ``numbered`` with one shuffle of them. Write them under ``slice_settings``."""
+    slices = Slices.of(cleaned(orders).withColumns({name: to_seconds(F.col(name)) for name in _TIMES}), "order_id")
+    if slices.crowded:
+        # Only its keys can divide the rows of one order among tasks, so they must be looked up first.
+        return numbered(keyed_as_of(warehouse, orders))
+    keyed = keyed_by_slice(warehouse, slices).select(*_FACT_VALUES, "dt", "_slice")
+    facts = slices.numbered(keyed, _FACT_VALUES, "order_sk")
+    return facts.withColumns({name: from_seconds(F.col(name)) for name in _TIMES})
+
+
 def continued(facts: DataFrame, keyed: DataFrame) -> DataFrame:
     """``facts`` as they are, and more ``keyed`` rows that carry on each day's numbers."""
     last_numbers = facts.groupBy("dt").agg(F.max("order_sk").alias("last_number"))
@@ -72,8 +91,8 @@ def write_facts(warehouse: Warehouse, keyed: DataFrame, span: Span = NO_DAYS) ->
 
 def load_facts_as_of(warehouse: Warehouse, orders: DataFrame, span: Span = NO_DAYS) -> None:
     """``write_facts`` for raw rows, keyed as of their load date. Rows released to days of ``span`` stay facts."""
-    with scratch_scope(warehouse.spark):
-        facts = _with_released(warehouse, numbered(keyed_as_of(warehouse, orders)), span)
+    with scratch_scope(warehouse.spark), slice_settings(warehouse.spark):
+        facts = _with_released(warehouse, numbered_as_of(warehouse, orders), span)
         warehouse.replace_span(FACT_ORDER, facts, span, clustered=True)
 
 
