@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import Span, distinct_days
 from tillhouse.functions.measures import ADDITIVE, kpi_columns, measures, or_zero, summed
+from tillhouse.operators.skew import has_hot_key
 from tillhouse.schema import (
     DAILY_KPI,
     DIM_USER,
@@ -41,13 +42,14 @@ def user_days(facts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def with_lifetime_dates(days: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def with_lifetime_dates(days: DataFrame, earlier: DataFrame | None = None, one_version: bool = False) -> DataFrame:
     """Add to ``user_days`` the dates of each user's first and latest order so far.
 
     Users are followed by ``user_id``, so a changed profile does not make them new. ``earlier`` holds
-    the same two dates for days before these, in any number of rows per user.
+    the same two dates for days before these, in any number of rows per user. Where all users have
+    ``one_version``, days that lie together by ``user_sk`` are not shuffled again.
     """
-    so_far = Window.partitionBy("user_id").orderBy("dt")
+    so_far = Window.partitionBy(["user_sk", "user_id"] if one_version else "user_id").orderBy("dt")
     first, last = F.min("day_first_time").over(so_far).cast("date"), F.max("day_last_time").over(so_far).cast("date")
     columns = days.columns
     if earlier is not None:
@@ -59,14 +61,15 @@ def with_lifetime_dates(days: DataFrame, earlier: DataFrame | None = None) -> Da
     )
 
 
-def product_days(facts: DataFrame, *keys: str, buyer: str) -> DataFrame:
+def product_days(facts: DataFrame, *keys: str, buyer: str, spread: bool = True) -> DataFrame:
     """Each day's totals and exact number of distinct ``buyer`` values per product.
 
     The facts are shuffled once, into ranges. These keep most products whole, so that little more than their
-    totals is shuffled again, and they still spread a best seller over many tasks.
+    totals is shuffled again, and they still spread a best seller over many tasks. Without ``spread``,
+    every product's day is kept whole, and the totals stay where they are, in order of days.
     """
     grain = ("dt", *keys, buyer)
-    ranges = facts.select(*grain, "order_amount", "order_status").repartitionByRange(*grain)
+    ranges = facts.select(*grain, "order_amount", "order_status").repartitionByRange(*(grain if spread else grain[:-1]))
     is_first = F.row_number().over(Window.partitionBy(*grain).orderBy(buyer)) == 1
     marked = ranges.withColumn("_buyer_once", F.when(is_first, F.col(buyer)))
     return marked.groupBy("dt", *keys).agg(*measures(*ADDITIVE), F.count("_buyer_once").alias("buyer_cnt"))
@@ -110,21 +113,32 @@ def order_dates_before(warehouse: Warehouse, day: str, fold_every: int = 7) -> D
 
 def write_user_summary(warehouse: Warehouse, span: Span, earlier: DataFrame | None = None) -> None:
     """Replace the days of ``span`` from the stored facts. For ``earlier``, see ``with_lifetime_dates``."""
-    days = user_days(_dated(warehouse.read(FACT_ORDER).where(span.covers())), "user_sk")
-    write_user_days(warehouse, span, _with_user_id(warehouse, days), earlier)
+    facts = _dated(warehouse.read(FACT_ORDER).where(span.covers()))
+    is_hot = has_hot_key(facts, "user_sk")
+    # Totals are no smaller than a user's few facts of a day, so only the heaviest buyers are summed before the shuffle.
+    days = user_days(facts.where(~is_hot).repartition("user_sk"), "user_sk")
+    heavy = _with_user_id(warehouse, user_days(facts.where(is_hot), "user_sk"))
+    if earlier is None:
+        unchanged, changed = _versions_by_change(warehouse)
+        in_place = with_lifetime_dates(days.join(unchanged, "user_sk"), one_version=True)
+        summary = in_place.unionByName(with_lifetime_dates(days.join(changed, "user_sk").unionByName(heavy)))
+    else:
+        summary = with_lifetime_dates(_with_user_id(warehouse, days).unionByName(heavy), earlier)
+    _replace_user_summary(warehouse, span, summary)
 
 
 def write_user_days(warehouse: Warehouse, span: Span, days: DataFrame, earlier: DataFrame | None = None) -> None:
     """Replace the user summary of ``span`` by ``user_days`` that have both ``user_sk`` and ``user_id``."""
-    if span.length:
-        _unfold_order_dates(warehouse, span.first)
-    warehouse.replace_span(USER_SUMMARY, with_lifetime_dates(days, earlier), span, clustered=span.length == 1)
+    _replace_user_summary(warehouse, span, with_lifetime_dates(days, earlier))
 
 
 def write_product_summary(warehouse: Warehouse, span: Span, facts: DataFrame | None = None) -> None:
     """Replace the days of ``span`` from ``facts``, by default the stored ones."""
-    days = product_days((facts or warehouse.read(FACT_ORDER)).where(span.covers()), "product_sk", buyer="user_sk")
-    warehouse.replace_span(PRODUCT_SUMMARY, days, span, clustered=span.length == 1)
+    if facts is None:
+        days = _product_days_in_place(warehouse.read(FACT_ORDER).where(span.covers()))
+    else:
+        days = product_days(facts.where(span.covers()), "product_sk", buyer="user_sk")
+    warehouse.replace_span(PRODUCT_SUMMARY, days, span, clustered=facts is None or span.length == 1)
 
 
 def write_summaries(warehouse: Warehouse, span: Span, earlier: DataFrame | None = None) -> None:
@@ -169,6 +183,26 @@ def restated(warehouse: Warehouse, facts: DataFrame, days: list[str]) -> list[Re
     ]
 
 
+def _replace_user_summary(warehouse: Warehouse, span: Span, summary: DataFrame) -> None:
+    if span.length:
+        _unfold_order_dates(warehouse, span.first)
+    warehouse.replace_span(USER_SUMMARY, summary, span, clustered=span.length == 1)
+
+
+def _versions_by_change(warehouse: Warehouse) -> list[DataFrame]:
+    """The keys of the users who have one version, and of those who have several."""
+    is_only = F.count("*").over(Window.partitionBy("user_id")) == 1
+    versions = warehouse.read(DIM_USER).select("user_sk", "user_id", is_only.alias("is_only"))
+    return [versions.where(F.col("is_only") == wanted).drop("is_only") for wanted in (True, False)]
+
+
+def _product_days_in_place(stored: DataFrame) -> DataFrame:
+    """``product_days``, clustered by day. Finding the best sellers costs a pass over the ``stored`` facts' keys."""
+    is_hot = has_hot_key(stored, "product_sk")
+    best_sellers = product_days(stored.where(is_hot), "product_sk", buyer="user_sk").repartition("dt")
+    return product_days(stored.where(~is_hot), "product_sk", buyer="user_sk", spread=False).unionByName(best_sellers)
+
+
 def _dated(facts: DataFrame) -> DataFrame:
     """The stored summary keeps only the dates of orders, and these shuffle in fewer bytes than their times."""
     return facts.withColumn("create_time", F.col("create_time").cast("date"))
