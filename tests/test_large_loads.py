@@ -117,3 +117,8 @@ def test_a_best_sellers_buyers_are_counted_exactly_without_totals_per_buyer(spar
     expected = sales.groupBy("dt", "product").agg(F.count("*"), F.count_distinct("buyer"))
     assert rows_of(days, "dt", "product", "order_cnt", "buyer_cnt") == rows_of(expected)
     assert not re.search(r"Keys .*buyer#", plan_of(days))
+
+
+def test_early_ids_are_found_without_a_join_or_a_sort(orders, users, writes):
+    assert rows_of(facts.awaited(orders, users, "user_id")) == [(2, D2), (3, None)]
+    assert writes and not any(re.search("Join|Sort", plan) for plan, _ in writes)

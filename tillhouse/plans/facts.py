@@ -122,13 +122,15 @@ def has_arrived(key: str) -> Column:
 def awaited(rows: DataFrame, loads: DataFrame, key: str, day: str = "dt") -> DataFrame:
     """The ``arrivals`` of only those ids that some of ``rows`` use too early; null for one that never came.
 
-    They are found from one date per id. As a rule they are few enough for Spark to broadcast, so that
-    ``rows`` need not be shuffled to meet them.
+    One aggregate finds them from two dates per id, without a join or a sort. As a rule they are few enough for
+    Spark to broadcast, so that ``rows`` need not be shuffled to meet them.
     """
-    first_uses = rows.where(F.col(key).isNotNull()).groupBy(key).agg(first_day("dt").alias("dt"))
-    compared = first_uses.join(arrivals(loads, key, day), key, "left")
+    uses = rows.where(F.col(key).isNotNull()).select(key, "dt", F.lit(True).alias("is_used"))
+    dates = uses.unionByName(arrivals(loads, key, day), allowMissingColumns=True)
+    firsts = (first_day(name).alias(name) for name in ("dt", f"{key}_since"))
+    compared = dates.groupBy(key).agg(*firsts, F.max("is_used").alias("is_used")).where("is_used")
     with load_settings(rows.sparkSession):
-        return materialize(compared.where(~has_arrived(key).eqNullSafe(True)).drop("dt"))
+        return materialize(compared.where(~has_arrived(key).eqNullSafe(True)).drop("dt", "is_used"))
 
 
 def known_in(rows: DataFrame, loads: DataFrame, key: str, skewed: bool = True) -> DataFrame:
