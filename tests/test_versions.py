@@ -1,10 +1,15 @@
 import random
+import re
 
 import pytest
 
 from tests.support import frame, rows_of
+from tests.test_plans import plan_of
+from tillhouse.operators import numbering, skew
 from tillhouse.operators.versions import backdate, lookup_as_of, merge_versions, version_history
-from tillhouse.schema import OPEN_END_DATE
+from tillhouse.plans.dimensions import history
+from tillhouse.schema import DIM_USER, ODS_USER, OPEN_END_DATE
+from tillhouse.sources.raw import RawTables
 
 STATES = "id bigint, city string, dt string"
 VERSIONS = "sk bigint, id bigint, city string, start_date string, end_date string, is_current tinyint"
@@ -61,3 +66,20 @@ def test_a_lookup_finds_versions_that_last_from_days_to_years(spark):
     days = ["1970-01-01", "2021-11-29", *starts, "2022-07-04", "2023-06-14", "2024-01-30", "2030-01-01"]
     found = lookup_as_of(frame(spark, "id bigint, dt string", [(10, day) for day in days]), versions, "id", "sk")
     assert rows_of(found, "dt", "sk") == sorted((day, sum(start <= day for start in starts)) for day in days[2:])
+
+
+def test_a_history_shuffles_its_loads_once_and_settles_hot_keys_beforehand(spark, monkeypatch):
+    loads = [(user, "name", 1, f"city {n % 7}", None, None, DAYS[n % 4]) for user in (None, 1) for n in range(80)]
+    loads += [(2, "name", 1, city, None, None, day) for city, day in zip("aaba", DAYS)]
+    raw, plans, sorted_ranges = RawTables(lambda _: frame(spark, ODS_USER.schema, loads)), [], numbering.sorted_ranges
+
+    def record(periods, order):
+        plans.append(plan_of(periods))
+        return sorted_ranges(periods, order)
+
+    monkeypatch.setattr(numbering, "sorted_ranges", record)
+    expected = [(1, 1, "city 6", D1), (2, 2, "a", D1), (3, 2, "b", D3), (4, 2, "a", D4)]
+    for hot_key_rows, shuffles in ((500_000, 1), (50, 2)):
+        monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
+        assert rows_of(history(DIM_USER, raw), "user_sk", "user_id", "city", "start_date") == expected
+        assert len(re.findall(r"\) Exchange", plans[-1])) == shuffles

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import has_hot_key
+
 
 def precedence(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> Column:
     """All but the ``keys`` as one value that sorts by ``by``, then by the other columns, nulls least."""
@@ -28,6 +30,15 @@ def daily_states(loads: DataFrame, key: str) -> DataFrame:
     return greatest_row(loads.where(F.col(key).isNotNull()), [key, "dt"])
 
 
+def gathered_loads(loads: DataFrame, key: str) -> DataFrame:
+    """``loads`` shuffled by ``key``, which then serves their ``daily_states`` and any window over those.
+
+    A hot key is settled beforehand, so that it brings only one row per load.
+    """
+    is_hot = has_hot_key(loads, key)
+    return loads.where(~is_hot).unionByName(daily_states(loads.where(is_hot), key)).repartition(key)
+
+
 def newest_states(loads: DataFrame, key: str) -> DataFrame:
     """One row per non-null ``key``, from the newest load that holds it."""
     return greatest_row(loads.where(F.col(key).isNotNull()), [key], by=["dt"])

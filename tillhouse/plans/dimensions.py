@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.days import Span
 from tillhouse.operators.hierarchy import ROOT_PARENT
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.latest import daily_states, greatest_row
+from tillhouse.operators.latest import daily_states, gathered_loads, greatest_row
 from tillhouse.operators.numbering import running_total
 from tillhouse.operators.versions import merge_versions, open_versions, version_history
 from tillhouse.schema import (
@@ -96,7 +96,10 @@ def states_of(dimension: VersionedTable, raw: RawTables) -> DataFrame:
 
 def history(dimension: VersionedTable, raw: RawTables) -> DataFrame:
     """The whole dimension, from all loads at once."""
-    return conform(version_history(states_of(dimension, raw), dimension.key, dimension.surrogate), dimension)
+    source = _source_of(dimension)
+    loads = gathered_loads(raw.read(source), dimension.key)
+    states = states_of(dimension, RawTables(lambda table: loads if table == source else raw.read(table)))
+    return conform(version_history(states, dimension.key, dimension.surrogate), dimension)
 
 
 def publish_history(warehouse: Warehouse, dimension: VersionedTable, raw: RawTables) -> Span:
