@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from tests.awkward_data import TEXTS
 from tests.small_shop import D1, D2, D3
 from tests.support import data_files, frame, rows_of, stopping, stopping_mid_swap
+from tests.test_plans import plan_of
 from tillhouse import files
 from tillhouse.days import Span
 from tillhouse.schema import ODS_CATEGORY, ODS_USER, Field, Table
 from tillhouse.scratch import materialize, scratch_scope, shared_folder
 from tillhouse.sources.compaction import compact, day_files
 from tillhouse.sources.journal import Replacement
+from tillhouse.sources.layout import dealt_into_files
 from tillhouse.sources.warehouse import Warehouse
 
 DAILY = Table("dws_numbers", "It's numbers per day", (Field("n", "bigint", "A number"),))
@@ -211,3 +213,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session("hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session(None))
+
+
+def test_rows_are_dealt_into_files_without_shuffling_an_id_for_each(spark):
+    rows = spark.range(600, numPartitions=3).selectExpr("id AS n", f"array('{D1}', '{D2}')[id % 2] AS dt")
+    dealt = dealt_into_files(rows, {D1: 1, D2: 3})
+    assert "_nondeterministic" not in plan_of(dealt)
+    assert rows_of(dealt) == rows_of(rows)
+    tasks = dict(rows_of(dealt.select("dt", F.spark_partition_id()).distinct().groupBy("dt").count()))
+    assert tasks[D1] == 1 and tasks[D2] <= 3

@@ -69,7 +69,9 @@ def dealt_into_files(rows: DataFrame, file_counts: Mapping[str, int]) -> DataFra
     """Stored ``rows`` arranged so that a write gives each day at most its count of files."""
     of_day = F.create_map(*map(F.lit, chain.from_iterable(file_counts.items())))[F.col("dt")]
     file_number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), of_day)
-    return rows.repartitionByRange(sum(file_counts.values()), "dt", file_number)
+    # As a column, only this small number is shuffled with a row, not the id that it comes from.
+    dealt = rows.withColumn("_file", file_number)
+    return dealt.repartitionByRange(sum(file_counts.values()), "dt", "_file").drop("_file")
 
 
 @contextmanager
