@@ -62,3 +62,12 @@ def test_category_votes_are_tallied_where_their_product_is(spark, awkward_dir):
     plan = plan_of(QUERIES["product_category_model"](spark, awkward_dir))
     assert re.search(r"hashpartitioning\(product_id#\w+, \d+\), REPARTITION_BY_NUM", plan)
     assert not re.search(r"hashpartitioning\(product_id#\w+, category_id", plan)
+
+
+@pytest.mark.parametrize("name", ["daily_kpi", "user_daily_summary"])
+def test_users_days_are_summed_in_the_slice_that_holds_them(spark, awkward_dir, written_plans, name):
+    QUERIES[name](spark, awkward_dir)
+    plans = "".join(written_plans)
+    assert not re.search(r"hashpartitioning\(dt#\w+, user_sk", plans)
+    assert re.search(r"Keys \[4\]: \[dt#\w+, user_sk#\w+, user_id#\w+, _slice#", plans)
+    assert not re.search(r"\) BroadcastExchange\n.*start_date", plans)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import ALL_DAYS, Span, on_day
 from tillhouse.operators.latest import daily_states, newest_states
+from tillhouse.operators.slices import Slices, slice_settings
 from tillhouse.operators.versions import open_versions, version_periods
 from tillhouse.plans import dimensions, facts, orders, restatement, summaries
 from tillhouse.plans.backfill import backfill
@@ -36,7 +37,7 @@ from tillhouse.schema import (
     VersionedTable,
 )
 from tillhouse.scratch import materialize
-from tillhouse.session import in_parallel, load_settings
+from tillhouse.session import in_parallel
 from tillhouse.sources.archive import archived_days, archived_lines, restore_extracts
 from tillhouse.sources.inputs import open_raw
 from tillhouse.sources.raw import RawTables, read_parquet
@@ -183,9 +184,9 @@ def order_star_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's orders, payments and cancellations per load date, with their first and latest order so far."""
-    warehouse, keyed = _unstored_facts(spark, open_raw(spark, data_dir))
-    with load_settings(spark):
-        days = materialize(summaries.user_days(keyed, "user_sk", "user_id"))
+    warehouse, days = _unstored_user_days(spark, open_raw(spark, data_dir))
+    with slice_settings(spark):
+        days = materialize(days)
     summaries.write_user_days(warehouse, ALL_DAYS, days)
     times = ["day_first_time", "day_last_time"]
     details = days.select("dt", "user_sk", "user_id", *(F.col(name).cast("string") for name in times))
@@ -204,8 +205,9 @@ def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and new users, orders, gross value, payments and their rates for every date of the loads."""
     raw = open_raw(spark, data_dir)
-    (warehouse, keyed), span = in_parallel(spark, [lambda: _unstored_facts(spark, raw), raw.span])
-    summaries.write_user_days(warehouse, ALL_DAYS, summaries.user_days(keyed, "user_sk", "user_id"))
+    (warehouse, days), span = in_parallel(spark, [lambda: _unstored_user_days(spark, raw), raw.span])
+    with slice_settings(spark):
+        summaries.write_user_days(warehouse, ALL_DAYS, days)
     summaries.write_kpis(warehouse, span)
     return _stored(warehouse, DAILY_KPI, "dt")
 
@@ -217,6 +219,18 @@ def _unstored_facts(spark: SparkSession, raw: RawTables) -> tuple[Warehouse, Dat
     return warehouse, facts.keyed_as_of(warehouse, raw.orders)
 
 
+def _unstored_user_days(spark: SparkSession, raw: RawTables) -> tuple[Warehouse, DataFrame]:
+    """``_unstored_facts`` as ``user_days``. These are summed in slices of users, so a task holds few totals."""
+    warehouse = Warehouse.private(spark)
+    orders = facts.cleaned(raw.orders).dropna(subset="user_id")
+    steps = [lambda: Slices.of(orders, "user_id"), lambda: dimensions.publish_histories(warehouse, raw)]
+    slices, _ = in_parallel(spark, steps)
+    if slices.crowded:
+        return warehouse, summaries.user_days(facts.keyed_as_of(warehouse, raw.orders), "user_sk", "user_id")
+    days = summaries.user_days(facts.keyed_by_slice(warehouse, slices), "user_sk", "user_id", "_slice")
+    return warehouse, days.drop("_slice")
+
+
 def _stored(warehouse: Warehouse, table: Table, *keys: str) -> DataFrame:
     """The table's rows, with its ``keys`` as the first columns."""
     return warehouse.read(table).select(*keys, *(name for name in table.columns if name not in keys))
